@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.runtime import materialize
+from statloom.runtime import materialize, shuffle_tasks
 
 # A lookup table with at most this many narrow rows is broadcast.
 BROADCAST_ROWS = 500_000
@@ -27,22 +27,24 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that splits the hot keys of `facts`.
 
     A hot key's facts are dealt to as many salts as it needs, by a hash of the `spread_by` columns, and only that key's
-    rows of `other` are repeated for each salt.
+    rows of `other` are repeated for each salt. `tasks` fixes the partition count, for joins that feed costly work.
     """
     keys, limit = list(keys), rows_per_salt or ROWS_PER_SALT
     salts = F.ceil(F.count("*") / limit).cast("int").alias("salts")
     hot = materialize(facts.groupBy(*keys).agg(salts).where("salts > 1"))
-    hot_keys = hot.count()
-    if not hot_keys:
-        return facts.join(other, keys, how)
-    hot, salts = broadcast_if_small(hot, hot_keys), F.coalesce("salts", F.lit(1))
-    dealt = facts.join(hot, keys, "left").withColumn("salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = other.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
+    if hot_keys := hot.count():
+        hot, salts = broadcast_if_small(hot, hot_keys), F.coalesce("salts", F.lit(1))
+        facts = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts)).drop("salts")
+        other = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        other, keys, tasks = other.drop("salts"), [*keys, "_salt"], tasks or shuffle_tasks(facts.sparkSession)
+    if tasks:
+        facts, other = facts.repartition(tasks, *keys), other.repartition(tasks, *keys).hint("merge")
+    return facts.join(other, keys, how).drop("_salt")
 
 
 def attach_columns(

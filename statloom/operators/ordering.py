@@ -48,7 +48,7 @@ def shuffled_positions(frame: DataFrame, keys: Sequence[str], digest: Column, ro
     return ranked.drop("_digest").withColumnsRenamed({"before": "position", "group_total": "group_size"})
 
 
-def magnitude_bucket(value: Column, per_doubling: int = 256) -> Column:
+def magnitude_bucket(value: Column, per_doubling: Column | int = 256) -> Column:
     """A bucket that never falls as a number grows, and is equally fine at every scale."""
     smallest_exponent = -1075
     steps = (F.log2(F.abs(value)) - smallest_exponent) * per_doubling

@@ -5,21 +5,30 @@ from __future__ import annotations
 import io
 import math
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import reduce
 from importlib import resources
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 4
+
+Result = TypeVar("Result")
 
 _contexts_with_package = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 class SizeLimitError(ValueError):
@@ -77,6 +86,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps as overlapping Spark jobs, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping duplicates."""
     return reduce(DataFrame.unionByName, frames)
@@ -107,11 +126,19 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    archive = io.BytesIO()
+    with _shipping:
+        if spark.sparkContext not in _contexts_with_package:
+            path = new_folder(spark, __package__) + ".zip"
+            filesystem, handle = hadoop_path(spark, path)
+            with closing(filesystem.create(handle, False)) as stream:
+                stream.write(_package_archive())
+            spark.sparkContext.addPyFile(path)
+            _contexts_with_package.add(spark.sparkContext)
+
+
+def _package_archive() -> bytes:
+    archive, folders = io.BytesIO(), [(__package__, resources.files(__package__))]
     with zipfile.ZipFile(archive, "w") as bundle:
-        folders = [(__package__, resources.files(__package__))]
         while folders:
             prefix, folder = folders.pop()
             for entry in folder.iterdir():
@@ -119,12 +146,4 @@ def ship_package(spark: SparkSession) -> None:
                     folders.append((f"{prefix}/{entry.name}", entry))
                 elif entry.name.endswith(".py"):
                     bundle.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    path = new_folder(spark, __package__) + ".zip"
-    filesystem, handle = hadoop_path(spark, path)
-    stream = filesystem.create(handle, False)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path)
-    _contexts_with_package.add(spark.sparkContext)
+    return archive.getvalue()
