@@ -40,7 +40,7 @@ _BLOCK_COLUMNS = ("sample_id", "positive", "features", "folds", "entry")
 
 @dataclass
 class Block:
-    """Some samples inside a task."""
+    """Some samples inside a task, by rising id."""
 
     ids: np.ndarray
     y: np.ndarray
@@ -130,16 +130,14 @@ class SampleMatrix:
         if rows and not narrowest == widest == width:
             raise ValueError(f"expected {width} features per sample, but found from {narrowest} to {widest}")
         blocks = max(1, math.ceil(rows / (block_rows or min(BLOCK_ROWS, BLOCK_VALUES // width))))
-        frame = samples.repartition(blocks, "sample_id")
         if folds:
             assignment = assign_folds(keys, folds, reps)
             assignment = add_growth_order(materialize(assignment), folds) if growing else assignment
-            # Both sides are partitioned alike, so the wide rows are shuffled only once.
-            assignment = assignment.drop("positive").repartition(blocks, "sample_id")
-            frame = frame.join(assignment.hint("shuffle_hash"), "sample_id")
-        defaults = {name: F.array(F.lit(0)) for name in ("folds", "entry") if name not in frame.columns}
-        frame = frame.withColumns(defaults | {"block": _block_of(F.col("sample_id"), blocks)})
-        return cls(materialize(frame.sortWithinPartitions("block", "sample_id")), rows, width, blocks)
+            samples = samples.join(broadcast_if_small(assignment.drop("positive"), rows), "sample_id")
+        defaults = {name: F.array(F.lit(0)) for name in ("folds", "entry") if name not in samples.columns}
+        placed = samples.withColumns(defaults | {"block": _block_of(F.col("sample_id"), blocks)})
+        frame = placed.repartitionById(blocks, "block").sortWithinPartitions("sample_id")
+        return cls(materialize(frame), rows, width, blocks)
 
     def block_of(self, sample_id: Column) -> Column:
         return _block_of(sample_id, self.blocks)

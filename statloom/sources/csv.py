@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # RFC 4180 quoting, with cells kept exactly as they are.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -20,22 +20,33 @@ def write_csv(frame: DataFrame, path: str, row_id: str | None = None) -> None:
     """Write a new folder of headed CSV files. The `row_id` column goes first, under an empty header name."""
     if row_id is not None:
         others = [name for name in frame.columns if name != row_id]
-        frame = frame.select(*(f"`{name}`" for name in [row_id, *others])).toDF("", *others)
-    frame.write.options(header=True, nullValue=MISSING, **DIALECT).csv(path)
+        frame = frame.select(*map(_quoted, [row_id, *others])).toDF("", *others)
+    frame.write.options(header=True, **DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, row_id: str | None = None) -> DataFrame:
-    """Read headed CSV files, with or without byte order marks and CRLF line ends.
+    """Read headed CSV files, with or without byte order marks and CRLF line ends. An NA in place of a number is null.
 
     A declared `schema` names and types the columns by position, and a line that breaks it fails the job. Without one,
     types are inferred, dots in names become underscores and the first column is renamed to `row_id` if that is given.
     """
-    reader = spark.read.options(header=True, nullValue=MISSING, mode="FAILFAST", **DIALECT)
-    if schema is not None:
-        return reader.schema(StructType.fromDDL(schema)).csv(path)
-    frame = reader.csv(path, inferSchema=True)
-    names = [name.replace(".", "_") for name in frame.columns]
-    return frame.toDF(row_id or names[0], *names[1:])
+    reader = spark.read.options(header=True, mode="FAILFAST", **DIALECT)
+    if schema is None:
+        frame = reader.csv(path, inferSchema=True, nullValue=MISSING)
+        names = [name.replace(".", "_") for name in frame.columns]
+        return frame.toDF(row_id or names[0], *names[1:])
+
+    def typed(field: StructField) -> Column:
+        cell = F.col(_quoted(field.name))
+        return cell if field.dataType == StringType() else F.nullif(cell, F.lit(MISSING)).cast(field.dataType)
+
+    declared = StructType.fromDDL(schema)
+    texts = reader.schema(StructType([StructField(name, StringType()) for name in declared.names])).csv(path)
+    return texts.select(*map(typed, declared)).toDF(*declared.names)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
