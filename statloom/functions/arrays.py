@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def literal_array(values: Iterable, element_type: str) -> Column:
-    """A constant array. As one JSON text that the optimizer folds, it is far cheaper to plan than a node per element."""
+    """A constant array, as one JSON text that the optimizer folds: far cheaper to plan than a node per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 

@@ -1,7 +1,10 @@
-"""Strict conversions of text cells to numbers. Text that does not qualify becomes null instead of an error."""
+"""Strict conversions of text cells to numbers, which give null instead of an error, and of constants to SQL text."""
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,21 @@ def to_integer(cell: Column) -> Column:
 def to_double(cell: Column, exponent: bool = True) -> Column:
     """A decimal number with an optional sign, point and, if allowed, exponent; spaces around it are ignored."""
     return _cast_if(cell, _DECIMAL + (_EXPONENT if exponent else ""), "double")
+
+
+def sql_literal(value: str | int | Sequence) -> str:
+    """A constant for a generated expression. One long `expr` costs far fewer JVM calls than a chain of columns."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"array({', '.join(map(sql_literal, value))})" if isinstance(value, Sequence) else str(operator.index(value))
+
+
+def sql_case(subject: str, table: Mapping, default: str = "null") -> str:
+    """The expression `table[subject]` for a small mapping."""
+    branches = " ".join(f"when {sql_literal(key)} then {sql_literal(value)}" for key, value in table.items())
+    return f"case {subject} {branches} else {default} end" if table else default
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"

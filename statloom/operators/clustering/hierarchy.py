@@ -14,7 +14,7 @@ from statloom.functions.arrays import as_matrix
 from statloom.functions.special import ratio
 from statloom.operators.clustering.kmeans import nearest_centres
 from statloom.operators.clustering.microclusters import MicroClusters
-from statloom.operators.learning.matrix import SampleMatrix
+from statloom.operators.learning.matrix import Block, SampleMatrix
 from statloom.operators.ordering import TIE_DECIMALS
 from statloom.operators.partials import map_batches, runs_of
 from statloom.runtime import shuffle_tasks
@@ -41,10 +41,12 @@ class Dendrogram(NamedTuple):
 
     def leaf_places(self, weights: np.ndarray) -> np.ndarray:
         """Each leaf's place, from 1, when the lighter branch of every merge comes first."""
-        branches, weights = [[leaf] for leaf in range(len(weights))], weights.copy()
+        branches = [[leaf] for leaf in range(len(weights))]
+        weights = weights.copy()
         for left, right in zip(self.left, self.right):
             first, second = (right, left) if weights[right] < weights[left] - 10.0**-TIE_DECIMALS else (left, right)
-            branches[left], weights[left] = branches[first] + branches[second], weights[left] + weights[right]
+            branches[left] = branches[first] + branches[second]
+            weights[left] = weights[left] + weights[right]
         return np.argsort(branches[0]) + 1
 
 
@@ -63,13 +65,17 @@ def agglomerate(distances: np.ndarray, linkage: str = "ward", sizes: np.ndarray
         return tree._replace(height=np.sqrt(tree.height))
     if linkage not in ("ward", "complete"):
         raise ValueError(f"unknown linkage {linkage!r}")
-    size, d = np.ones(len(distances)) if sizes is None else sizes.astype(float), distances.astype(float)
+    size = np.ones(len(distances)) if sizes is None else sizes.astype(float)
+    d = distances.astype(float)
     np.fill_diagonal(d, np.inf)
-    nearest, closest, stale = np.zeros(len(d), int), np.zeros(len(d)), np.arange(len(d))
+    nearest = np.zeros(len(d), int)
+    closest = np.zeros(len(d))
+    stale = np.arange(len(d))
     merges = np.zeros((len(d) - 1, 4))
     for merge in merges:
         rounded = d[stale].round(TIE_DECIMALS)
-        nearest[stale], closest[stale] = rounded.argmin(axis=1), rounded.min(axis=1)
+        nearest[stale] = rounded.argmin(axis=1)
+        closest[stale] = rounded.min(axis=1)
         i = closest.argmin()
         j = nearest[i]
         merge[:] = i, j, d[i, j], size[i] + size[j]
@@ -170,9 +176,14 @@ def approximate_ward(matrix: SampleMatrix, k: int, cells: int = WARD_CELLS) -> W
     On unsquared distances, Ward's update keeps two clusters at their energy distance (Székely and Rizzo 2005), which
     follows from mean distances between and within them. So cells enter the tree at the heights they would have had.
     """
-    seeds = np.unique(matrix.draw(cells).x, axis=0) if matrix.rows else np.zeros((1, matrix.width))
-    (total,) = matrix.summarize([seeds], lambda s, block: MicroClusters.measure(block.x, nearest_centres(block.x, s), len(s)))
-    parts = MicroClusters.from_total(total if matrix.rows else (total[0] + 1, total[1]))
+    if not matrix.rows:
+        return WardModel(np.zeros((1, matrix.width)), agglomerate(np.zeros((1, 1))), np.zeros(1, int))
+
+    def gather(seeds: np.ndarray, block: Block) -> tuple:
+        return MicroClusters.measure(block.x, nearest_centres(block.x, seeds), len(seeds))
+
+    seeds = np.unique(matrix.draw(cells).x, axis=0)
+    parts = MicroClusters.from_total(matrix.summarize([seeds], gather)[0])
     size = parts.size
     between = parts.mean_distances(parts.mean, parts.spread[:, None])
     between = (between + between.T) / 2

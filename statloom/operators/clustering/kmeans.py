@@ -9,26 +9,37 @@ import numpy as np
 from statloom.operators.learning.matrix import Block, IterativeModel, SampleMatrix
 
 # Sample-to-centre distances that are held at a time.
-SLAB = 1 << 20
+SLAB = 1 << 15
 
 
 def nearest_centres(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    norms = np.einsum("ij,ij->i", centres, centres) / 2
-    slabs = np.array_split(x, len(x) * len(centres) // SLAB + 1)
-    return np.concatenate([(norms - slab @ centres.T).argmin(axis=1) for slab in slabs])
+    norms = np.einsum("ij,ij->i", centres, centres)[:, None] / 2
+    # Marking the minima with falling numbers finds the first one much faster than argmin does along a short axis.
+    marks = np.arange(len(centres), 0, -1, dtype=np.min_scalar_type(len(centres)))[:, None]
+    nearest = np.empty(len(x), np.intp)
+    step = max(64, SLAB // len(centres))
+    for start in range(0, len(x), step):
+        scores = norms - centres @ x[start : start + step].T
+        nearest[start : start + step] = len(centres) - ((scores == scores.min(axis=0)) * marks).max(axis=0)
+    return nearest
 
 
 def cell_sums(x: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of rows in each cell, and their sum."""
-    sums = np.array([np.bincount(cell, column, cells) for column in x.T], float).reshape(-1, cells).T
-    return np.bincount(cell, minlength=cells), sums
+    sums = np.zeros((x.shape[1], cells))
+    step = max(cells, 4 * SLAB // x.shape[1])
+    for start in range(0, len(x), step):
+        sums += [np.bincount(cell[start : start + step], column, cells) for column in x[start : start + step].T]
+    return np.bincount(cell, minlength=cells), sums.T
 
 
 class KMeans(IterativeModel):
     """Lloyd's iterations. When `done`, `wss` is the exact sum of squared distances to the nearest of `centres`."""
 
     def __init__(self, centres: np.ndarray, max_steps: int = 100, tolerance: float = 1e-5):
-        self.centres, self.steps_left, self.tolerance = centres, max_steps, tolerance
+        self.centres = centres
+        self.steps_left = max_steps
+        self.tolerance = tolerance
         self.wss, self.cost = np.inf, len(centres)
 
     def assign(self, x: np.ndarray) -> np.ndarray:
@@ -49,7 +60,8 @@ class KMeans(IterativeModel):
 
 def _spread_out(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """k-means++ starting centres (Arthur and Vassilvitskii 2007)."""
-    centres, gaps = np.zeros((k, points.shape[1])), np.full(len(points), np.inf)
+    centres = np.zeros((k, points.shape[1]))
+    gaps = np.full(len(points), np.inf)
     for centre in centres if len(points) else ():
         centre[:] = rng.choice(points, p=gaps / gaps.sum() if 0 < gaps.sum() < np.inf else None)
         gaps = np.minimum(gaps, np.square(points - centre).sum(axis=1))

@@ -63,13 +63,17 @@ def silhouettes(matrix: SampleMatrix, clusterings: Mapping[int, KMeans]) -> dict
     def score(item: tuple[KMeans, MicroClusters], block: Block) -> float:
         model, cells = item
         members = (cells.cell[:, None] // len(seeds) == np.arange(len(model.centres))) * cells.size[:, None]
-        sizes, own, rows = members.sum(axis=0), model.assign(block.x), np.arange(len(block.x))
+        sizes = members.sum(axis=0)
+        own = model.assign(block.x)
+        rows = np.arange(len(block.x))
         slabs = np.array_split(block.x, len(rows) // ROWS_PER_SLAB + 1)
         sums = np.vstack([cells.mean_distances(slab) @ members for slab in slabs])
-        within, means = ratio(sums[rows, own], sizes[own] - 1), ratio(sums, sizes)
+        within = ratio(sums[rows, own], sizes[own] - 1)
+        means = ratio(sums, sizes)
         means[rows, own] = np.nan
         between = np.fmin.reduce(means, axis=1)
         return float(np.nansum(ratio(between - within, np.maximum(within, between))))
 
-    cut_up = matrix.summarize(list(clusterings.values()), cut, lambda model, total: (model, MicroClusters.from_total(total)))
+    models = list(clusterings.values())
+    cut_up = list(zip(models, map(MicroClusters.from_total, matrix.summarize(models, cut))))
     return {k: total / matrix.rows for k, total in zip(clusterings, matrix.summarize(cut_up, score))}

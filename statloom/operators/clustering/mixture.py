@@ -32,8 +32,8 @@ def _monomials(x: np.ndarray) -> np.ndarray:
     return padded[first] * padded[second]
 
 
-def _unit_volume(variances: np.ndarray) -> np.ndarray:
-    return variances / np.exp(np.log(variances).mean(axis=-1, keepdims=True))
+def _volume(variances: np.ndarray) -> np.ndarray:
+    return np.exp(np.log(variances).mean(axis=-1, keepdims=True))
 
 
 class Mixture(IterativeModel):
@@ -87,14 +87,17 @@ class Mixture(IterativeModel):
     def measure(self, block: Block) -> tuple[np.ndarray, float]:
         monomials = block.reuse("monomials", lambda: _monomials(block.x))
         if self.weights is None:
-            return (nearest_centres(block.x, self.means) == np.arange(self.components)[:, None]) @ monomials.T, -math.inf
+            members = nearest_centres(block.x, self.means) == np.arange(self.components)[:, None]
+            return members @ monomials.T, -math.inf
         memberships, loglik = self._expect(monomials)
         return memberships @ monomials.T, loglik
 
     def update(self, total: tuple[np.ndarray, float]) -> None:
         sums, loglik = total
         sizes, previous = sums[:, 0], self.loglik
-        self.n, self.loglik, self.steps = round(sizes.sum()), loglik, self.steps + 1
+        self.n = round(sizes.sum())
+        self.loglik = loglik
+        self.steps = self.steps + 1
         if self.steps > 2 and loglik - previous <= TOLERANCE * abs(loglik):
             self.done = np.abs(sizes / self.n - self.weights).max() < WEIGHT_TOLERANCE
         if self.done or self.steps > MAX_STEPS:
@@ -105,7 +108,9 @@ class Mixture(IterativeModel):
     def _finish(self) -> None:
         order = np.argsort(-self.weights, kind="stable")
         self.axes = np.broadcast_to(self.axes, (self.components, self.width, self.width))[order]
-        self.weights, self.means, self.variances = self.weights[order], self.means[order], self.variances[order]
+        self.weights = self.weights[order]
+        self.means = self.means[order]
+        self.variances = self.variances[order]
         self.done = True
 
     def _maximize(self, sums: np.ndarray) -> bool:
@@ -114,11 +119,14 @@ class Mixture(IterativeModel):
         moments = np.zeros((self.components, self.width + 1, self.width + 1))
         moments[:, first, second] = moments[:, second, first] = sums
         sizes = sums[:, :1]
-        self.weights, self.means = sums[:, 0] / sizes.sum(), moments[:, 0, 1:] / sizes
+        self.weights = sums[:, 0] / sizes.sum()
+        self.means = moments[:, 0, 1:] / sizes
         scatter = moments[:, 1:, 1:] - moments[:, 1:, :1] * self.means[:, None]
 
-        equal_volume, shape_kind, orientation = self.family[0] == "E", self.family[1], self.family[2]
-        volume = np.ones_like(sizes) if self.variances is None else (self.variances / _unit_volume(self.variances))[:, :1]
+        equal_volume = self.family[0] == "E"
+        shape_kind = self.family[1]
+        orientation = self.family[2]
+        volume = np.ones_like(sizes) if self.variances is None else _volume(self.variances)
         if orientation == "I":
             self.axes = np.eye(self.width)
         elif orientation == "V":
@@ -128,7 +136,8 @@ class Mixture(IterativeModel):
         else:
             self._rotate_common_axes(scatter)
         along = np.maximum((scatter @ self.axes * self.axes).sum(axis=-2), SINGULAR**4)
-        shape = _unit_volume({"I": np.ones(self.width), "E": (along / volume).sum(axis=0), "V": along}[shape_kind])
+        shape = {"I": np.ones(self.width), "E": (along / volume).sum(axis=0), "V": along}[shape_kind]
+        shape = shape / _volume(shape)
         mass = (along / shape).mean(axis=1, keepdims=True)
         self.variances = shape * (np.full_like(mass, mass.sum() / sizes.sum()) if equal_volume else mass / sizes)
         return bool(self.variances.min() > SINGULAR * max(1, self.variances.max()))
@@ -136,20 +145,24 @@ class Mixture(IterativeModel):
     def _rotate_common_axes(self, scatter: np.ndarray) -> None:
         """One sweep of the best plane rotations of shared axes under differing shapes (Flury and Gautschi 1986)."""
         for i, j in itertools.combinations(range(self.width), 2):
-            plane, contrast = self.axes[:, [i, j]], 1 / self.variances[:, j] - 1 / self.variances[:, i]
+            plane = self.axes[:, [i, j]]
+            contrast = 1 / self.variances[:, j] - 1 / self.variances[:, i]
             (a, b), (_, c) = (plane.T @ (contrast @ scatter.swapaxes(0, 1)) @ plane).tolist()
             angle = math.atan2(2 * b, a - c) / 2
             self.axes[:, [i, j]] = plane @ [[math.cos(angle), -math.sin(angle)], [math.sin(angle), math.cos(angle)]]
 
     def copy_single(self, single: Mixture) -> None:
         """Become identical copies of a one-component fit, which is a stationary point of every larger mixture."""
-        self.weights, self.loglik = np.full(self.components, 1 / self.components), single.loglik
+        self.weights = np.full(self.components, 1 / self.components)
+        self.loglik = single.loglik
         self.means, self.axes, self.variances = (
             part.repeat(self.components, axis=0) for part in (single.means, single.axes, single.variances)
         )
 
 
-def fit_mixtures(matrix: SampleMatrix, starts: Mapping[int, KMeans], families: Sequence[str] = FAMILIES) -> list[Mixture]:
+def fit_mixtures(
+    matrix: SampleMatrix, starts: Mapping[int, KMeans], families: Sequence[str] = FAMILIES
+) -> list[Mixture]:
     """Fit every family from every k-means start to standardised samples.
 
     The result is sorted by falling BIC, ties by component count and family, with singular fits last. Components are

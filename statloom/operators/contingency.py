@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.special import chi_square_p
+from statloom.functions.text import quoted, sql_literal
 
 
 def crosstab(frame: DataFrame, rows: Sequence[str], column: str, counts: Mapping[str, str]) -> DataFrame:
@@ -23,16 +24,15 @@ def crosstabs(
 
     All cells of a group are counters of one aggregate row, so the shuffle carries one row per task and group.
     """
-    cells = [
-        F.struct(
-            F.lit(node).alias("node"),
-            F.lit(level).alias("level"),
-            *(F.count_if((F.col(node) == level) & (F.col(column) == of)).alias(name) for name, of in counts.items()),
-        )
-        for node, declared in levels.items()
-        for level in declared
-    ]
-    return frame.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
+
+    def cell(node: str, level: str) -> str:
+        member = f"{quoted(node)} = {sql_literal(level)}"
+        totals = (f"count_if({member} and {quoted(column)} = {sql_literal(of)})" for of in counts.values())
+        return f"struct({sql_literal(node)}, {sql_literal(level)}, {', '.join(totals)})"
+
+    cells = ", ".join(cell(node, level) for node, declared in levels.items() for level in declared)
+    wide = frame.groupBy(*by).agg(F.expr(f"array({cells}) as cells"))
+    return wide.select(*by, F.inline("cells")).toDF(*by, "node", "level", *counts)
 
 
 def chi_square_tests(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,6 +43,8 @@ def chi_square_tests(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     observed, total, row, column = (F.col(name).cast("double") for name in ("n", "total", "row", "column"))
     expected = row * column / total
     corrected = F.greatest(F.abs(observed - expected) - 0.5, F.lit(0.0))
+    # All four cells of a 2 by 2 table are equally far from expectation, so any one of them gives the statistic.
+    yates = F.try_divide(corrected**2 * total**3, row * (total - row) * column * (total - column))
     tables = (
         cells.repartition(*keys)
         .withColumns(
@@ -61,8 +63,7 @@ def chi_square_tests(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.round(F.sum(observed / column)).cast("int").alias("columns"),
             F.sum((observed - expected) ** 2 / expected).alias("pearson"),
             F.sum(expected).alias("expected"),
-            # All four cells of a 2 by 2 table are equally far from expectation, so any one gives the statistic.
-            F.max(F.try_divide(corrected**2 * total**3, row * (total - row) * column * (total - column))).alias("yates"),
+            F.max(yates).alias("yates"),
         )
     )
     df = F.nullif((F.col("rows") - 1) * (F.col("columns") - 1), F.lit(0))

@@ -27,24 +27,25 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int | None = None,
-    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that splits the hot keys of `facts`.
 
     A hot key's facts are dealt to as many salts as it needs, by a hash of the `spread_by` columns, and only that key's
-    rows of `other` are repeated for each salt. `tasks` fixes the partition count, for joins that feed costly work.
+    rows of `other` are repeated for each salt.
     """
     keys, limit = list(keys), rows_per_salt or ROWS_PER_SALT
     salts = F.ceil(F.count("*") / limit).cast("int").alias("salts")
     hot = materialize(facts.groupBy(*keys).agg(salts).where("salts > 1"))
     if hot_keys := hot.count():
-        hot, salts = broadcast_if_small(hot, hot_keys), F.coalesce("salts", F.lit(1))
+        hot = broadcast_if_small(hot, hot_keys)
+        salts = F.coalesce("salts", F.lit(1))
         facts = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts)).drop("salts")
         other = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        other, keys, tasks = other.drop("salts"), [*keys, "_salt"], tasks or shuffle_tasks(facts.sparkSession)
-    if tasks:
-        facts, other = facts.repartition(tasks, *keys), other.repartition(tasks, *keys).hint("merge")
-    return facts.join(other, keys, how).drop("_salt")
+        other, keys = other.drop("salts"), [*keys, "_salt"]
+        # A fixed partition count stops adaptive execution from putting the salts back together.
+        facts, other = (side.repartition(shuffle_tasks(side.sparkSession), *keys) for side in (facts, other))
+    # The hint rules out a broadcast on Spark's size estimate, which knows nothing of what a Python step puts out.
+    return facts.join(other.hint("merge"), keys, how).drop("_salt")
 
 
 def attach_columns(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.arrays import as_matrix
+from statloom.operators.joins import broadcast_if_small
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
 from statloom.operators.partials import add, aggregate_partials, map_batches, map_rows, pack, runs_of, unpack
 from statloom.runtime import materialize, parallelism, union_all
@@ -27,6 +28,8 @@ from statloom.runtime import materialize, parallelism, union_all
 # A block holds about this many feature values, and no more than about this many samples.
 BLOCK_VALUES = 1 << 22
 BLOCK_ROWS = 1 << 15
+# Batches of iterative fits take this many blocks at a time, since their statistics can outweigh a single block.
+BLOCKS_PER_FIT = 8
 # The models of one pass travel to every task. Beyond this size they are split over several passes.
 PASS_BYTES = 128 << 20
 MAX_LANES = 32
@@ -103,7 +106,10 @@ class SampleMatrix:
     """
 
     def __init__(self, frame: DataFrame, rows: int, width: int, blocks: int):
-        self.frame, self.rows, self.width, self.blocks = frame, rows, width, blocks
+        self.frame = frame
+        self.rows = rows
+        self.width = width
+        self.blocks = blocks
         self.spark = frame.sparkSession
         self.statistics: dict[tuple, Any] = {}
         self._lane_frames: dict[int, DataFrame] = {}
@@ -135,9 +141,7 @@ class SampleMatrix:
             assignment = add_growth_order(materialize(assignment), folds) if growing else assignment
             samples = samples.join(broadcast_if_small(assignment.drop("positive"), rows), "sample_id")
         defaults = {name: F.array(F.lit(0)) for name in ("folds", "entry") if name not in samples.columns}
-        placed = samples.withColumns(defaults | {"block": _block_of(F.col("sample_id"), blocks)})
-        frame = placed.repartitionById(blocks, "block").sortWithinPartitions("sample_id")
-        return cls(materialize(frame), rows, width, blocks)
+        return cls(_in_blocks(samples.withColumns(defaults), blocks), rows, width, blocks)
 
     def block_of(self, sample_id: Column) -> Column:
         return _block_of(sample_id, self.blocks)
@@ -209,13 +213,15 @@ class SampleMatrix:
     def fit(self, models: Sequence[Model]) -> list[Model]:
         """Iterate all models to completion, with one shared pass per iteration.
 
-        A table that is a single block has nothing to sum across tasks, so there each model loops in its own lane.
+        A table that is counted small enough for one task has nothing to sum across tasks. The models are then divided
+        among the tasks instead, and loop there. Both routes give the same models.
         """
-        if self.blocks == 1:
-            return self.summarize(models, _iterate_on)
+        coarse = self._coarse if len(models) > 1 else self
         models = list(models)
+        if coarse.blocks == 1:
+            return coarse.summarize(models, _iterate_on)
         while pending := [index for index, model in enumerate(models) if not model.done]:
-            stepped = self.summarize([models[index] for index in pending], _measure_afresh, _updated)
+            stepped = coarse.summarize([models[index] for index in pending], _measure_afresh, _updated)
             for index, model in zip(pending, stepped):
                 models[index] = model
         return models
@@ -227,6 +233,13 @@ class SampleMatrix:
             self.statistics |= {(name, split): value for split, value in zip(missing, compute(missing), strict=True)}
         return {split: self.statistics[name, split] for split in splits}
 
+    @cached_property
+    def _coarse(self) -> SampleMatrix:
+        blocks = math.ceil(self.blocks / BLOCKS_PER_FIT)
+        if blocks == self.blocks:
+            return self
+        return SampleMatrix(_in_blocks(self.frame, blocks), self.rows, self.width, blocks)
+
     def _totals(self, lanes: list[bytes], measure: Callable, finish: Callable) -> DataFrame:
         def direct(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             return ((index, pack(finish(item, measure(item, block)))) for index, item, block in _visit(batches, lanes))
@@ -238,7 +251,8 @@ class SampleMatrix:
             items = dict(pair for lane in lanes for pair in unpack(lane))
             return ((row["item"], pack(finish(items[row["item"]], unpack(row["total"])))) for row in rows)
 
-        source, schema = self._in_lanes(len(lanes)), "item int, result binary"
+        source = self._in_lanes(len(lanes))
+        schema = "item int, result binary"
         if self.blocks == 1:
             return map_batches(source, direct, schema, columnar=False)
         return map_rows(aggregate_partials(source, emit, "item int", add, self.blocks), conclude, schema)
@@ -269,6 +283,11 @@ def _block_of(sample_id: Column, blocks: int) -> Column:
     return F.pmod(F.hash(sample_id), F.lit(blocks))
 
 
+def _in_blocks(samples: DataFrame, blocks: int) -> DataFrame:
+    placed = samples.withColumn("block", _block_of(F.col("sample_id"), blocks))
+    return materialize(placed.repartitionById(blocks, "block").sortWithinPartitions("sample_id"))
+
+
 def _visit(batches: Iterator[pa.RecordBatch], lanes: list[bytes]) -> Iterator[tuple[int, Any, Block]]:
     for slot, table in runs_of(batches, "slot"):
         block = Block.from_arrow(table)

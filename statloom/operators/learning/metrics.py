@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 COUNTS = ("tp", "fp", "tn", "fn")
@@ -27,7 +27,9 @@ def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumns({name: F.expr(rate) for name, rate in RATES.items()})
 
 
-def mean_over_folds(folds: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("acc", "fpr", "fnr")) -> DataFrame:
+def mean_over_folds(
+    folds: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("acc", "fpr", "fnr")
+) -> DataFrame:
     """Unweighted means of per-fold measures, skipping nulls."""
     return folds.groupBy(*keys).agg(*(F.avg(name).alias(name) for name in measures))
 
@@ -38,7 +40,9 @@ def threshold_curve(predictions: DataFrame, keys: Sequence[str], folds: Sequence
     A prediction is not repeated per threshold. It is counted once, under the first step at which it turns negative,
     and running sums over the steps give the curves.
     """
-    last, prob, positive = steps - 1, F.col("prob"), F.col("positive")
+    last = steps - 1
+    prob = F.col("prob")
+    positive = F.col("positive")
     nearest = F.rint(prob * last)
     turns = (nearest + (prob > nearest / last).cast("int")).cast("int")
     fold = Window.partitionBy(*keys, *folds)
@@ -64,7 +68,7 @@ def threshold_curve(predictions: DataFrame, keys: Sequence[str], folds: Sequence
     later = curve.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
     whole = curve.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def summed(name: str, window: Window):
+    def summed(name: str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(f"shares.{name}").over(window), F.lit(0.0))
 
     wrong = summed("alarms", later) + summed("misses", curve.orderBy("step"))

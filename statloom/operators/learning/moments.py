@@ -34,7 +34,8 @@ class Moments:
             return self if self.n else other
         n, gap = self.n + other.n, other.mean - self.mean
         squares = self.squares + other.squares + gap**2 * (self.n * other.n / n)
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        low = np.minimum(self.low, other.low)
+        high = np.maximum(self.high, other.high)
         return Moments(n, self.mean + gap * (other.n / n), squares, low, high)
 
     @property

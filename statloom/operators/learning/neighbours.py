@@ -47,6 +47,20 @@ def _first_copies(rows: np.ndarray, k: int) -> np.ndarray:
     return np.delete(np.arange(len(rows)), order[surplus])
 
 
+def _shortlist(queries: np.ndarray, references: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, reference) pairs that may be among the k nearest. `references` ends in a column of squared norms."""
+    scores = np.float32(np.column_stack([-2 * queries, np.ones(len(queries))])) @ references.T
+    # The k-th smallest of the minima of some groups is a cheap upper bound on the k-th smallest of all.
+    groups = min(len(references), 32 * k)
+    minima = scores[:, : len(references) // groups * groups].reshape(len(queries), -1, groups).min(axis=1)
+    bound = np.partition(minima, k - 1, axis=1)[:, k - 1]
+    norms = np.einsum("ij,ij->i", queries, queries)
+    bound = np.float32(bound + error * (8 * norms + 6 * np.abs(bound + norms)) + 1e-8)
+    # Written as a negation, so that a score that overflowed to NaN stays in.
+    return np.divmod(np.flatnonzero(~(scores > bound[:, None])), len(references))
+
+
+@np.errstate(over="ignore", invalid="ignore")
 def nearest_rows(queries: np.ndarray, references: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The indices and distances of each query's k nearest references, nearest first and ties to the lower index.
 
@@ -54,32 +68,28 @@ def nearest_rows(queries: np.ndarray, references: np.ndarray, k: int) -> tuple[n
     The distances to the rest are computed exactly.
     """
     k = min(k, len(references))
-    found, distances = np.empty((len(queries), k), int), np.empty((len(queries), k))
+    found = np.empty((len(queries), k), int)
+    distances = np.empty((len(queries), k))
     if not found.size:
         return found, distances
     kept = _first_copies(references, k)
     references = references[kept] if len(kept) < len(references) else references
     error = (queries.shape[1] + 8) * float(np.finfo(np.float32).eps)
     right = np.empty((len(references), queries.shape[1] + 1), np.float32)
-    right[:, :-1], right[:, -1] = references, (1 - error) * np.einsum("ij,ij->i", references, references)
-    groups = min(len(references), 32 * k)
+    right[:, :-1] = references
+    right[:, -1] = (1 - error) * np.einsum("ij,ij->i", references, references)
     step = max(1, SLAB // len(references))
     for start in range(0, len(queries), step):
         slab = queries[start : start + step]
-        with np.errstate(over="ignore", invalid="ignore"):
-            scores = np.hstack([-2 * slab, np.ones((len(slab), 1))], dtype=np.float32, casting="same_kind") @ right.T
-            # The k-th smallest of the minima of some groups is a cheap upper bound on the k-th smallest of all.
-            minima = scores[:, : len(references) // groups * groups].reshape(len(slab), -1, groups).min(axis=1)
-            bound, norms = np.partition(minima, k - 1, axis=1)[:, k - 1], np.einsum("ij,ij->i", slab, slab)
-            bound = bound + error * (8 * norms + 6 * np.abs(bound + norms)) + 1e-8
-            query, reference = np.divmod(np.flatnonzero(~(scores > np.float32(bound)[:, None])), len(references))
+        query, reference = _shortlist(slab, right, k, error)
         exact = np.empty(len(query))
         for part in np.array_split(np.arange(len(query)), len(query) * queries.shape[1] // (SLAB // 16) + 1):
             gaps = slab[query[part]] - references[reference[part]]
             exact[part] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         order = np.lexsort((exact.round(TIE_DECIMALS), query))
         best = order[np.searchsorted(query, np.arange(len(slab)))[:, None] + np.arange(k)]
-        found[start : start + step], distances[start : start + step] = kept[reference[best]], exact[best]
+        found[start : start + step] = kept[reference[best]]
+        distances[start : start + step] = exact[best]
     return found, distances
 
 
@@ -113,6 +123,7 @@ def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search]) -> DataFrame:
     )
     candidates = matrix.map_pairs(items, _search_blocks, schema)
     if matrix.blocks > 1:
-        order, most = [F.round("distance", TIE_DECIMALS), "neighbour_id"], max(s.k for s in searches.values())
+        order = [F.round("distance", TIE_DECIMALS), "neighbour_id"]
+        most = max(s.k for s in searches.values())
         candidates = best_per_group(candidates, ["search", "sample_id"], order, most).where("rank <= k")
     return candidates.drop("k")

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.arrays import literal_array
 from statloom.operators.networks.domain import Domain
 from statloom.runtime import parallelism
 
@@ -26,9 +27,8 @@ def cell_counts(rows: DataFrame, domain: Domain, by: Sequence[str] = ()) -> Data
 
 
 def _project(counts: DataFrame, masks: Iterable[int], by: Sequence[str], value: str) -> DataFrame:
-    projections = F.expr(f"cast(array({', '.join(f'key & {mask}L' for mask in masks)}) as array<bigint>)")
-    projected = counts.select(*by, F.explode(projections).alias("key"), value)
-    return projected.groupBy(*by, "key").agg(F.sum(value).alias(value))
+    projected = counts.select(*by, "key", value, F.explode(literal_array(masks, "bigint")).alias("mask"))
+    return projected.groupBy(*by, F.expr("key & mask as key")).agg(F.sum(value).alias(value))
 
 
 def marginals(

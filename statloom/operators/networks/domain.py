@@ -15,8 +15,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statloom.functions.arrays import literal_array
-from statloom.operators.preparation import lookup
+from statloom.functions.text import quoted, sql_case, sql_literal
 from statloom.runtime import SizeLimitError
 
 # Structure search, imputation and inference enumerate cells or keys, and refuse domains with more keys than this.
@@ -59,17 +58,16 @@ class Domain:
     def encode(self, numbers: np.ndarray) -> np.ndarray:
         return (numbers.astype(np.int64) << self.field_bits * np.arange(len(self.nodes))).sum(axis=-1)
 
-    def row_key(self, nodes: Iterable[str] | None = None) -> Column:
+    def row_key(self) -> Column:
         """The key of a row that has one level column per node. Nulls and undeclared levels are unknown."""
-        key = F.lit(0).cast("long")
-        for node in self.nodes if nodes is None else nodes:
-            shift = self.field_bits * self.nodes.index(node)
-            fields = {level: number << shift for number, level in enumerate(self.levels[node], 1)}
-            key += lookup(F.col(node), fields).otherwise(0)
-        return key
+        fields = (
+            sql_case(quoted(node), {level: n << self.field_bits * i for n, level in enumerate(levels, 1)}, "0L")
+            for i, (node, levels) in enumerate(self.levels.items())
+        )
+        return F.expr(" + ".join(fields))
 
     def names(self) -> Column:
-        return literal_array(self.nodes, "string")
+        return F.expr(sql_literal(self.nodes))
 
     def index_of(self, node: Column) -> Column:
         """A node name's index, or null for an unknown name."""
@@ -80,8 +78,7 @@ class Domain:
 
     def level_of(self, key: str, node: str) -> Column:
         """The level that the key column gives to `node`, or null."""
-        place = F.expr(f"int({self._field(key, self.nodes.index(node))}) - 1")
-        return F.get(literal_array(self.levels[node], "string"), place)
+        return F.expr(sql_case(self._field(key, self.nodes.index(node)), dict(enumerate(self.levels[node], 1))))
 
     def subset_of(self, key: str) -> Column:
         """The nodes that the key column assigns."""

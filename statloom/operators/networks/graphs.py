@@ -98,7 +98,10 @@ def apply_edits(parents: Column, edits: Column, domain: Domain, skip_problems: b
         return F.struct(F.lit(status).alias("status"), graph.alias("parents"))
 
     def step(current: Column, edit: Column) -> Column:
-        graph, src, dst, reverse = current["parents"], edit["src"], edit["dst"], edit["op"] == "reverse"
+        graph = current["parents"]
+        src = edit["src"]
+        dst = edit["dst"]
+        reverse = edit["op"] == "reverse"
         present = edit["op"].isin("drop", "reverse") & (F.get(graph, dst).bitwiseAND(_bit(src)) != 0)
         edited = F.transform(
             graph,
@@ -111,17 +114,19 @@ def apply_edits(parents: Column, edits: Column, domain: Domain, skip_problems: b
             .otherwise(state("ok", edited))
         )
 
-    indexed = F.transform(
-        edits, lambda edit: F.struct(edit["op"].alias("op"), *(domain.index_of(edit[e]).alias(e) for e in ("src", "dst")))
-    )
-    return F.coalesce(F.aggregate(indexed, state("ok", parents), step), state("ok", parents))
+    def indexed(edit: Column) -> Column:
+        return F.struct(edit["op"].alias("op"), *(domain.index_of(edit[end]).alias(end) for end in ("src", "dst")))
+
+    unedited = state("ok", parents)
+    return F.coalesce(F.aggregate(F.transform(edits, indexed), unedited, step), unedited)
 
 
 def arc_texts(parents: Column, domain: Domain, flipped: bool = False) -> Column:
     """The arcs of a graph as sorted 'src>dst' texts, or with `flipped` their opposites."""
 
     def arcs_into(subset: Column, child: Column) -> Column:
-        sources, dst = F.filter(domain.names(), lambda _, i: subset.bitwiseAND(_bit(i)) != 0), domain.name_of(child)
+        sources = F.filter(domain.names(), lambda _, i: subset.bitwiseAND(_bit(i)) != 0)
+        dst = domain.name_of(child)
         return F.transform(sources, lambda src: F.concat_ws(">", *((dst, src) if flipped else (src, dst))))
 
     return F.array_sort(F.flatten(F.transform(parents, arcs_into)))

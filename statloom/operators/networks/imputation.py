@@ -64,7 +64,9 @@ def _donor_grid(donors: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _filled_keys(patterns: np.ndarray, cells: np.ndarray, seniority: np.ndarray, domain: Domain) -> np.ndarray:
-    known, levels, k = domain.decode(patterns).astype(np.int8), domain.decode(cells).astype(np.int8), seniority.shape[1]
+    known = domain.decode(patterns).astype(np.int8)
+    levels = domain.decode(cells).astype(np.int8)
+    k = seniority.shape[1]
     distance = np.zeros((len(patterns), len(cells)), np.int8)
     for node in range(len(domain.nodes)):
         # An unknown node differs from every donor alike, which leaves the order unchanged.

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from statloom.functions.arrays import literal_array
 from statloom.functions.special import ratio
+from statloom.functions.text import quoted, sql_case
 from statloom.operators.networks.domain import Domain
 from statloom.operators.networks.parameters import joint_cells
-from statloom.operators.preparation import lookup
 from statloom.runtime import SizeLimitError, ship_package, union_all
 
 # Joint table cells that one pass over the evidence carries. More networks than that take several passes.
@@ -53,11 +53,11 @@ def evidence_from_tests(tests: Column, domain: Domain) -> Column:
 
 def evidence_from_levels(nodes: Iterable[str], domain: Domain) -> Column:
     """Evidence from a row's level columns. A null says nothing about its node."""
-    all_bits, evidence = _level_bits(domain), F.lit(0).cast("long")
-    for node in nodes:
-        bits = all_bits[node]
-        evidence += lookup(F.col(node), {level: sum(bits.values()) - bit for level, bit in bits.items()}).otherwise(0)
-    return evidence
+    ruled_out = {
+        node: {level: sum(bits.values()) - bit for level, bit in bits.items()}
+        for node, bits in _level_bits(domain).items()
+    }
+    return F.expr(" + ".join(sql_case(quoted(node), ruled_out[node], "0L") for node in nodes))
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,8 @@ class Inference:
         """
         ship_package(questions.sparkSession)
         levels = self._bits[event[0]]
-        against, others = levels[event[1]], sum(levels.values()) - levels[event[1]]
+        against = levels[event[1]]
+        others = sum(levels.values()) - levels[event[1]]
         return union_all(_answer(questions, matrices, others, against) for matrices in self._passes)
 
 

@@ -65,13 +65,14 @@ def marginal_tables(joint: DataFrame, domain: Domain, groups: Sequence[Sequence[
     if len(subsets) < len(groups):
         raise ValueError("two groups name the same nodes")
     summed = marginals(joint, domain, subsets, ["net"], "p").withColumn("subset", domain.subset_of("key"))
-    nodes = {subset: F.lit(list(group)) for subset, group in subsets.items()}
-    levels = {subset: F.array(*(domain.level_of("key", node) for node in group)) for subset, group in subsets.items()}
-    subset = F.col("subset")
-    return summed.select("net", lookup(subset, nodes).alias("nodes"), lookup(subset, levels).alias("levels"), "p")
+    levels = F.array(*(domain.level_of("key", node) for node in domain.nodes))
+    named = summed.withColumn("nodes", lookup("subset", subsets))
+    return named.select("net", "nodes", F.transform("nodes", lambda n: levels[domain.index_of(n)]).alias("levels"), "p")
 
 
-def compare_risks(joint: DataFrame, domain: Domain, outcome: tuple[str, str], baselines: Mapping[str, str]) -> DataFrame:
+def compare_risks(
+    joint: DataFrame, domain: Domain, outcome: tuple[str, str], baselines: Mapping[str, str]
+) -> DataFrame:
     """How likely `outcome`, a node and level, is at each level of a factor, against the factor's baseline level.
 
     Returns `(net, factor, level, p_joint, p_conditional, joint_ratio, relative_risk)`.
@@ -82,6 +83,7 @@ def compare_risks(joint: DataFrame, domain: Domain, outcome: tuple[str, str], ba
     risks = pairs.groupBy("net", F.col("nodes")[0].alias("factor"), F.col("levels")[0].alias("level")).agg(
         p_joint.alias("p_joint"), (p_joint / F.sum("p")).alias("p_conditional")
     )
-    is_baseline, factor = F.col("level") == lookup(F.col("factor"), baselines), Window.partitionBy("net", "factor")
+    is_baseline = F.col("level") == lookup("factor", baselines)
+    factor = Window.partitionBy("net", "factor")
     ratios = {"joint_ratio": F.col("p_joint"), "relative_risk": F.col("p_conditional")}
     return risks.withColumns({name: p / F.max(F.when(is_baseline, p)).over(factor) for name, p in ratios.items()})

@@ -20,7 +20,7 @@ from statloom.operators.joins import broadcast_if_small
 from statloom.operators.networks.counts import all_marginals, marginals
 from statloom.operators.networks.domain import Domain
 from statloom.operators.networks.graphs import families
-from statloom.runtime import collect_bounded
+from statloom.runtime import collect_bounded, shuffle_tasks
 
 SCORE_TYPES = ("bic", "aic", "loglik", "k2")
 # Scores within this relative distance are tied: equivalent graphs differ by rounding only.
@@ -46,8 +46,12 @@ def score_graphs(cells: DataFrame, graphs: DataFrame, domain: Domain, by: Sequen
         "net", "stack(2, family, 1, 1, q * (r - 1), parents, -1, r, 0L) as (subset, sign, r, params)"
     )
     needed = collect_bounded(uses.groupBy("subset").count(), MAX_SUBSETS, "distinct families")
+    # A group has at most one row per cell, so all its roll-ups fit one task and need no further shuffle.
+    cells = cells.repartition(shuffle_tasks(cells.sparkSession), *by) if by else cells
     terms = _subset_terms(marginals(cells, domain, [row.subset for row in needed], by), domain, by)
-    sign, params, loglik = F.col("sign"), F.col("params"), F.col("loglik")
+    sign = F.col("sign")
+    params = F.col("params")
+    loglik = F.col("loglik")
     return (
         terms.join(broadcast_if_small(uses, sum(row["count"] for row in needed)), "subset")
         .groupBy(*by, "net")
@@ -82,10 +86,15 @@ class FamilyScores:
 def score_all_families(cells: DataFrame, domain: Domain) -> FamilyScores:
     """Roll the cell counts up to every subset of nodes in one job, after which a search needs no more data passes."""
     subsets = np.arange(domain.everything + 1)
-    n, entropy, evidence = 0, np.zeros(len(subsets)), np.zeros((len(subsets), max(domain.sizes)))
+    n = 0
+    entropy = np.zeros(len(subsets))
+    evidence = np.zeros((len(subsets), max(domain.sizes)))
     for row in collect_bounded(_subset_terms(all_marginals(cells, domain), domain), MAX_SUBSETS, "subsets of nodes"):
-        n, entropy[row.subset], evidence[row.subset] = row.n, row.entropy, row.evidence
-    sizes, bits = np.array(domain.sizes)[:, None], 1 << np.arange(len(domain.nodes))[:, None]
+        n = row.n
+        entropy[row.subset] = row.entropy
+        evidence[row.subset] = row.evidence
+    sizes = np.array(domain.sizes)[:, None]
+    bits = 1 << np.arange(len(domain.nodes))[:, None]
     family = subsets | bits
     params = np.where(subsets & bits, sizes, 1).prod(axis=0) * (sizes - 1)
     loglik = entropy[family] - entropy

@@ -62,7 +62,9 @@ def tabu_search(table: np.ndarray, memory: int = 20, patience: int = 20, start:
     """
     nodes = np.arange(len(table))
     best = current = start or (0,) * len(nodes)
-    trace, visited, stalled = [float(table[nodes, best].sum())], deque([current], memory), 0
+    trace = [float(table[nodes, best].sum())]
+    visited = deque([current], memory)
+    stalled = 0
     while stalled < patience and (options := [graph for graph in _moves(current) if graph not in visited]):
         scores = table[nodes, np.array(options)].sum(axis=1)
         chosen = int(np.argmax(scores >= scores.max() - TIE_MARGIN * abs(scores.max())))
@@ -101,7 +103,8 @@ def optimal_graph(table: np.ndarray) -> Graph:
     for bit in range(count):
         fewer = subsets & ~(1 << bit)
         better = best[:, fewer] >= best
-        best, choice = np.where(better, best[:, fewer], best), np.where(better, choice[:, fewer], choice)
+        best = np.where(better, best[:, fewer], best)
+        choice = np.where(better, choice[:, fewer], choice)
     # The best graph on a subset is a sink, with its best parents, on top of the best graph on the rest.
     value, sink = [0.0] * len(subsets), [0] * len(subsets)
     for subset in range(1, len(subsets)):

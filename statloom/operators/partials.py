@@ -40,9 +40,16 @@ def add(left: Any, right: Any) -> Any:
     """The sum of two numbers or arrays, or of two equally shaped tuples or lists of them."""
     if isinstance(left, (tuple, list)):
         return tuple(add(a, b) for a, b in zip(left, right, strict=True))
+    if isinstance(left, np.ndarray) and left.dtype.kind == "u":
+        return compact(np.add(left, right, dtype=np.uint64))
     return left + right
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Whole counts in the narrowest type that holds them, to shrink the shuffle. `add` widens them as needed."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _size(value: Any) -> int:
     if isinstance(value, (tuple, list)):
         return sum(map(_size, value))
@@ -155,7 +162,8 @@ def aggregate_partials(
                 total = merge(total, unpack(row["total"]))
             yield *key, pack(total)
 
-    totals, salts = map_batches(frame, combine, salted, columnar=False), max(sources, 1)
+    totals = map_batches(frame, combine, salted, columnar=False)
+    salts = max(sources, 1)
     while True:
         tasks = max(parallelism(frame.sparkSession), math.ceil(salts / 4))
         salts = math.ceil(salts / FAN_IN)

@@ -8,18 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.text import quoted, sql_case, sql_literal
 from statloom.runtime import collect_bounded
 
 MAX_LEVELS = 10_000
 
 
-def lookup(key: Column, table: Mapping) -> Column:
-    """`table[key]` for a small, non-empty mapping; null for a null or unlisted key."""
-    (first_key, first_value), *rest = table.items()
-    result = F.when(key == first_key, first_value)
-    for candidate, value in rest:
-        result = result.when(key == candidate, value)
-    return result
+def lookup(column: str, table: Mapping, default: str | int | Sequence | None = None) -> Column:
+    """`table[column]` for a small mapping, and `default` for a null or unlisted value."""
+    return F.expr(sql_case(quoted(column), table, "null" if default is None else sql_literal(default)))
 
 
 @dataclass(frozen=True)
@@ -32,13 +29,13 @@ class Codes:
     def levels(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(self.names.values()))
 
-    def apply(self, raw: Column) -> Column:
-        return lookup(raw, self.names)
+    def apply(self, column: str) -> Column:
+        return lookup(column, self.names)
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Cut a number at rising `edges` into one more level than there are edges. `closed` says which side owns an edge."""
+    """Cut a number at rising `edges` into one level more than there are edges. `closed` is a bin's closed side."""
 
     edges: tuple[float, ...]
     levels: tuple[str, ...]
@@ -50,16 +47,18 @@ class Bins:
         if self.closed not in ("left", "right"):
             raise ValueError("closed must be 'left' or 'right'")
 
-    def apply(self, raw: Column) -> Column:
-        level = F.when(raw.isNull() | F.isnan(raw), None)
-        for edge, name in zip(self.edges, self.levels):
-            level = level.when(raw <= edge if self.closed == "right" else raw < edge, name)
-        return level.otherwise(self.levels[-1])
+    def apply(self, column: str) -> Column:
+        raw = quoted(column)
+        within = "<=" if self.closed == "right" else "<"
+        *names, last = map(sql_literal, self.levels)
+        tests = (f"{raw} {within} {float(edge)!r}D" for edge in self.edges)
+        branches = " ".join(f"when {test} then {name}" for test, name in zip(tests, names))
+        return F.expr(f"case when {raw} is null or isnan({raw}) then null {branches} else {last} end")
 
 
 def categorize(frame: DataFrame, rules: Mapping[str, Codes | Bins]) -> DataFrame:
     """Replace each named column by its level. All rules see the raw values, so one never feeds another."""
-    return frame.withColumns({name: rule.apply(F.col(name)) for name, rule in rules.items()})
+    return frame.withColumns({name: rule.apply(name) for name, rule in rules.items()})
 
 
 def level_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,6 +79,4 @@ def encode_levels(frame: DataFrame, columns: Sequence[str], codes: DataFrame) ->
     tables = {name: {} for name in columns}
     for row in collect_bounded(codes.where(F.col("node").isin(*columns)), MAX_LEVELS, "levels to encode"):
         tables[row.node][row.level] = row.code
-    return frame.withColumns(
-        {name: (lookup(F.col(name), table) if table else F.lit(None)).cast("int") for name, table in tables.items()}
-    )
+    return frame.withColumns({name: lookup(name, table).cast("int") for name, table in tables.items()})

@@ -23,10 +23,12 @@ class Scaler:
     centre: np.ndarray
     scale: np.ndarray
 
-    def apply(self, x: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The chosen rows and features of a full-width matrix, scaled."""
-        narrow = len(self.features) * 8 < x.shape[1]
-        scaled = x.take(self.features, axis=1)[rows] if narrow else x[rows].take(self.features, axis=1)
+    def apply(self, x: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The given rows, or all, and the chosen features of a full-width matrix, scaled."""
+        if rows is not None and len(self.features) * 8 < x.shape[1]:
+            scaled = x[np.ix_(rows, self.features)]
+        else:
+            scaled = (x if rows is None else x[rows]).take(self.features, axis=1)
         scaled -= self.centre
         scaled *= ratio(1.0, self.scale, default=0)
         return scaled

@@ -34,7 +34,8 @@ def _by_falling_score(scores: np.ndarray) -> np.ndarray:
 
 def _scored_by(score: Callable[[SampleMatrix, Sequence[Split]], DataFrame]) -> Callable:
     def rank(matrix: SampleMatrix, splits: Sequence[Split], count: int) -> np.ndarray:
-        table, scores = score(matrix, splits).toArrow(), np.full((len(splits), matrix.width), np.nan)
+        table = score(matrix, splits).toArrow()
+        scores = np.full((len(splits), matrix.width), np.nan)
         scores[table["split"].to_numpy(), table["feature"].to_numpy()] = table["score"].to_numpy()
         return _by_falling_score(scores)
 

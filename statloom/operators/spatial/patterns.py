@@ -17,7 +17,7 @@ POOLED = "all"
 
 @dataclass(frozen=True)
 class PointPatterns:
-    """`windows` is `(source, xmin, xmax, ymin, ymax)`. `points` has those columns, and `point_id`, `x`, `y` and `strain`.
+    """`windows` is `(source, xmin, xmax, ymin, ymax)`, and `points` adds `(point_id, x, y, strain)` to those.
 
     Every source has a pooled pattern, whose `mark` is `all`, and one for each strain named in `strains`. Reported
     lengths are coordinates divided by `unit`.
@@ -46,10 +46,8 @@ class PointPatterns:
 
     def marked_points(self) -> DataFrame:
         """One row per point and pattern that it belongs to."""
-        if not self.strains:
-            return self.points.withColumn("mark", F.lit(POOLED))
-        marks = lookup(F.col("strain"), {strain: F.lit([POOLED, name]) for strain, name in self.strains.items()})
-        return self.points.withColumn("mark", F.explode(marks.otherwise(F.lit([POOLED]))))
+        marks = lookup("strain", {strain: [POOLED, name] for strain, name in self.strains.items()}, default=[POOLED])
+        return self.points.withColumn("mark", F.explode(marks))
 
     def area(self) -> Column:
         return F.expr("(xmax - xmin) * (ymax - ymin)") / self.unit**2
@@ -100,6 +98,8 @@ def distance_band_join(patterns: PointPatterns, radius: float) -> DataFrame:
             "source",
             F.least("point_id", "other").alias("point_a"),
             F.greatest("point_id", "other").alias("point_b"),
-            *((length / patterns.unit).alias(name) for name, length in (("dx", dx), ("dy", dy), ("distance", distance))),
+            (dx / patterns.unit).alias("dx"),
+            (dy / patterns.unit).alias("dy"),
+            (distance / patterns.unit).alias("distance"),
         )
     )

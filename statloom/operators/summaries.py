@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import attach_columns
 from statloom.operators.ordering import magnitude_bucket, running_total
-from statloom.runtime import materialize
+from statloom.runtime import local_frame, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A value this close to a fence or a bin edge lies on it.
@@ -52,12 +52,13 @@ def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column (`measure`): row and missing counts, extremes, exact quartiles and mean."""
     numbers = frame.select(*(F.col(name).cast("double") for name in columns))
     counts = _value_counts(numbers.unpivot([], list(columns), "measure", "value"), ["measure"], "value")
-    measures = frame.agg(F.count("*").alias("n_rows")).withColumn("measure", F.explode(F.lit(list(columns))))
-    return measures.join(_describe(counts, ["measure"]), "measure", "left").select(
-        "measure",
-        "n_rows",
-        (F.col("n_rows") - F.coalesce("n", F.lit(0))).alias("n_missing"),
-        *("minimum", "q1", "median", "mean", "q3", "maximum"),
+    totals = counts.groupBy("measure").agg(F.sum("n").alias("n_rows"))
+    return (
+        local_frame(frame.sparkSession, zip(columns), "measure string")
+        .join(totals, "measure", "left")
+        .join(_describe(counts, ["measure"]), "measure", "left")
+        .fillna(0, ["n_rows", "n"])
+        .selectExpr("measure", "n_rows", "n_rows - n as n_missing", "minimum", "q1", "median", "mean", "q3", "maximum")
     )
 
 

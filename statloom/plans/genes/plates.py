@@ -7,33 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from statloom.operators.clustering.descriptions import convex_hulls
 from statloom.operators.clustering.hierarchy import group_clusters, group_distances, group_heatmaps, group_linkage
 from statloom.operators.clustering.projection import principal_components
-from statloom.plans.genes.samples import PANEL, load_panel, panel_position
+from statloom.operators.contingency import crosstab
+from statloom.plans.catalog import job
+from statloom.plans.genes.samples import OUTCOME_COUNTS, PANEL, load_panel, panel_position
 
 WARD_CLUSTERS = 4
 
 
+@job
 def plate_pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance matrix of the samples on each plate."""
     return group_distances(load_panel(spark, data_dir), "plate_id")
 
 
+@job
 def plate_ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Ward merge tree of each plate, one row per merge."""
     return group_linkage(load_panel(spark, data_dir), "plate_id")
 
 
+@job
 def plate_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's cluster when its plate's Ward tree is cut into four groups."""
     clusters = group_clusters(load_panel(spark, data_dir), "plate_id", WARD_CLUSTERS)
     return clusters.select("sample_id", "plate_id", "label", "cluster", "cluster_size")
 
 
+@job
+def plate_cluster_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good and poor outcomes in each plate's Ward clusters, to show how far the clusters follow the outcome."""
+    return crosstab(plate_ward_clusters(spark, data_dir), ["plate_id", "cluster"], "label", OUTCOME_COUNTS)
+
+
+@job
 def plate_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's clustered heatmap as data: row-scaled values, with samples and genes in dendrogram order."""
     cells = group_heatmaps(load_panel(spark, data_dir), "plate_id").withColumn("feature", panel_position("feature"))
     return cells.select("sample_id", "feature", "plate_id", "row_order", "column_order", "value")
 
 
+@job
 def cluster_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The convex hull of each plate's Ward clusters in the plane of the first two principal components."""
     panel = load_panel(spark, data_dir)

@@ -10,9 +10,10 @@ from statloom.operators.learning.metrics import confusion_counts, threshold_curv
 from statloom.operators.ordering import TIE_DECIMALS, best_per_group
 from statloom.operators.preparation import lookup
 from statloom.operators.summaries import box_plots, grouped_means
+from statloom.plans.catalog import job
 from statloom.plans.genes.samples import NEGATIVE, POSITIVE
 from statloom.runtime import materialize
-from statloom.sources.csv import distinct_files, split_csv_text
+from statloom.sources.csv import split_csv_text
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def _algorithm(learner: str) -> Column:
 
 def parse_result_files(files: DataFrame) -> DataFrame:
     """One row per line of each distinct file: its typed cells, its text, and a `reason` if it is rejected."""
-    lines = split_csv_text(distinct_files(files.select("file_id", "content")), RESULT_HEADER)
+    lines = split_csv_text(files.select("file_id", "content"), RESULT_HEADER)
     _, task, learner, fold, *rates = (F.get("cells", index) for index in range(len(RESULT_HEADER)))
     typed = lines.select(
         "file_id",
@@ -41,7 +42,7 @@ def parse_result_files(files: DataFrame) -> DataFrame:
         "line",
         "reason",
     )
-    short = F.concat(_algorithm("learner_id"), F.lit("."), lookup(F.col("learner"), SHORT_NAMES))
+    short = F.concat(_algorithm("learner_id"), F.lit("."), lookup("learner", SHORT_NAMES))
     in_range = {name: F.when(F.col(name).between(0, 1), F.col(name)) for name in RESULT_HEADER[4:]}
     return typed.withColumns({"learner": F.coalesce(short, "learner_id")} | in_range)
 
@@ -64,6 +65,7 @@ def save_accuracy_boxes(results: DataFrame, store: ResultStore) -> DataFrame:
     return boxes.select("task_id", "learner", _algorithm("learner"), *boxes.columns[2:])
 
 
+@job
 def benchmark_files_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine all saved benchmark files into one typed table, and quarantine bad files and lines with a reason."""
     store = ResultStore(spark, out_dir)
@@ -73,16 +75,19 @@ def benchmark_files_load(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.write("benchmark_results", accepted_results(lines))
 
 
+@job
 def benchmark_error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean false-positive and false-negative rates per task and learner, as one long table."""
     return save_error_report(_load_results(spark, data_dir), ResultStore(spark, out_dir))
 
 
+@job
 def benchmark_accuracy_boxplot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Box plots of fold accuracy per task and learner. The outlying values are written beside them."""
     return save_accuracy_boxes(_load_results(spark, data_dir), ResultStore(spark, out_dir))
 
 
+@job
 def best_learner_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each algorithm's configuration with the lowest mean false-negative rate, per task."""
     means = (
@@ -91,7 +96,8 @@ def best_learner_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("fnr").alias("n"), F.avg("fnr").alias("mean_fnr"))
         .where("n > 0")
     )
-    return best_per_group(means, ["task_id", "algorithm"], [F.round("mean_fnr", TIE_DECIMALS), "learner_id"]).drop("rank")
+    order = [F.round("mean_fnr", TIE_DECIMALS), "learner_id"]
+    return best_per_group(means, ["task_id", "algorithm"], order).drop("rank")
 
 
 def _load_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +106,13 @@ def _load_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.withColumn("positive", F.col("truth") == POSITIVE).drop("truth").distinct()
 
 
+@job
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and error rates of the logged predictions, per learner and fold. Repeated rows count once."""
     return confusion_counts(_load_predictions(spark, data_dir), ["task_id", "learner_id", "rep", "fold"])
 
 
+@job
 def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of each logged learner's ROC and error curves: rates at 100 thresholds, averaged over folds."""
     return threshold_curve(_load_predictions(spark, data_dir), ["task_id", "learner_id"], ["rep", "fold"])

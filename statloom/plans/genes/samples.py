@@ -15,12 +15,14 @@ from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split, deal_samples, fold_of
 from statloom.operators.scaling import standardize
 from statloom.operators.summaries import approximate_profile
+from statloom.plans.catalog import job
 from statloom.runtime import collect_bounded, materialize, spread
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
 
 GENES = 320
 POSITIVE, NEGATIVE = "poor", "good"
+OUTCOME_COUNTS = {"n_good": NEGATIVE, "n_poor": POSITIVE}
 # Positions, from 1, of the five genes that the unsupervised analyses use.
 PANEL = (12, 57, 140, 203, 288)
 REPS = 10
@@ -78,9 +80,11 @@ def load_probe_names(spark: SparkSession, data_dir: str) -> dict[int, str]:
     return dict(collect_bounded(probes, GENES, "gene probes"))
 
 
+@job
 def gene_task_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the usable samples standardised, a preview of them, and the others with the reason for their rejection."""
-    store, samples = ResultStore(spark, out_dir), read_table(spark, data_dir, "gene_samples")
+    store = ResultStore(spark, out_dir)
+    samples = read_table(spark, data_dir, "gene_samples")
     rejected = samples.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
     store.write("rejected_samples", rejected)
     scaled = standardize(spread(usable_samples(samples)))
@@ -89,6 +93,7 @@ def gene_task_prepare(spark: SparkSession, data_dir: str, out_dir: str | None =
     return task
 
 
+@job
 def gene_panel_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardise the five-gene panel, and write it as a CSV table under the genes' names."""
     scores = [f"z{number}" for number in range(1, len(PANEL) + 1)]
@@ -104,6 +109,7 @@ def gene_panel_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return panel
 
 
+@job
 def lab_gene_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the finite values of every gene within every lab, to show up labs that measure differently."""
     samples = spread(read_table(spark, data_dir, "gene_samples").select("lab_id", "features"))
@@ -112,6 +118,7 @@ def lab_gene_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_profile(finite, ["lab_id", "feature"], "value")
 
 
+@job
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the usable samples to 5 and to 10 folds with equal class shares, in ten repeatable shuffles."""
     dealt = deal_samples(materialize(load_usable(spark, data_dir).select("sample_id", "positive")), REPS)
@@ -119,12 +126,16 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealt.select("sample_id", "rep", label_of(), *folds)
 
 
+@job
 def sample_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven most similar labelled samples of each sample that has no outcome yet."""
     label, awaiting = F.col("label"), Split(held_out=(1,))
     samples = read_table(spark, data_dir, "gene_samples").where(label.isNull() | label.isin(POSITIVE, NEGATIVE))
     both = samples.where(fully_measured()).select(
-        "sample_id", label.eqNullSafe(POSITIVE).alias("positive"), "features", F.array(label.isNull().cast("int")).alias("folds")
+        "sample_id",
+        label.eqNullSafe(POSITIVE).alias("positive"),
+        "features",
+        F.array(label.isNull().cast("int")).alias("folds"),
     )
     matrix = SampleMatrix.build(both, width=GENES)
     scaler = training_moments(matrix, [awaiting])[awaiting].scaler()
@@ -133,6 +144,7 @@ def sample_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def sample_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately the seven most similar samples of every usable sample, without comparing all pairs."""
     samples = standardize(spread(load_usable(spark, data_dir).select("sample_id", "positive", "features")))

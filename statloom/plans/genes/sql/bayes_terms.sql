@@ -11,8 +11,8 @@ WITH dealt AS (
     GROUP BY k, held_out, feature, label
 )
 SELECT k, fold, sample_id, dealt.label, feature, ln(poor.n / good.n) AS prior,
-       coalesce(ln(good.sd / poor.sd) + (((value - good.mean) / good.sd) ^ 2 - ((value - poor.mean) / poor.sd) ^ 2) / 2, 0)
-           AS term
+       coalesce(ln(good.sd / poor.sd)
+                + (((value - good.mean) / good.sd) ^ 2 - ((value - poor.mean) / poor.sd) ^ 2) / 2, 0) AS term
 FROM dealt
 JOIN (FROM classes WHERE label = 'poor') poor USING (k, fold, feature)
 JOIN (FROM classes WHERE label = 'good') good USING (k, fold, feature)

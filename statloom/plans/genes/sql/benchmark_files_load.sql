@@ -10,12 +10,13 @@ WITH files AS (
     SELECT *, split_part(cell[3], '.', 1) || '.' || CASE split_part(cell[3], '.', 2)
                WHEN 'Original' THEN 'OF' WHEN 'Univariate' THEN 'Uni'
                WHEN 'Multivariate' THEN 'Mul' WHEN 'Wrapper' THEN 'Wrap' END AS short,
-           list_transform(cell, lambda c: CASE WHEN try_cast(c AS DOUBLE) BETWEEN 0 AND 1 THEN try_cast(c AS DOUBLE) END)
-               AS rate
+           list_transform(cell, lambda c:
+               CASE WHEN try_cast(c AS DOUBLE) BETWEEN 0 AND 1 THEN try_cast(c AS DOUBLE) END) AS rate
     FROM cells
 )
 SELECT file_id, line_no::INT AS line_no, cell[2] AS task_id, cell[3] AS learner_id, coalesce(short, cell[3]) AS learner,
-       try_cast(regexp_extract(cell[4], '^ *[+-]?\d+ *$') AS INT) AS iter, rate[5] AS acc, rate[6] AS fpr, rate[7] AS fnr
+       try_cast(regexp_extract(cell[4], '^ *[+-]?\d+ *$') AS INT) AS iter,
+       rate[5] AS acc, rate[6] AS fpr, rate[7] AS fnr
 FROM typed
 WHERE line_no > 1 AND len(cell) = 7 AND file_id IN (
     SELECT file_id FROM cells WHERE line_no = 1 AND cell = ['', 'task.id', 'learner.id', 'iter', 'acc', 'fpr', 'fnr'])

@@ -1,6 +1,7 @@
 WITH scales AS (
     SELECT list(scale ORDER BY feature) AS scale
-    FROM (SELECT feature, if(min(value) < max(value), 1 / stddev(value), 0) AS scale FROM {{gene_values}} GROUP BY feature)
+    FROM (SELECT feature, if(min(value) < max(value), 1 / stddev(value), 0) AS scale
+          FROM {{gene_values}} GROUP BY feature)
 ), scaled AS (
     SELECT sample_id, label, list_transform(features, lambda v, i: v * scale[i]) AS z
     FROM gene_samples, scales

@@ -1,4 +1,5 @@
-SELECT task_id, learner_id, step::INT AS step, step / 99 AS threshold, avg(fpr) AS fpr, avg(tpr) AS tpr, avg(mmce) AS mmce
+SELECT task_id, learner_id, step::INT AS step, step / 99 AS threshold,
+       avg(fpr) AS fpr, avg(tpr) AS tpr, avg(mmce) AS mmce
 FROM (
     SELECT task_id, learner_id, step,
            avg((prob > step / 99)::INT) FILTER (truth = 'good') AS fpr,

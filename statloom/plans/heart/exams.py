@@ -11,8 +11,9 @@ from statloom.operators.networks.domain import Domain
 from statloom.operators.networks.imputation import impute_levels
 from statloom.operators.preparation import Bins, Codes, categorize, encode_levels, level_codes
 from statloom.operators.summaries import profile_columns
+from statloom.plans.catalog import job
 from statloom.runtime import materialize
-from statloom.sources.csv import MISSING, distinct_files, split_csv_text
+from statloom.sources.csv import MISSING, split_csv_text
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import EXAM_MEASUREMENTS, read_table
 
@@ -49,8 +50,8 @@ def load_exam_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_exam_files(files: DataFrame) -> DataFrame:
     """One row per line of each distinct export: its 14 typed values, its text, and a `reason` if it is rejected."""
-    distinct = distinct_files(files.select("file_id", "clinic_id", "content"))
-    lines, cells = split_csv_text(distinct, list(MEASUREMENT_TYPES), trim=True), F.col("cells")
+    lines = split_csv_text(files.select("file_id", "clinic_id", "content"), list(MEASUREMENT_TYPES), trim=True)
+    cells = F.col("cells")
     typed = lines.withColumns(
         {
             name: to_integer(F.get(cells, i)) if kind == "int" else to_double(F.get(cells, i), exponent=False)
@@ -63,6 +64,7 @@ def parse_exam_files(files: DataFrame) -> DataFrame:
     return typed.select("file_id", "line_no", "clinic_id", *MEASUREMENT_TYPES, "line", reason.alias("reason"))
 
 
+@job
 def exam_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the clinics' CSV exports into one typed table, and quarantine bad files and lines with a reason."""
     store = ResultStore(spark, out_dir)
@@ -72,19 +74,23 @@ def exam_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.write("ingested_exams", lines.where(~rejected).drop("line", "reason"))
 
 
+@job
 def exam_discretize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every exam with its 11 clinical levels, and whether all of them are known."""
     return ResultStore(spark, out_dir).write("exam_levels", load_exam_levels(spark, data_dir).drop("clinic_id"))
 
 
+@job
 def exam_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, extremes, exact quartiles and mean of each raw measurement."""
     return profile_columns(read_table(spark, data_dir, "heart_exams"), list(MEASUREMENT_TYPES))
 
 
+@job
 def exam_level_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the levels that occur, and write the exams with those codes in place of their levels."""
-    store, exams = ResultStore(spark, out_dir), load_exam_levels(spark, data_dir).select("exam_id", *NODES)
+    store = ResultStore(spark, out_dir)
+    exams = load_exam_levels(spark, data_dir).select("exam_id", *NODES)
     codes = store.write("level_codes", level_codes(exams, NODES))
     store.write("coded_exams", encode_levels(exams, NODES, codes))
     return codes
@@ -96,6 +102,7 @@ def impute_exams(spark: SparkSession, data_dir: str, store: ResultStore) -> Data
     return store.write("imputed_exams", impute_levels(exams, HEART, "exam_id", k=10))
 
 
+@job
 def exam_knn_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the completed exams, and return the level chosen for each gap."""
     completed = impute_exams(spark, data_dir, ResultStore(spark, out_dir))
@@ -103,6 +110,7 @@ def exam_knn_impute(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return gaps.select("exam_id", "node", F.get("levels", HEART.index_of(F.col("node"))).alias("level"))
 
 
+@job
 def exam_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross every finding with the diagnosis in each clinic, empty cells included."""
     levels = {node: HEART.levels[node] for node in FINDINGS}
@@ -110,6 +118,7 @@ def exam_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs(load_exam_levels(spark, data_dir), ["clinic_id"], levels, "target", counts)
 
 
+@job
 def independence_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test all 55 pairs of variables for independence, to suggest which arcs a network needs."""
     tests = independence_tests(load_exam_levels(spark, data_dir), NODES)

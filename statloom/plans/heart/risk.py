@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.networks.graphs import graph_table, valid_graphs
+from statloom.operators.networks.graphs import valid_graphs
 from statloom.operators.networks.inference import Inference, evidence_from_levels, evidence_from_tests
 from statloom.operators.networks.parameters import (
     compare_risks,
@@ -14,7 +14,9 @@ from statloom.operators.networks.parameters import (
     joint_cells,
     marginal_tables,
 )
+from statloom.plans.catalog import job
 from statloom.plans.heart.exams import FINDINGS, HEART, load_exam_levels
+from statloom.plans.heart.expertise import FINAL_NETWORK, clinical_scenarios, expert_graphs
 from statloom.plans.heart.structure import load_cells, load_graphs
 from statloom.runtime import materialize
 from statloom.sources.store import ResultStore
@@ -22,20 +24,6 @@ from statloom.sources.tables import read_table
 
 DISEASE = ("target", "disease")
 
-# Each node's parents in the network that the cardiologists settled on.
-EXPERT_PARENTS = {
-    "age": [],
-    "sex": [],
-    "fbs": ["sex"],
-    "chol": ["sex"],
-    "target": ["age"],
-    "cp": ["target"],
-    "trestbps": ["age", "fbs", "sex"],
-    "oldpeak": ["target", "trestbps"],
-    "slope": ["target", "trestbps"],
-    "exang": ["age", "oldpeak", "target"],
-    "thalach": ["age", "exang", "target"],
-}
 # The pairs of findings that are reported jointly with the diagnosis, and the risk factors with their baseline levels.
 FINDING_PAIRS = [("exang", "cp"), ("oldpeak", "slope"), ("chol", "oldpeak")]
 RISK_BASELINES = {"chol": "normal", "sex": "female"}
@@ -43,7 +31,7 @@ RISK_BASELINES = {"chol": "normal", "sex": "female"}
 
 def fit_expert_network(spark: SparkSession, data_dir: str, store: ResultStore | None = None) -> Inference:
     """Fit the expert network to the complete exams, and write its tables if a store is given."""
-    graph = graph_table(spark, {"expert": [HEART.subset(EXPERT_PARENTS[node]) for node in HEART.nodes]})
+    graph = expert_graphs(spark, [FINAL_NETWORK])
     tables = fit_tables(load_cells(spark, data_dir), graph, HEART)
     if store:
         tables = materialize(tables)
@@ -83,6 +71,7 @@ def set_aside_invalid(graphs: DataFrame, store: ResultStore) -> DataFrame:
     return valid_graphs(graphs)
 
 
+@job
 def fit_probability_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and write the conditional probability tables of every valid candidate network."""
     store = ResultStore(spark, out_dir)
@@ -91,12 +80,22 @@ def fit_probability_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     return store.write("probability_tables", describe_tables(tables, HEART))
 
 
+@job
 def scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact probability of heart disease for every patient scenario under every valid candidate network."""
     requests = read_table(spark, data_dir, "evidence_queries").select("query_id", "tests")
     return disease_risk(requests, Inference(*_fit_candidates(spark, data_dir), HEART))
 
 
+@job
+def clinical_scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of heart disease in the study's 19 standard scenarios, under each expert network."""
+    graphs = expert_graphs(spark)
+    networks = Inference(fit_tables(load_cells(spark, data_dir), graphs, HEART), graphs, HEART)
+    return disease_risk(clinical_scenarios(spark), networks).drop("status")
+
+
+@job
 def expert_network_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How likely the expert network finds each patient scenario. Writes the fitted tables and the answers."""
     store = ResultStore(spark, out_dir)
@@ -106,6 +105,7 @@ def expert_network_inference(spark: SparkSession, data_dir: str, out_dir: str |
     return store.write("evidence_probabilities", answers.select("query_id", valid.alias("valid"), "p_evidence"))
 
 
+@job
 def exam_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every exam with the expert network's probability of disease, given whichever findings are known."""
     exams = load_exam_levels(spark, data_dir).select(
@@ -119,11 +119,13 @@ def exam_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ResultStore(spark, out_dir).write("exam_risk", scored)
 
 
+@job
 def joint_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate network's exact joint distribution of the diagnosis with three pairs of findings."""
     return finding_pair_tables(joint_cells(*_fit_candidates(spark, data_dir), HEART))
 
 
+@job
 def risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of disease by cholesterol level and by sex, against a baseline level, in each candidate network."""
     return compare_risks(joint_cells(*_fit_candidates(spark, data_dir), HEART), HEART, DISEASE, RISK_BASELINES)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT *, n * ln(n / sum(n) OVER (PARTITION BY clinic_id, net, node, parent_levels)) AS loglik FROM {{family_counts}}
+    SELECT *, n * ln(n / sum(n) OVER (PARTITION BY clinic_id, net, node, parent_levels)) AS loglik
+    FROM {{family_counts}}
 ), scores AS (
     SELECT clinic_id, net, (sum(n) / 11)::BIGINT AS exams, sum(loglik) - params * ln(exams) / 2 AS bic
     FROM cells JOIN (SELECT net, round(sum((r - 1) / r)) AS params FROM {{table_cells}} GROUP BY net) USING (net)

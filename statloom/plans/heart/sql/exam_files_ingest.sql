@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT DISTINCT file_id, clinic_id, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+    SELECT DISTINCT file_id, clinic_id,
+           regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
     FROM exam_files
 ), cells AS (
     SELECT file_id, clinic_id, line_no, list_transform(

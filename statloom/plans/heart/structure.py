@@ -20,7 +20,9 @@ from statloom.operators.networks.graphs import (
 )
 from statloom.operators.networks.scores import SCORE_TYPES, TIE_MARGIN, FamilyScores, score_all_families, score_graphs
 from statloom.operators.networks.search import SearchResult, hill_climb, optimal_graph, tabu_search
+from statloom.plans.catalog import job
 from statloom.plans.heart.exams import HEART, impute_exams, load_exam_levels
+from statloom.plans.heart.expertise import expert_graphs
 from statloom.runtime import local_frame, materialize
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
@@ -41,9 +43,11 @@ def load_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_graphs(read_table(spark, data_dir, "net_arcs"), HEART)
 
 
+@job
 def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each candidate network by log-likelihood, AIC, BIC and K2. Invalid networks get null scores."""
-    graphs, cells = load_graphs(spark, data_dir), materialize(load_cells(spark, data_dir))
+    graphs = load_graphs(spark, data_dir)
+    cells = materialize(load_cells(spark, data_dir))
     scores = score_graphs(cells, valid_graphs(graphs), HEART)
     return graphs.join(scores, "net", "left").select(
         "net",
@@ -53,6 +57,13 @@ def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def expert_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the study's three expert networks, as a yardstick for the candidate and the learned ones."""
+    return score_graphs(load_cells(spark, data_dir), expert_graphs(spark), HEART)
+
+
+@job
 def clinic_network_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidate networks by BIC within each clinic. Equivalent networks share a rank."""
     cells = cell_counts(load_exam_levels(spark, data_dir), HEART, by=["clinic_id"])
@@ -62,17 +73,21 @@ def clinic_network_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("rivals", rivals).select("clinic_id", "net", "n", "bic", (better + 1).alias("rank"))
 
 
+@job
 def network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared, reversed and differing arcs, and the Hamming distance, of each pair of valid candidate networks."""
     return compare_graphs(valid_graphs(load_graphs(spark, data_dir)), HEART)
 
 
+@job
 def rescore_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each what-if plan of arc drops and reversals to its network, and report the BIC before and after."""
     scores = score_all_families(load_cells(spark, data_dir), HEART)
     graphs = valid_graphs(load_graphs(spark, data_dir))
     plans = attach_columns(read_table(spark, data_dir, "arc_edits"), graphs, ["net"], ["plan_id"], "left")
-    before, after, ok = F.col("parents"), F.col("edited.parents"), F.col("status") == "ok"
+    before = F.col("parents")
+    after = F.col("edited.parents")
+    ok = F.col("status") == "ok"
     return (
         plans.withColumn("edited", apply_edits(before, F.col("edits"), HEART))
         .withColumn("status", F.nvl2(before, F.col("edited.status"), F.lit("bad_net")))
@@ -121,21 +136,25 @@ def _learn_networks(spark: SparkSession, data_dir: str, out_dir: str | None, alg
     return describe_searches(spark, searches, scores).drop("algorithm")
 
 
+@job
 def tabu_networks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a network by tabu search under each of the four scores, and write the graphs as an arc table."""
     return _learn_networks(spark, data_dir, out_dir, "tabu")
 
 
+@job
 def hill_climb_networks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a network by hill climbing with 20 restarts under each score, and write the graphs as an arc table."""
     return _learn_networks(spark, data_dir, out_dir, "hc")
 
 
+@job
 def search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best score after 1 to 100 moves of both searches, to show how soon each converges."""
     return describe_traces(spark, run_searches(score_all_families(load_cells(spark, data_dir), HEART)))
 
 
+@job
 def imputed_optimal_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the exams' gaps, then find a network whose BIC no other exceeds. Returns each node's parents and score."""
     store = ResultStore(spark, out_dir)

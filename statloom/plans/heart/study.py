@@ -10,10 +10,11 @@ from statloom.operators.networks.graphs import apply_edits, arc_texts, compare_g
 from statloom.operators.networks.inference import Inference
 from statloom.operators.networks.parameters import compare_risks, describe_tables, fit_tables, joint_cells
 from statloom.operators.networks.scores import score_all_families
+from statloom.plans.catalog import job
 from statloom.plans.heart.exams import HEART, load_exam_levels
 from statloom.plans.heart.risk import DISEASE, RISK_BASELINES, disease_risk, finding_pair_tables, set_aside_invalid
 from statloom.plans.heart.structure import Searches, describe_searches, describe_traces, load_graphs, run_searches
-from statloom.runtime import local_frame, materialize, union_all
+from statloom.runtime import concurrently, local_frame, materialize, union_all
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
 
@@ -60,37 +61,45 @@ def _angina_risk(pair_tables: DataFrame) -> DataFrame:
     return patients.groupBy("net").agg((ill / F.sum("p")).alias("p_disease"))
 
 
+@job
 def heart_network_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and edit networks, compare them with the hand-drawn ones, fit them all and answer every scenario.
 
     Returns one summary row per final network. In the written tables a network is named `<origin>/<net>`, so that a
     hand-drawn one may share its name with a learned one.
     """
-    store, exams = ResultStore(spark, out_dir), load_exam_levels(spark, data_dir)
-    store.write("incomplete_exams", exams.where(~F.col("complete")))
-    cells = materialize(cell_counts(exams, HEART))
-
+    store = ResultStore(spark, out_dir)
+    exams = load_exam_levels(spark, data_dir)
+    cells, drawn, _ = concurrently(
+        spark,
+        [
+            lambda: materialize(cell_counts(exams, HEART)),
+            lambda: set_aside_invalid(load_graphs(spark, data_dir), store),
+            lambda: store.write("incomplete_exams", exams.where(~F.col("complete"))),
+        ],
+    )
     scores = score_all_families(cells, HEART)
     searches = run_searches(scores)
-    store.write("searched_networks", describe_searches(spark, searches, scores))
-    store.write("search_traces", describe_traces(spark, searches))
-
-    origins = {"drawn": set_aside_invalid(load_graphs(spark, data_dir), store), "learned": _edited_networks(spark, searches)}
+    origins = {"drawn": drawn, "learned": _edited_networks(spark, searches)}
     graphs = materialize(
         union_all(nets.withColumn("net", F.concat(F.lit(f"{origin}/"), "net")) for origin, nets in origins.items())
     )
-    store.write("network_differences", compare_graphs(graphs, HEART))
-
     tables = materialize(fit_tables(cells, graphs, HEART))
-    store.write("probability_tables", describe_tables(tables, HEART))
+    joint = joint_cells(tables, graphs, HEART)
     requests = read_table(spark, data_dir, "evidence_queries").select("query_id", "tests")
-    store.write("scenario_risk", disease_risk(requests, Inference(tables, graphs, HEART)))
-    joint = materialize(joint_cells(tables, graphs, HEART))
-    store.write("risk_ratios", compare_risks(joint, HEART, DISEASE, RISK_BASELINES))
-    pair_tables = store.write("joint_distributions", finding_pair_tables(joint))
-
+    written = store.write_all(
+        {
+            "scenario_risk": lambda: disease_risk(requests, Inference(tables, graphs, HEART)),
+            "risk_ratios": lambda: compare_risks(joint, HEART, DISEASE, RISK_BASELINES),
+            "joint_distributions": lambda: finding_pair_tables(joint),
+            "network_differences": lambda: compare_graphs(graphs, HEART),
+            "probability_tables": lambda: describe_tables(tables, HEART),
+            "searched_networks": lambda: describe_searches(spark, searches, scores),
+            "search_traces": lambda: describe_traces(spark, searches),
+        }
+    )
     name = F.split("net", "/", 2)
-    summary = graphs.join(_angina_risk(pair_tables), "net").select(
+    summary = graphs.join(_angina_risk(written["joint_distributions"]), "net").select(
         name[0].alias("origin"),
         name[1].alias("net"),
         F.lit(scores.n).cast("long").alias("n"),

@@ -13,6 +13,7 @@ from statloom.operators.spatial.nearest import nearest_points
 from statloom.operators.spatial.patterns import BOUNDS, PointPatterns, classify_points, distance_band_join
 from statloom.operators.spatial.spacing import Spacing
 from statloom.operators.spatial.tiles import PackedPatterns, pack_patterns
+from statloom.plans.catalog import job
 from statloom.runtime import materialize
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
@@ -28,7 +29,8 @@ TESTED_SPACING = Spacing(("f_km", "g_km", "j_km"))
 
 
 def _scans(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name).withColumnRenamed("slide_id", "source") for name in ("cell_points", "slides")]
+    tables = (read_table(spark, data_dir, name) for name in ("cell_points", "slides"))
+    return [table.withColumnRenamed("slide_id", "source") for table in tables]
 
 
 def _patterns(spark: SparkSession, data_dir: str) -> PointPatterns:
@@ -47,96 +49,115 @@ def _per_slide(result: DataFrame) -> DataFrame:
     return result.withColumnRenamed("source", "slide_id")
 
 
+@job
 def bind_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every cell against its slide's window. Writes the kept cells, and the others with their status."""
-    store, points = ResultStore(spark, out_dir), materialize(_per_slide(classify_points(*_scans(spark, data_dir))))
+    store = ResultStore(spark, out_dir)
+    points = materialize(_per_slide(classify_points(*_scans(spark, data_dir))))
     store.write("kept_points", points.where("status = 'kept'").drop("status"))
     store.write("rejected_points", points.where("status != 'kept'").drop("coincident", *BOUNDS))
     return points.select("point_id", "slide_id", "status", "coincident")
 
 
+@job
 def pattern_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per unit area, with the standard error under a Poisson model."""
     return _per_slide(mean_intensity(_patterns(spark, data_dir)))
 
 
+@job
 def quadrat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell counts and intensities in a 6 by 6 grid."""
     return _per_slide(quadrats(_patterns(spark, data_dir), COUNT_GRID, COUNT_GRID))
 
 
+@job
 def quadrat_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square tests of uniform intensity on grids of 4, 5 and 6 cells a side."""
     return _per_slide(quadrat_tests(_patterns(spark, data_dir), TEST_GRIDS))
 
 
+@job
 def kernel_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth intensity surfaces on a 128 by 128 grid."""
     return _per_slide(kernel_surfaces(_marked(spark, data_dir)))
 
 
+@job
 def close_point_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of cells on a slide that are at most two micrometres apart."""
     return _per_slide(distance_band_join(_patterns(spark, data_dir), CONTACT_DISTANCE))
 
 
+@job
 def nearest_point_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's nearest other cell, and its distance to the window's edge."""
     nearest = _per_slide(nearest_points(_pooled(spark, data_dir)))
     return nearest.select("point_id", "slide_id", "neighbour_id", "distance", "edge_distance")
 
 
+@job
 def fry_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fry plots as data: binned offsets between nearby cells, which show preferred directions and spacings."""
     return _per_slide(fry_counts(_marked(spark, data_dir)))
 
 
+@job
 def ripley_k_l(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ripley's K and Besag's L under three edge corrections. Values above the theoretical ones mean clustering."""
     return _per_slide(curve_table(_marked(spark, data_dir), RipleyK()))
 
 
+@job
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair correlation function, which is above 1 at the distances where cells cluster."""
     return _per_slide(curve_table(_marked(spark, data_dir), PairCorrelation())).where("step > 0")
 
 
+@job
 def empty_space_f(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the distance from an arbitrary location to the nearest cell."""
     return _per_slide(curve_table(_marked(spark, data_dir), Spacing(("f_theo", "f_rs", "f_km", "f_cs"))))
 
 
+@job
 def nearest_neighbour_g(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the distance from a cell to its nearest other cell."""
     return _per_slide(curve_table(_marked(spark, data_dir), Spacing(("g_theo", "g_rs", "g_km", "g_han"))))
 
 
+@job
 def j_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """(1 - G) / (1 - F): below 1 for clustered cells and above 1 for regularly spaced ones."""
     return _per_slide(curve_table(_marked(spark, data_dir), Spacing(("j_km", "j_rs"))))
 
 
+@job
 def inhom_l(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled pattern's L function, allowing for intensity that varies across the slide."""
     return _per_slide(curve_table(_pooled(spark, data_dir), Inhomogeneous(("l_inhom",)))).drop("mark")
 
 
+@job
 def inhom_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled pattern's F, G and J functions, allowing for intensity that varies across the slide."""
     statistic = Inhomogeneous(("f_inhom", "g_inhom", "j_inhom"))
     return _per_slide(curve_table(_pooled(spark, data_dir), statistic)).drop("mark")
 
 
+@job
 def dependence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each pattern's K and L leave the range of 99 completely random patterns."""
     return _per_slide(randomness_bands(_marked(spark, data_dir), TESTED_DEPENDENCE))
 
 
+@job
 def spacing_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each pattern's F, G and J leave the range of 99 completely random patterns."""
     return _per_slide(randomness_bands(_marked(spark, data_dir), TESTED_SPACING))
 
 
+@job
 def inhom_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each pooled pattern's inhomogeneous L, F, G and J leave the range of 99 completely random patterns."""
     return _per_slide(randomness_bands(_pooled(spark, data_dir), Inhomogeneous())).drop("mark")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from statloom.functions.text import quoted
+
 # RFC 4180 quoting, with cells kept exactly as they are.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MISSING = "NA"
@@ -20,7 +22,7 @@ def write_csv(frame: DataFrame, path: str, row_id: str | None = None) -> None:
     """Write a new folder of headed CSV files. The `row_id` column goes first, under an empty header name."""
     if row_id is not None:
         others = [name for name in frame.columns if name != row_id]
-        frame = frame.select(*map(_quoted, [row_id, *others])).toDF("", *others)
+        frame = frame.select(*map(quoted, [row_id, *others])).toDF("", *others)
     frame.write.options(header=True, **DIALECT).csv(path)
 
 
@@ -37,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, row_id:
         return frame.toDF(row_id or names[0], *names[1:])
 
     def typed(field: StructField) -> Column:
-        cell = F.col(_quoted(field.name))
+        cell = F.col(quoted(field.name))
         return cell if field.dataType == StringType() else F.nullif(cell, F.lit(MISSING)).cast(field.dataType)
 
     declared = StructType.fromDDL(schema)
@@ -45,36 +47,27 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, row_id:
     return texts.select(*map(typed, declared)).toDF(*declared.names)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each file under `paths` as one row `(file_id, content)`, with a hash of its path as its id."""
     files = spark.read.text(list(paths), wholetext=True)
     return files.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per `file_id`, spread over the cores. Repeated deliveries collapse before the shuffle."""
-    return files.dropDuplicates(["file_id"])
-
-
 def _cells(line: Column, trim: bool) -> Column:
     """The unquoted cells of a line. Unlike `from_csv`, this neither pads a short line nor truncates a long one."""
 
     def unquote(cell: Column) -> Column:
         bare = F.trim(cell)
-        quoted = bare.startswith('"') & bare.endswith('"') & (F.length(bare) > 1)
+        enclosed = bare.startswith('"') & bare.endswith('"') & (F.length(bare) > 1)
         inner = F.replace(F.substring(bare, F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(quoted, inner).otherwise(cell)
+        value = F.when(enclosed, inner).otherwise(cell)
         return F.trim(value) if trim else value
 
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquote)
 
 
 def split_csv_text(files: DataFrame, header: Sequence[str], trim: bool = False) -> DataFrame:
-    """Split the CSV text in the column `content` into lines and cells, and validate it against a declared header.
+    """Split the `content` of each distinct `file_id` into lines and cells, and validate it against a declared header.
 
     The other columns are kept, and `line_no` (from 1), `line`, `cells` and `reason` are added. `reason` is null for a
     data line with one cell per header name. A file that is empty or has another header gives a single row, for its
@@ -87,7 +80,8 @@ def split_csv_text(files: DataFrame, header: Sequence[str], trim: bool = False)
         _cells(lines[0], trim) != F.array(*map(F.lit, header)), "bad_header"
     )
     numbered = (
-        files.select(*carried, F.split(text, "\r?\n").alias("lines"))
+        files.dropDuplicates(["file_id"])
+        .select(*carried, F.split(text, "\r?\n").alias("lines"))
         .withColumn("reason", file_problem)
         .select(*carried, "reason", F.posexplode(F.nvl2("reason", F.slice(lines, 1, 1), lines)).alias("index", "line"))
         .withColumn("line_no", F.col("index") + 1)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,13 +44,10 @@ class ResultStore:
         """Publish a Parquet table and return it as read back, so that later steps do not compute it again."""
         return self.spark.read.schema(frame.schema).parquet(self._publish(name, frame.write.parquet))
 
-    def write_all(self, results: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """`write` several independent tables side by side. One whose plan runs jobs may be given as a function."""
-
-        def write(name: str) -> DataFrame:
-            return self.write(name, results[name]() if callable(results[name]) else results[name])
-
-        return dict(zip(results, concurrently(self.spark, [partial(write, name) for name in results])))
+    def write_all(self, results: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Compute and `write` several independent tables side by side."""
+        steps = [lambda name=name: self.write(name, results[name]()) for name in results]
+        return dict(zip(results, concurrently(self.spark, steps)))
 
     def ensure(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The saved table, computed and published first if no earlier run got that far."""

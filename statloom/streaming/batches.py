@@ -22,7 +22,8 @@ def stream_table(store: ResultStore, data_dir: str, name: str) -> DataFrame:
     A table that is a folder is followed in place: each run takes the files that have arrived since the last. A table
     that is a single file cannot grow, so it is replayed from a copy cut into a few files.
     """
-    table, path = read_table(store.spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    table = read_table(store.spark, data_dir, name)
+    path = f"{data_dir}/{name}.parquet"
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         files = store.ensure(f"replayed_{name}", lambda: table.repartition(MIN_BATCHES)).inputFiles()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.networks.counts import cell_counts
 from statloom.operators.networks.parameters import describe_tables, fit_tables
+from statloom.plans.catalog import job
 from statloom.plans.heart.exams import HEART, discretize_exams
 from statloom.plans.heart.risk import disease_risk, fit_expert_network, set_aside_invalid
 from statloom.plans.heart.structure import load_graphs
@@ -17,6 +18,7 @@ TABLE_SCHEMA = "net string, node string, parent_levels string, level string, n b
 ANSWER_SCHEMA = "query_id bigint, asked_at timestamp, status string, p_disease double"
 
 
+@job
 def stream_probability_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every candidate network's probability tables up to date, and return their final state.
 
@@ -40,6 +42,7 @@ def stream_probability_tables(spark: SparkSession, data_dir: str, out_dir: str |
     return tables.snapshot()
 
 
+@job
 def stream_scenario_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer a stream of patient scenarios with the expert network, and return the table of answers.
 

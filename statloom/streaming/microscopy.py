@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.pixels import detect_cells
 from statloom.operators.spatial.patterns import POOLED
+from statloom.plans.catalog import job
 from statloom.plans.microscopy.images import PIXELS_PER_UNIT, point_table, readable, unreadable
 from statloom.plans.microscopy.slides import STRAINS
 from statloom.runtime import materialize
@@ -20,7 +21,8 @@ TOTAL_SCHEMA = "month string, mark string, images bigint, pixels bigint, n bigin
 def _contributions(detected: DataFrame) -> DataFrame:
     """What each readable image adds to the totals of its month, whatever the session's time zone."""
     day = "date_from_unix_date(int(floor(unix_seconds(captured_at) / 86400)))"
-    counts = [f"'{POOLED}', size(strain)", *(f"'{name}', size(filter(strain, s -> s = {k}))" for k, name in STRAINS.items())]
+    counts = [f"'{name}', size(filter(strain, s -> s = {strain}))" for strain, name in STRAINS.items()]
+    counts.append(f"'{POOLED}', size(strain)")
     return readable(detected).selectExpr(
         f"coalesce(date_format({day}, 'yyyy-MM'), 'unknown') as month",
         "1L as images",
@@ -29,6 +31,7 @@ def _contributions(detected: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_image_intensity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn each new image into points, and keep the monthly cell intensity per strain. Returns the final totals.
 
@@ -49,4 +52,5 @@ def stream_image_intensity(spark: SparkSession, data_dir: str, out_dir: str | No
 
     drain(detected, store, "image_intensity", merge)
     area = F.col("pixels") / PIXELS_PER_UNIT**2
-    return totals.snapshot().select("month", "mark", "images", area.alias("area"), "n", (F.col("n") / area).alias("intensity"))
+    intensity = F.col("n") / area
+    return totals.snapshot().select("month", "mark", "images", area.alias("area"), "n", intensity.alias("intensity"))

@@ -1,4 +1,4 @@
-"""Small input tables that hold every awkward case. All of the data, corrupted files included, is made up for the tests."""
+"""Small input tables of awkward cases. All of the data, corrupted files included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -23,7 +23,9 @@ def encode_png(pixels: np.ndarray, filters: Sequence[int] = (0,)) -> bytes:
     neighbours = np.array([left, up, corner])
     paeth = np.choose(np.abs(left + up - corner - neighbours).argmin(axis=0), neighbours)
     residuals = [(pixels - guess).astype(np.uint8) for guess in (0 * up, left, up, (left + up) // 2, paeth)]
-    rows = (bytes([kind]) + residuals[kind][row].tobytes() for row, kind in zip(range(height), itertools.cycle(filters)))
+    rows = (
+        bytes([kind]) + residuals[kind][row].tobytes() for row, kind in zip(range(height), itertools.cycle(filters))
+    )
     data = zlib.compress(b"".join(rows))
     header = struct.pack(">IIBBBBB", width, height, 8, 2 if channels == 3 else 6, 0, 0, 0)
     chunks = [b"IHDR" + header, b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
@@ -87,7 +89,9 @@ def _fold_predictions(rng: np.random.Generator) -> list[tuple]:
 
 
 def _heart_exams(rng: np.random.Generator) -> list[tuple]:
-    readings = dict(age=[59, 60], trestbps=[130, 131], chol=[220, 300, 301], thalach=[121, 120], oldpeak=[0.1, 0.75, 2.5])
+    readings = dict(
+        age=[59, 60], trestbps=[130, 131], chol=[220, 300, 301], thalach=[121, 120], oldpeak=[0.1, 0.75, 2.5]
+    )
     readings |= dict(cp=[0, 1, 2, 3], slope=[0, 1, 2], thal=[None])
     rows = []
     for exam_id in rng.permutation(400).tolist():

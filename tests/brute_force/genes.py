@@ -158,6 +158,13 @@ def knn(x: np.ndarray, y: np.ndarray, test: np.ndarray) -> np.ndarray:
     return np.array(probabilities)
 
 
+def ranked_knn(x: np.ndarray, y: np.ndarray, test: np.ndarray) -> np.ndarray:
+    x, test = _standardised(x, test)
+    p, rank = x.shape[1], np.arange(1, 8)
+    weights = (1 + p / 2 - p / (2 * 7 ** (2 / p)) * (rank ** (1 + 2 / p) - (rank - 1) ** (1 + 2 / p))) / 7
+    return np.array([y[np.linalg.norm(x - row, axis=1).round(9).argsort(kind="stable")[:7]] @ weights for row in test])
+
+
 def confusion(prob: np.ndarray, y: np.ndarray) -> np.ndarray:
     said = prob > 0.5
     return np.array([(said & y).sum(), (said & ~y).sum(), (~said & ~y).sum(), (~said & y).sum()])
@@ -208,7 +215,8 @@ def ward_clusters(x: np.ndarray, k: int) -> np.ndarray:
             continue
         j, chain = chain[-2], chain[:-2]
         steps.append((d[i, j], i, j))
-        d[i] = d[:, i] = ((size[i] + size) * d[i] + (size[j] + size) * d[j] - size * d[i, j]) / (size[i] + size[j] + size)
+        weighted = (size[i] + size) * d[i] + (size[j] + size) * d[j] - size * d[i, j]
+        d[i] = d[:, i] = weighted / (size[i] + size[j] + size)
         d[:, j], size[i], size[j] = np.inf, size[i] + size[j], 0
     cluster = np.arange(len(x))
     for _, i, j in sorted(steps)[: len(x) - k]:

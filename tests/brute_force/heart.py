@@ -91,7 +91,9 @@ class Data:
         table = self.counts((*given, node)).reshape(-1, r)
         seen = table[table.any(axis=1)].tolist()
         loglik = math.fsum(n * math.log(n / sum(row)) for row in seen for n in row if n)
-        k2 = math.fsum(math.lgamma(r) - math.lgamma(sum(row) + r) + sum(math.lgamma(n + 1) for n in row) for row in seen)
+        k2 = math.fsum(
+            math.lgamma(r) - math.lgamma(sum(row) + r) + sum(math.lgamma(n + 1) for n in row) for row in seen
+        )
         params = len(table) * (r - 1)
         return dict(loglik=loglik, aic=loglik - params, bic=loglik - params * math.log(self.n) / 2, k2=k2)
 
@@ -112,7 +114,9 @@ class Data:
         """The best graph of a tabu search, and the best score after each of 100 moves."""
         visited, best, trace, stalled = [frozenset()], frozenset(), [], 0
         while stalled < patience:
-            options = [(self.score(graph, kind), graph) for graph in neighbours(visited[-1]) if graph not in visited[-20:]]
+            options = [
+                (self.score(graph, kind), graph) for graph in neighbours(visited[-1]) if graph not in visited[-20:]
+            ]
             top, record = max(score for score, _ in options), self.score(best, kind)
             score, graph = next(option for option in options if option[0] >= top - 1e-11 * abs(top))
             visited.append(graph)

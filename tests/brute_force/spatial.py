@@ -76,7 +76,9 @@ class Points:
         weights = events / (self.size - 2 * times[:, None]).prod(axis=1)
         weighted = np.array([weights[times <= r].sum() for r in self.r])
         kaplan_meier = np.array([1 - factors[times <= r].prod() for r in self.r])
-        return [1 - np.exp(-math.pi * self.r**2 * self.n / self.area), reduced, kaplan_meier, share(weighted, weighted[-1])]
+        return [
+            1 - np.exp(-math.pi * self.r**2 * self.n / self.area), reduced, kaplan_meier, share(weighted, weighted[-1])
+        ]
 
     @cached_property
     def f(self) -> list[np.ndarray]:

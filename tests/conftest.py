@@ -49,11 +49,12 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(partials, "FAN_IN", 4)
     monkeypatch.setattr(matrix, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(matrix, "BLOCKS_PER_FIT", 2)
     monkeypatch.setattr(ordered_counts, "BUCKET_CELLS", 400)
     monkeypatch.setattr(approximate_neighbours, "TILE_ROWS", 16)
     monkeypatch.setattr(graphs, "GRAPHS_PER_TILE", 2)
     monkeypatch.setattr(inference, "CELLS_PER_PASS", 20_000)
-    monkeypatch.setattr(tiles, "PACK_POINTS", 16)
+    monkeypatch.setattr(tiles, "PACK_POINTS", 19)
 
 
 @pytest.fixture(params=["awkward", "sample"])

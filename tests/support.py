@@ -24,7 +24,9 @@ COLUMNS = {
     "gene_samples": dict(sample_id=_LONG, lab_id=_LONG, plate_id=_LONG, features=pa.list_(_REAL), label=_TEXT),
     "gene_probes": dict(name=_TEXT, feature=_INT),
     "result_files": dict(file_id=_LONG, saved_at=_TIME, content=_TEXT),
-    "fold_predictions": dict(task_id=_TEXT, learner_id=_TEXT, rep=_INT, fold=_INT, case_id=_LONG, truth=_TEXT, prob=_REAL),
+    "fold_predictions": dict(
+        task_id=_TEXT, learner_id=_TEXT, rep=_INT, fold=_INT, case_id=_LONG, truth=_TEXT, prob=_REAL
+    ),
     "heart_exams": dict(exam_id=_LONG, clinic_id=_LONG, examined_at=_TIME)
     | {name: _REAL if name == "oldpeak" else _INT for name in MEASUREMENTS},
     "exam_files": dict(file_id=_LONG, clinic_id=_LONG, exported_at=_TIME, content=_TEXT),
@@ -40,7 +42,9 @@ COLUMNS = {
 def write_rows(folder: Path | str, name: str, rows: Iterable[Sequence], part: str = "") -> None:
     """Write an input table as one file, or with `part` as one more file of a folder."""
     rows, path = list(rows), Path(folder, f"{name}.parquet", part)
-    columns = {column: pa.array([row[i] for row in rows], kind) for i, (column, kind) in enumerate(COLUMNS[name].items())}
+    columns = {
+        column: pa.array([row[i] for row in rows], kind) for i, (column, kind) in enumerate(COLUMNS[name].items())
+    }
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)
 

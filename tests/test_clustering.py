@@ -1,6 +1,7 @@
 """Hierarchical clustering, k-means, mixtures and their descriptions."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,7 +25,9 @@ def by_plate(folder):
 
 def matrix_of(spark, x, **layout):
     rows = [(i, False, values) for i, values in enumerate(x.tolist())]
-    return SampleMatrix.build(local_frame(spark, rows, "sample_id long, positive boolean, features array<double>"), **layout)
+    return SampleMatrix.build(
+        local_frame(spark, rows, "sample_id long, positive boolean, features array<double>"), **layout
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +52,14 @@ def test_ward_trees_and_their_cuts(spark, tables):
         for left, right, _ in merges[: max(0, len(rows) - 4)]:
             name[right] = left[0]
         for row, own in zip(rows, name):
-            members.append((cohort.ids[row], plate, cohort.labels[row], len(set(name[name <= own])), (name == own).sum()))
+            members.append(
+                (cohort.ids[row], plate, cohort.labels[row], len(set(name[name <= own])), (name == own).sum())
+            )
     assert_same(plates.plate_ward_linkage(spark, tables), steps, ["plate_id", "step"])
     assert_same(plates.plate_ward_clusters(spark, tables), members, ["sample_id"])
+    counts = Counter((plate, cluster, label) for _, plate, label, cluster, _ in members)
+    outcomes = {(*key[:2], counts[*key[:2], "good"], counts[*key[:2], "poor"]) for key in counts}
+    assert_same(plates.plate_cluster_outcomes(spark, tables), outcomes, ["plate_id", "cluster"])
 
 
 def test_squared_ward_heights_add_up_to_the_total_variance(blobs):
@@ -97,9 +105,13 @@ def test_hulls_enclose_their_clusters(spark, tables):
 
 @pytest.mark.parametrize("parts", [1, 3])
 def test_hulls_of_degenerate_groups(spark, parts):
-    shapes = {"dot": [(1, 1)] * 2, "line": [(1, 1), (2, 2), (0, 0)], "box": [(0, 2), (1, 0), (2, 2), (0, 0), (2, 0)] * 2}
+    shapes = {
+        "dot": [(1, 1)] * 2, "line": [(1, 1), (2, 2), (0, 0)], "box": [(0, 2), (1, 0), (2, 2), (0, 0), (2, 0)] * 2
+    }
     rows = [(name, i, *place) for name, places in shapes.items() for i, place in enumerate(places)]
-    hulls = convex_hulls(local_frame(spark, rows, "shape string, sample_id long, pc1 double, pc2 double"), ["shape"], parts)
+    hulls = convex_hulls(
+        local_frame(spark, rows, "shape string, sample_id long, pc1 double, pc2 double"), ["shape"], parts
+    )
     corners = fetch(hulls).sort_values("vertex").groupby("shape").sample_id.agg(list).to_dict()
     assert corners == {"dot": [0], "line": [2, 1], "box": [3, 4, 2, 0]}
 
@@ -146,7 +158,9 @@ def test_count_curves(spark, clustered):
     for k, n, centres, wss, silhouette in found:
         squares = np.square(x[:, None] - centres).sum(2)
         assert (n, wss) == pytest.approx((len(x), squares.min(1).sum())) and wss <= 1.15 * brute.best_wss(x, k)
-        assert silhouette == (pytest.approx(brute.silhouette(distances, squares.argmin(1)), abs=0.01) if k > 1 else None)
+        assert silhouette == (
+            pytest.approx(brute.silhouette(distances, squares.argmin(1)), abs=0.01) if k > 1 else None
+        )
 
 
 def test_cells_stand_in_for_pairwise_distances(spark, blobs):
@@ -154,7 +168,8 @@ def test_cells_stand_in_for_pairwise_distances(spark, blobs):
     fits, distances = best_kmeans(matrix, [2, 4, 10]), brute.distances(blobs)
     exact = {k: brute.silhouette(distances, fit.assign(blobs)) for k, fit in fits.items()}
     assert silhouettes(matrix, fits) == pytest.approx(exact, abs=0.005)
-    assert brute.adjusted_rand(approximate_ward(matrix, 4, cells=500).assign(blobs), brute.ward_clusters(blobs, 4)) > 0.9
+    approximate = approximate_ward(matrix, 4, cells=500).assign(blobs)
+    assert brute.adjusted_rand(approximate, brute.ward_clusters(blobs, 4)) > 0.9
 
 
 def test_clusterings_do_not_depend_on_how_the_samples_are_partitioned(spark, blobs):
@@ -163,7 +178,7 @@ def test_clusterings_do_not_depend_on_how_the_samples_are_partitioned(spark, blo
         mixtures = [fit.loglik for fit in fit_mixtures(matrix, starts, ["VEE", "VVE"])]
         return [starts[4].wss, silhouettes(matrix, starts)[4], *mixtures, *approximate_ward(matrix, 4, 50).tree.height]
 
-    assert results(matrix_of(spark, blobs, block_rows=700)) == pytest.approx(results(matrix_of(spark, blobs)))
+    assert results(matrix_of(spark, blobs, block_rows=100)) == pytest.approx(results(matrix_of(spark, blobs)))
 
 
 def test_approximate_ward(spark, tables):
@@ -194,7 +209,9 @@ def test_mixtures(spark, clustered):
         loglik = np.log(brute.weighted_densities(x, fit.weights, fit.means, fit.covariances).sum(1)).sum()
         assert (fit.loglik, fit.bic) == pytest.approx((loglik, 2 * loglik - fit.params * math.log(len(x))))
         assert_obeys_family(fit.family, np.stack(fit.covariances).reshape(-1, 5, 5))
-        single = np.log(brute.weighted_densities(x, [1], [x.mean(0)], [spread * np.eye(5) if "I" in fit.family else spread]))
+        single = np.log(
+            brute.weighted_densities(x, [1], [x.mean(0)], [spread * np.eye(5) if "I" in fit.family else spread])
+        )
         assert fit.loglik == pytest.approx(single.sum()) or (fit.components > 1 and fit.loglik > single.sum())
 
     best, members = fits.iloc[0], fetch(clusters.mixture_assign(spark, folder)).sort_values("sample_id")

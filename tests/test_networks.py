@@ -14,6 +14,7 @@ from statloom.operators.networks.imputation import impute_levels
 from statloom.operators.networks.parameters import describe_tables, fit_tables
 from statloom.operators.networks.search import optimal_graph
 from statloom.plans.heart import exams, risk, structure
+from statloom.plans.heart.expertise import EXPERT_NETWORKS
 from statloom.plans.heart.study import heart_network_study
 from statloom.runtime import local_frame
 from statloom.sources.store import ResultStore
@@ -38,7 +39,7 @@ def test_independence_screen(spark, tables):
 
 
 def test_independence_with_empty_cells_and_degenerate_columns(spark):
-    rows = [("x", "p", "p", "same", None)] * 10 + [("y", "q", "q", "same", None)] * 5 + [("y", "q", "r", "same", None)] * 5
+    rows = [(*levels, "same", None) for levels in ["xpp"] * 10 + ["yqq"] * 5 + ["yqr"] * 5]
     frame = local_frame(spark, rows, "a string, b string, c string, d string, e string")
     tests = fetch(independence_tests(frame, frame.columns)).set_index(["node_a", "node_b"])
     assert tests.statistic["a", "b"] == pytest.approx(16.2)
@@ -57,7 +58,9 @@ def test_imputation(spark, tables, tmp_path):
     assert_same(written.select("exam_id", *NODES), words.reset_index(), ["exam_id"])
 
 
-@pytest.mark.parametrize(("donors", "level"), [([], None), ([(2, "y", "y")], "y"), ([(2, "y", "y"), (3, "x", "x")], "x")])
+@pytest.mark.parametrize(
+    ("donors", "level"), [([], None), ([(2, "y", "y")], "y"), ([(2, "y", "y"), (3, "x", "x")], "x")]
+)
 def test_imputation_with_few_donors(spark, donors, level):
     rows = local_frame(spark, [(1, "y", None), *donors], "id long, a string, b string")
     assert impute_levels(rows, Domain({"a": "xy", "b": "xy"}), "id").where("id = 1").first() == (1, "y", level, ["b"])
@@ -81,7 +84,9 @@ def test_bayesian_estimate_known_answer(spark):
 
 def test_tabu_search_and_traces(spark, tables):
     data = brute.load(tables)
-    runs = {(name, kind): data.search(kind, patience) for name, patience in (("tabu", 20), ("hc", 1)) for kind in SCORES}
+    runs = {
+        (name, kind): data.search(kind, patience) for name, patience in (("tabu", 20), ("hc", 1)) for kind in SCORES
+    }
     graphs = {kind: runs["tabu", kind][0] for kind in SCORES}
     expected = [(kind, data.n, brute.texts(g), data.score(g, kind), data.score(g, "bic")) for kind, g in graphs.items()]
     assert_same(structure.tabu_networks(spark, tables), expected, ["score_type"])
@@ -118,7 +123,8 @@ def test_optimal_graph_beats_every_node_order(seed):
 
 
 def test_optimal_network_on_imputed_exams(spark, tables):
-    data, rows = brute.Data(brute.impute(brute.exams(tables))), structure.imputed_optimal_network(spark, tables).collect()
+    data = brute.Data(brute.impute(brute.exams(tables)))
+    rows = structure.imputed_optimal_network(spark, tables).collect()
     graph = frozenset((parent, row.node) for row in rows for parent in row.parents)
     assert [row.node for row in rows] == NODES and brute.is_valid(graph)
     for row in rows:
@@ -154,9 +160,26 @@ def test_scenario_risk(spark, tables):
     assert_same(risk.scenario_risk(spark, tables), expected, ["query_id", "net"], atol=0)
 
 
+def test_expert_networks_and_the_standard_scenarios(spark, awkward):
+    data = brute.load(awkward)
+    nets = {net: frozenset((src, dst) for dst in of for src in of[dst]) for net, of in EXPERT_NETWORKS.items()}
+    assert nets["expert_1"] == brute.EXPERT and [len(arcs) for arcs in nets.values()] == [17, 16, 13]
+    scores = fetch(structure.expert_network_scores(spark, awkward)).set_index("net")
+    assert scores.params["expert_1"] == 56
+    for kind in SCORES:
+        assert scores[kind].to_dict() == pytest.approx({net: data.score(arcs, kind) for net, arcs in nets.items()})
+    answers = risk.clinical_scenario_risk(spark, awkward).collect()
+    assert len(answers) == 19 * 3
+    for row in answers:
+        tests = [dict(zip(("node", "op", "level"), test.split())) for test in row.scenario.split(", ")]
+        assert row.p_disease == pytest.approx(brute.risk(data.joint(nets[row.net]), brute.matching_cells(tests))[1])
+
+
 def test_evidence_probabilities(spark, tables):
     joint = brute.load(tables).joint(brute.EXPERT)
-    expected = [(q, cells is not None, None if cells is None else joint @ cells) for q, cells in scenarios(tables).items()]
+    expected = [
+        (q, cells is not None, None if cells is None else joint @ cells) for q, cells in scenarios(tables).items()
+    ]
     assert_same(risk.expert_network_inference(spark, tables), expected, ["query_id"], atol=0)
 
 
@@ -165,7 +188,9 @@ def test_exam_risk_scores(spark, tables):
     for exam_id, exam in brute.exams(tables).to_dict("index").items():
         target = exam.pop("target")
         known = {node: number for node, number in exam.items() if number >= 0}
-        ill, well = (joint[tuple((known | {"target": t}).get(node, slice(None)) for node in NODES)].sum() for t in (0, 1))
+        ill, well = (
+            joint[tuple((known | {"target": t}).get(node, slice(None)) for node in NODES)].sum() for t in (0, 1)
+        )
         expected.append((exam_id, len(known), LEVELS["target"][target] if target >= 0 else None, ill / (ill + well)))
     assert_same(risk.exam_risk_scores(spark, tables), expected, ["exam_id"])
 
@@ -186,9 +211,9 @@ def test_risk_ratios(spark, tables):
         return np.array([joint[cells & ILL].sum(), brute.risk(joint, cells)[1]])
 
     expected = [
-        (net, factor, level, *risks(joint, factor, level), *risks(joint, factor, level) / risks(joint, factor, baseline))
+        (net, factor, level, *risks(joint, factor, level), *risks(joint, factor, level) / risks(joint, factor, base))
         for net, joint in joints(tables).items()
-        for factor, baseline in (("chol", "normal"), ("sex", "female"))
+        for factor, base in (("chol", "normal"), ("sex", "female"))
         for level in LEVELS[factor]
     ]
     assert_same(risk.risk_ratios(spark, tables), expected, ["net", "factor", "level"])

@@ -32,7 +32,8 @@ def test_lab_profiles(spark, tables):
 
 
 def test_approximate_neighbours(spark, tables):
-    cohort, found = brute.load(tables), fetch(samples.sample_knn_approx(spark, tables)).sort_values(["sample_id", "rank"])
+    cohort = brute.load(tables)
+    found = fetch(samples.sample_knn_approx(spark, tables)).sort_values(["sample_id", "rank"])
     x = cohort.x[:, np.ptp(cohort.x, axis=0) > 0]
     exact = brute.distances((x - x.mean(0)) / x.std(0, ddof=1))
     np.fill_diagonal(exact, np.inf)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from statloom.operators.partials import unpack
-from statloom.operators.spatial import inhomogeneous
+from statloom.operators.spatial import inhomogeneous, voids
 from statloom.operators.spatial.bands import randomness_bands
 from statloom.operators.spatial.curves import curve_table
 from statloom.operators.spatial.dependence import RipleyK
@@ -33,7 +33,9 @@ def curve_rows(folder, curves, min_points=2, first_step=0, pooled=False):
 
 def one_pattern(spark, places, side):
     rows = [(1, number, float(x), float(y)) for number, (x, y) in enumerate(places)]
-    windows = local_frame(spark, [(1, 0, side, 0, side)], "source long, xmin double, xmax double, ymin double, ymax double")
+    windows = local_frame(
+        spark, [(1, 0, side, 0, side)], "source long, xmin double, xmax double, ymin double, ymax double"
+    )
     return PointPatterns.bind(local_frame(spark, rows, "source long, point_id long, x double, y double"), windows)
 
 
@@ -81,9 +83,9 @@ def test_a_neighbourhood_stays_small_however_many_points_it_gathers(monkeypatch)
     pattern = Pattern(1, "all", 0, 10, 0, 10, 50)
     points = with_intensity(pattern, Pack.uniform(50, pattern[2:6], np.random.default_rng(1)))
     at = np.array([3.0, 5.0, 7.0])
-    part = inhomogeneous._Neighbourhood.around(pattern, at, at, np.ones(3), np.zeros(3), points, 0.01)
+    part = voids.Neighbourhood.around(pattern, at, at, np.ones(3), np.zeros(3), points, 0.01)
     unfolded = part.merge(part).merge(part)
-    monkeypatch.setattr(inhomogeneous, "MAX_GATHERED", 10)
+    monkeypatch.setattr(voids, "MAX_GATHERED", 10)
     folded = part.merge(part).merge(part)
     assert folded.points.size == 0
     np.testing.assert_allclose(folded.sums(), unfolded.sums())
@@ -156,7 +158,9 @@ def test_bands_report_the_observed_curves_repeatably(spark, awkward, job):
 def test_uniform_patterns_leave_the_bands_at_about_the_stated_rate(spark, tmp_path, job):
     rng = np.random.default_rng(4)
     write_rows(tmp_path, "slides", [(slide, 5, 105, -40, 40, None) for slide in range(40)])
-    write_rows(tmp_path, "cell_points", [(i, rng.integers(40), *rng.uniform((5, -40), (105, 40)), None) for i in range(2000)])
+    write_rows(
+        tmp_path, "cell_points", [(i, rng.integers(40), *rng.uniform((5, -40), (105, 40)), None) for i in range(2000)]
+    )
     found = fetch(job(spark, str(tmp_path))).query("statistic != 'J' and lo < hi")
     assert 0.003 < found.outside.dropna().mean() < 0.05
 
