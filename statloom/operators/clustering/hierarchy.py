@@ -17,10 +17,11 @@ from statloom.operators.clustering.microclusters import MicroClusters
 from statloom.operators.learning.matrix import Block, SampleMatrix
 from statloom.operators.ordering import TIE_DECIMALS
 from statloom.operators.partials import map_batches, runs_of
-from statloom.runtime import shuffle_tasks
+from statloom.runtime import task_count
 
 # The most leaves that one task merges: its distance matrix then takes 128 MB.
 MAX_LEAVES = 4096
+SAMPLES_PER_TASK = 200_000
 WARD_CELLS = 2048
 
 
@@ -101,7 +102,8 @@ def _map_groups(
         for key, table in runs_of(batches, group, MAX_LEAVES):
             yield key, *compute(table["sample_id"].to_numpy(), as_matrix(table["features"]), table)
 
-    grouped = samples.repartition(shuffle_tasks(samples.sparkSession), group).sortWithinPartitions(group, "sample_id")
+    tasks = task_count(samples.sparkSession, samples.count(), SAMPLES_PER_TASK)
+    grouped = samples.repartition(tasks, group).sortWithinPartitions(group, "sample_id")
     return map_batches(grouped, run, f"{group} bigint, {schema}", columnar=True)
 
 

@@ -34,13 +34,15 @@ def cell_sums(x: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray,
 
 
 class KMeans(IterativeModel):
-    """Lloyd's iterations. When `done`, `wss` is the exact sum of squared distances to the nearest of `centres`."""
+    """Lloyd's iterations. When `done`, the cluster `sizes` and their sum of squares `wss` are exact for `centres`."""
 
     def __init__(self, centres: np.ndarray, max_steps: int = 100, tolerance: float = 1e-5):
         self.centres = centres
         self.steps_left = max_steps
         self.tolerance = tolerance
-        self.wss, self.cost = np.inf, len(centres)
+        self.sizes = np.zeros(len(centres), int)
+        self.wss = np.inf
+        self.cost = len(centres)
 
     def assign(self, x: np.ndarray) -> np.ndarray:
         return nearest_centres(x, self.centres)
@@ -52,6 +54,7 @@ class KMeans(IterativeModel):
 
     def update(self, total: tuple) -> None:
         counts, sums, wss = total
+        self.sizes = counts
         self.done = not self.steps_left or self.wss - wss <= self.tolerance * wss
         self.wss, self.steps_left = wss, self.steps_left - 1
         if not self.done:

@@ -17,8 +17,10 @@ from statloom.operators.joins import broadcast_if_small
 from statloom.operators.networks.domain import Domain
 from statloom.operators.ordering import best_per_group
 from statloom.operators.partials import map_batches
-from statloom.runtime import materialize, task_count
+from statloom.runtime import SizeLimitError, materialize, task_count
 
+# The donors travel to every task.
+MAX_DONORS = 1 << 22
 # Pattern-by-cell distances that a task holds at a time.
 DISTANCES_PER_SLAB = 1 << 19
 PATTERNS_PER_TASK = 1 << 16
@@ -31,6 +33,8 @@ def impute_levels(rows: DataFrame, domain: Domain, row_id: str, k: int = 10) ->
     in code point order. Adds `imputed`, the names of the nodes that were null; without donors they stay null.
     """
     domain.require_enumerable()
+    if domain.cells * k > MAX_DONORS:
+        raise SizeLimitError(f"{k} donors for each of {domain.cells} combinations of levels are too many to share")
     keyed = materialize(rows.withColumn("key", domain.row_key()).drop(*domain.nodes))
     complete = domain.subset_of("key") == domain.everything
     donors = best_per_group(keyed.where(complete), ["key"], [row_id], k).select("key", row_id, "rank").toArrow()

@@ -20,7 +20,7 @@ from statloom.operators.joins import broadcast_if_small
 from statloom.operators.networks.counts import all_marginals, marginals
 from statloom.operators.networks.domain import Domain
 from statloom.operators.networks.graphs import families
-from statloom.runtime import collect_bounded, shuffle_tasks
+from statloom.runtime import collect_bounded, local_frame, shuffle_tasks
 
 SCORE_TYPES = ("bic", "aic", "loglik", "k2")
 # Scores within this relative distance are tied: equivalent graphs differ by rounding only.
@@ -36,7 +36,9 @@ def _subset_terms(counts: DataFrame, domain: Domain, by: Sequence[str] = ()) ->
     for extra in range(1, max(domain.sizes)):
         rising.append(rising[-1] + F.log((n + extra) / extra))
     return counts.groupBy(*by, domain.subset_of("key").alias("subset")).agg(
-        F.sum(n).alias("n"), F.sum(n * F.log(n)).alias("entropy"), F.array(*map(F.sum, rising)).alias("evidence")
+        F.sum(n).alias("n"),
+        F.expr("sum(n * ln(greatest(n, 1))) as entropy"),
+        F.array(*map(F.sum, rising)).alias("evidence"),
     )
 
 
@@ -46,8 +48,13 @@ def score_graphs(cells: DataFrame, graphs: DataFrame, domain: Domain, by: Sequen
         "net", "stack(2, family, 1, 1, q * (r - 1), parents, -1, r, 0L) as (subset, sign, r, params)"
     )
     needed = collect_bounded(uses.groupBy("subset").count(), MAX_SUBSETS, "distinct families")
-    # A group has at most one row per cell, so all its roll-ups fit one task and need no further shuffle.
-    cells = cells.repartition(shuffle_tasks(cells.sparkSession), *by) if by else cells
+    if by:
+        # A group has at most one row per cell, so all its roll-ups fit one task and need no further shuffle.
+        cells = cells.repartition(shuffle_tasks(cells.sparkSession), *by)
+    else:
+        # An empty cell changes no score, and gives every graph its row even without data.
+        any_cell = int(domain.encode(np.ones(len(domain.nodes))))
+        cells = cells.unionByName(local_frame(cells.sparkSession, [(any_cell, 0)], "key bigint, n bigint"))
     terms = _subset_terms(marginals(cells, domain, [row.subset for row in needed], by), domain, by)
     sign = F.col("sign")
     params = F.col("params")

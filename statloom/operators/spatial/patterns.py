@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import attach_columns, salted_join
 from statloom.operators.preparation import lookup
+from statloom.runtime import materialize
 
 BOUNDS = ("xmin", "xmax", "ymin", "ymax")
 POOLED = "all"
@@ -67,8 +68,8 @@ def classify_points(points: DataFrame, windows: DataFrame) -> DataFrame:
         .otherwise("outside")
     )
     place = ["source", "x", "y"]
-    crowds = points.dropna(subset=["x", "y"]).groupBy(*place).count().where("count > 1")
-    counted = salted_join(points, crowds, place, ["point_id"], "left")
+    crowds = materialize(points.dropna(subset=["x", "y"]).groupBy(*place).count().where("count > 1"))
+    counted = attach_columns(points, crowds, place, ["point_id"], "left")
     located = attach_columns(counted, windows, ["source"], ["point_id"], "left").withColumn("status", status)
     return located.withColumn("coincident", F.expr("status = 'kept' and count is not null")).drop("count")
 

@@ -111,24 +111,24 @@ def histograms(frame: DataFrame, keys: Sequence[str], value: str, bins: int | No
 
     Without `bins`, a group of m values gets Sturges' ceil(log2(m) + 1). The first bin also holds its lower edge.
     """
-    counts = _value_counts(frame, keys, value).where(F.col("value").isNotNull())
+    values = frame.select(*keys, F.col(value).cast("double").alias("value")).dropna(subset="value")
     size, low, span = F.col("size"), F.col("low"), F.col("high") - F.col("low")
     sturges = F.length(F.bin(size - 1)) + 1
     ranges = materialize(
-        counts.groupBy(*keys)
+        values.groupBy(*keys)
         .agg(
-            F.sum("n").alias("size"),
+            F.count("*").alias("size"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+            F.avg("value").alias("mean"),
         )
         .withColumn("bins", F.when(span > 0, F.lit(bins) if bins else sturges).otherwise(1))
     )
     place = F.ceil(F.try_divide((F.col("value") - EDGE_TOLERANCE - low) * F.col("bins"), span))
     filled = (
-        attach_columns(counts, ranges, keys, ["value"])
+        attach_columns(values, ranges, keys, ["value"])
         .groupBy(*keys, F.least(F.greatest(place, F.lit(1)), F.col("bins")).cast("int").alias("bin"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     return (
         ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), "bins")))

@@ -59,6 +59,10 @@ def usable_samples(samples: DataFrame) -> DataFrame:
     return usable.withColumn("positive", F.col("label") == POSITIVE)
 
 
+def set_aside_unusable(samples: DataFrame, store: ResultStore) -> None:
+    store.write("rejected_samples", samples.withColumn("reason", rejection_reason()).where("reason is not null"))
+
+
 def load_usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_samples(read_table(spark, data_dir, "gene_samples"))
 
@@ -85,8 +89,7 @@ def gene_task_prepare(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the usable samples standardised, a preview of them, and the others with the reason for their rejection."""
     store = ResultStore(spark, out_dir)
     samples = read_table(spark, data_dir, "gene_samples")
-    rejected = samples.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    store.write("rejected_samples", rejected)
+    set_aside_unusable(samples, store)
     scaled = standardize(spread(usable_samples(samples)))
     task = store.write("gene_task", scaled.selectExpr("sample_id", "label", "positive", "features as scaled"))
     store.write("gene_task_preview", task.withColumn("scaled", F.slice("scaled", 1, 4)).orderBy("sample_id").limit(4))

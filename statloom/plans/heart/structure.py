@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.joins import attach_columns
@@ -68,9 +68,10 @@ def clinic_network_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidate networks by BIC within each clinic. Equivalent networks share a rank."""
     cells = cell_counts(load_exam_levels(spark, data_dir), HEART, by=["clinic_id"])
     scores = score_graphs(cells, valid_graphs(load_graphs(spark, data_dir)), HEART, by=["clinic_id"])
-    bic, rivals = F.col("bic"), F.collect_list("bic").over(Window.partitionBy("clinic_id"))
-    better = F.size(F.filter("rivals", lambda rival: rival > bic + TIE_MARGIN * F.abs(bic)))
-    return scores.withColumn("rivals", rivals).select("clinic_id", "net", "n", "bic", (better + 1).alias("rank"))
+    # A BIC is never positive, and on a log scale a relative margin is a fixed one, which a range frame can express.
+    better = f"order by ln(greatest(-bic, 1e-300)) range between unbounded preceding and {TIE_MARGIN}D preceding"
+    rank = f"int(count(*) over (partition by clinic_id {better})) + 1 as rank"
+    return scores.selectExpr("clinic_id", "net", "n", "bic", rank)
 
 
 @job

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from statloom.runtime import local_frame
+from statloom.runtime import local_frame, parallelism
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import SCHEMAS, read_table
 
@@ -26,7 +26,8 @@ def stream_table(store: ResultStore, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        files = store.ensure(f"replayed_{name}", lambda: table.repartition(MIN_BATCHES)).inputFiles()
+        pieces = MIN_BATCHES * parallelism(store.spark)
+        files = store.ensure(f"replayed_{name}", lambda: table.repartition(pieces)).inputFiles()
         path = store.locate(f"replayed_{name}")
     per_batch = min(MAX_FILES_PER_BATCH, math.ceil(len(files) / MIN_BATCHES))
     return store.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(per_batch, 1)).parquet(path)
