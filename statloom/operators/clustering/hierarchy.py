@@ -14,7 +14,8 @@ from statloom.functions.arrays import as_matrix
 from statloom.functions.special import ratio
 from statloom.operators.clustering.kmeans import nearest_centres
 from statloom.operators.clustering.microclusters import MicroClusters
-from statloom.operators.learning.matrix import Block, SampleMatrix
+from statloom.operators.learning.blocks import Block
+from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.ordering import TIE_DECIMALS
 from statloom.operators.partials import map_batches, runs_of
 from statloom.runtime import task_count

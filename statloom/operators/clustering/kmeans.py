@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from statloom.operators.learning.matrix import Block, IterativeModel, SampleMatrix
+from statloom.operators.learning.blocks import Block, ConvergingModel
+from statloom.operators.learning.matrix import SampleMatrix
 
 # Sample-to-centre distances that are held at a time.
 SLAB = 1 << 15
@@ -33,12 +34,12 @@ def cell_sums(x: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray,
     return np.bincount(cell, minlength=cells), sums.T
 
 
-class KMeans(IterativeModel):
+class KMeans(ConvergingModel):
     """Lloyd's iterations. When `done`, the cluster `sizes` and their sum of squares `wss` are exact for `centres`."""
 
     def __init__(self, centres: np.ndarray, max_steps: int = 100, tolerance: float = 1e-5):
         self.centres = centres
-        self.steps_left = max_steps
+        self.steps_left = self.max_steps = max_steps
         self.tolerance = tolerance
         self.sizes = np.zeros(len(centres), int)
         self.wss = np.inf
@@ -47,6 +48,11 @@ class KMeans(IterativeModel):
     def assign(self, x: np.ndarray) -> np.ndarray:
         return nearest_centres(x, self.centres)
 
+    def reopen(self) -> None:
+        self.done = False
+        self.wss = np.inf
+        self.steps_left = self.max_steps
+
     def measure(self, block: Block) -> tuple:
         cell = self.assign(block.x)
         gaps = (block.x - self.centres.take(cell, axis=0)).ravel()

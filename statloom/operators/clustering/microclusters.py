@@ -9,7 +9,8 @@ import numpy as np
 
 from statloom.functions.special import ratio
 from statloom.operators.clustering.kmeans import KMeans, cell_sums, nearest_centres
-from statloom.operators.learning.matrix import Block, SampleMatrix
+from statloom.operators.learning.blocks import Block
+from statloom.operators.learning.matrix import SampleMatrix
 
 ROWS_PER_SLAB = 64
 

@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 
 from statloom.operators.clustering.kmeans import KMeans, nearest_centres
-from statloom.operators.learning.matrix import Block, IterativeModel, SampleMatrix
+from statloom.operators.learning.blocks import Block, ConvergingModel
+from statloom.operators.learning.matrix import SampleMatrix
 
 FAMILIES = ("EII", "VII", "EEI", "VEI", "EVI", "VVI", "EEE", "VEE", "EVE", "VVE", "EEV", "VEV", "EVV", "VVV")
 
@@ -36,13 +37,13 @@ def _volume(variances: np.ndarray) -> np.ndarray:
     return np.exp(np.log(variances).mean(axis=-1, keepdims=True))
 
 
-class Mixture(IterativeModel):
+class Mixture(ConvergingModel):
     """Expectation-maximisation, starting from the partition that `centres` make. `loglik` is NaN if singular."""
 
     def __init__(self, family: str, centres: np.ndarray):
-        self.family, self.means = family, centres
+        self.family, self.centres = family, centres
         self.components, self.width = centres.shape
-        self.weights = self.axes = self.variances = None
+        self.weights = self.means = self.axes = self.variances = None
         self.n, self.loglik, self.steps = 0, -math.inf, 0
         self.cost = self.components**2
 
@@ -84,10 +85,17 @@ class Mixture(IterativeModel):
         total = np.exp(density, out=density).sum(axis=0)
         return density / total, float(peak.sum() + np.log(total).sum())
 
+    def reopen(self) -> None:
+        if self.singular:
+            self.weights = self.means = self.axes = self.variances = None
+        elif self.family[2] == "E":
+            self.axes = self.axes[0]
+        self.done, self.loglik, self.steps = False, -math.inf, 0
+
     def measure(self, block: Block) -> tuple[np.ndarray, float]:
         monomials = block.reuse("monomials", lambda: _monomials(block.x))
         if self.weights is None:
-            members = nearest_centres(block.x, self.means) == np.arange(self.components)[:, None]
+            members = nearest_centres(block.x, self.centres) == np.arange(self.components)[:, None]
             return members @ monomials.T, -math.inf
         memberships, loglik = self._expect(monomials)
         return memberships @ monomials.T, loglik
@@ -98,7 +106,7 @@ class Mixture(IterativeModel):
         self.n = round(sizes.sum())
         self.loglik = loglik
         self.steps = self.steps + 1
-        if self.steps > 2 and loglik - previous <= TOLERANCE * abs(loglik):
+        if math.isfinite(previous) and loglik - previous <= TOLERANCE * abs(loglik):
             self.done = np.abs(sizes / self.n - self.weights).max() < WEIGHT_TOLERANCE
         if self.done or self.steps > MAX_STEPS:
             self._finish()

@@ -10,7 +10,8 @@ from typing import Protocol
 import numpy as np
 from pyspark.sql import DataFrame
 
-from statloom.operators.learning.matrix import Block, SampleMatrix
+from statloom.operators.learning.blocks import Block
+from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.resampling import Split
 
 PREDICTION_SCHEMA = "fit int, sample_id bigint, positive boolean, prob double"

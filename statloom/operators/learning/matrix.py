@@ -8,9 +8,7 @@ task computes additive statistics of its block for a list of models, and Spark s
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, TypeVar
 
@@ -19,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.arrays import as_matrix
 from statloom.operators.joins import broadcast_if_small
+from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, ConvergingModel, IterativeModel
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
 from statloom.operators.partials import add, aggregate_partials, map_batches, map_rows, pack, runs_of, unpack
 from statloom.runtime import materialize, parallelism, union_all
@@ -30,73 +28,15 @@ BLOCK_VALUES = 1 << 22
 BLOCK_ROWS = 1 << 15
 # Batches of iterative fits take this many blocks at a time, since their statistics can outweigh a single block.
 BLOCKS_PER_FIT = 8
+# With more of those than this, converging models first settle on one of them.
+REHEARSAL_BLOCKS = 4
 # The models of one pass travel to every task. Beyond this size they are split over several passes.
 PASS_BYTES = 128 << 20
 MAX_LANES = 32
 PILOT_ROWS = 1024
 
 Item = TypeVar("Item")
-Model = TypeVar("Model", bound="IterativeModel")
-
-_BLOCK_COLUMNS = ("sample_id", "positive", "features", "folds", "entry")
-
-
-@dataclass
-class Block:
-    """Some samples inside a task, by rising id."""
-
-    ids: np.ndarray
-    y: np.ndarray
-    x: np.ndarray
-    folds: np.ndarray
-    entry: np.ndarray
-    _cached: tuple = field(default=(None, None), repr=False)
-
-    @classmethod
-    def from_arrow(cls, table: pa.Table) -> Block:
-        ids, y, *matrices = (table[name] for name in _BLOCK_COLUMNS)
-        return cls(ids.to_numpy(), y.to_numpy(), *map(as_matrix, matrices))
-
-    @classmethod
-    def empty(cls, width: int) -> Block:
-        return cls(np.empty(0, np.int64), np.empty(0, bool), np.empty((0, width)), np.empty((0, 0)), np.empty((0, 0)))
-
-    def test(self, split: Split) -> np.ndarray:
-        return np.flatnonzero(np.isin(self.folds[:, split.rep - 1 : split.rep], split.held_out))
-
-    def train(self, split: Split) -> np.ndarray:
-        trains = ~np.isin(self.folds[:, split.rep - 1 : split.rep], split.held_out + split.hidden)
-        if split.percent < 100:
-            trains &= self.entry[:, split.fold - 1 : split.fold] < split.percent
-        return np.flatnonzero(trains)
-
-    def reuse(self, key: Any, compute: Callable[[], Any]) -> Any:
-        """Remember one derived array, for consecutive models that need the same one."""
-        if self._cached[0] != key:
-            self._cached = key, compute()
-        return self._cached[1]
-
-
-class IterativeModel(ABC):
-    """A model that improves itself from statistics which add up over blocks."""
-
-    done = False
-
-    @cached_property
-    def scratch(self) -> dict:
-        """Whatever is worth keeping between iterations on the same block. It never leaves the task."""
-        return {}
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "scratch"}
-
-    @abstractmethod
-    def measure(self, block: Block) -> Any:
-        """The block's share of the statistics that the next update needs."""
-
-    @abstractmethod
-    def update(self, total: Any) -> None:
-        """Take one step, given the statistics of all blocks, and set `done` after the last."""
+Model = TypeVar("Model", bound=IterativeModel)
 
 
 class SampleMatrix:
@@ -149,7 +89,7 @@ class SampleMatrix:
     def draw(self, rows: int) -> Block:
         """A repeatable random sample of a fixed size, in random order."""
         drawn = self.frame.orderBy(F.xxhash64("sample_id"), "sample_id").limit(rows)
-        return Block.from_arrow(drawn.select(*_BLOCK_COLUMNS).toArrow()) if self.rows else Block.empty(self.width)
+        return Block.from_arrow(drawn.select(*BLOCK_COLUMNS).toArrow()) if self.rows else Block.empty(self.width)
 
     @cached_property
     def pilot(self) -> Block:
@@ -187,7 +127,7 @@ class SampleMatrix:
                 self.frame.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
                 .where("other != block")
                 .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(len(lanes) - 1))))
-                .select(F.expr(f"{tile} * {len(lanes)} + lane").alias("slot"), "block", *_BLOCK_COLUMNS)
+                .select(F.expr(f"{tile} * {len(lanes)} + lane").alias("slot"), "block", *BLOCK_COLUMNS)
             )
             tasks = min(tiles * len(lanes), 1 << 20)
             placed = slots.repartitionById(tasks, (F.col("slot") % tasks).cast("int"))
@@ -214,12 +154,16 @@ class SampleMatrix:
         """Iterate all models to completion, with one shared pass per iteration.
 
         A table that is counted small enough for one task has nothing to sum across tasks. The models are then divided
-        among the tasks instead, and loop there. Both routes give the same models.
+        among the tasks instead, and loop there. Either way, every model is fitted to all its rows.
         """
         coarse = self._coarse if len(models) > 1 else self
         models = list(models)
         if coarse.blocks == 1:
             return coarse.summarize(models, _iterate_on)
+        if coarse.blocks > REHEARSAL_BLOCKS and all(isinstance(model, ConvergingModel) for model in models):
+            models = coarse._first_block.fit(models)
+            for model in models:
+                model.reopen()
         while pending := [index for index, model in enumerate(models) if not model.done]:
             stepped = coarse.summarize([models[index] for index in pending], _measure_afresh, _updated)
             for index, model in zip(pending, stepped):
@@ -234,11 +178,35 @@ class SampleMatrix:
         return {split: self.statistics[name, split] for split in splits}
 
     @cached_property
-    def _coarse(self) -> SampleMatrix:
-        blocks = math.ceil(self.blocks / BLOCKS_PER_FIT)
-        if blocks == self.blocks:
+    def ranked(self) -> SampleMatrix:
+        """For models that only compare features with those of the pilot samples, as trees do: the same samples, with
+        each value replaced by its place among those. That changes no comparison, and makes every pass four times
+        lighter. A table of one block is not worth rewriting."""
+        if self.blocks == 1:
             return self
-        return SampleMatrix(_in_blocks(self.frame, blocks), self.rows, self.width, blocks)
+
+        def encode(edges: np.ndarray, block: Block) -> tuple:
+            places = np.array([own.searchsorted(column) for own, column in zip(edges, block.x.T)], np.int16)
+            return block.ids, block.y, places.T, block.folds, block.entry
+
+        schema = "sample_id bigint, positive boolean, features array<smallint>, folds array<int>, entry array<int>"
+        encoded = self.map([np.sort(self.pilot.x.T.copy())], encode, schema)
+        ranked = self._regrouped(encoded, 4 * BLOCKS_PER_FIT)
+        ranked._coarse = ranked.ranked = ranked
+        return ranked
+
+    @cached_property
+    def _coarse(self) -> SampleMatrix:
+        return self._regrouped(self.frame, BLOCKS_PER_FIT) if self.blocks > 1 else self
+
+    @cached_property
+    def _first_block(self) -> SampleMatrix:
+        frame = _in_blocks(self.frame.where("block = 0"), 1)
+        return SampleMatrix(frame, frame.count(), self.width, 1)
+
+    def _regrouped(self, frame: DataFrame, factor: int) -> SampleMatrix:
+        blocks = math.ceil(self.blocks / factor)
+        return SampleMatrix(_in_blocks(frame, blocks), self.rows, self.width, blocks)
 
     def _totals(self, lanes: list[bytes], measure: Callable, finish: Callable) -> DataFrame:
         def direct(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -274,7 +242,7 @@ class SampleMatrix:
     def _in_lanes(self, count: int) -> DataFrame:
         if count not in self._lane_frames:
             self._lane_frames[count] = union_all(
-                self.frame.selectExpr(f"block * {count}L + {lane} as slot", *_BLOCK_COLUMNS) for lane in range(count)
+                self.frame.selectExpr(f"block * {count}L + {lane} as slot", *BLOCK_COLUMNS) for lane in range(count)
             )
         return self._lane_frames[count]
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from statloom.operators.learning.matrix import Block, SampleMatrix
+from statloom.operators.learning.blocks import Block
+from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.resampling import Split
 from statloom.operators.scaling import Scaler
 

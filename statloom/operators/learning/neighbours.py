@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.learning.matrix import Block, SampleMatrix
+from statloom.operators.learning.blocks import Block
+from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.resampling import Split
 from statloom.operators.ordering import TIE_DECIMALS, best_per_group
 from statloom.operators.scaling import Scaler

@@ -49,7 +49,8 @@ def impute_levels(rows: DataFrame, domain: Domain, row_id: str, k: int = 10) ->
     tasks = task_count(rows.sparkSession, domain.keys, PATTERNS_PER_TASK)
     patterns = keyed.where(~complete).select("key").distinct().repartition(tasks)
     fills = map_batches(patterns, fill, "key bigint, filled bigint", columnar=True)
-    gaps = F.array_compact(F.array(*(F.when(domain.level_of("key", node).isNull(), node) for node in domain.nodes)))
+    unknown = (F.when(domain.level_of("key", node).isNull(), node).otherwise("") for node in domain.nodes)
+    gaps = F.array_remove(F.array(*unknown), "")
     return (
         keyed.join(broadcast_if_small(fills, domain.keys), "key", "left")
         .withColumn("filled", F.coalesce("filled", "key"))

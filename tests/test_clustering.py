@@ -8,9 +8,9 @@ import pytest
 
 from statloom.operators.clustering.descriptions import convex_hulls
 from statloom.operators.clustering.hierarchy import agglomerate, approximate_ward, group_linkage
-from statloom.operators.clustering.kmeans import best_kmeans
+from statloom.operators.clustering.kmeans import KMeans, best_kmeans
 from statloom.operators.clustering.microclusters import silhouettes
-from statloom.operators.clustering.mixture import fit_mixtures
+from statloom.operators.clustering.mixture import Mixture, fit_mixtures
 from statloom.operators.learning.matrix import SampleMatrix
 from statloom.plans.genes import clusters, plates
 from statloom.runtime import local_frame
@@ -181,6 +181,17 @@ def test_clusterings_do_not_depend_on_how_the_samples_are_partitioned(spark, blo
     assert results(matrix_of(spark, blobs, block_rows=100)) == pytest.approx(results(matrix_of(spark, blobs)))
 
 
+def test_settling_on_one_block_first_saves_full_passes(spark, blobs):
+    direct, rehearsed = matrix_of(spark, blobs), matrix_of(spark, blobs, block_rows=75)
+    poor_start = blobs[np.argsort(-blobs[:, 0])[:4]]
+    (plain_kmeans, plain_mixture), (kmeans, mixture) = (
+        matrix.fit([KMeans(poor_start), Mixture("VVE", poor_start)]) for matrix in (direct, rehearsed)
+    )
+    assert (kmeans.wss, mixture.loglik) == pytest.approx((plain_kmeans.wss, plain_mixture.loglik), rel=1e-4)
+    assert kmeans.sizes.sum() == mixture.n == len(blobs)
+    assert kmeans.steps_left > plain_kmeans.steps_left and mixture.steps < plain_mixture.steps
+
+
 def test_approximate_ward(spark, tables):
     cohort, found = brute.load(tables), fetch(clusters.ward_clusters_approx(spark, tables)).sort_values("sample_id")
     assert found.sample_id.tolist() == cohort.ids.tolist()
