@@ -13,6 +13,8 @@ from statloom.runtime import materialize, shuffle_tasks
 BROADCAST_ROWS = 500_000
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 1_000_000
+# This many salts per task already spread a key evenly over all tasks.
+SALTS_PER_TASK = 8
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
@@ -20,6 +22,13 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
+def join_one_to_one(wide: DataFrame, narrow: DataFrame, key: str, rows: int, partitions: int) -> DataFrame:
+    """Join two tables of `rows` rows on a unique key. If that takes a shuffle, it is one into `partitions`."""
+    if rows <= BROADCAST_ROWS:
+        return wide.join(F.broadcast(narrow), key)
+    return wide.repartition(partitions, key).join(narrow.repartition(partitions, key).hint("shuffle_hash"), key)
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
@@ -34,7 +43,8 @@ def salted_join(
     rows of `other` are repeated for each salt.
     """
     keys, limit = list(keys), rows_per_salt or ROWS_PER_SALT
-    salts = F.ceil(F.count("*") / limit).cast("int").alias("salts")
+    tasks = shuffle_tasks(facts.sparkSession)
+    salts = F.least(F.ceil(F.count("*") / limit), F.lit(SALTS_PER_TASK * tasks)).cast("int").alias("salts")
     hot = materialize(facts.groupBy(*keys).agg(salts).where("salts > 1"))
     if hot_keys := hot.count():
         hot = broadcast_if_small(hot, hot_keys)
@@ -43,7 +53,7 @@ def salted_join(
         other = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         other, keys = other.drop("salts"), [*keys, "_salt"]
         # A fixed partition count stops adaptive execution from putting the salts back together.
-        facts, other = (side.repartition(shuffle_tasks(side.sparkSession), *keys) for side in (facts, other))
+        facts, other = (side.repartition(tasks, *keys) for side in (facts, other))
     # The hint rules out a broadcast on Spark's size estimate, which knows nothing of what a Python step puts out.
     return facts.join(other.hint("merge"), keys, how).drop("_salt")
 

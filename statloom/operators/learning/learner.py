@@ -35,7 +35,7 @@ class Classifier(Protocol):
         """The probability of the positive class for some rows of a block."""
 
 
-class SubsetJudge(Protocol):
+class SubsetScorer(Protocol):
     def classify(self, block: Block, split: Split, masks: np.ndarray) -> np.ndarray:
         """Whether each test row (first axis) is predicted positive under each feature mask (second axis)."""
 
@@ -48,7 +48,7 @@ class Learner(ABC):
     def held_out(cls, matrix: SampleMatrix, fits: Mapping[int, Fit]) -> DataFrame:
         """The predictions of numbered fits for their test samples, as `PREDICTION_SCHEMA`."""
 
-    def subset_judges(self, matrix: SampleMatrix, splits: Sequence[Split]) -> list[SubsetJudge]:
+    def subset_scorers(self, matrix: SampleMatrix, splits: Sequence[Split]) -> list[SubsetScorer]:
         """Per split, a way to try many feature subsets without a fit for each, as wrapper searches need."""
         raise NotImplementedError(f"{type(self).__name__} does not support wrapper searches")
 

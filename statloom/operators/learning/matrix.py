@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.joins import broadcast_if_small
+from statloom.operators.joins import join_one_to_one
 from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, ConvergingModel, IterativeModel
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
 from statloom.operators.partials import add, aggregate_partials, map_batches, map_rows, pack, runs_of, unpack
@@ -79,7 +79,7 @@ class SampleMatrix:
         if folds:
             assignment = assign_folds(keys, folds, reps)
             assignment = add_growth_order(materialize(assignment), folds) if growing else assignment
-            samples = samples.join(broadcast_if_small(assignment.drop("positive"), rows), "sample_id")
+            samples = join_one_to_one(samples, assignment.drop("positive"), "sample_id", rows, blocks)
         defaults = {name: F.array(F.lit(0)) for name in ("folds", "entry") if name not in samples.columns}
         return cls(_in_blocks(samples.withColumns(defaults), blocks), rows, width, blocks)
 
@@ -252,8 +252,9 @@ def _block_of(sample_id: Column, blocks: int) -> Column:
 
 
 def _in_blocks(samples: DataFrame, blocks: int) -> DataFrame:
+    """Hash partitioning uses the same hash as `_block_of`. Spark skips the shuffle if a join has already done it."""
     placed = samples.withColumn("block", _block_of(F.col("sample_id"), blocks))
-    return materialize(placed.repartitionById(blocks, "block").sortWithinPartitions("sample_id"))
+    return materialize(placed.repartition(blocks, "sample_id").sortWithinPartitions("block", "sample_id"))
 
 
 def _visit(batches: Iterator[pa.RecordBatch], lanes: list[bytes]) -> Iterator[tuple[int, Any, Block]]:

@@ -1,6 +1,6 @@
 """Exact nearest-neighbour joins in many dimensions.
 
-No index helps there, so every block of queries meets every block of references. Distances never leave a task: it
+No index helps there, so every block of queries meets every block of candidates. Distances never leave a task: it
 emits only its k best per query, and a window keeps the k best overall.
 """
 
@@ -48,48 +48,48 @@ def _first_copies(rows: np.ndarray, k: int) -> np.ndarray:
     return np.delete(np.arange(len(rows)), order[surplus])
 
 
-def _shortlist(queries: np.ndarray, references: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, reference) pairs that may be among the k nearest. `references` ends in a column of squared norms."""
-    scores = np.float32(np.column_stack([-2 * queries, np.ones(len(queries))])) @ references.T
+def _shortlist(queries: np.ndarray, candidates: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, candidate) pairs that may be among the k nearest. `candidates` ends in a column of squared norms."""
+    scores = np.float32(np.column_stack([-2 * queries, np.ones(len(queries))])) @ candidates.T
     # The k-th smallest of the minima of some groups is a cheap upper bound on the k-th smallest of all.
-    groups = min(len(references), 32 * k)
-    minima = scores[:, : len(references) // groups * groups].reshape(len(queries), -1, groups).min(axis=1)
+    groups = min(len(candidates), 32 * k)
+    minima = scores[:, : len(candidates) // groups * groups].reshape(len(queries), -1, groups).min(axis=1)
     bound = np.partition(minima, k - 1, axis=1)[:, k - 1]
     norms = np.einsum("ij,ij->i", queries, queries)
     bound = np.float32(bound + error * (8 * norms + 6 * np.abs(bound + norms)) + 1e-8)
     # Written as a negation, so that a score that overflowed to NaN stays in.
-    return np.divmod(np.flatnonzero(~(scores > bound[:, None])), len(references))
+    return np.divmod(np.flatnonzero(~(scores > bound[:, None])), len(candidates))
 
 
 @np.errstate(over="ignore", invalid="ignore")
-def nearest_rows(queries: np.ndarray, references: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The indices and distances of each query's k nearest references, nearest first and ties to the lower index.
+def nearest_rows(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indices and distances of each query's k nearest candidates, nearest first and ties to the lower index.
 
-    A single-precision matrix product rules out nearly all references, with a margin wider than its rounding error.
+    A single-precision matrix product rules out nearly all candidates, with a margin wider than its rounding error.
     The distances to the rest are computed exactly.
     """
-    k = min(k, len(references))
+    k = min(k, len(candidates))
     found = np.empty((len(queries), k), int)
     distances = np.empty((len(queries), k))
     if not found.size:
         return found, distances
-    kept = _first_copies(references, k)
-    references = references[kept] if len(kept) < len(references) else references
+    kept = _first_copies(candidates, k)
+    candidates = candidates[kept] if len(kept) < len(candidates) else candidates
     error = (queries.shape[1] + 8) * float(np.finfo(np.float32).eps)
-    right = np.empty((len(references), queries.shape[1] + 1), np.float32)
-    right[:, :-1] = references
-    right[:, -1] = (1 - error) * np.einsum("ij,ij->i", references, references)
-    step = max(1, SLAB // len(references))
+    right = np.empty((len(candidates), queries.shape[1] + 1), np.float32)
+    right[:, :-1] = candidates
+    right[:, -1] = (1 - error) * np.einsum("ij,ij->i", candidates, candidates)
+    step = max(1, SLAB // len(candidates))
     for start in range(0, len(queries), step):
         slab = queries[start : start + step]
-        query, reference = _shortlist(slab, right, k, error)
+        query, candidate = _shortlist(slab, right, k, error)
         exact = np.empty(len(query))
         for part in np.array_split(np.arange(len(query)), len(query) * queries.shape[1] // (SLAB // 16) + 1):
-            gaps = slab[query[part]] - references[reference[part]]
+            gaps = slab[query[part]] - candidates[candidate[part]]
             exact[part] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         order = np.lexsort((exact.round(TIE_DECIMALS), query))
         best = order[np.searchsorted(query, np.arange(len(slab)))[:, None] + np.arange(k)]
-        found[start : start + step] = kept[reference[best]]
+        found[start : start + step] = kept[candidate[best]]
         distances[start : start + step] = exact[best]
     return found, distances
 
@@ -97,15 +97,15 @@ def nearest_rows(queries: np.ndarray, references: np.ndarray, k: int) -> tuple[n
 def _search_blocks(item: tuple[int, Search, int, int], home: Block, other: Block) -> tuple:
     number, search, part, parts = item
     queries = (home.train if search.among_themselves else home.test)(search.split)[part::parts]
-    references = other.train(search.split)
+    candidates = other.train(search.split)
     if search.label is not None:
-        references = references[other.y[references] == search.label]
-    points = search.scaler.apply(home.x, queries), search.scaler.apply(other.x, references)
+        candidates = candidates[other.y[candidates] == search.label]
+    points = search.scaler.apply(home.x, queries), search.scaler.apply(other.x, candidates)
     found, distance = nearest_rows(*points, search.k + search.among_themselves)
-    wanted = home.ids[queries, None] != other.ids[references[found]]
+    wanted = home.ids[queries, None] != other.ids[candidates[found]]
     rank = wanted.cumsum(axis=1)
     query, place = np.nonzero(wanted & (rank <= search.k))
-    own, near = queries[query], references[found[query, place]]
+    own, near = queries[query], candidates[found[query, place]]
     ids = home.ids[own], home.y[own], other.ids[near], other.y[near]
     return number, search.k, *ids, distance[query, place], rank[query, place]
 
@@ -122,9 +122,9 @@ def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search]) -> DataFrame:
         "search int, k int, sample_id bigint, positive boolean, "
         "neighbour_id bigint, neighbour_positive boolean, distance double, rank int"
     )
-    candidates = matrix.map_pairs(items, _search_blocks, schema)
+    nearest = matrix.map_pairs(items, _search_blocks, schema)
     if matrix.blocks > 1:
         order = [F.round("distance", TIE_DECIMALS), "neighbour_id"]
         most = max(s.k for s in searches.values())
-        candidates = best_per_group(candidates, ["search", "sample_id"], order, most).where("rank <= k")
-    return candidates.drop("k")
+        nearest = best_per_group(nearest, ["search", "sample_id"], order, most).where("rank <= k")
+    return nearest.drop("k")

@@ -65,8 +65,11 @@ def _in_order(order: str, value: Column) -> Column:
 
 def assign_folds(samples: DataFrame, folds: int, reps: int = 1) -> DataFrame:
     """`(sample_id, positive, folds)`, with one fold number per repetition. Class shares are equal across folds."""
-    dealt = deal_samples(samples, reps).groupBy("sample_id", "positive")
-    return dealt.agg(_in_order("rep", fold_of(F.col("position"), folds)).alias("folds"))
+    dealt = deal_samples(samples, reps)
+    fold = fold_of(F.col("position"), folds)
+    if reps == 1:
+        return dealt.select("sample_id", "positive", F.array(fold).alias("folds"))
+    return dealt.groupBy("sample_id", "positive").agg(_in_order("rep", fold).alias("folds"))
 
 
 def add_growth_order(assignment: DataFrame, folds: int) -> DataFrame:

@@ -107,7 +107,9 @@ def _columns_to_batch(items: Sequence[tuple], schema: pa.Schema) -> pa.RecordBat
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        yield from batch.to_pylist()
+        # Python objects take several times the space of Arrow values, so a batch is converted piece by piece.
+        for start in range(0, len(batch), 64):
+            yield from batch.slice(start, 64).to_pylist()
 
 
 def map_rows(

@@ -27,6 +27,7 @@ OUTCOME_COUNTS = {"n_good": NEGATIVE, "n_poor": POSITIVE}
 PANEL = (12, 57, 140, 203, 288)
 REPS = 10
 NEIGHBOURS = 7
+PREVIEW_SIZE = 4
 
 
 def label_of(positive: Column | str = "positive") -> Column:
@@ -92,7 +93,8 @@ def gene_task_prepare(spark: SparkSession, data_dir: str, out_dir: str | None =
     set_aside_unusable(samples, store)
     scaled = standardize(spread(usable_samples(samples)))
     task = store.write("gene_task", scaled.selectExpr("sample_id", "label", "positive", "features as scaled"))
-    store.write("gene_task_preview", task.withColumn("scaled", F.slice("scaled", 1, 4)).orderBy("sample_id").limit(4))
+    corner = task.withColumn("scaled", F.slice("scaled", 1, PREVIEW_SIZE))
+    store.write("gene_task_preview", corner.orderBy("sample_id").limit(PREVIEW_SIZE))
     return task
 
 

@@ -38,7 +38,7 @@ def sample(request) -> str:
 
 @pytest.fixture(scope="session")
 def cohort(sample) -> str:
-    """Tables with enough samples to judge how well a model learns."""
+    """Tables with enough samples to tell how well a model learns."""
     return sample.replace("sf0.001", "sf0.01")
 
 

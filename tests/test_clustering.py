@@ -151,6 +151,14 @@ def test_profiles_and_histograms(spark, clustered):
     assert_same(clusters.cluster_histograms(spark, folder), bars, ["cluster", "feature", "bin"])
 
 
+def test_high_risk_cluster(spark, clustered):
+    folder, _, found = clustered
+    riskier = (found[2].label == "poor").groupby(found[2].cluster).mean().idxmax()
+    chosen = fetch(clusters.high_risk_cluster_samples(spark, folder))
+    assert sorted(chosen.sample_id) == found[2].sample_id[found[2].cluster == riskier].tolist()
+    assert set(map(len, chosen.features)) == {320}
+
+
 def test_count_curves(spark, clustered):
     folder, x, _ = clustered
     found, distances = clusters.cluster_count_curves(spark, folder).collect(), brute.distances(x)

@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 
 from statloom.operators.partials import unpack
-from statloom.operators.spatial import inhomogeneous, voids
+from statloom.operators.spatial import voids
 from statloom.operators.spatial.bands import randomness_bands
 from statloom.operators.spatial.curves import curve_table
-from statloom.operators.spatial.dependence import RipleyK
+from statloom.operators.spatial.dependence import PairCorrelation, RipleyK
 from statloom.operators.spatial.geometry import Pack, Pattern
+from statloom.operators.spatial.inhomogeneous import Inhomogeneous
 from statloom.operators.spatial.local_intensity import with_intensity
 from statloom.operators.spatial.patterns import PointPatterns, distance_band_join
+from statloom.operators.spatial.spacing import Spacing
 from statloom.operators.spatial.tiles import pack_patterns
 from statloom.plans.microscopy import slides
 from statloom.runtime import local_frame
@@ -67,6 +69,34 @@ def test_j_function(spark, tables):
     assert_same(slides.j_function(spark, tables), curve_rows(tables, brute.Points.j), CURVE_KEY)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_whole_patterns_with_ties_and_points_on_the_edge(seed):
+    rng = np.random.default_rng(seed)
+    size = rng.choice([4.0, 8.0, 12.5], 2)
+    xy = np.minimum(rng.integers(2 * size + 2, size=(rng.choice([2, 3, 20, 300]), 2)) / 2, size)
+    points, pattern = brute.Points(xy, size), Pattern(1, "all", 0, size[0], 0, size[1], len(xy))
+    expected = {
+        RipleyK(): points.k_and_l(),
+        PairCorrelation(): points.pair_correlation(),
+        Spacing(("f_theo", "f_rs", "f_km", "f_cs", "g_theo", "g_rs", "g_km", "g_han")): points.f + points.g,
+        Spacing(("j_km", "j_rs")): points.j(),
+        Inhomogeneous(("l_inhom", "g_inhom")): [points.inhomogeneous_l(), points.inhomogeneous_spacing(xy)],
+    }
+    for statistic, curves in expected.items():
+        found = statistic.of_pack(pattern, Pack.of(*xy.T))
+        np.testing.assert_allclose([found[name] for name in statistic.names], curves, rtol=1e-9, atol=1e-6)
+
+
+def test_moving_a_pattern_by_an_inexact_amount_changes_nothing():
+    x, y = np.random.default_rng(6).uniform(0, 11.2, (2, 100))
+    statistic = Spacing(("j_km", "j_rs"))
+    here, there = (
+        statistic.of_pack(Pattern(1, "all", by, by + 11.2, -by, 11.2 - by, 100), Pack.of(x + by, y - by))
+        for by in (0, 1000.1)
+    )
+    np.testing.assert_allclose(*([curves[name] for name in statistic.names] for curves in (here, there)))
+
+
 def test_inhomogeneous_l(spark, tables):
     expected = curve_rows(tables, lambda p: [p.inhomogeneous_l()], pooled=True)
     assert_same(slides.inhom_l(spark, tables), expected, ["slide_id", "step"], rtol=1e-6, atol=0)
@@ -81,7 +111,7 @@ def test_inhomogeneous_spacing(spark, tables):
 
 def test_a_neighbourhood_stays_small_however_many_points_it_gathers(monkeypatch):
     pattern = Pattern(1, "all", 0, 10, 0, 10, 50)
-    points = with_intensity(pattern, Pack.uniform(50, pattern[2:6], np.random.default_rng(1)))
+    points = with_intensity(pattern, Pack.uniform(50, pattern.window, np.random.default_rng(1)))
     at = np.array([3.0, 5.0, 7.0])
     part = voids.Neighbourhood.around(pattern, at, at, np.ones(3), np.zeros(3), points, 0.01)
     unfolded = part.merge(part).merge(part)
@@ -165,7 +195,7 @@ def test_uniform_patterns_leave_the_bands_at_about_the_stated_rate(spark, tmp_pa
     assert 0.003 < found.outside.dropna().mean() < 0.05
 
 
-@pytest.mark.parametrize("statistic", [slides.TESTED_DEPENDENCE, slides.TESTED_SPACING, inhomogeneous.Inhomogeneous()])
+@pytest.mark.parametrize("statistic", [slides.TESTED_DEPENDENCE, slides.TESTED_SPACING, Inhomogeneous()])
 def test_replicates_drawn_in_tiles_give_the_same_band(spark, statistic):
     pattern = one_pattern(spark, np.random.default_rng(5).uniform(0, 10, (300, 2)), 10)
     whole, tiled = (fetch(randomness_bands(pack_patterns(pattern, limit), statistic, 39)) for limit in (300, 100))
