@@ -7,6 +7,7 @@ task computes additive statistics of its block for a list of models, and Spark s
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
@@ -26,13 +27,14 @@ from statloom.runtime import materialize, parallelism, union_all
 # A block holds about this many feature values, and no more than about this many samples.
 BLOCK_VALUES = 1 << 22
 BLOCK_ROWS = 1 << 15
-# Batches of iterative fits take this many blocks at a time, since their statistics can outweigh a single block.
-BLOCKS_PER_FIT = 8
+# Iterative fits and neighbour searches take up to this many blocks at a time, since that shrinks their shuffles.
+BLOCKS_PER_TASK = 8
 # With more of those than this, converging models first settle on one of them.
 REHEARSAL_BLOCKS = 4
 # The models of one pass travel to every task. Beyond this size they are split over several passes.
 PASS_BYTES = 128 << 20
 MAX_LANES = 32
+MAX_TILE_TASKS = 1 << 20
 PILOT_ROWS = 1024
 
 Item = TypeVar("Item")
@@ -86,6 +88,13 @@ class SampleMatrix:
     def block_of(self, sample_id: Column) -> Column:
         return _block_of(sample_id, self.blocks)
 
+    def subset(self, condition: Column | str) -> SampleMatrix:
+        """The samples that meet a condition, in blocks of the same size."""
+        frame = self.frame.where(condition)
+        rows = frame.count()
+        blocks = max(1, round(self.blocks * rows / max(self.rows, 1)))
+        return SampleMatrix(_in_blocks(frame, blocks) if self.blocks > 1 else frame, rows, self.width, blocks)
+
     def draw(self, rows: int) -> Block:
         """A repeatable random sample of a fixed size, in random order."""
         drawn = self.frame.orderBy(F.xxhash64("sample_id"), "sample_id").limit(rows)
@@ -108,32 +117,37 @@ class SampleMatrix:
         return union_all(one_pass(lanes) for lanes in self._passes(items, self.blocks))
 
     def map_pairs(
-        self, items: Sequence[Item], compute: Callable[[Item, Block, Block], tuple], schema: str
+        self, queries: SampleMatrix, items: Sequence[Item], compute: Callable[[Item, Block, Block], tuple], schema: str
     ) -> DataFrame:
-        """`map` over every ordered pair of blocks, for exact neighbour searches. Each pair is a task of fixed size."""
-        within = self.map(items, lambda item, block: compute(item, block, block), schema)
-        tiles = math.comb(self.blocks, 2)
+        """`map` over each block of `queries`, this matrix or a `subset` of it, with each block of this matrix.
+
+        Exact neighbour searches need that. The grid of block pairs is cut into square tiles of bounded size, and a
+        sample is sent once to each tile of its row or column.
+        """
+        if self.blocks == 1:
+            return self.map(items, lambda item, block: compute(item, block, block), schema)
+        side = min(BLOCKS_PER_TASK, max(1, math.isqrt(queries.blocks * self.blocks // parallelism(self.spark))))
+        rows = math.ceil(queries.blocks / side)
+        columns = math.ceil(self.blocks / side)
+
+        def send(frame: DataFrame, copies: int, tile: str, place: str) -> DataFrame:
+            sent = frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            return sent.selectExpr(f"({tile}) * {2 * side} + {place} as slot", *BLOCK_COLUMNS)
+
+        asking = send(queries.frame, columns, f"block % {rows} * {columns}L + copy", f"block div {rows}")
+        answering = send(self.frame, rows, f"copy * {columns}L + block % {columns}", f"{side} + block div {columns}")
+        tasks = min(rows * columns, MAX_TILE_TASKS)
+        tiles = asking.union(answering).repartitionById(tasks, F.expr(f"int(slot div {2 * side} % {tasks})"))
 
         def one_pass(lanes: list[bytes]) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-                for slot, table in runs_of(batches, "slot"):
-                    a, b = (Block.from_arrow(half) for _, half in runs_of(table.to_batches(), "block"))
-                    for _, item in unpack(lanes[slot % len(lanes)]):
-                        yield compute(item, a, b)
-                        yield compute(item, b, a)
-
-            tile = "(greatest(block, other) * (greatest(block, other) - 1L) div 2 + least(block, other))"
-            slots = (
-                self.frame.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
-                .where("other != block")
-                .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(len(lanes) - 1))))
-                .select(F.expr(f"{tile} * {len(lanes)} + lane").alias("slot"), "block", *BLOCK_COLUMNS)
-            )
-            tasks = min(tiles * len(lanes), 1 << 20)
-            placed = slots.repartitionById(tasks, (F.col("slot") % tasks).cast("int"))
-            return map_batches(placed.sortWithinPartitions("slot", "block", "sample_id"), run, schema, columnar=True)
+                share = [item for lane in lanes for _, item in unpack(lane)]
+                for home, other in _meet(batches, side):
+                    yield from (compute(item, home, other) for item in share)
+
+            return map_batches(tiles.sortWithinPartitions("slot", "sample_id"), run, schema, columnar=True)
 
-        return union_all([within, *map(one_pass, self._passes(items, tiles))]) if tiles else within
+        return union_all(map(one_pass, self._passes(items, tasks)))
 
     def summarize(
         self,
@@ -161,7 +175,7 @@ class SampleMatrix:
         if coarse.blocks == 1:
             return coarse.summarize(models, _iterate_on)
         if coarse.blocks > REHEARSAL_BLOCKS and all(isinstance(model, ConvergingModel) for model in models):
-            models = coarse._first_block.fit(models)
+            models = coarse.subset("block = 0").fit(models)
             for model in models:
                 model.reopen()
         while pending := [index for index, model in enumerate(models) if not model.done]:
@@ -191,18 +205,13 @@ class SampleMatrix:
 
         schema = "sample_id bigint, positive boolean, features array<smallint>, folds array<int>, entry array<int>"
         encoded = self.map([np.sort(self.pilot.x.T.copy())], encode, schema)
-        ranked = self._regrouped(encoded, 4 * BLOCKS_PER_FIT)
+        ranked = self._regrouped(encoded, 4 * BLOCKS_PER_TASK)
         ranked._coarse = ranked.ranked = ranked
         return ranked
 
     @cached_property
     def _coarse(self) -> SampleMatrix:
-        return self._regrouped(self.frame, BLOCKS_PER_FIT) if self.blocks > 1 else self
-
-    @cached_property
-    def _first_block(self) -> SampleMatrix:
-        frame = _in_blocks(self.frame.where("block = 0"), 1)
-        return SampleMatrix(frame, frame.count(), self.width, 1)
+        return self._regrouped(self.frame, BLOCKS_PER_TASK) if self.blocks > 1 else self
 
     def _regrouped(self, frame: DataFrame, factor: int) -> SampleMatrix:
         blocks = math.ceil(self.blocks / factor)
@@ -264,6 +273,18 @@ def _visit(batches: Iterator[pa.RecordBatch], lanes: list[bytes]) -> Iterator[tu
             yield index, item, block
 
 
+def _meet(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[Block, Block]]:
+    """Hold a tile's query blocks, which come first, while its other blocks stream past."""
+    for _, tile in itertools.groupby(runs_of(batches, "slot"), lambda run: run[0] // (2 * side)):
+        homes = []
+        for slot, table in tile:
+            block = Block.from_arrow(table)
+            if slot % (2 * side) < side:
+                homes.append(block)
+            else:
+                yield from ((home, block) for home in homes)
+
+
 def _iterate_on(model: Model, block: Block) -> Model:
     while not model.done:
         model.update(model.measure(block))

@@ -110,19 +110,20 @@ def _search_blocks(item: tuple[int, Search, int, int], home: Block, other: Block
     return number, search.k, *ids, distance[query, place], rank[query, place]
 
 
-def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search]) -> DataFrame:
+def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search], queries: SampleMatrix | None = None) -> DataFrame:
     """`(search, sample_id, positive, neighbour_id, neighbour_positive, distance, rank)` for numbered searches.
 
-    Tied distances go to the lower `neighbour_id`.
+    Tied distances go to the lower `neighbour_id`. If only a few samples are ever queries, passing that subset of the
+    matrix as `queries` saves most of the shuffle.
     """
     cores = parallelism(matrix.spark)
-    parts = cores // math.gcd(cores, len(searches)) if matrix.blocks * len(searches) < 2 * cores else 1
+    parts = cores // math.gcd(cores, len(searches)) if matrix.blocks == 1 and len(searches) < 2 * cores else 1
     items = [(number, search, part, parts) for number, search in searches.items() for part in range(parts)]
     schema = (
         "search int, k int, sample_id bigint, positive boolean, "
         "neighbour_id bigint, neighbour_positive boolean, distance double, rank int"
     )
-    nearest = matrix.map_pairs(items, _search_blocks, schema)
+    nearest = matrix.map_pairs(queries or matrix, items, _search_blocks, schema)
     if matrix.blocks > 1:
         order = [F.round("distance", TIE_DECIMALS), "neighbour_id"]
         most = max(s.k for s in searches.values())

@@ -1,13 +1,16 @@
-"""Turning raw columns into categories and codes."""
+"""Turning raw rows and columns into categories, codes and samples."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.arrays import all_finite
 from statloom.functions.text import quoted, sql_case, sql_literal
 from statloom.runtime import collect_bounded
 
@@ -80,3 +83,30 @@ def encode_levels(frame: DataFrame, columns: Sequence[str], codes: DataFrame) ->
     for row in collect_bounded(codes.where(F.col("node").isin(*columns)), MAX_LEVELS, "levels to encode"):
         tables[row.node][row.level] = row.code
     return frame.withColumns({name: lookup(name, table).cast("int") for name, table in tables.items()})
+
+
+def drop_copies(frame: DataFrame, key: str) -> DataFrame:
+    """One row per integer `key`, of a batch or a stream.
+
+    Unlike a batch, a stream is not deduplicated before its shuffle. Thinning each Arrow batch first keeps a key that
+    is repeated many times from flooding one partition of the state store.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return (frame.mapInArrow(thin, frame.schema) if frame.isStreaming else frame).dropDuplicates([key])
+
+
+def assemble_samples(table: DataFrame, row_id: str, target: str, positive: str) -> tuple[DataFrame, list[str]]:
+    """A table with one numeric column per feature as `(sample_id, positive, features)`, and the features' names.
+
+    Rows with a null target or with a feature that is not a finite number are left out.
+    """
+    names = [name for name in table.columns if name not in (row_id, target)]
+    samples = table.select(
+        F.col(quoted(row_id)).cast("long").alias("sample_id"),
+        (F.col(quoted(target)) == positive).alias("positive"),
+        F.expr(f"array({', '.join(f'try_cast({quoted(name)} as double)' for name in names)}) as features"),
+    )
+    return samples.where(F.col("positive").isNotNull() & all_finite(F.col("features"))), names

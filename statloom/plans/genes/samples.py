@@ -144,7 +144,7 @@ def sample_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     matrix = SampleMatrix.build(both, width=GENES)
     scaler = training_moments(matrix, [awaiting])[awaiting].scaler()
-    return knn_join(matrix, {0: Search(awaiting, scaler, NEIGHBOURS)}).select(
+    return knn_join(matrix, {0: Search(awaiting, scaler, NEIGHBOURS)}, matrix.subset("folds[0] = 1")).select(
         "sample_id", "rank", "neighbour_id", label_of("neighbour_positive").alias("neighbour_label"), "distance"
     )
 

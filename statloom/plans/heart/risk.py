@@ -14,6 +14,7 @@ from statloom.operators.networks.parameters import (
     joint_cells,
     marginal_tables,
 )
+from statloom.operators.preparation import drop_copies
 from statloom.plans.catalog import job
 from statloom.plans.heart.exams import FINDINGS, HEART, load_exam_levels
 from statloom.plans.heart.expertise import FINAL_NETWORK, clinical_scenarios, expert_graphs
@@ -42,7 +43,7 @@ def fit_expert_network(spark: SparkSession, data_dir: str, store: ResultStore |
 def distinct_scenarios(requests: DataFrame) -> DataFrame:
     """One row per `query_id`, with `tests` reduced to `evidence` before the repeats are shuffled away."""
     reduced = requests.withColumn("evidence", evidence_from_tests(F.col("tests"), HEART)).drop("tests")
-    return reduced.dropDuplicates(["query_id"])
+    return drop_copies(reduced, "query_id")
 
 
 def disease_risk(requests: DataFrame, networks: Inference) -> DataFrame:

@@ -34,11 +34,18 @@ class ResultStore:
                 return self._folder(name, version)
         return None
 
+    def require(self, name: str) -> str:
+        """`locate`, failing if the result is missing."""
+        folder = self.locate(name)
+        if folder is None:
+            raise FileNotFoundError(f"no result named {name} under {self.root}")
+        return folder
+
     def has(self, name: str) -> bool:
         return self.locate(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._require(name))
+        return self.spark.read.parquet(self.require(name))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as read back, so that later steps do not compute it again."""
@@ -54,7 +61,7 @@ class ResultStore:
         return self.read(name) if self.has(name) else self.write(name, compute())
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
-        return read_csv(self.spark, self._require(name), schema)
+        return read_csv(self.spark, self.require(name), schema)
 
     def write_csv(self, name: str, frame: DataFrame, row_id: str) -> None:
         self._publish(name, lambda folder: write_csv(frame, folder, row_id))
@@ -72,12 +79,6 @@ class ResultStore:
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:04d}"
 
-    def _require(self, name: str) -> str:
-        folder = self.locate(name)
-        if folder is None:
-            raise FileNotFoundError(f"no result named {name} under {self.root}")
-        return folder
-
     def _publish(self, name: str, write: Callable[[str], None]) -> str:
         folder = self._folder(name, max(self._versions(name), default=0) + 1)
         write(folder)

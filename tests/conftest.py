@@ -20,7 +20,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    """A local session that retries a failed task once, as a cluster would."""
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -49,7 +50,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(partials, "FAN_IN", 4)
     monkeypatch.setattr(matrix, "BLOCK_ROWS", 20)
-    monkeypatch.setattr(matrix, "BLOCKS_PER_FIT", 2)
+    monkeypatch.setattr(matrix, "BLOCKS_PER_TASK", 2)
     monkeypatch.setattr(ordered_counts, "BUCKET_CELLS", 400)
     monkeypatch.setattr(approximate_neighbours, "TILE_ROWS", 16)
     monkeypatch.setattr(graphs, "GRAPHS_PER_TILE", 2)

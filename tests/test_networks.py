@@ -6,15 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statloom.operators.contingency import independence_tests
+from statloom.operators.contingency import chi_square_tests, independence_tests
 from statloom.operators.networks.counts import cell_counts
 from statloom.operators.networks.domain import Domain
-from statloom.operators.networks.graphs import arc_table, read_graphs
+from statloom.operators.networks.graphs import arc_table, compare_graphs, read_graphs
 from statloom.operators.networks.imputation import impute_levels
 from statloom.operators.networks.parameters import describe_tables, fit_tables
 from statloom.operators.networks.search import optimal_graph
 from statloom.plans.heart import exams, risk, structure
-from statloom.plans.heart.expertise import EXPERT_NETWORKS
+from statloom.plans.heart.expertise import EXPERT_NETWORKS, expert_graphs
 from statloom.plans.heart.study import heart_network_study
 from statloom.runtime import local_frame
 from statloom.sources.store import ResultStore
@@ -48,6 +48,17 @@ def test_independence_with_empty_cells_and_degenerate_columns(spark):
     assert tests.loc[[("a", "d"), ("a", "e")]].drop(columns="n").isna().all(axis=None)
 
 
+def test_yates_correction_known_answer(spark):
+    cells = [(1, "female", "ill", 24), (1, "female", "well", 72), (1, "male", "ill", 114), (1, "male", "well", 93)]
+    test = chi_square_tests(local_frame(spark, cells, "id int, a string, b string, n bigint"), ["id"]).first()
+    assert (test.n, test.statistic, test.df) == (303, pytest.approx(22.7172, abs=1e-4), 1)
+
+
+def test_graph_comparison_known_answer(spark):
+    difference = compare_graphs(expert_graphs(spark, ["expert_1", "expert_2"]), exams.HEART).first()
+    assert (len(difference.shared), difference.reversed, difference.hamming) == (7, [], 19)
+
+
 def test_imputation(spark, tables, tmp_path):
     table = brute.exams(tables)
     filled = brute.impute(table)

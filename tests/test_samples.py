@@ -2,10 +2,12 @@
 
 import numpy as np
 
+from statloom.operators.preparation import assemble_samples
 from statloom.plans.genes import samples
+from statloom.sources.csv import read_csv
 from statloom.sources.store import ResultStore
 from tests.brute_force import genes as brute
-from tests.support import fetch, read_rows
+from tests.support import assert_same, fetch, read_rows
 
 
 def test_every_rejected_sample_has_a_reason(spark, awkward, tmp_path):
@@ -16,6 +18,15 @@ def test_every_rejected_sample_has_a_reason(spark, awkward, tmp_path):
     assert [len(row.scaled) for row in store.read("gene_task_preview").collect()] == [4] * 4
 
 
+def test_the_exported_panel_reads_back_as_a_wide_table(spark, awkward, tmp_path):
+    cohort = brute.load(awkward)
+    samples.gene_panel_export(spark, awkward, str(tmp_path))
+    table = read_csv(spark, ResultStore(spark, tmp_path).locate("gene_panel_csv"), row_id="id")
+    assembled, names = assemble_samples(table, "id", "labels", positive="poor")
+    assert names == ["x_1 `β`", "g57", "g140", "g203", "g288"]
+    assert_same(assembled, zip(cohort.ids, cohort.y, cohort.panel), ["sample_id"])
+
+
 def test_lab_profiles(spark, tables):
     rows = [row for row in read_rows(tables, "gene_samples") if len(row["features"] or ()) == 320]
     labs, x = np.array([row["lab_id"] for row in rows]), np.array([row["features"] for row in rows], float)
