@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from statloom.plans.catalog import all_jobs
@@ -26,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in jobs.items():
             print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("statloom").setLevel(logging.INFO)
     spark = build_session()
     function = jobs[arguments.job]
     name = f"results/{arguments.job}"

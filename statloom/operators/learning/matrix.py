@@ -8,6 +8,7 @@ task computes additive statistics of its block for a list of models, and Spark s
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
@@ -24,6 +25,8 @@ from statloom.operators.learning.resampling import Split, add_growth_order, assi
 from statloom.operators.partials import add, aggregate_partials, map_batches, map_rows, pack, runs_of, unpack
 from statloom.runtime import materialize, parallelism, union_all
 
+logger = logging.getLogger(__name__)
+
 # A block holds about this many feature values, and no more than about this many samples.
 BLOCK_VALUES = 1 << 22
 BLOCK_ROWS = 1 << 15
@@ -179,6 +182,7 @@ class SampleMatrix:
             for model in models:
                 model.reopen()
         while pending := [index for index, model in enumerate(models) if not model.done]:
+            logger.info("another pass over %d samples for %d of %d models", self.rows, len(pending), len(models))
             stepped = coarse.summarize([models[index] for index in pending], _measure_afresh, _updated)
             for index, model in zip(pending, stepped):
                 models[index] = model

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from statloom.runtime import concurrently, hadoop_path, new_folder
 from statloom.sources.csv import read_csv, write_csv
 
+logger = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v(\d+)")
 _PUBLISHED = "_PUBLISHED"
 
@@ -84,4 +87,5 @@ class ResultStore:
         write(folder)
         filesystem, marker = hadoop_path(self.spark, f"{folder}/{_PUBLISHED}")
         filesystem.create(marker, False).close()
+        logger.info("published %s", folder)
         return folder
