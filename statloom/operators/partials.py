@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from statloom.functions.arrays import as_array_column
-from statloom.runtime import SizeLimitError, arrow_batch, arrow_schema, parallelism, ship_package
+from statloom.runtime import SizeLimitError, arrow_batch, arrow_schema, parallelism, retain_freed_memory, ship_package
 
 BATCH_BYTES = 8 << 20
 # A task sends its partial results on when they take this much memory.
@@ -56,12 +56,6 @@ def _size(value: Any) -> int:
     return len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 32)
 
 
-def _retain_freed_memory() -> None:
-    """glibc returns freed memory to the system once it exceeds twice the largest block freed so far. Freeing one large
-    block up front saves NumPy from faulting its temporaries in again on every operation, which can halve a task."""
-    np.empty(30 << 20, np.uint8)
-
-
 def map_batches(
     frame: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str, columnar: bool
 ) -> DataFrame:
@@ -74,7 +68,7 @@ def map_batches(
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _retain_freed_memory()
+        retain_freed_memory()
         convert = _columns_to_batch if columnar else arrow_batch
         pending, size = [], 0
         for item in transform(batches):

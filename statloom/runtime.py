@@ -16,6 +16,7 @@ from functools import reduce
 from importlib import resources
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -124,6 +125,12 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_batches([arrow_batch(list(rows), arrow_schema(schema))]), schema)
 
 
+def retain_freed_memory() -> None:
+    """glibc returns freed memory to the system once it exceeds twice the largest block freed so far. Freeing one large
+    block up front saves NumPy from faulting its temporaries in again on every operation, which can halve a task."""
+    np.empty(30 << 20, np.uint8)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     with _shipping:
