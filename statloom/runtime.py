@@ -36,6 +36,10 @@ class SizeLimitError(ValueError):
     """Something that must be small enough for one process is not."""
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative fit has used up its steps without settling."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that outlives any executor.
 
