@@ -52,6 +52,29 @@ def test_k_of_two_points_in_any_unit(spark):
     assert np.allclose(curve[curve.r >= 2][["k_iso", "k_trans", "l_iso"]], [100, 125, math.sqrt(100 / math.pi)])
 
 
+@pytest.mark.parametrize("tiled", [False, True])
+def test_a_pair_exactly_r_apart_counts_at_r(spark, tiled):
+    # 21 / (22.4 / 512) rounds to just above 480, although step 480 reports r = 21.
+    places = np.array([(22.5, 30), (43.5, 30), (64.5, 30), (30, 60), (51, 60)])
+    packed, points = pack_patterns(one_pattern(spark, places, 89.6), 5 - tiled), brute.Points(places, np.full(2, 89.6))
+    expected = {
+        RipleyK(("k_iso", "l_iso")): points.k_and_l()[3:7:3],
+        Spacing(("g_rs", "g_km", "g_han", "j_km", "j_rs")): [*points.g[1:], *points.j()],
+        Inhomogeneous(("l_inhom", "g_inhom")): [points.inhomogeneous_l(), points.inhomogeneous_spacing(places)],
+    }
+    assert bool(packed.tiles) == tiled and points.g[1][479:481].tolist() == [0, 1]
+    for statistic, curves in expected.items():
+        found = curve_table(packed, statistic).where("step = 480").select("r", *statistic.names).first()
+        assert list(found) == pytest.approx([21, *(curve[480] for curve in curves)], abs=1e-5)
+
+
+def test_every_radius_is_reached_at_its_own_step():
+    for side in np.arange(1, 1300) / 10:
+        pattern = Pattern(1, "all", 0, side, 0, side, 2)
+        assert pattern.step_reaching(pattern.radii).tolist() == list(range(513))
+        assert pattern.step_reaching(np.nextafter(pattern.radii, np.inf)).tolist() == list(range(1, 514))
+
+
 def test_pair_correlation(spark, tables):
     expected = curve_rows(tables, brute.Points.pair_correlation, first_step=1)
     assert_same(slides.pair_correlation(spark, tables), expected, CURVE_KEY)
