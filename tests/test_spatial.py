@@ -6,15 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statloom.operators.partials import unpack
-from statloom.operators.spatial import voids
-from statloom.operators.spatial.bands import randomness_bands
+from statloom.operators.partials import pack, unpack
+from statloom.operators.spatial import bands, voids
 from statloom.operators.spatial.curves import curve_table
 from statloom.operators.spatial.dependence import PairCorrelation, RipleyK
 from statloom.operators.spatial.geometry import Pack, Pattern
 from statloom.operators.spatial.inhomogeneous import Inhomogeneous
 from statloom.operators.spatial.local_intensity import with_intensity
 from statloom.operators.spatial.patterns import PointPatterns, distance_band_join
+from statloom.operators.spatial.replicates import Cell
 from statloom.operators.spatial.spacing import Spacing
 from statloom.operators.spatial.tiles import pack_patterns
 from statloom.plans.microscopy import slides
@@ -175,8 +175,8 @@ def test_tiles_stay_bounded_around_colonies_and_heaps(spark):
     places = [*rng.uniform(0, 100, (300, 2)), *rng.normal(50, 1e-3, (300, 2)), *[(7, 7)] * 300]
     places += [(0, y) for y in rng.uniform(0, 1e-3, 100)]
     packs = [unpack(row.pack) for row in pack_patterns(one_pattern(spark, places, 100), 20).tiles.frame.collect()]
-    assert max(len(pack.x) for pack in packs) <= 20
-    assert sum(pack.copies.sum() for pack in packs) == len(places)
+    assert max(len(sites.x) for sites in packs) <= 20
+    assert sum(sites.copies.sum() for sites in packs) == len(places)
 
 
 def test_distance_band_join_keeps_every_pair_of_a_crowded_cell(spark):
@@ -219,11 +219,15 @@ def test_uniform_patterns_leave_the_bands_at_about_the_stated_rate(spark, tmp_pa
 
 
 @pytest.mark.parametrize("statistic", [slides.TESTED_DEPENDENCE, slides.TESTED_SPACING, Inhomogeneous()])
-def test_replicates_drawn_in_tiles_give_the_same_band(spark, statistic):
+def test_replicates_drawn_in_tiles_give_the_same_band(spark, monkeypatch, statistic):
+    monkeypatch.setattr(bands, "CELL_POINTS", 25)
     pattern = one_pattern(spark, np.random.default_rng(5).uniform(0, 10, (300, 2)), 10)
-    whole, tiled = (fetch(randomness_bands(pack_patterns(pattern, limit), statistic, 39)) for limit in (300, 100))
+    whole, tiled = (fetch(bands.randomness_bands(pack_patterns(pattern, limit), statistic, 39)) for limit in (300, 100))
     both = pd.merge(whole, tiled, on=["statistic", "step"]).query("statistic != 'J'")
-    np.testing.assert_allclose(both.observed_x, both.observed_y, rtol=1e-6, atol=1e-6)
-    means = both.groupby("statistic")[["lo_x", "lo_y", "hi_x", "hi_y"]].mean()
-    np.testing.assert_allclose(means[["lo_x", "hi_x"]], means[["lo_y", "hi_y"]], rtol=0.03)
-    np.testing.assert_allclose(means.hi_x - means.lo_x, means.hi_y - means.lo_y, rtol=0.4)
+    np.testing.assert_allclose(both[["observed_x", "lo_x", "hi_x"]], both[["observed_y", "lo_y", "hi_y"]], 1e-6, 1e-6)
+
+
+def test_a_replicate_tile_is_stored_without_its_points():
+    sites = Cell((1, 2, 3), 5000, (0, 1, 0, 1)).draw()
+    assert len(pack(sites)) < 300
+    np.testing.assert_array_equal(unpack(pack(sites)).y, sites.y)
