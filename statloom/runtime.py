@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import math
-import tempfile
 import threading
 import uuid
 import weakref
@@ -43,14 +42,17 @@ class ConvergenceError(RuntimeError):
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that outlives any executor.
 
-    It lies under `spark.checkpoint.dir`. Only a local session may leave that unset, and then gets a temporary folder.
+    It lies under `spark.checkpoint.dir`, or where that is unset in the warehouse, which on a cluster must not be a
+    folder of one machine.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="statloom-"))
+        if not folder:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+            if folder.startswith(("file:", "/")) and context.master.split("[")[0] != "local":
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.runtime import concurrently, hadoop_path, new_folder
 from statloom.sources.csv import read_csv, write_csv
@@ -15,6 +16,11 @@ logger = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"v(\d+)")
 _PUBLISHED = "_PUBLISHED"
+_INPUTS = "_inputs"
+
+
+class InputChangedError(ValueError):
+    """An output folder holds results of other input files than the present ones."""
 
 
 class ResultStore:
@@ -29,6 +35,21 @@ class ResultStore:
         self.spark = spark
         self.root = str(root) if root else new_folder(spark, "results")
 
+    def tied_to(self, data_dir: str, *tables: str) -> ResultStore:
+        """This store, after checking that whatever it may reuse came from the present files of some input tables.
+
+        The first call records a hash of their names, sizes and times, and later calls fail if that has changed.
+        """
+        for table in tables:
+            files = self.spark.read.load(f"{data_dir}/{table}.parquet", "binaryFile", recursiveFileLookup=True)
+            name = F.substring_index("path", f"/{table}.parquet", -1)
+            state = files.agg(F.hex(F.bit_xor(F.xxhash64(name, "length", "modificationTime")))).first()[0] or "empty"
+            if set(self.children(f"{_INPUTS}/{table}")) - {state}:
+                raise InputChangedError(f"{table} has changed since {self.root} was written; use a new output folder")
+            filesystem, marker = hadoop_path(self.spark, f"{self.root}/{_INPUTS}/{table}/{state}")
+            filesystem.mkdirs(marker)
+        return self
+
     def locate(self, name: str) -> str | None:
         """The folder that holds the current version of a result, or None if none was published."""
         for version in sorted(self._versions(name), reverse=True):
@@ -60,7 +81,7 @@ class ResultStore:
         return dict(zip(results, concurrently(self.spark, steps)))
 
     def ensure(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The saved table, computed and published first if no earlier run got that far."""
+        """The saved table, computed and published first if no earlier run got that far. See `tied_to`."""
         return self.read(name) if self.has(name) else self.write(name, compute())
 
     def read_csv(self, name: str, schema: str) -> DataFrame:

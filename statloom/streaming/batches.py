@@ -20,13 +20,15 @@ def stream_table(store: ResultStore, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
     A table that is a folder is followed in place: each run takes the files that have arrived since the last. A table
-    that is a single file cannot grow, so it is replayed from a copy cut into a few files.
+    that is a single file cannot grow, so it is replayed from a copy cut into a few files; replacing that file and
+    resuming is an error.
     """
     table = read_table(store.spark, data_dir, name)
     path = f"{data_dir}/{name}.parquet"
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         pieces = MIN_BATCHES * parallelism(store.spark)
+        store.tied_to(data_dir, name)
         files = store.ensure(f"replayed_{name}", lambda: table.repartition(pieces)).inputFiles()
         path = store.locate(f"replayed_{name}")
     per_batch = min(MAX_FILES_PER_BATCH, math.ceil(len(files) / MIN_BATCHES))

@@ -1,6 +1,7 @@
 """Streams must end at the batch result, whatever the batches, repeats and restarts."""
 
 import itertools
+import shutil
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from statloom.plans.definitions import definition
 from statloom.plans.microscopy.images import image_to_points
-from statloom.sources.store import ResultStore
+from statloom.sources.store import InputChangedError, ResultStore
 from statloom.streaming.batches import BatchTable
 from statloom.streaming.heart import stream_probability_tables, stream_scenario_risk
 from statloom.streaming.microscopy import stream_image_intensity
@@ -61,6 +62,16 @@ def test_scenario_risk(awkward, run_stream):
     assert_same(run_stream(stream_scenario_risk, "evidence_queries", 1), expected, ["query_id"])
 
 
+def test_a_replaced_input_file_is_not_answered_from_its_old_copy(spark, awkward, tmp_path):
+    inbox, out = str(shutil.copytree(awkward, tmp_path / "in")), str(tmp_path / "out")
+    requests = [tuple(row.values()) for row in read_rows(awkward, "evidence_queries")]
+    write_rows(inbox, "evidence_queries", requests[:3])
+    assert stream_scenario_risk(spark, inbox, out).count() == stream_scenario_risk(spark, inbox, out).count() > 0
+    write_rows(inbox, "evidence_queries", requests)
+    with pytest.raises(InputChangedError, match="evidence_queries has changed"):
+        stream_scenario_risk(spark, inbox, out)
+
+
 def test_image_intensity(request, spark, awkward, tmp_path, run_stream):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     request.addfinalizer(lambda: spark.conf.set("spark.sql.session.timeZone", "UTC"))
