@@ -49,27 +49,28 @@ def ratio(numerator: np.ndarray, denominator: np.ndarray, default: float = math.
     return np.divide(numerator, denominator, out=np.full(shape, float(default)), where=np.asarray(denominator) != 0)
 
 
-def chi_square_tails(statistic: float, df: int) -> tuple[float, float]:
-    """The lower and upper tail of the chi-square distribution.
+def chi_square_tails(statistics: np.ndarray, df: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lower and upper tail of the chi-square distribution at each statistic.
 
     With h = statistic / 2, the terms exp(-h) h^a / Γ(a + 1) for a = df/2, df/2 + 1, ... add up to the lower tail and
     those for a = df/2 - 1, df/2 - 2, ... to the upper one. Summing the smaller tail keeps its relative precision.
     """
-    half, order = statistic / 2, df / 2
-    if half <= 0:
-        return 0.0, 1.0
+    order, is_low = df / 2, statistics < df
+    low, high = statistics[is_low] / 2, statistics[~is_low] / 2
 
-    def term(a: float) -> float:
-        return math.exp(a * math.log(half) - half - math.lgamma(a + 1))
+    @np.errstate(divide="ignore")
+    def term(half: np.ndarray, a: float) -> np.ndarray:
+        return np.exp(a * np.log(half) - half - math.lgamma(a + 1))
 
-    if half < order:
-        lower, piece = 0.0, term(order)
-        while piece > lower * 1e-17:
-            order += 1
-            lower, piece = lower + piece, piece * half / order
-        return lower, 1 - lower
-    upper = sum(term(order - k) for k in range(1, df // 2 + 1)) + (math.erfc(math.sqrt(half)) if df % 2 else 0.0)
-    return 1 - upper, upper
+    upper = sum(term(high, order - k) for k in range(1, df // 2 + 1)) + (2 * normal_cdf(-np.sqrt(2 * high)) if df % 2 else 0)
+    lower, piece = np.zeros(len(low)), term(np.maximum(low, 0), order)
+    while (piece > lower * 1e-17).any():
+        order += 1
+        lower, piece = lower + piece, piece * low / order
+    smaller = np.empty(len(statistics))
+    smaller[is_low], smaller[~is_low] = lower, upper
+    is_low |= statistics <= 0
+    return np.where(is_low, smaller, 1 - smaller), np.where(is_low, 1 - smaller, smaller)
 
 
 def chi_square_p(statistic: Column, df: Column, two_sided: bool = False) -> Column:
@@ -78,10 +79,10 @@ def chi_square_p(statistic: Column, df: Column, two_sided: bool = False) -> Colu
 
     @F.pandas_udf("double")
     def p_value(statistics: pd.Series, dfs: pd.Series) -> pd.Series:
-        known = (statistics.notna() & dfs.notna()).to_numpy()
-        tails = np.full((len(known), 2), np.nan)
-        tails[known] = np.reshape([chi_square_tails(s, int(d)) for s, d in zip(statistics[known], dfs[known])], (-1, 2))
-        p = 2 * tails.min(axis=1) if two_sided else tails[:, 1]
+        p = np.full(len(statistics), np.nan)
+        for degrees, group in statistics.dropna().groupby(dfs):
+            lower, upper = chi_square_tails(group.to_numpy(float), int(degrees))
+            p[group.index] = 2 * np.minimum(lower, upper) if two_sided else upper
         return pd.Series(np.where(p < SMALLEST_PROBABILITY, 0.0, p))
 
     return p_value(statistic, df)

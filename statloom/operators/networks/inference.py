@@ -25,6 +25,8 @@ from statloom.runtime import SizeLimitError, ship_package, union_all
 
 # Joint table cells that one pass over the evidence carries. More networks than that take several passes.
 CELLS_PER_PASS = 2_000_000
+# The joint tables of all networks are held in the application process, which this limits to 256 MB.
+MAX_CELLS = 32_000_000
 
 
 def _level_bits(domain: Domain) -> dict[str, dict[str, int]]:
@@ -93,7 +95,9 @@ class Inference:
 
     def __init__(self, tables: DataFrame, graphs: DataFrame, domain: Domain):
         joint = joint_cells(tables, graphs, domain)
-        passes = max(1, math.ceil(graphs.count() * domain.cells / CELLS_PER_PASS))
+        if (cells := graphs.count() * domain.cells) > MAX_CELLS:
+            raise SizeLimitError(f"the networks have more than {MAX_CELLS} joint cells; query fewer at a time")
+        passes = max(1, math.ceil(cells / CELLS_PER_PASS))
         turn = F.pmod(F.hash("net"), F.lit(passes))
         self._passes = [_fetch_matrices(joint.where(turn == number), domain) for number in range(passes)]
         self._bits = _level_bits(domain)

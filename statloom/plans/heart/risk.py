@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import broadcast_if_small
 from statloom.operators.networks.graphs import valid_graphs
 from statloom.operators.networks.inference import Inference, evidence_from_levels, evidence_from_tests
 from statloom.operators.networks.parameters import (
@@ -14,11 +17,12 @@ from statloom.operators.networks.parameters import (
     joint_cells,
     marginal_tables,
 )
+from statloom.operators.networks.scores import score_all_families
 from statloom.operators.preparation import drop_copies
 from statloom.plans.catalog import job
 from statloom.plans.heart.exams import FINDINGS, HEART, load_exam_levels
 from statloom.plans.heart.expertise import FINAL_NETWORK, clinical_scenarios, expert_graphs
-from statloom.plans.heart.structure import load_cells, load_graphs
+from statloom.plans.heart.structure import edited_networks, load_cells, load_graphs, run_searches
 from statloom.runtime import materialize
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
@@ -90,9 +94,11 @@ def scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def clinical_scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of heart disease in the study's 19 standard scenarios, under each expert network."""
-    graphs = expert_graphs(spark)
-    networks = Inference(fit_tables(load_cells(spark, data_dir), graphs, HEART), graphs, HEART)
+    """The probability of heart disease in the study's 19 standard scenarios, under each expert and learned network."""
+    cells = materialize(load_cells(spark, data_dir))
+    learned = edited_networks(spark, run_searches(score_all_families(cells, HEART)))
+    graphs = materialize(expert_graphs(spark).select(learned.columns).union(learned))
+    networks = Inference(fit_tables(cells, graphs, HEART), graphs, HEART)
     return disease_risk(clinical_scenarios(spark), networks).drop("status")
 
 
@@ -115,7 +121,10 @@ def exam_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "target",
         evidence_from_levels(FINDINGS, HEART).alias("evidence"),
     )
-    answers = fit_expert_network(spark, data_dir).answer(exams, DISEASE)
+    # However many exams there are, each finding has only a few levels or none.
+    patterns = fit_expert_network(spark, data_dir).answer(exams.select("evidence").distinct(), DISEASE)
+    most = math.prod(len(HEART.levels[node]) + 1 for node in FINDINGS)
+    answers = exams.join(broadcast_if_small(patterns.select("evidence", "p_event"), most), "evidence")
     scored = answers.select("exam_id", "n_known", "target", F.col("p_event").alias("p_disease"))
     return ResultStore(spark, out_dir).write("exam_risk", scored)
 

@@ -30,6 +30,34 @@ from statloom.sources.tables import read_table
 SEARCHES = {"tabu": tabu_search, "hc": hill_climb}
 TRACE_MOVES = 100
 
+# The learned networks that go on to be fitted: their search, and the edits that make their arcs medically plausible.
+LEARNED_NETWORKS = {
+    "TBIC": (
+        ("tabu", "bic"),
+        [
+            ("reverse", "cp", "target"),
+            ("reverse", "age", "oldpeak"),
+            ("drop", "age", "sex"),
+            ("reverse", "target", "sex"),
+        ],
+    ),
+    "TAIC": (
+        ("tabu", "aic"),
+        [("drop", "age", "sex"), ("reverse", "age", "oldpeak"), ("reverse", "fbs", "trestbps")],
+    ),
+    "HAIC": (
+        ("hc", "aic"),
+        [
+            ("drop", "age", "sex"),
+            ("reverse", "fbs", "trestbps"),
+            ("reverse", "age", "oldpeak"),
+            ("reverse", "cp", "oldpeak"),
+            ("reverse", "sex", "slope"),
+            ("reverse", "sex", "target"),
+        ],
+    ),
+}
+
 Searches = Mapping[tuple[str, str], SearchResult]
 
 
@@ -107,6 +135,14 @@ def run_searches(scores: FamilyScores, algorithms: tuple[str, ...] = tuple(SEARC
     return {(name, kind): SEARCHES[name](scores.tables[kind]) for name in algorithms for kind in SCORE_TYPES}
 
 
+def edited_networks(spark: SparkSession, searches: Searches) -> DataFrame:
+    """The `LEARNED_NETWORKS` as graphs. An edit that does not apply to what was learned is skipped."""
+    rows = [(net, list(searches[search].parents), edits) for net, (search, edits) in LEARNED_NETWORKS.items()]
+    schema = "net string, parents array<bigint>, edits array<struct<op string, src string, dst string>>"
+    edited = apply_edits(F.col("parents"), F.col("edits"), HEART, skip_problems=True)
+    return local_frame(spark, rows, schema).select("net", edited["parents"].alias("parents"))
+
+
 def describe_searches(spark: SparkSession, searches: Searches, scores: FamilyScores) -> DataFrame:
     rows = [
         (

@@ -6,53 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.networks.counts import cell_counts
-from statloom.operators.networks.graphs import apply_edits, arc_texts, compare_graphs
+from statloom.operators.networks.graphs import arc_texts, compare_graphs
 from statloom.operators.networks.inference import Inference
 from statloom.operators.networks.parameters import compare_risks, describe_tables, fit_tables, joint_cells
 from statloom.operators.networks.scores import score_all_families
 from statloom.plans.catalog import job
 from statloom.plans.heart.exams import HEART, load_exam_levels
 from statloom.plans.heart.risk import DISEASE, RISK_BASELINES, disease_risk, finding_pair_tables, set_aside_invalid
-from statloom.plans.heart.structure import Searches, describe_searches, describe_traces, load_graphs, run_searches
-from statloom.runtime import concurrently, local_frame, materialize, union_all
+from statloom.plans.heart.structure import (
+    describe_searches,
+    describe_traces,
+    edited_networks,
+    load_graphs,
+    run_searches,
+)
+from statloom.runtime import concurrently, materialize, union_all
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import read_table
 
-# The learned networks that go on to be fitted: their search, and the edits that make their arcs medically plausible.
-LEARNED_NETWORKS = {
-    "TBIC": (
-        ("tabu", "bic"),
-        [
-            ("reverse", "cp", "target"),
-            ("reverse", "age", "oldpeak"),
-            ("drop", "age", "sex"),
-            ("reverse", "target", "sex"),
-        ],
-    ),
-    "TAIC": (
-        ("tabu", "aic"),
-        [("drop", "age", "sex"), ("reverse", "age", "oldpeak"), ("reverse", "fbs", "trestbps")],
-    ),
-    "HAIC": (
-        ("hc", "aic"),
-        [
-            ("drop", "age", "sex"),
-            ("reverse", "fbs", "trestbps"),
-            ("reverse", "age", "oldpeak"),
-            ("reverse", "cp", "oldpeak"),
-            ("reverse", "sex", "slope"),
-            ("reverse", "sex", "target"),
-        ],
-    ),
-}
-
-
-def _edited_networks(spark: SparkSession, searches: Searches) -> DataFrame:
-    rows = [(net, list(searches[search].parents), edits) for net, (search, edits) in LEARNED_NETWORKS.items()]
-    schema = "net string, parents array<bigint>, edits array<struct<op string, src string, dst string>>"
-    edited = apply_edits(F.col("parents"), F.col("edits"), HEART, skip_problems=True)
-    return local_frame(spark, rows, schema).select("net", edited["parents"].alias("parents"))
-
 
 def _angina_risk(pair_tables: DataFrame) -> DataFrame:
     """The probability of disease for a patient with angina on exercise and chest pain."""
@@ -80,7 +51,7 @@ def heart_network_study(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     scores = score_all_families(cells, HEART)
     searches = run_searches(scores)
-    origins = {"drawn": drawn, "learned": _edited_networks(spark, searches)}
+    origins = {"drawn": drawn, "learned": edited_networks(spark, searches)}
     graphs = materialize(
         union_all(nets.withColumn("net", F.concat(F.lit(f"{origin}/"), "net")) for origin, nets in origins.items())
     )

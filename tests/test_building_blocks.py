@@ -33,7 +33,7 @@ def physical_plan(frame) -> str:
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))
 
 
 def test_an_oversized_fetch_fails_instead_of_truncating(spark):
@@ -95,8 +95,9 @@ def test_log_factorial(spark):
 
 @pytest.mark.parametrize("df", [1, 2, 4, 15, 24, 35])
 def test_chi_square_tails(df):
-    for statistic in (0, 0.01, 1, df, 3 * df, 900):
-        assert chi_square_tails(statistic, df) == pytest.approx(heart.chi_square_tails(statistic, df), rel=1e-9, abs=0)
+    statistics = np.array([0, 0.01, 1, df, 3 * df, 900])
+    expected = [heart.chi_square_tails(statistic, df) for statistic in statistics.tolist()]
+    np.testing.assert_allclose(np.transpose(chi_square_tails(statistics, df)), expected, rtol=1e-9)
 
 
 @settings(database=None, deadline=None)
