@@ -60,6 +60,16 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return values.astype(np.int64)
 
 
+def _draw_counts(stock: np.ndarray, slots: int, random: np.random.Generator) -> np.ndarray:
+    """How many of `slots` each source fills from its stock. Every item is taken with the same chance, and multinomial
+    draws then make up the shortfall or give back the excess."""
+    drawn = random.binomial(stock, slots / stock.sum())
+    while missing := slots - drawn.sum():
+        pool = stock - drawn if missing > 0 else drawn
+        drawn += np.sign(missing) * np.minimum(random.multinomial(abs(missing), pool / pool.sum()), pool)
+    return drawn
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Which block each slot takes, given each source's size and the tokens wanted from it."""
@@ -86,16 +96,13 @@ class Schedule:
     def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Each source's slots in all earlier shards, and in this one.
 
-        The shards are halved until one is left, and each time the first half draws multinomial counts in proportion to
-        what the sources have left; draws beyond that are drawn again. So the totals are exact, and any task can work
-        out any shard alone.
+        A shard's counts are multinomial in the sources' shares, given that all shards together meet the quotas. They
+        are drawn by halving the shards until one is left, so that any task can work out any shard alone.
         """
         low, high, before, counts = 0, self.shards, np.zeros_like(self.sizes), self.quotas
         while high - low > 1:
-            middle, random, drawn = (low + high) // 2, np.random.default_rng([self.seed, low, high]), 0 * counts
-            while missing := (middle - low) * self.shard_slots - drawn.sum():
-                left = counts - drawn
-                drawn += np.minimum(random.multinomial(missing, left / left.sum()), left)
+            middle = (low + high) // 2
+            drawn = _draw_counts(counts, (middle - low) * self.shard_slots, np.random.default_rng([self.seed, low, high]))
             if shard < middle:
                 high, counts = middle, drawn
             else:
