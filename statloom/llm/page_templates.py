@@ -147,7 +147,7 @@ def _frequent_classes(sequences: DataFrame, min_pages: int, min_share: float) ->
         .agg((F.max("chars") == 0).alias("is_tag"), vector.alias("class"), F.sum("pages").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    frequent = tokens.join(sequences.groupBy("host").count().hint("merge"), "host")
+    frequent = joins.attach_columns(tokens, materialize(sequences.groupBy("host").count()), ["host"], ["token"])
     return frequent.where(F.col("pages") >= min_share * F.col("count")).drop("pages", "count")
 
 
