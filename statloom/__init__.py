@@ -1,3 +1,3 @@
 """Statistical studies as Spark jobs: gene classification, Bayesian networks and spatial point patterns."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -5,16 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from statloom.plans.catalog import all_jobs
 from statloom.session import build_session
 from statloom.sources.store import ResultStore
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="statloom", description="Run statistical studies on Spark.")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    parser = argparse.ArgumentParser(prog="statloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run a job and publish what it returns under OUT_DIR/results/JOB")
