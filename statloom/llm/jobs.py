@@ -133,3 +133,17 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     groups = simhash_groups(load_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+JOBS = (
+    page_main_text,
+    toxicity_severity,
+    fertility_quality,
+    licence_scan,
+    embedding_duplicates,
+    source_mix,
+    warc_round_trip,
+    sequence_packing,
+    repeated_passages,
+    simhash_duplicates,
+)
