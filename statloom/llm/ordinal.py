@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,8 +16,8 @@ from statloom.runtime import ConvergenceError
 
 MAX_STEPS = 5000
 REMEMBERED_STEPS = 20
-# The fit ends when no gradient component exceeds this, per row.
-TOLERANCE = 1e-7
+# The fit ends when the next step promises to gain less log-likelihood than this, per row.
+TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,12 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
     width, counts = features.shape[1], np.bincount(grades)
     if len(counts) < 2:
         return np.zeros(width), np.empty(0)
+    squares = replace(features, values=features.values**2)
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[width], *np.exp(point[width + 1 :])])
 
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         # P(grade) = logistic(upper - score) * logistic(score - lower) * (1 - exp(lower - upper)).
         weights, gaps = point[:width], np.exp(point[width + 1 :])
         edges, scores = np.r_[-np.inf, thresholds_of(point), np.inf], features.times(weights)
@@ -60,32 +61,42 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
         from_here_on = by_threshold[::-1].cumsum()[::-1]
         by_gap = gaps * (from_here_on[1:] - counts[1:-1] / np.expm1(gaps))
         by_weight = features.transposed_times(above - below) + penalty * weights
-        return loss + penalty * weights @ weights / 2, np.r_[by_weight, from_here_on[0], by_gap]
+        bend = above * (1 - above) + below * (1 - below)
+        shared = np.bincount(grades, below * (1 - below))[1:] + np.bincount(grades, above * (1 - above))[:-1]
+        curvature = np.r_[squares.transposed_times(bend), shared[::-1].cumsum()[::-1] * np.r_[1, gaps] ** 2] + penalty
+        return loss + penalty * weights @ weights / 2, np.r_[by_weight, from_here_on[0], by_gap], curvature
 
     at_most = counts.cumsum()[:-1]
     base = np.log(at_most / (len(grades) - at_most))
     start = np.r_[np.zeros(width), base[0], np.log(np.diff(base))]
-    best = _minimise(loss_and_gradient, start, TOLERANCE * len(grades))
+    best = _minimise(evaluate, start, TOLERANCE * len(grades))
     return best[:width], thresholds_of(best)
 
 
 @np.errstate(over="ignore", divide="ignore", invalid="ignore")
-def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float):
-    """Limited-memory BFGS with a backtracking line search, which also backs away from steps that overflow."""
-    (loss, gradient), history = function(point), deque(maxlen=REMEMBERED_STEPS)
+def _minimise(evaluate: Callable[[np.ndarray], tuple], point: np.ndarray, tolerance: float) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search, which also backs away from steps that overflow.
+
+    `evaluate` gives the loss, its gradient and its rough curvature along each axis. That scales the steps, since a rare
+    term's weight has to move thousands of times further than a threshold for the same effect.
+    """
+    (loss, gradient, curvature), history = evaluate(point), deque(maxlen=REMEMBERED_STEPS)
     for _ in range(MAX_STEPS):
-        if np.abs(gradient).max() <= tolerance:
-            return point
         direction, shares = -gradient, []
         for step, change in reversed(history):
             shares.append(step @ direction / (step @ change))
             direction = direction - shares[-1] * change
-        direction *= np.dot(*history[-1]) / np.sum(history[-1][1] ** 2) if history else 1 / np.linalg.norm(gradient)
+        direction = direction / curvature
+        if history:
+            step, change = history[-1]
+            direction *= step @ change / (change @ (change / curvature))
         for (step, change), share in zip(history, reversed(shares)):
             direction = direction + (share - change @ direction / (step @ change)) * step
-        while not (trial := function(point + direction))[0] <= loss + 1e-4 * gradient @ direction:
+        if -(gradient @ direction) <= tolerance:
+            return point
+        while not (trial := evaluate(point + direction))[0] <= loss + 1e-4 * gradient @ direction:
             direction /= 2
         if direction @ (trial[1] - gradient) > 0:
             history.append((direction, trial[1] - gradient))
-        point, (loss, gradient) = point + direction, trial
+        point, (loss, gradient, curvature) = point + direction, trial
     raise ConvergenceError(f"ordinal regression did not converge in {MAX_STEPS} steps")
