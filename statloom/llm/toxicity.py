@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.llm.fragments import Fragments
 from statloom.llm.ordinal import SparseRows, fit_ordinal
 from statloom.llm.texts import Texts, bounds_of, flatten, lists_of, map_texts, owners_of, slices
 from statloom.operators.joins import broadcast_if_small
@@ -26,6 +27,8 @@ PRIOR_WORDS = 100
 # A term is kept if its likelihood-ratio statistic reaches this: p < 0.001 on one degree of freedom.
 MIN_EVIDENCE = 10.83
 TERM_SLICE_BYTES = 2 << 20
+# A training text is sketched by this many of its passages, of about half this many bytes each.
+SKETCH_SIZE, SKETCH_WINDOW = 8, 50
 
 # ASCII other than letters and digits ends a word; these other marks are trimmed from its ends.
 _SEPARATES = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
@@ -120,13 +123,14 @@ def graded_sample(documents: DataFrame, grades: DataFrame, max_rows: int = 40_00
     """The training set from `(doc_id, text)` and `(doc_id, grade)`, where grade 0 is harmless and higher is worse.
 
     At most `max_rows` graded ids are drawn, by hash, and at most `max_terms` terms are kept: those most clearly more
-    common above grade 0. Rows with a null id, text or grade are left out. Equal texts count once, so that a large group
-    of copies cannot make its words look toxic, and of several grades for a text the highest holds.
+    common above grade 0. Rows with a null id, text or grade are left out, and of several grades for a text the highest
+    holds. Copies and near copies count once, so that a large group of them cannot make its words look toxic.
     """
     drawn = grades.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").alias("grade"))
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", "text").dropna().join(broadcast_if_small(drawn, max_rows), "doc_id")
-    sample = materialize(texts.groupBy("text").agg(F.max("grade").cast("int").alias("grade")))
+    distinct = texts.groupBy("text").agg(F.max("grade").cast("int").alias("grade"))
+    sample = _without_near_copies(materialize(distinct.withColumn("hash", F.xxhash64("text"))), max_rows)
     terms = _telling_terms(sample, max_terms)
 
     def encode(batch: pa.RecordBatch) -> tuple:
@@ -135,12 +139,32 @@ def graded_sample(documents: DataFrame, grades: DataFrame, max_rows: int = 40_00
         return batch["hash"], batch["grade"], lists_of(features.columns, bounds), lists_of(features.values, bounds)
 
     schema = "hash bigint, grade int, columns array<int>, values array<double>"
-    table = map_texts(sample.withColumn("hash", F.xxhash64("text")), encode, schema).toArrow().sort_by("hash")
+    table = map_texts(sample, encode, schema).toArrow().sort_by("hash")
     (columns, lengths), (values, _) = flatten(table["columns"]), flatten(table["values"])
     features = SparseRows(owners_of(bounds_of(lengths)), columns, values, (len(table), len(terms)))
     return GradedSample(terms, features, table["grade"].to_numpy())
 
 
+def _without_near_copies(sample: DataFrame, rows: int) -> DataFrame:
+    """Leave out each text that shares most of its sketch with texts of its grade that have a smaller `hash`."""
+
+    def sketch(batch: pa.RecordBatch) -> tuple:
+        fragments = Fragments.of(Texts.of(batch["text"]), SKETCH_WINDOW)
+        anchors = np.split(fragments.anchors, fragments.rows.searchsorted(np.arange(1, len(batch))))
+        return batch["hash"], batch["grade"], [np.unique(own)[:SKETCH_SIZE].view(np.int64) for own in anchors]
+
+    sketches = map_texts(sample, sketch, "hash bigint, grade int, anchor array<bigint>")
+    passages = materialize(sketches).withColumn("anchor", F.explode("anchor"))
+    firsts = passages.groupBy("grade", "anchor").agg(F.min("hash").alias("first"))
+    copies = (
+        passages.join(broadcast_if_small(firsts, SKETCH_SIZE * rows), ["grade", "anchor"])
+        .groupBy("hash")
+        .agg(F.avg((F.col("first") < F.col("hash")).cast("int")).alias("shared"))
+        .where("shared > 0.5")
+    )
+    return sample.join(broadcast_if_small(materialize(copies), rows), "hash", "left_anti")
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     prior = sample.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0]
     if prior in (None, 0, 1):

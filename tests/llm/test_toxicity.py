@@ -54,8 +54,8 @@ def test_odd_rows_are_kept_and_the_end_of_a_long_text_counts(spark, model):
     assert kept.columns == documents.columns and kept.count() == len(rows) and kept.where("doc_id = 5000").isEmpty()
 
 
-def test_copies_count_once_and_the_sample_is_bounded(spark):
-    documents = frame(spark, as_documents([prose(0, 50)] * 100 + [prose(n, 50) for n in range(1, 101)]))
+def test_near_copies_count_once_and_the_sample_is_bounded(spark):
+    documents = frame(spark, as_documents(f"{prose(n // 100 * n, 300)} {n % 50}" for n in range(200)))
     grades = documents.select("doc_id", (F.col("doc_id") < 100).cast("int").alias("grade"))
     assert toxicity.graded_sample(documents, grades).grades.sum() == 1
     assert len(toxicity.graded_sample(documents, grades, max_rows=20).grades) <= 20
