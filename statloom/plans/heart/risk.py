@@ -122,9 +122,10 @@ def exam_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
         evidence_from_levels(FINDINGS, HEART).alias("evidence"),
     )
     # However many exams there are, each finding has only a few levels or none.
-    patterns = fit_expert_network(spark, data_dir).answer(exams.select("evidence").distinct(), DISEASE)
+    patterns = exams.select("evidence").distinct().withColumn("pattern", F.col("evidence"))
+    risks = fit_expert_network(spark, data_dir).answer(patterns, DISEASE).selectExpr("pattern as evidence", "p_event")
     most = math.prod(len(HEART.levels[node]) + 1 for node in FINDINGS)
-    answers = exams.join(broadcast_if_small(patterns.select("evidence", "p_event"), most), "evidence")
+    answers = exams.join(broadcast_if_small(risks, most), "evidence")
     scored = answers.select("exam_id", "n_known", "target", F.col("p_event").alias("p_disease"))
     return ResultStore(spark, out_dir).write("exam_risk", scored)
 

@@ -55,7 +55,7 @@ def test_k_of_two_points_in_any_unit(spark):
 @pytest.mark.parametrize("tiled", [False, True])
 def test_a_pair_exactly_r_apart_counts_at_r(spark, tiled):
     # 21 / (22.4 / 512) rounds to just above 480, although step 480 reports r = 21.
-    places = np.array([(22.5, 30), (43.5, 30), (64.5, 30), (30, 60), (51, 60)])
+    places = np.array([(22.5, 30), (43.5, 30), (64.5, 30), (30, 5), (51, 5)])
     packed, points = pack_patterns(one_pattern(spark, places, 89.6), 5 - tiled), brute.Points(places, np.full(2, 89.6))
     expected = {
         RipleyK(("k_iso", "l_iso")): points.k_and_l()[3:7:3],
