@@ -23,7 +23,6 @@ from statloom.runtime import task_count
 # The most leaves that one task merges: its distance matrix then takes 128 MB.
 MAX_LEAVES = 4096
 SAMPLES_PER_TASK = 200_000
-WARD_CELLS = 2048
 
 
 class Dendrogram(NamedTuple):
@@ -173,7 +172,7 @@ class WardModel:
         return self.cluster_of_seed[nearest_centres(x, self.seeds)]
 
 
-def approximate_ward(matrix: SampleMatrix, k: int, cells: int = WARD_CELLS) -> WardModel:
+def approximate_ward(matrix: SampleMatrix, k: int, cells: int = 2048) -> WardModel:
     """Ward clustering of a whole table in one pass: all samples are gathered into small cells, and those are merged.
 
     On unsquared distances, Ward's update keeps two clusters at their energy distance (Székely and Rizzo 2005), which

@@ -1,16 +1,25 @@
-"""k-means for several k and several starts, all sharing each pass over the samples."""
+"""k-means for several k and several starts, all sharing each pass over the samples.
+
+The starts come from k-means|| (Bahmani et al. 2012): a few passes draw seeds from all samples, far ones being likelier,
+and the cells around those seeds, weighted by their sizes, are clustered first.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
-from statloom.operators.learning.blocks import Block, ConvergingModel
+from statloom.functions.arrays import as_matrix
+from statloom.functions.hashing import random_bits
+from statloom.operators.learning.blocks import Block, IterativeModel
 from statloom.operators.learning.matrix import SampleMatrix
+from statloom.runtime import ConvergenceError
 
 # Sample-to-centre distances that are held at a time.
 SLAB = 1 << 15
+SEED_ROUNDS = 3
+MAX_STEPS = 1000
 
 
 def nearest_centres(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -34,53 +43,98 @@ def cell_sums(x: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray,
     return np.bincount(cell, minlength=cells), sums.T
 
 
-class KMeans(ConvergingModel):
-    """Lloyd's iterations. When `done`, the cluster `sizes` and their sum of squares `wss` are exact for `centres`."""
+def draw_seeds(matrix: SampleMatrix, count: int) -> np.ndarray:
+    """Up to `count` distinct samples that cover the table. The first round draws at random, and each later one in
+    proportion to the squared distance from the seeds so far, so that even a small, far cluster gets some."""
+
+    def contenders(draw: tuple[int, int, np.ndarray], block: Block) -> tuple:
+        # The earliest of exponential waiting times make a weighted draw without replacement.
+        number, wanted, seeds = draw
+        gaps = np.square(block.x - seeds[nearest_centres(block.x, seeds)]).sum(axis=1)
+        rows = np.flatnonzero(gaps > 0)
+        waits = -np.log((random_bits(number, block.ids[rows])[0] + 0.5) / 2.0**64) / gaps[rows]
+        earliest = waits.argsort()[:wanted]
+        return waits[earliest], block.x[rows[earliest]]
+
+    def compute() -> np.ndarray:
+        seeds = np.unique(matrix.draw(-(-count // SEED_ROUNDS)).x, axis=0)
+        for number in range(1, SEED_ROUNDS if matrix.rows else 0):
+            wanted = (count - len(seeds)) // (SEED_ROUNDS - number)
+            drawn = matrix.map([(number, wanted, seeds)], contenders, "wait double, features array<double>")
+            more = as_matrix(drawn.orderBy("wait").limit(wanted).toArrow()["features"])
+            seeds = np.unique(np.vstack([seeds, more.reshape(-1, matrix.width)]), axis=0)
+        return seeds
+
+    return matrix.remember(("seeds", count), compute)
+
 
-    def __init__(self, centres: np.ndarray, max_steps: int = 100, tolerance: float = 1e-5):
+class KMeans(IterativeModel):
+    """Lloyd's iterations, until one gains less than `tolerance` of the sum of squares `wss`. When `done`, that and the
+    cluster `sizes` are exact for `centres`."""
+
+    def __init__(self, centres: np.ndarray, tolerance: float = 1e-5):
         self.centres = centres
-        self.steps_left = self.max_steps = max_steps
         self.tolerance = tolerance
         self.sizes = np.zeros(len(centres), int)
         self.wss = np.inf
+        self.steps = 0
         self.cost = len(centres)
 
     def assign(self, x: np.ndarray) -> np.ndarray:
         return nearest_centres(x, self.centres)
 
-    def reopen(self) -> None:
-        self.done = False
-        self.wss = np.inf
-        self.steps_left = self.max_steps
-
     def measure(self, block: Block) -> tuple:
-        cell = self.assign(block.x)
-        gaps = (block.x - self.centres.take(cell, axis=0)).ravel()
-        return *cell_sums(block.x, cell, len(self.centres)), float(gaps @ gaps)
+        return self.measure_points(block.x, np.ones(len(block.x), int))
+
+    def measure_points(self, x: np.ndarray, copies: np.ndarray) -> tuple:
+        cell, k = self.assign(x), len(self.centres)
+        gaps = x - self.centres.take(cell, axis=0)
+        counts = np.bincount(cell, copies, k).astype(int)
+        return counts, cell_sums(x * copies[:, None], cell, k)[1], float(copies @ np.vecdot(gaps, gaps))
 
     def update(self, total: tuple) -> None:
         counts, sums, wss = total
-        self.sizes = counts
-        self.done = not self.steps_left or self.wss - wss <= self.tolerance * wss
-        self.wss, self.steps_left = wss, self.steps_left - 1
-        if not self.done:
-            self.centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], self.centres)
-
-
-def _spread_out(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ starting centres (Arthur and Vassilvitskii 2007)."""
-    centres = np.zeros((k, points.shape[1]))
-    gaps = np.full(len(points), np.inf)
-    for centre in centres if len(points) else ():
-        centre[:] = rng.choice(points, p=gaps / gaps.sum() if 0 < gaps.sum() < np.inf else None)
-        gaps = np.minimum(gaps, np.square(points - centre).sum(axis=1))
-    return centres
-
-
-def best_kmeans(matrix: SampleMatrix, ks: Iterable[int], starts: int = 10, seed: int = 0) -> dict[int, KMeans]:
-    """For each k, the best of several starts by within-cluster sum of squares. It does not depend on the other k."""
-    ks, points = list(ks), matrix.pilot.x
-    runs = [KMeans(_spread_out(points, k, np.random.default_rng([seed, k, i]))) for i in range(starts) for k in ks]
-    fitted = matrix.fit(runs)
+        self.done = self.wss - wss <= self.tolerance * wss
+        self.sizes, self.wss, self.steps = counts, wss, self.steps + 1
+        if self.done:
+            return
+        if self.steps >= MAX_STEPS:
+            raise ConvergenceError(f"k-means with {len(counts)} clusters did not converge in {MAX_STEPS} steps")
+        self.centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], self.centres)
+
+
+def _cluster_cells(means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Centres of weighted points, by k-means++ (Arthur and Vassilvitskii 2007) and Lloyd's iterations."""
+    model, gaps = KMeans(np.zeros((k, means.shape[1]))), np.full(len(means), np.inf)
+    for centre in model.centres if len(means) else ():
+        odds = gaps * sizes if 0 < gaps.sum() < np.inf else sizes
+        centre[:] = rng.choice(means, p=odds / odds.sum())
+        gaps = np.minimum(gaps, np.square(means - centre).sum(axis=1))
+    while not model.done:
+        model.update(model.measure_points(means, sizes))
+    return model.centres
+
+
+def cell_totals(matrix: SampleMatrix, cells: int, expand: Callable[[np.ndarray], np.ndarray] = np.asarray) -> tuple:
+    """For the non-empty cells around `draw_seeds`, the number of samples and the sum of their expanded features."""
+
+    def gather(seeds: np.ndarray, block: Block) -> tuple:
+        return cell_sums(expand(block.x), nearest_centres(block.x, seeds), len(seeds))
+
+    seeds = draw_seeds(matrix, cells) if matrix.rows else np.zeros((1, matrix.width))
+    ((sizes, sums),) = matrix.summarize([seeds], gather)
+    return sizes[sizes > 0], sums[sizes > 0]
+
+
+def best_kmeans(
+    matrix: SampleMatrix, ks: Iterable[int], starts: int = 10, seed: int = 0, cells: int = 2048
+) -> dict[int, KMeans]:
+    """For each k, the best of several starts by within-cluster sum of squares. It does not depend on the other k.
+
+    The starts are made from `cells` cells that hold all samples, and are then iterated on the samples themselves.
+    """
+    ks, (sizes, sums) = list(ks), cell_totals(matrix, cells)
+    generators = ((k, np.random.default_rng([seed, k, i])) for i in range(starts) for k in ks)
+    fitted = matrix.fit([KMeans(_cluster_cells(sums / sizes[:, None], sizes, k, rng)) for k, rng in generators])
     # Starts that end in the same clustering differ by rounding only, which must not decide between them.
     return {k: min(fitted[i :: len(ks)], key=lambda run: np.float32(run.wss)) for i, k in enumerate(ks)}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from statloom.functions.special import ratio
-from statloom.operators.clustering.kmeans import KMeans, cell_sums, nearest_centres
+from statloom.operators.clustering.kmeans import KMeans, cell_sums, draw_seeds, nearest_centres
 from statloom.operators.learning.blocks import Block
 from statloom.operators.learning.matrix import SampleMatrix
 
@@ -47,13 +47,13 @@ class MicroClusters:
         return np.sqrt(square) * (1 - blur * (2 - blur) / (4 * points.shape[1]))
 
 
-def silhouettes(matrix: SampleMatrix, clusterings: Mapping[int, KMeans]) -> dict[int, float]:
+def silhouettes(matrix: SampleMatrix, clusterings: Mapping[int, KMeans], cells: int = 2048) -> dict[int, float]:
     """The mean silhouette of all samples (Rousseeuw 1987), on unsquared distances, in two linear passes.
 
-    The first pass cuts every cluster into cells around the pilot samples. The second takes each sample's distances to
-    those cells. The result is exact for tables no larger than the pilot sample.
+    The first pass cuts every cluster into cells around up to `cells` seeds. The second takes each sample's distances
+    to those cells, whose error shrinks with them and is nil once no cell has two different samples.
     """
-    seeds = matrix.pilot.x
+    seeds = draw_seeds(matrix, cells)
     if not len(seeds):
         return dict.fromkeys(clusterings, np.nan)
 
@@ -62,13 +62,13 @@ def silhouettes(matrix: SampleMatrix, clusterings: Mapping[int, KMeans]) -> dict
         return MicroClusters.measure(block.x, cell, len(model.centres) * len(seeds))
 
     def score(item: tuple[KMeans, MicroClusters], block: Block) -> float:
-        model, cells = item
-        members = (cells.cell[:, None] // len(seeds) == np.arange(len(model.centres))) * cells.size[:, None]
+        model, parts = item
+        members = (parts.cell[:, None] // len(seeds) == np.arange(len(model.centres))) * parts.size[:, None]
         sizes = members.sum(axis=0)
         own = model.assign(block.x)
         rows = np.arange(len(block.x))
         slabs = np.array_split(block.x, len(rows) // ROWS_PER_SLAB + 1)
-        sums = np.vstack([cells.mean_distances(slab) @ members for slab in slabs])
+        sums = np.vstack([parts.mean_distances(slab) @ members for slab in slabs])
         within = ratio(sums[rows, own], sizes[own] - 1)
         means = ratio(sums, sizes)
         means[rows, own] = np.nan

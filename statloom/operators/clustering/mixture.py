@@ -3,6 +3,10 @@
 A covariance is volume x orientation x shape x orientation'. A family's three letters say whether the volume, the
 shape and the orientation are Equal across components, Varying, or the Identity. All families and component counts
 share each expectation pass.
+
+Plain expectation-maximisation creeps where components overlap, so two things save passes. Each fit starts from its
+optimum for small cells of samples that share their memberships (Verbeek, Nunnink and Vlassis 2006), and its steps have
+momentum, which is dropped whenever it overshoots (O'Donoghue and Candès 2015).
 """
 
 from __future__ import annotations
@@ -13,15 +17,22 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from statloom.operators.clustering.kmeans import KMeans, nearest_centres
-from statloom.operators.learning.blocks import Block, ConvergingModel
+from statloom.operators.clustering.kmeans import KMeans, cell_totals, nearest_centres
+from statloom.operators.learning.blocks import Block, IterativeModel
 from statloom.operators.learning.matrix import SampleMatrix
+from statloom.runtime import ConvergenceError
 
 FAMILIES = ("EII", "VII", "EEI", "VEI", "EVI", "VVI", "EEE", "VEE", "EVE", "VVE", "EEV", "VEV", "EVV", "VVV")
 
-TOLERANCE = 1e-5
-WEIGHT_TOLERANCE = 2e-3
-MAX_STEPS = 200
+# A fit has converged when, at the pace of its best recent step, `HORIZON` more would gain under `TOLERANCE` per sample.
+TOLERANCE = 1e-3
+# Steps on the cells cost no pass, so they go on for longer.
+CELL_TOLERANCE = 1e-4
+HORIZON = 100
+RECENT_STEPS = 3
+MAX_STEPS = 5000
+# How far the components of a start lie apart: from as far as the k-means clusters down to not at all.
+SEPARATIONS = (1, 0.5, 0.1, 0)
 # A variance below this, on standardised data, makes a fit singular.
 SINGULAR = 1e-8
 
@@ -37,15 +48,19 @@ def _volume(variances: np.ndarray) -> np.ndarray:
     return np.exp(np.log(variances).mean(axis=-1, keepdims=True))
 
 
-class Mixture(ConvergingModel):
-    """Expectation-maximisation, starting from the partition that `centres` make. `loglik` is NaN if singular."""
+class Mixture(IterativeModel):
+    """Expectation-maximisation from `sums`, each component's sums of monomials. `loglik` is NaN if singular."""
 
-    def __init__(self, family: str, centres: np.ndarray):
-        self.family, self.centres = family, centres
-        self.components, self.width = centres.shape
+    def __init__(self, family: str, width: int, sums: np.ndarray):
+        self.family, self.components, self.width = family, len(sums), width
         self.weights = self.means = self.axes = self.variances = None
-        self.n, self.loglik, self.steps = 0, -math.inf, 0
-        self.cost = self.components**2
+        self.n, self.cost = round(sums[:, 0].sum()), self.components**2
+        self.restart(sums)
+
+    def restart(self, sums: np.ndarray) -> None:
+        """Take a plain step from some sums, and forget the progress so far."""
+        self.sums, self.loglik, self.gains, self.steps, self.done = sums, -math.inf, [], 0, False
+        self._plain_step((self.axes, self.variances))
 
     @property
     def params(self) -> int:
@@ -73,7 +88,8 @@ class Mixture(ConvergingModel):
     def assign(self, x: np.ndarray) -> np.ndarray:
         return self.probabilities(x).argmax(axis=1)
 
-    def _expect(self, monomials: np.ndarray) -> tuple[np.ndarray, float]:
+    def _expect(self, monomials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Memberships by (component, sample), and each sample's log density."""
         whitening = self.axes / np.sqrt(self.variances)[:, None]
         affine = np.concatenate([-self.means[:, None] @ whitening, whitening], axis=1)
         first, second = np.triu_indices(self.width + 1)
@@ -83,46 +99,51 @@ class Mixture(ConvergingModel):
         peak = density.max(axis=0)
         density -= peak
         total = np.exp(density, out=density).sum(axis=0)
-        return density / total, float(peak.sum() + np.log(total).sum())
-
-    def reopen(self) -> None:
-        if self.singular:
-            self.weights = self.means = self.axes = self.variances = None
-        elif self.family[2] == "E":
-            self.axes = self.axes[0]
-        self.done, self.loglik, self.steps = False, -math.inf, 0
+        return density / total, peak + np.log(total)
 
     def measure(self, block: Block) -> tuple[np.ndarray, float]:
         monomials = block.reuse("monomials", lambda: _monomials(block.x))
-        if self.weights is None:
-            members = nearest_centres(block.x, self.centres) == np.arange(self.components)[:, None]
-            return members @ monomials.T, -math.inf
-        memberships, loglik = self._expect(monomials)
-        return memberships @ monomials.T, loglik
+        memberships, log_densities = self._expect(monomials)
+        return memberships @ monomials.T, float(log_densities.sum())
 
-    def update(self, total: tuple[np.ndarray, float]) -> None:
+    def settle_on_cells(self, cell_sums: np.ndarray) -> None:
+        """Converge with one membership per cell. The `loglik` of that is a lower bound on the samples' own."""
+        means = (cell_sums / cell_sums[:, :1]).T.copy()
+        while not self.done:
+            memberships, log_densities = self._expect(means)
+            self.update((memberships @ cell_sums, float(log_densities @ cell_sums[:, 0])), CELL_TOLERANCE)
+
+    def update(self, total: tuple[np.ndarray, float], tolerance: float = TOLERANCE) -> None:
         sums, loglik = total
-        sizes, previous = sums[:, 0], self.loglik
-        self.n = round(sizes.sum())
-        self.loglik = loglik
-        self.steps = self.steps + 1
-        if math.isfinite(previous) and loglik - previous <= TOLERANCE * abs(loglik):
-            self.done = np.abs(sizes / self.n - self.weights).max() < WEIGHT_TOLERANCE
-        if self.done or self.steps > MAX_STEPS:
-            self._finish()
-        elif sizes.min() < SINGULAR or not self._maximize(sums):
+        self.steps += 1
+        if self.steps > MAX_STEPS:
+            raise ConvergenceError(f"{self.family} with {self.components} components did not converge")
+        if loglik < self.loglik and self._run:
+            return self._plain_step(self._accepted)
+        ahead = sums + (sums - self.sums) * self._run / (self._run + 3)
+        self.gains = [*self.gains, loglik - self.loglik][-RECENT_STEPS:]
+        self.sums, self.loglik, self._accepted = sums, loglik, (self.axes, self.variances)
+        self.done, self._run = HORIZON * max(self.gains) <= tolerance * self.n, self._run + 1
+        if not self.done and not self._maximize(ahead):
+            self._plain_step(self._accepted)
+
+    def _plain_step(self, covariance: tuple) -> None:
+        """From the last accepted sums and covariances, without momentum. It never lowers the likelihood."""
+        self._accepted, (self.axes, self.variances), self._run = covariance, covariance, 0
+        if not self._maximize(self.sums):
             self.loglik, self.done = math.nan, True
 
-    def _finish(self) -> None:
+    def sort_components(self) -> None:
         order = np.argsort(-self.weights, kind="stable")
-        self.axes = np.broadcast_to(self.axes, (self.components, self.width, self.width))[order]
+        self.axes = self.axes[order] if self.family[2] == "V" else self.axes
         self.weights = self.weights[order]
         self.means = self.means[order]
         self.variances = self.variances[order]
-        self.done = True
 
     def _maximize(self, sums: np.ndarray) -> bool:
         """Set orientation, shape and volume in turn, each to its best given the others. Returns False if singular."""
+        if sums[:, 0].min() < SINGULAR:
+            return False
         first, second = np.triu_indices(self.width + 1)
         moments = np.zeros((self.components, self.width + 1, self.width + 1))
         moments[:, first, second] = moments[:, second, first] = sums
@@ -159,30 +180,38 @@ class Mixture(ConvergingModel):
             angle = math.atan2(2 * b, a - c) / 2
             self.axes[:, [i, j]] = plane @ [[math.cos(angle), -math.sin(angle)], [math.sin(angle), math.cos(angle)]]
 
-    def copy_single(self, single: Mixture) -> None:
-        """Become identical copies of a one-component fit, which is a stationary point of every larger mixture."""
-        self.weights = np.full(self.components, 1 / self.components)
-        self.loglik = single.loglik
-        self.means, self.axes, self.variances = (
-            part.repeat(self.components, axis=0) for part in (single.means, single.axes, single.variances)
-        )
+
+def _start(family: str, centres: np.ndarray, cell_sums: np.ndarray) -> Mixture:
+    """The fit to the cells from a k-means partition. One that ends below a single Gaussian is in a poor local maximum,
+    and starts again with its components closer together."""
+    width, total = centres.shape[1], cell_sums.sum(axis=0, keepdims=True)
+    single = Mixture(family, width, total)
+    single.settle_on_cells(cell_sums)
+    cluster = nearest_centres(cell_sums[:, 1 : width + 1] / cell_sums[:, :1], centres)
+    apart = (cluster == np.arange(len(centres))[:, None]) @ cell_sums
+    for separation in SEPARATIONS:
+        fit = Mixture(family, width, separation * apart + (1 - separation) * apart[:, :1] * total / max(single.n, 1))
+        fit.settle_on_cells(cell_sums)
+        if not fit.loglik < single.loglik:
+            break
+    if not fit.singular:
+        fit.restart(fit.sums)
+    return fit
 
 
 def fit_mixtures(
-    matrix: SampleMatrix, starts: Mapping[int, KMeans], families: Sequence[str] = FAMILIES
+    matrix: SampleMatrix, starts: Mapping[int, KMeans], families: Sequence[str] = FAMILIES, cells: int = 2048
 ) -> list[Mixture]:
-    """Fit every family from every k-means start to standardised samples.
+    """Fit every family from every k-means start to standardised samples: first to `cells` cells, then to all samples.
 
     The result is sorted by falling BIC, ties by component count and family, with singular fits last. Components are
     in order of falling weight.
     """
-    fits = matrix.fit([Mixture(family, start.centres) for family in families for start in starts.values()])
-    singles = {fit.family: fit for fit in fits if fit.components == 1}
-    for fit in fits:
-        if fit.family in singles and fit.loglik < singles[fit.family].loglik:
-            fit.copy_single(singles[fit.family])
+    _, cell_sums = cell_totals(matrix, cells, lambda x: _monomials(x).T)
+    fits = matrix.fit([_start(family, start.centres, cell_sums) for family in families for start in starts.values()])
     ranked, level = [], math.inf
     for fit in sorted((fit for fit in fits if not fit.singular), key=lambda fit: -fit.bic):
+        fit.sort_components()
         level = level if math.isclose(fit.bic, level, rel_tol=1e-9) else fit.bic
         ranked.append((-level, fit.components, fit.family, fit))
     return [entry[-1] for entry in sorted(ranked)] + [fit for fit in fits if fit.singular]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -60,14 +59,6 @@ class IterativeModel(ABC):
     # Its work relative to other models of its kind, which helps to balance the tasks.
     cost = 1
 
-    @cached_property
-    def scratch(self) -> dict:
-        """Whatever is worth keeping between iterations on the same block. It never leaves the task."""
-        return {}
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "scratch"}
-
     @abstractmethod
     def measure(self, block: Block) -> Any:
         """The block's share of the statistics that the next update needs."""
@@ -75,11 +66,3 @@ class IterativeModel(ABC):
     @abstractmethod
     def update(self, total: Any) -> None:
         """Take one step, given the statistics of all blocks, and set `done` after the last."""
-
-
-class ConvergingModel(IterativeModel):
-    """A model that iterates until it settles, so that a good starting point saves most of its passes."""
-
-    @abstractmethod
-    def reopen(self) -> None:
-        """Forget having settled, and keep the parameters as the starting point for other rows."""

@@ -11,7 +11,7 @@ import itertools
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import partial
 from typing import Any, TypeVar
 
 import numpy as np
@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.hashing import shuffle_digest
 from statloom.operators.joins import join_one_to_one
-from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, ConvergingModel, IterativeModel
+from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, IterativeModel
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
+from statloom.operators.ordering import shuffled_positions
 from statloom.operators.partials import add, aggregate_partials, map_batches, map_rows, pack, runs_of, unpack
 from statloom.runtime import materialize, parallelism, union_all
 
@@ -30,15 +32,13 @@ logger = logging.getLogger(__name__)
 # A block holds about this many feature values, and no more than about this many samples.
 BLOCK_VALUES = 1 << 22
 BLOCK_ROWS = 1 << 15
-# Iterative fits and neighbour searches take up to this many blocks at a time, since that shrinks their shuffles.
+# A task takes up to this many blocks, since that shrinks the shuffle.
 BLOCKS_PER_TASK = 8
-# With more of those than this, converging models first settle on one of them.
-REHEARSAL_BLOCKS = 4
 # The models of one pass travel to every task. Beyond this size they are split over several passes.
 PASS_BYTES = 128 << 20
 MAX_LANES = 32
 MAX_TILE_TASKS = 1 << 20
-PILOT_ROWS = 1024
+RING_SEED = -1
 
 Item = TypeVar("Item")
 Model = TypeVar("Model", bound=IterativeModel)
@@ -56,6 +56,7 @@ class SampleMatrix:
         self.width = width
         self.blocks = blocks
         self.spark = frame.sparkSession
+        self._tasks = max(min(blocks, parallelism(self.spark)), math.ceil(blocks / BLOCKS_PER_TASK))
         self.statistics: dict[tuple, Any] = {}
         self._lane_frames: dict[int, DataFrame] = {}
 
@@ -96,17 +97,31 @@ class SampleMatrix:
         frame = self.frame.where(condition)
         rows = frame.count()
         blocks = max(1, round(self.blocks * rows / max(self.rows, 1)))
-        return SampleMatrix(_in_blocks(frame, blocks) if self.blocks > 1 else frame, rows, self.width, blocks)
+        return SampleMatrix(_in_blocks(frame, blocks), rows, self.width, blocks)
 
     def draw(self, rows: int) -> Block:
         """A repeatable random sample of a fixed size, in random order."""
-        drawn = self.frame.orderBy(F.xxhash64("sample_id"), "sample_id").limit(rows)
-        return Block.from_arrow(drawn.select(*BLOCK_COLUMNS).toArrow()) if self.rows else Block.empty(self.width)
 
-    @cached_property
-    def pilot(self) -> Block:
-        """The sample from which models take starting points and candidate cuts. They are then fitted on all rows."""
-        return self.draw(PILOT_ROWS)
+        def fetch() -> Block:
+            drawn = self.frame.orderBy(F.xxhash64("sample_id"), "sample_id").limit(rows)
+            return Block.from_arrow(drawn.select(*BLOCK_COLUMNS).toArrow()) if self.rows else Block.empty(self.width)
+
+        return self.remember(("draw", rows), fetch)
+
+    def in_ring(self, overlap: int) -> SampleMatrix:
+        """The samples in one random, circular order. Each block is a stretch of that, followed by copies of the next
+        `overlap` samples, of which there must be that many."""
+        blocks = max(1, min(self.blocks, self.rows // max(overlap, 1)))
+        digest = shuffle_digest(F.lit(RING_SEED), F.col("sample_id"))
+        places = shuffled_positions(self.frame.select("sample_id"), [], digest, "sample_id").drop("group_size")
+        stretch = max(1, self.rows // blocks)
+        own = join_one_to_one(self.frame, places, "sample_id", self.rows, self.blocks)
+        own = own.withColumn("block", F.expr(f"int(least(position div {stretch}, {blocks - 1}))"))
+        copies = own.where(f"position - block * {stretch}L < {overlap}").withColumns(
+            {"block": F.pmod(F.col("block") - 1, F.lit(blocks)), "position": F.col("position") + self.rows}
+        )
+        ring = own.union(copies).repartitionById(blocks, "block").sortWithinPartitions("position")
+        return SampleMatrix(materialize(ring), self.rows, self.width, blocks)
 
     def map(self, items: Sequence[Item], compute: Callable[[Item, Block], tuple], schema: str) -> DataFrame:
         """The columns that `compute` gives for every item and block, as a table."""
@@ -127,8 +142,6 @@ class SampleMatrix:
         Exact neighbour searches need that. The grid of block pairs is cut into square tiles of bounded size, and a
         sample is sent once to each tile of its row or column.
         """
-        if self.blocks == 1:
-            return self.map(items, lambda item, block: compute(item, block, block), schema)
         side = min(BLOCKS_PER_TASK, max(1, math.isqrt(queries.blocks * self.blocks // parallelism(self.spark))))
         rows = math.ceil(queries.blocks / side)
         columns = math.ceil(self.blocks / side)
@@ -141,16 +154,15 @@ class SampleMatrix:
         answering = send(self.frame, rows, f"copy * {columns}L + block % {columns}", f"{side} + block div {columns}")
         tasks = min(rows * columns, MAX_TILE_TASKS)
         tiles = asking.union(answering).repartitionById(tasks, F.expr(f"int(slot div {2 * side} % {tasks})"))
+        tiles = tiles.sortWithinPartitions("slot", "sample_id")
 
-        def one_pass(lanes: list[bytes]) -> DataFrame:
-            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-                share = [item for lane in lanes for _, item in unpack(lane)]
-                for home, other in _meet(batches, side):
-                    yield from (compute(item, home, other) for item in share)
+        def run(lane: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            share = unpack(lane)
+            for home, other in _meet(batches, side):
+                yield from (compute(item, home, other) for _, item in share)
 
-            return map_batches(tiles.sortWithinPartitions("slot", "sample_id"), run, schema, columnar=True)
-
-        return union_all(map(one_pass, self._passes(items, tasks)))
+        lanes = itertools.chain(*self._passes(items, tasks))
+        return union_all(map_batches(tiles, partial(run, lane), schema, columnar=True) for lane in lanes)
 
     def summarize(
         self,
@@ -164,30 +176,25 @@ class SampleMatrix:
         results = {}
         for lanes in self._passes(items, self.blocks):
             totals = self._totals(lanes, measure, finish).toArrow()
-            results |= {row["item"]: unpack(row["result"]) for row in totals.to_pylist()}
+            results |= {row["item"]: unpack(row["total"]) for row in totals.to_pylist()}
         return [results[index] for index in range(len(items))]
 
     def fit(self, models: Sequence[Model]) -> list[Model]:
-        """Iterate all models to completion, with one shared pass per iteration.
-
-        A table that is counted small enough for one task has nothing to sum across tasks. The models are then divided
-        among the tasks instead, and loop there. Either way, every model is fitted to all its rows.
-        """
-        coarse = self._coarse if len(models) > 1 else self
+        """Iterate all models to completion, with one shared pass over all samples per iteration."""
         models = list(models)
-        if coarse.blocks == 1:
-            return coarse.summarize(models, _iterate_on)
-        if coarse.blocks > REHEARSAL_BLOCKS and all(isinstance(model, ConvergingModel) for model in models):
-            models = coarse.subset("block = 0").fit(models)
-            for model in models:
-                model.reopen()
         while pending := [index for index, model in enumerate(models) if not model.done]:
             logger.info("another pass over %d samples for %d of %d models", self.rows, len(pending), len(models))
-            stepped = coarse.summarize([models[index] for index in pending], _measure_afresh, _updated)
+            stepped = self.summarize([models[index] for index in pending], _measured, _updated)
             for index, model in zip(pending, stepped):
                 models[index] = model
         return models
 
+    def remember(self, name: tuple, compute: Callable[[], Item]) -> Item:
+        """A bounded result that follows from the samples, computed the first time that it is asked for."""
+        if name not in self.statistics:
+            self.statistics[name] = compute()
+        return self.statistics[name]
+
     def per_split(self, name: Any, splits: Iterable[Split], compute: Callable[[list[Split]], Sequence]) -> dict:
         """A statistic of each split's training set. `compute` gets, all together, the splits not yet remembered."""
         splits = list(dict.fromkeys(splits))
@@ -195,48 +202,15 @@ class SampleMatrix:
             self.statistics |= {(name, split): value for split, value in zip(missing, compute(missing), strict=True)}
         return {split: self.statistics[name, split] for split in splits}
 
-    @cached_property
-    def ranked(self) -> SampleMatrix:
-        """For models that only compare features with those of the pilot samples, as trees do: the same samples, with
-        each value replaced by its place among those. That changes no comparison, and makes every pass four times
-        lighter. A table of one block is not worth rewriting."""
-        if self.blocks == 1:
-            return self
-
-        def encode(edges: np.ndarray, block: Block) -> tuple:
-            places = np.array([own.searchsorted(column) for own, column in zip(edges, block.x.T)], np.int16)
-            return block.ids, block.y, places.T, block.folds, block.entry
-
-        schema = "sample_id bigint, positive boolean, features array<smallint>, folds array<int>, entry array<int>"
-        encoded = self.map([np.sort(self.pilot.x.T.copy())], encode, schema)
-        ranked = self._regrouped(encoded, 4 * BLOCKS_PER_TASK)
-        ranked._coarse = ranked.ranked = ranked
-        return ranked
-
-    @cached_property
-    def _coarse(self) -> SampleMatrix:
-        return self._regrouped(self.frame, BLOCKS_PER_TASK) if self.blocks > 1 else self
-
-    def _regrouped(self, frame: DataFrame, factor: int) -> SampleMatrix:
-        blocks = math.ceil(self.blocks / factor)
-        return SampleMatrix(_in_blocks(frame, blocks), self.rows, self.width, blocks)
-
     def _totals(self, lanes: list[bytes], measure: Callable, finish: Callable) -> DataFrame:
-        def direct(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return ((index, pack(finish(item, measure(item, block)))) for index, item, block in _visit(batches, lanes))
-
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             return (((index,), measure(item, block)) for index, item, block in _visit(batches, lanes))
 
-        def conclude(rows: Iterator[dict]) -> Iterator[tuple]:
+        def conclude(totals: Iterator[tuple]) -> Iterator[tuple]:
             items = dict(pair for lane in lanes for pair in unpack(lane))
-            return ((row["item"], pack(finish(items[row["item"]], unpack(row["total"])))) for row in rows)
+            return ((key, finish(items[key[0]], total)) for key, total in totals)
 
-        source = self._in_lanes(len(lanes))
-        schema = "item int, result binary"
-        if self.blocks == 1:
-            return map_batches(source, direct, schema, columnar=False)
-        return map_rows(aggregate_partials(source, emit, "item int", add, self.blocks), conclude, schema)
+        return aggregate_partials(self._in_lanes(len(lanes)), emit, "item int", add, self._tasks, conclude)
 
     def _passes(self, items: Sequence, tasks: int, first: int = 0) -> list[list[bytes]]:
         """Deal numbered items to lanes, keeping neighbours together, in as many passes as their size requires."""
@@ -254,8 +228,9 @@ class SampleMatrix:
 
     def _in_lanes(self, count: int) -> DataFrame:
         if count not in self._lane_frames:
+            merged = self.frame.coalesce(self._tasks)
             self._lane_frames[count] = union_all(
-                self.frame.selectExpr(f"block * {count}L + {lane} as slot", *BLOCK_COLUMNS) for lane in range(count)
+                merged.selectExpr(f"block * {count}L + {lane} as slot", *BLOCK_COLUMNS) for lane in range(count)
             )
         return self._lane_frames[count]
 
@@ -289,20 +264,10 @@ def _meet(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[Block,
                 yield from ((home, block) for home in homes)
 
 
-def _iterate_on(model: Model, block: Block) -> Model:
-    while not model.done:
-        model.update(model.measure(block))
-    model.scratch.clear()
-    return model
-
-
-def _measure_afresh(model: IterativeModel, block: Block) -> Any:
-    partial = model.measure(block)
-    model.scratch.clear()
-    return partial
+def _measured(model: IterativeModel, block: Block) -> Any:
+    return model.measure(block)
 
 
 def _updated(model: Model, total: Any) -> Model:
     model.update(total)
-    model.scratch.clear()
     return model

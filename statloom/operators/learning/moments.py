@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from statloom.operators.learning.blocks import Block
 from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.resampling import Split
+from statloom.operators.partials import add
 from statloom.operators.scaling import Scaler
 
 
@@ -52,11 +54,23 @@ class Moments:
         return Scaler(chosen, self.mean[chosen], sd[chosen])
 
 
-def _measure(split: Split, block: Block) -> tuple[Moments, Moments]:
-    rows = block.train(split)
+def _of_classes(block: Block, rows: np.ndarray) -> tuple[Moments, Moments]:
     return Moments.of(block.x[rows[~block.y[rows]]]), Moments.of(block.x[rows[block.y[rows]]])
 
 
+def _measure(split: Split, block: Block) -> tuple[Moments, Moments]:
+    """Each fold is measured once, and the training sets that are made of whole folds merge those results."""
+    if split.percent < 100 or not len(block.ids):
+        return _of_classes(block, block.train(split))
+    folds = block.folds[:, split.rep - 1]
+    by_fold = block.reuse(
+        ("fold moments", split.rep),
+        lambda: {fold: _of_classes(block, np.flatnonzero(folds == fold)) for fold in np.unique(folds).tolist()},
+    )
+    training = (moments for fold, moments in by_fold.items() if fold not in split.held_out + split.hidden)
+    return reduce(add, training, _of_classes(block, np.arange(0)))
+
+
 def class_moments(matrix: SampleMatrix, splits: Iterable[Split]) -> dict[Split, tuple[Moments, Moments]]:
     """The moments of each split's negative and positive training samples."""
     return matrix.per_split("moments", splits, lambda missing: matrix.summarize(missing, _measure))

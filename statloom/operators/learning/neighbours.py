@@ -107,7 +107,7 @@ def _search_blocks(item: tuple[int, Search, int, int], home: Block, other: Block
     query, place = np.nonzero(wanted & (rank <= search.k))
     own, near = queries[query], candidates[found[query, place]]
     ids = home.ids[own], home.y[own], other.ids[near], other.y[near]
-    return number, search.k, *ids, distance[query, place], rank[query, place]
+    return number, search.k, *ids, distance[query, place]
 
 
 def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search], queries: SampleMatrix | None = None) -> DataFrame:
@@ -116,16 +116,14 @@ def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search], queries: Samp
     Tied distances go to the lower `neighbour_id`. If only a few samples are ever queries, passing that subset of the
     matrix as `queries` saves most of the shuffle.
     """
-    cores = parallelism(matrix.spark)
-    parts = cores // math.gcd(cores, len(searches)) if matrix.blocks == 1 and len(searches) < 2 * cores else 1
+    queries, cores = queries or matrix, parallelism(matrix.spark)
+    meetings = len(searches) * queries.blocks * matrix.blocks
+    parts = cores // math.gcd(cores, meetings) if meetings < 2 * cores else 1
     items = [(number, search, part, parts) for number, search in searches.items() for part in range(parts)]
     schema = (
         "search int, k int, sample_id bigint, positive boolean, "
-        "neighbour_id bigint, neighbour_positive boolean, distance double, rank int"
+        "neighbour_id bigint, neighbour_positive boolean, distance double"
     )
-    nearest = matrix.map_pairs(queries or matrix, items, _search_blocks, schema)
-    if matrix.blocks > 1:
-        order = [F.round("distance", TIE_DECIMALS), "neighbour_id"]
-        most = max(s.k for s in searches.values())
-        nearest = best_per_group(nearest, ["search", "sample_id"], order, most).where("rank <= k")
-    return nearest.drop("k")
+    nearest = matrix.map_pairs(queries, items, _search_blocks, schema)
+    order, most = [F.round("distance", TIE_DECIMALS), "neighbour_id"], max(search.k for search in searches.values())
+    return best_per_group(nearest, ["search", "sample_id"], order, most).where("rank <= k").drop("k")

@@ -10,6 +10,7 @@ import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -138,11 +139,13 @@ def aggregate_partials(
     keys: str,
     merge: Callable[[Any, Any], Any] = add,
     sources: int = 1,
+    finish: Callable[[Iterator[tuple[list, Any]]], Iterator[tuple[list, Any]]] = iter,
 ) -> DataFrame:
     """Merge the `(key, partial result)` pairs that `emit` yields into one packed `total` per key.
 
     `keys` declares the key columns, and `sources` is about how many tasks emit. Partial results are merged within
-    each task before the shuffle, and then in as many salted levels as keep a key's fan-in below `FAN_IN`.
+    each task before the shuffle, and then in as many salted levels as keep a key's fan-in below `FAN_IN`. The tasks
+    of the last level pass their `(key, total)` pairs through `finish`.
     """
     names = arrow_schema(keys).names
     salted = f"{keys}, salt int, total binary"
@@ -158,12 +161,12 @@ def aggregate_partials(
                 totals, size = {}, 0
         yield from ((*key, salt, pack(total)) for key, total in totals.items())
 
-    def merge_runs(rows: Iterator[dict]) -> Iterator[tuple]:
+    def merge_runs(rows: Iterator[dict]) -> Iterator[tuple[list, Any]]:
         for key, run in itertools.groupby(rows, lambda row: [row[name] for name in [*names, "salt"]]):
-            total = unpack(next(run)["total"])
-            for row in run:
-                total = merge(total, unpack(row["total"]))
-            yield *key, pack(total)
+            yield key, reduce(merge, (unpack(row["total"]) for row in run))
+
+    def level(conclude: Callable) -> Callable:
+        return lambda rows: ((*key, pack(total)) for key, total in conclude(merge_runs(rows)))
 
     totals = map_batches(frame, combine, salted, columnar=False)
     salts = max(sources, 1)
@@ -171,6 +174,6 @@ def aggregate_partials(
         tasks = max(parallelism(frame.sparkSession), math.ceil(salts / 4))
         salts = math.ceil(salts / FAN_IN)
         grouped = totals.withColumn("salt", totals["salt"] % salts).repartition(tasks, *names, "salt")
-        totals = map_rows(grouped.sortWithinPartitions(*names, "salt"), merge_runs, salted)
+        totals = map_rows(grouped.sortWithinPartitions(*names, "salt"), level(finish if salts == 1 else iter), salted)
         if salts == 1:
             return totals.drop("salt")

@@ -10,10 +10,10 @@ from statloom.operators.clustering.descriptions import convex_hulls
 from statloom.operators.clustering.hierarchy import agglomerate, approximate_ward, group_linkage
 from statloom.operators.clustering.kmeans import KMeans, best_kmeans
 from statloom.operators.clustering.microclusters import silhouettes
-from statloom.operators.clustering.mixture import Mixture, fit_mixtures
+from statloom.operators.clustering.mixture import TOLERANCE, fit_mixtures
 from statloom.operators.learning.matrix import SampleMatrix
 from statloom.plans.genes import clusters, plates
-from statloom.runtime import local_frame
+from statloom.runtime import ConvergenceError, local_frame
 from tests.brute_force import genes as brute
 from tests.support import assert_same, fetch
 
@@ -189,15 +189,42 @@ def test_clusterings_do_not_depend_on_how_the_samples_are_partitioned(spark, blo
     assert results(matrix_of(spark, blobs, block_rows=100)) == pytest.approx(results(matrix_of(spark, blobs)))
 
 
-def test_settling_on_one_block_first_saves_full_passes(spark, blobs):
-    direct, rehearsed = matrix_of(spark, blobs), matrix_of(spark, blobs, block_rows=75)
-    poor_start = blobs[np.argsort(-blobs[:, 0])[:4]]
-    (plain_kmeans, plain_mixture), (kmeans, mixture) = (
-        matrix.fit([KMeans(poor_start), Mixture("VVE", poor_start)]) for matrix in (direct, rehearsed)
-    )
-    assert (kmeans.wss, mixture.loglik) == pytest.approx((plain_kmeans.wss, plain_mixture.loglik), rel=1e-4)
-    assert kmeans.sizes.sum() == mixture.n == len(blobs)
-    assert kmeans.steps_left > plain_kmeans.steps_left and mixture.steps < plain_mixture.steps
+def test_the_panel_gives_the_same_fits_in_any_number_of_blocks(spark, cohort):
+    def results(blocks):
+        matrix = matrix_of(spark, x, block_rows=math.ceil(len(x) / blocks))
+        starts = best_kmeans(matrix, [2, 3], starts=2, cells=500)
+        mixtures = fit_mixtures(matrix, starts, ["EII", "VVE"], cells=500)
+        assert matrix.blocks == blocks
+        return [*(start.wss for start in starts.values()), *(fit.bic for fit in mixtures)]
+
+    x = brute.load(cohort).panel
+    in_one_block = pytest.approx(results(1), rel=1e-9)
+    assert results(5) == in_one_block and results(40) == in_one_block
+
+
+def test_a_small_far_cluster_gets_a_seed(spark, blobs):
+    fit = best_kmeans(matrix_of(spark, np.vstack([blobs, 200 + blobs[:2]])), [5], starts=3, cells=60)[5]
+    assert sorted(fit.sizes)[0] == 2
+
+
+def test_a_fit_that_runs_out_of_steps_fails(blobs, monkeypatch):
+    monkeypatch.setattr("statloom.operators.clustering.kmeans.MAX_STEPS", 2)
+    model = KMeans(blobs[:4])
+    with pytest.raises(ConvergenceError):
+        while not model.done:
+            model.update(model.measure_points(blobs, np.ones(len(blobs))))
+
+
+def test_more_steps_hardly_improve_any_mixture(spark, cohort):
+    matrix = matrix_of(spark, brute.load(cohort).panel)
+    everything = matrix.draw(matrix.rows)
+    for fit in fit_mixtures(matrix, best_kmeans(matrix, clusters.MIXTURE_COMPONENTS)):
+        reported = fit.loglik
+        for _ in range(50):
+            sums, loglik = fit.measure(everything)
+            fit.restart(sums)
+        assert -1e-6 < loglik - reported < TOLERANCE * matrix.rows
+        assert len(np.unique(fit.means, axis=0)) == fit.components
 
 
 def test_approximate_ward(spark, tables):

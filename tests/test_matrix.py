@@ -1,11 +1,14 @@
 """The layout of a sample matrix, which every learner relies on."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators.learning import matrix as layout
 from statloom.operators.learning.matrix import SampleMatrix
+from statloom.operators.learning.quantiles import RANK_ERROR, training_quantiles
 from statloom.operators.learning.resampling import Split
+from statloom.runtime import local_frame
 
 
 @pytest.fixture
@@ -43,6 +46,17 @@ def test_models_too_large_for_one_pass_take_several(samples, monkeypatch):
     assert matrix.map(items, lambda item, block: (len(item), block.ids), "size int, id long").distinct().count() == 840
 
 
+def test_quantiles_cover_all_training_samples_despite_ties_and_outliers(spark):
+    rng = np.random.default_rng(0)
+    x = np.column_stack([rng.normal(1e6, 1, 900), rng.integers(3, size=900), np.zeros(900), rng.normal(size=900)])
+    x[:2, 3] = 1e100, -1e30
+    rows = [(i, False, values, [1 + i // 800]) for i, values in enumerate(x.tolist())]
+    table = local_frame(spark, rows, "sample_id long, positive boolean, features array<double>, folds array<int>")
+    (cuts,) = training_quantiles(SampleMatrix.build(table, block_rows=200), [Split(held_out=(2,))], 16).values()
+    ordered, ranks = np.sort(x[:800].T), np.arange(1, 16) * 799 // 16
+    assert (ordered[:, ranks] <= cuts).all() and (cuts <= ordered[:, ranks + 1 + int(800 * RANK_ERROR)]).all()
+
+
 def test_arrays_of_unequal_length_are_rejected(samples):
     with pytest.raises(ValueError, match="from 1 to 2"):
         SampleMatrix.build(samples.withColumn("features", F.expr("if(sample_id = 3, array(1D), features)")))
