@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +74,9 @@ def load_matrix(spark: SparkSession, data_dir: str, folds: int | None = None, **
     return SampleMatrix.build(samples, folds, width=GENES, **layout)
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable samples with `features` cut down to the standardised panel. The wide table is read once."""
-    narrow = load_usable(spark, data_dir).withColumn("features", pick("features", [gene - 1 for gene in PANEL]))
+def load_panel(spark: SparkSession, data_dir: str, genes: Sequence[int] = PANEL) -> DataFrame:
+    """The usable samples with `features` cut down to some standardised genes. The wide table is read once."""
+    narrow = load_usable(spark, data_dir).withColumn("features", pick("features", [gene - 1 for gene in genes]))
     return standardize(materialize(narrow.drop("lab_id")))
 
 
