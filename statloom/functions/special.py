@@ -62,7 +62,9 @@ def chi_square_tails(statistics: np.ndarray, df: int) -> tuple[np.ndarray, np.nd
     def term(half: np.ndarray, a: float) -> np.ndarray:
         return np.exp(a * np.log(half) - half - math.lgamma(a + 1))
 
-    upper = sum(term(high, order - k) for k in range(1, df // 2 + 1)) + (2 * normal_cdf(-np.sqrt(2 * high)) if df % 2 else 0)
+    upper = sum(term(high, order - k) for k in range(1, df // 2 + 1))
+    if df % 2:
+        upper += 2 * normal_cdf(-np.sqrt(2 * high))
     lower, piece = np.zeros(len(low)), term(np.maximum(low, 0), order)
     while (piece > lower * 1e-17).any():
         order += 1

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import functools
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from statloom.operators.learning import approximate_neighbours, matrix
 from statloom.operators.networks import graphs, inference
 from statloom.operators.selection import ordered_counts
 from statloom.operators.spatial import tiles
+from statloom.plans.catalog import all_jobs
 from statloom.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -18,6 +21,24 @@ def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR for the exact comparisons")
 
 
+def pytest_configure():
+    """Whenever a test runs a job, hold its result to the names and types in `result_columns.txt`."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8").splitlines()
+    declared = dict(line.split(": ") for line in lines)
+
+    def checked(job, columns):
+        @functools.wraps(job)
+        def run(*arguments, **options):
+            result = job(*arguments, **options)
+            assert ", ".join(map(" ".join, result.dtypes)) == columns, job.__name__
+            return result
+
+        return run
+
+    for name, job in all_jobs().items():
+        setattr(sys.modules[job.__module__], name, checked(job, declared[name]))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that retries a failed task once, as a cluster would."""

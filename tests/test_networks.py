@@ -180,7 +180,8 @@ def test_expert_networks_and_the_standard_scenarios(spark, awkward):
     for kind in SCORES:
         assert scores[kind].to_dict() == pytest.approx({net: data.score(arcs, kind) for net, arcs in nets.items()})
     answers = risk.clinical_scenario_risk(spark, awkward).collect()
-    nets |= {row.net: brute.parse(row.arcs) for row in heart_network_study(spark, awkward).where("origin = 'learned'").collect()}
+    learned = heart_network_study(spark, awkward).where("origin = 'learned'").collect()
+    nets |= {row.net: brute.parse(row.arcs) for row in learned}
     assert len(answers) == 19 * len(nets) == 19 * 6
     for row in answers:
         tests = [dict(zip(("node", "op", "level"), test.split())) for test in row.scenario.split(", ")]
