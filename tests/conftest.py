@@ -6,6 +6,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from statloom.operators import joins, partials
 from statloom.operators.learning import approximate_neighbours, matrix
@@ -84,6 +85,27 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(tiles, "PACK_POINTS", 19)
 
 
+@pytest.fixture
+def failing_tasks(spark, tmp_path, monkeypatch) -> Path:
+    """Make the first attempt of every fourth Arrow task die after some output. Each leaves a file in this folder."""
+    frame_type, folder = type(spark.range(0)), str(tmp_path)
+    map_in_arrow = frame_type.mapInArrow
+
+    def unreliable(frame, transform, schema):
+        def run(batches):
+            task = TaskContext.get()
+            for batch in transform(batches):
+                yield batch
+                if task.attemptNumber() == 0 and task.partitionId() % 4 == 0:
+                    open(f"{folder}/{task.taskAttemptId()}", "w").close()
+                    raise RuntimeError("this failure is made up for the test")
+
+        return map_in_arrow(frame, run, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", unreliable)
+    return tmp_path
+
+
 @pytest.fixture(params=["awkward", "sample"])
 def tables(request) -> str:
     """The awkward tables on the large-table routes, and the sample tables on the ordinary ones."""
