@@ -41,7 +41,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target: a document comes once per pass that takes it, cut to the words that are taken."""
+    """Bring each source to its target: a document comes once per pass that takes it, cut to the words taken."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return _recounted(jobs.mix_by_rank(docs).excerpts(docs))
 

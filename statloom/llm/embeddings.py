@@ -180,14 +180,14 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, sample_rows
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
     rows = embeddings.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
 
-    distinct = rows.where("usable").groupBy("label", "embedding")
-    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    keys = ["label", "embedding"]
+    distinct = rows.where("usable").groupBy(keys).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     vectors = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     links = materialize(vector_links(vectors, threshold, sample_rows))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = vectors.select("node", "first_id", "copies").join(degrees.hint("merge"), "node", "left")
 
-    members = rows.where("usable").join(vectors.select("label", "embedding", "node").hint("merge"), ["label", "embedding"])
+    members = rows.where("usable").join(vectors.select(*keys, "node").hint("merge"), keys)
     linked = members.join(label_groups(nodes, links).hint("merge"), "node").select(
         "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )

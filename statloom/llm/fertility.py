@@ -89,9 +89,9 @@ def measure_texts(documents: DataFrame, vocabularies: Sequence[str]) -> DataFram
         texts = Texts.of(batch["text"])
         words, bounds = texts.words()
         word_chars = code_points(Texts(words.data, words.bounds[bounds]))
-        counts = np.diff(bounds), word_chars, symbol_counts(texts), duplicate_lines(texts), repeated_words(words, bounds)
+        counts = word_chars, symbol_counts(texts), duplicate_lines(texts), repeated_words(words, bounds)
         fertility = np.mean([_fertility(path, words, bounds, word_chars) for path in vocabularies], axis=0)
-        return batch["doc_id"], *counts, batch["lang"], main_scripts(texts), *fertility
+        return batch["doc_id"], np.diff(bounds), *counts, batch["lang"], main_scripts(texts), *fertility
 
     return map_texts(documents.select("doc_id", "text", "lang"), measure, _MEASURED, size=TOKENISE_BYTES)
 
@@ -121,7 +121,7 @@ def judge_quality(
     by_script = distinct.groupBy("script").agg(quartiles.alias("of_script"))
     if_enough = F.when(F.count("*") >= bands.min_documents, quartiles)
     by_language = distinct.groupBy("lang", "script").agg(if_enough.alias("own"))
-    usual = by_language.join(by_script, "script").select("lang", "script", F.coalesce("own", "of_script").alias("usual"))
+    usual = by_language.join(by_script, "script").selectExpr("lang", "script", "coalesce(own, of_script) as usual")
 
     judged = attach_columns(measured, materialize(usual), ["lang", "script"], ["doc_id"], "left")
     fault = F.when(F.col("base_failed"), "base_rules").otherwise(bands.fault(F.col("usual")))

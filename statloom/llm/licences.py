@@ -38,7 +38,8 @@ def _bigrams(words: Column) -> Column:
 def _with_bigrams(frame: DataFrame, text: str) -> DataFrame:
     """Add `bigrams` and `size`. Made by generators, they are computed once, whatever filters and joins use them."""
     words = frame.withColumn("words", F.explode(F.array(normal_words(F.col(text)))))
-    return words.withColumn("bigrams", F.explode(F.array(_bigrams(F.col("words"))))).withColumn("size", F.size("bigrams"))
+    paired = words.withColumn("bigrams", F.explode(F.array(_bigrams(F.col("words")))))
+    return paired.withColumn("size", F.size("bigrams"))
 
 
 def cue_bigrams(templates: Iterable[Sequence[str]], threshold: float) -> list[str]:
@@ -78,7 +79,8 @@ def licence_matches(
         raise SizeLimitError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
     listed = F.lit(json.dumps([{"licence": licence, "wording": wording} for licence, wording in templates]))
     listed = F.inline(F.from_json(listed, "array<struct<licence string, wording string>>"))
-    known = _with_bigrams(documents.sparkSession.range(0, 1, numPartitions=1).select(listed), "wording").where("size > 0")
+    one_row = documents.sparkSession.range(0, 1, numPartitions=1)
+    known = _with_bigrams(one_row.select(listed), "wording").where("size > 0")
     cues = cue_bigrams((row.bigrams for row in known.select("bigrams").collect()), threshold)
     ratio = threshold / (2 - threshold)
     least, most = F.ceil(F.col("size") * ratio - _SLACK), F.floor(F.col("size") / ratio + _SLACK)

@@ -17,7 +17,9 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr param track".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-FURNITURE = frozenset("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+FURNITURE = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -25,7 +27,15 @@ FURNITURE_WORDS = frozenset(
     "promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 # Open elements that a start tag ends. Any block ends an open `p` or `head`.
-ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr", "option": "option"}
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+    "option": {"option"},
+}
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -36,7 +46,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _DESCRIBES_LAYOUT = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
-_ENDED = {name: frozenset(ended.split()) for name, ended in ENDED_BY.items()}
 
 
 @dataclass(eq=False, slots=True)
@@ -74,8 +83,8 @@ def _token(parent: int, content: str) -> int:
 def _role(parent: int, name: str, attributes: str) -> tuple[int, bool]:
     """An element's token, which ignores numbers in its class, id and role, and whether they mark it as furniture."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = "" if name in ("html", "body", "main") else " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = re.findall(r"[a-z]+", _DESCRIBES_LAYOUT.sub("", labels))
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = [] if name in ("html", "body", "main") else re.findall(r"[a-z]+", _DESCRIBES_LAYOUT.sub("", labels))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _token(parent, " ".join(["<", name, *words])), hidden or not FURNITURE_WORDS.isdisjoint(words)
 
@@ -111,7 +120,7 @@ def parse_page(html: str | None) -> Page:
                     while open_names[name] and close() != name:
                         pass
                 elif name not in EMPTY and not attributes.endswith("/"):
-                    while path[-1].name in ("p", "head") or path[-1].name in _ENDED.get(name, ()):
+                    while path[-1].name in ("p", "head") or path[-1].name in ENDED_BY.get(name, ()):
                         close()
                     path.append(_open(path[-1], name, attributes))
                     page.elements.append(path[-1])
@@ -131,4 +140,5 @@ def _open(parent: Element, name: str, attributes: str) -> Element:
     token, marked = _role(parent.token, name, attributes)
     is_headline = name in HEADINGS and parent.name == "header" and parent.in_article
     inherited = parent.parent.furniture if is_headline else parent.furniture and name != "main"
-    return Element(name, token, parent, marked or inherited or name in FURNITURE, parent.in_article or name == "article")
+    furniture = marked or inherited or name in FURNITURE
+    return Element(name, token, parent, furniture, parent.in_article or name == "article")

@@ -101,8 +101,8 @@ class Schedule:
         """
         low, high, before, counts = 0, self.shards, np.zeros_like(self.sizes), self.quotas
         while high - low > 1:
-            middle = (low + high) // 2
-            drawn = _draw_counts(counts, (middle - low) * self.shard_slots, np.random.default_rng([self.seed, low, high]))
+            middle, random = (low + high) // 2, np.random.default_rng([self.seed, low, high])
+            drawn = _draw_counts(counts, (middle - low) * self.shard_slots, random)
             if shard < middle:
                 high, counts = middle, drawn
             else:
@@ -153,7 +153,8 @@ class Mixture:
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\s*+{WORD_PATTERN}\s*+"), 0)
         excerpt = F.array_join(F.slice(spaced_words, F.col("start") + 1, F.col("length")), "")
         text = F.when(F.col("length") == F.col("size"), F.col("row.text")).otherwise(excerpt)
-        return rows.join(runs.hint("merge"), "identity").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        taken = rows.join(runs.hint("merge"), "identity")
+        return taken.withColumn("row", F.col("row").withField("text", text)).select("row.*")
 
 
 def _identity() -> Column:

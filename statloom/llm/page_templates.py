@@ -30,9 +30,12 @@ MAX_LINK_SHARE = 0.7
 # The main part of a page is the innermost of these containers that has this share of its text.
 MAIN_SHARE = 0.6
 CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
+# Text outside `article` elements is not weighed if those have at least this share.
+ARTICLE_SHARE = 0.15
 PROSE = HEADINGS | {"p", "pre", "blockquote"}
 
 _OUTSIDE, _MISPLACED = 0, -1
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
 @dataclass(frozen=True)
@@ -87,9 +90,9 @@ class Template:
 
 
 def _main_element(page: Page, filled: Sequence[tuple[TextBlock, float]]) -> Element:
-    """Descend towards the text. An `article` ends that, and so does prose beside the way unless an article lies ahead."""
+    """Descend towards the text. An `article` ends that, and so does any other container with prose of its own."""
     articles = [(block, weight) for block, weight in filled if block.element.in_article]
-    if sum(weight for _, weight in articles) >= (1 - MAIN_SHARE) ** 2 * sum(weight for _, weight in filled):
+    if sum(weight for _, weight in articles) >= ARTICLE_SHARE * sum(weight for _, weight in filled):
         filled = articles
     weights, heaviest = defaultdict(float), {}
     for block, weight in filled:
@@ -110,7 +113,7 @@ def _main_element(page: Page, filled: Sequence[tuple[TextBlock, float]]) -> Elem
 
 def host_of(url: Column) -> Column:
     """The lower-cased host of a URL, or "" if it has none."""
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
+    return F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def _pages_of(batch: pa.RecordBatch) -> Iterator[Page]:
@@ -171,8 +174,9 @@ def _templates_of(batch: pa.RecordBatch) -> Iterator[Template]:
 def _observe_nesting(batch: pa.RecordBatch) -> list:
     """How often each class tag lies in each slot, and, under a null `slot`, the varying text in the slot after it."""
     totals: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for row, (host, template) in enumerate(zip(batch["host"].to_pylist(), _templates_of(batch))):
-        tokens, sizes, links = (batch[name][row].values.to_numpy().tolist() for name in ("tokens", "chars", "link_chars"))
+    columns = batch.select(["tokens", "chars", "link_chars"]).columns
+    for host, template, *lists in zip(batch["host"].to_pylist(), _templates_of(batch), *columns):
+        tokens, sizes, links = (own.values.to_numpy().tolist() for own in lists)
         for token, slot, chars, link_chars in zip(tokens, template.nest(tokens), sizes, links):
             if token in template.classes:
                 totals[host, token, slot][0] += 1
@@ -195,8 +199,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         lambda batches: map(_observe_nesting, batches),
         "host string, token bigint, slot bigint, count bigint, chars bigint, link_chars bigint",
     )
-    observed = observed.groupBy("host", "token", "slot").agg(*(F.sum(name).alias(name) for name in observed.columns[3:]))
-    placed, blocks = F.when(F.col("slot") != _MISPLACED, F.col("count")), F.sum(F.when(F.isnull("slot"), F.col("count")))
+    totals = (F.sum(name).alias(name) for name in ("count", "chars", "link_chars"))
+    observed = observed.groupBy("host", "token", "slot").agg(*totals)
+    placed = F.when(F.col("slot") != _MISPLACED, F.col("count"))
+    blocks = F.sum(F.when(F.isnull("slot"), F.col("count")))
     tags = observed.groupBy("host", "token").agg(
         F.max_by("slot", placed).alias("slot"),
         (F.coalesce(F.max(placed), F.lit(0)) / F.sum(F.when(F.isnotnull("slot"), F.col("count")))).alias("agreement"),

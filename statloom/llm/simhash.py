@@ -32,6 +32,7 @@ BUCKET_ROWS = 256
 # A search holds at most this many (query, node) visits per step.
 FRONTIER = 1 << 16
 
+_TILES = "bucket struct<mask bigint, bits bigint>, summary struct<pattern bigint, mask bigint>, content array<bigint>"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -115,7 +116,7 @@ class GrayIndex:
         self.levels.append(_Level(ones, ~(ones ^ any_ones), leaves, children))
 
     def search(self, leaves: np.ndarray, tiles: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of one of `leaves` and an earlier leaf, in the tile given for it, within `radius` bits of each other."""
+        """Pairs of one of `leaves` and an earlier leaf, in the tile given for it, that lie within `radius` bits."""
         values = self.levels[0].patterns
         pending = [(len(self.levels) - 1, leaves, tiles, np.zeros(len(leaves), np.uint8))]
         while pending:
@@ -155,8 +156,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         differing = left["pattern"].bitwiseXOR(right["pattern"]).bitwiseAND(left["mask"]).bitwiseAND(right["mask"])
         return F.bit_count(differing) <= max_distance
 
-    schema = "bucket struct<mask bigint, bits bigint>, summary struct<pattern bigint, mask bigint>, content array<bigint>"
-    pairs = pair_tiles(map_columns(sort_into_buckets(entries, "rank"), make_tiles, schema), may_match)
+    pairs = pair_tiles(map_columns(sort_into_buckets(entries, "rank"), make_tiles, _TILES), may_match)
     return map_columns(
         pairs, lambda batches: (_link_tiles(batch, max_distance) for batch in batches), "node bigint, other bigint"
     )

@@ -79,7 +79,9 @@ def main_scripts(texts: Texts) -> list[str]:
     names = list(dict.fromkeys(SCRIPT_STARTS.values()))
     leads = np.flatnonzero(texts.data[:-1] >= 0xC2)
     first, second = texts.data[leads].astype(int), texts.data[leads + 1].astype(int) & 0x3F
-    points = np.select([first < 0xE0, first < 0xF0], [(first & 0x1F) << 6 | second, (first & 0x0F) << 12 | second << 6], 0x10000)
+    # The first two bytes of a character are enough to tell its block.
+    of_two, of_three = (first & 0x1F) << 6 | second, (first & 0x0F) << 12 | second << 6
+    points = np.select([first < 0xE0, first < 0xF0], [of_two, of_three], 0x10000)
     ranges = np.searchsorted(list(SCRIPT_STARTS), points, "right") - 1
     counts = np.zeros((len(texts), len(names)), np.int64)
     scripts = np.array([names.index(name) for name in SCRIPT_STARTS.values()])[ranges]

@@ -119,7 +119,9 @@ class GradedSample:
         return SeverityModel(self.terms, weights, grades.tolist() or [0], thresholds.tolist())
 
 
-def graded_sample(documents: DataFrame, grades: DataFrame, max_rows: int = 40_000, max_terms: int = 2048) -> GradedSample:
+def graded_sample(
+    documents: DataFrame, grades: DataFrame, max_rows: int = 40_000, max_terms: int = 2048
+) -> GradedSample:
     """The training set from `(doc_id, text)` and `(doc_id, grade)`, where grade 0 is harmless and higher is worse.
 
     At most `max_rows` graded ids are drawn, by hash, and at most `max_terms` terms are kept: those most clearly more

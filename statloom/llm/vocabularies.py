@@ -80,7 +80,7 @@ class WordVocabulary:
 
 @lru_cache(maxsize=4)
 def word_vocabulary(path: str) -> WordVocabulary:
-    """Load a `.tiktoken` rank file, whose fallback tokens are those that split a character, or a SentencePiece model."""
+    """Load a SentencePiece model, or a `.tiktoken` file, whose fallback tokens are those that split a character."""
     if path.endswith(".tiktoken"):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}

@@ -22,6 +22,7 @@ from statloom.operators.partials import map_rows
 from statloom.runtime import materialize, task_count
 
 SPLITS_PER_TASK = 32
+_POINTERS = "path string, offset bigint, target bigint"
 RECORD_SCHEMA = (
     "path string, offset bigint, record_type string, record_id string, url string, headers map<string, string>, "
     "payload binary"
@@ -75,7 +76,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 4 << 20, strict
     damaged or cut off, reading fails, or without `strict` gives the records before the damage.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = materialize(listing.load(path).select(F.col("_metadata.file_path").alias("path"), "length").where("length > 0"))
+    files = materialize(listing.load(path).selectExpr("_metadata.file_path as path", "length").where("length > 0"))
     total, longest = (size or 1 for size in files.agg(F.sum("length"), F.max("length")).first())
     tasks = task_count(spark, total, SPLITS_PER_TASK * split_bytes)
 
@@ -99,12 +100,13 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 4 << 20, strict
                 raise BrokenArchiveError(f"{row['path']} has no record at byte {offset}")
 
     # The last split of a file leads to no other, so its candidates are not needed.
-    splits = files.select("path", "length", F.explode(F.expr(f"sequence(0, length - 1, {split_bytes}L)")).alias("start"))
+    splits = files.withColumn("start", F.explode(F.expr(f"sequence(0, length - 1, {split_bytes}L)")))
     splits = splits.where(F.col("start") + split_bytes < F.col("length")).repartition(tasks)
-    pointers = materialize(map_rows(splits, list_candidates, "path string, offset bigint, target bigint", columnar=True))
+    pointers = materialize(map_rows(splits, list_candidates, _POINTERS, columnar=True))
     starts = files.select("path", F.lit(0).cast("bigint").alias("offset"))
     landings = starts.union(pointers.select("path", "target")).distinct()
     pointers = materialize(pointers.join(landings.hint("merge"), ["path", "offset"], "left_semi"))
     reached = reachable_offsets(starts, pointers, (longest - 1) // split_bytes)
-    entries = reached.groupBy("path", F.expr(f"offset div {split_bytes}").alias("split")).agg(F.min("offset").alias("offset"))
+    by_split = reached.groupBy("path", F.expr(f"offset div {split_bytes}").alias("split"))
+    entries = by_split.agg(F.min("offset").alias("offset"))
     return map_rows(entries.repartition(tasks), read_records, RECORD_SCHEMA)

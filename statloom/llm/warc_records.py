@@ -32,7 +32,8 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     block = rest[: -len(BLANK_LINE)]
-    return headers, block.partition(BLANK_LINE)[2] if headers.get("content-type", "").startswith("application/http") else block
+    is_http = headers.get("content-type", "").startswith("application/http")
+    return headers, block.partition(BLANK_LINE)[2] if is_http else block
 
 
 @dataclass(frozen=True)

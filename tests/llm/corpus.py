@@ -36,10 +36,12 @@ def awkward_documents() -> list[tuple]:
     base, passage = prose(1, 400).split(), prose(2, 60)
     texts = [None, "", " \t\n", "one", "Two WORDS", "a\x0bb\x0cc\rd e", "naïve ÉCOLE 東京 😀 " * 9, "x" * 700, "x" * 90]
     texts += ["nul\0byte " * 12, "it's   spaced \xa0 out \n\n\nhere <|endoftext|> ", prose(3, 30_000)]
-    texts += [" ".join(base)] * 12 + [" ".join([*base[:place], "edit", *base[place + 1 :]]) for place in range(0, 400, 20)]
+    texts += [" ".join(base)] * 12
+    texts += [" ".join([*base[:place], "edit", *base[place + 1 :]]) for place in range(0, 400, 20)]
     texts += [f"{prose(seed, seed % 40)} {passage}\n{prose(-seed - 500, 30)}" for seed in range(10, 40)]
     rows = as_documents(texts + [prose(seed, seed % 200) for seed in range(1000, 1600, 13)], first_id=-5)
-    rows += [(None, prose(4, 30), None, None, None), (None, " ".join(base), "de", "", 1), (900, prose(5, 80), None, None, 2)]
+    rows += [(None, prose(4, 30), None, None, None), (None, " ".join(base), "de", "", 1)]
+    rows += [(900, prose(5, 80), None, None, 2)]
     return rows + [rows[-1], rows[14], (901, prose(6, 25), "fr", "é", 0), (901, prose(7, 25), "fr", "Z", 0)]
 
 

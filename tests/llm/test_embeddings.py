@@ -13,7 +13,8 @@ def awkward_vectors() -> list[tuple]:
     """Clouds whose cosines straddle the threshold, a heap of copies, and every kind of unusable row."""
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16)) * np.linspace(3, 0.3, 16)
-    vectors = np.float32((centres[rng.integers(12, size=240)] + 0.5 * rng.normal(size=(240, 16))) * rng.uniform(0.1, 9, (240, 1)))
+    clouds = centres[rng.integers(12, size=240)] + 0.5 * rng.normal(size=(240, 16))
+    vectors = np.float32(clouds * rng.uniform(0.1, 9, (240, 1)))
     rows = [(n, vector.tolist(), n % 5 // 3) for n, vector in enumerate(vectors)]
     good = rows[0][1]
     odd = [None, [], [0.0] * 16, [None, *good[1:]], [math.inf, *good[1:]], [-math.inf] * 16, good[:3], good[:3]]
@@ -31,7 +32,8 @@ def all_pairs(rows: list[tuple], threshold: float) -> Counter:
         if None not in (vec_id, vector, label) and None not in vector and any(vector) and np.isfinite(vector).all()
     ]
     pairs = [(a, b) for a, b in itertools.combinations(usable, 2) if rows[a][2] == rows[b][2]]
-    links = [(a, b) for a, b in pairs if len(rows[a][1]) == len(rows[b][1]) and cosine(rows[a][1], rows[b][1]) >= threshold]
+    pairs = [(a, b) for a, b in pairs if len(rows[a][1]) == len(rows[b][1])]
+    links = [(a, b) for a, b in pairs if cosine(rows[a][1], rows[b][1]) >= threshold]
     degrees, groups = Counter(itertools.chain(*links)), groups_of(range(len(rows)), links)
     firsts = [min(rows[member][0] for member in groups[n]) for n in range(len(rows))]
     return Counter((row[0], degrees[n], firsts[n], row[0] == firsts[n]) for n, row in enumerate(rows))
@@ -41,7 +43,8 @@ def all_pairs(rows: list[tuple], threshold: float) -> Counter:
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile_values):
     monkeypatch.setattr(embeddings, "TILE_VALUES", tile_values)
     rows = awkward_vectors()
-    assert tuples(embeddings.embedding_groups(frame(spark, rows, "embeddings"), sample_rows=50)) == all_pairs(rows, 0.93)
+    found = embeddings.embedding_groups(frame(spark, rows, "embeddings"), sample_rows=50)
+    assert tuples(found) == all_pairs(rows, 0.93)
 
 
 def test_a_vector_with_nan_links_with_nothing(spark):

@@ -15,7 +15,8 @@ from statloom.llm import jobs, packing, vocabularies
 from statloom.llm.texts import Texts
 from tests.llm.corpus import as_documents, frame, prose, tuples
 
-TRICKY = st.text(st.sampled_from("ab'sté1.<|> \t\n\r\x0b\x1c\x85\xa0   　東😀") | st.characters(codec="utf-8"))
+SPACES = " \t\n\r\x0b\x1c\x85\xa0" + "".join(map(chr, (0x1680, 0x2003, 0x2028, 0x3000)))
+TRICKY = st.text(st.sampled_from("ab'sté1.<|>東😀" + SPACES) | st.characters(codec="utf-8"))
 
 
 @cache
@@ -50,11 +51,13 @@ def test_pieces_are_whole_and_sequences_gapless_and_few(spark, corpus):
 def test_sequences_hold_their_pieces_ids_and_reruns_agree(spark):
     rows = as_documents(prose(seed, seed) for seed in range(60))
     path = vocabularies.vocabulary_path(jobs.TRAINING_TOKENIZER)
-    packed, again = (packing.pack_pieces(packing.cut_pieces(frame(spark, own), path, 2, 32), 4, 32) for own in (rows, rows[::-1]))
+    runs = (packing.cut_pieces(frame(spark, own), path, end_id=2, capacity=32) for own in (rows, rows[::-1]))
+    packed, again = (packing.pack_pieces(pieces, shards=4, capacity=32) for pieces in runs)
     assert tuples(packed) == tuples(again)
     found = Counter()
     for row in packing.assemble_sequences(packed).collect():
-        found.update(zip(row.doc_ids, (part.tobytes() for part in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))))
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        found.update(zip(row.doc_ids, (part.tobytes() for part in parts)))
     assert found == Counter((row[0], ids) for row in rows for _, ids in plain_pieces(row[1], 32))
 
 
@@ -92,7 +95,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
 def test_every_token_and_every_alphabetic_character_encodes_alike():
     size = len(json.loads(tokenizer().to_str())["model"]["vocab"])
     texts = [tokenizer().decode([token]) for token in range(size)] + [f"a{chr(n)}'s {chr(n)}1" for n in range(0x800)]
-    ids, _ = vocabularies.TextEncoder(vocabularies.vocabulary_path(jobs.TRAINING_TOKENIZER)).encode(Texts.of(pa.array(texts)))
+    encoder = vocabularies.TextEncoder(vocabularies.vocabulary_path(jobs.TRAINING_TOKENIZER))
+    ids, _ = encoder.encode(Texts.of(pa.array(texts)))
     assert ids.tolist() == [n for text in texts for n in tokenizer().encode(text, add_special_tokens=False).ids]
 
 

@@ -12,16 +12,20 @@ from tests.llm.test_packing import plain_pieces
 
 COLUMNS = {
     jobs.page_main_text: "page_id bigint, url string, text string, n_chars bigint",
-    jobs.toxicity_severity: "doc_id bigint, expected_severity double, grade int, toxic_probability double, toxic boolean",
+    jobs.toxicity_severity: (
+        "doc_id bigint, expected_severity double, grade int, toxic_probability double, toxic boolean"
+    ),
     jobs.fertility_quality: (
-        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-        "base_failed boolean, kept boolean, fault string, script string, chars_per_token double, "
-        "byte_fallback_share double, relative_entropy double, token_entropy double"
+        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        "n_repeat_words bigint, base_failed boolean, kept boolean, fault string, script string, "
+        "chars_per_token double, byte_fallback_share double, relative_entropy double, token_entropy double"
     ),
     jobs.licence_scan: "doc_id bigint, licence string, dice double, licences array<string>",
     jobs.embedding_duplicates: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     jobs.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
-    jobs.warc_round_trip: "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint",
+    jobs.warc_round_trip: (
+        "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
+    ),
     jobs.sequence_packing: (
         "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
     ),

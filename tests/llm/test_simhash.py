@@ -85,4 +85,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
     for row in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         first.setdefault(min(groups[plain_fingerprint(row[1])]), row[0])
     assert kept.columns == documents.columns
-    assert sorted((min(groups[plain_fingerprint(row.text)]), row.doc_id) for row in kept.collect()) == sorted(first.items())
+    found = [(min(groups[plain_fingerprint(row.text)]), row.doc_id) for row in kept.collect()]
+    assert sorted(found) == sorted(first.items())

@@ -30,7 +30,8 @@ def model(spark) -> toxicity.SeverityModel:
 
 
 def test_held_out_grades_and_expected_severity(spark, model):
-    scored = toxicity.score_toxicity(frame(spark, as_documents(map(graded_text, range(600, 1000)), 600)), model).toPandas()
+    unseen = frame(spark, as_documents(map(graded_text, range(600, 1000)), 600))
+    scored = toxicity.score_toxicity(unseen, model).toPandas()
     truth = scored.doc_id % 4
     assert model.grades == [0, 1, 2, 3] and model.thresholds == sorted(model.thresholds)
     assert (scored.grade == truth).mean() > 0.9 and (scored.toxic == (truth > 0)).all()
@@ -42,7 +43,8 @@ def test_held_out_accuracy_on_the_labelled_corpus(spark, sample):
     documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     grades, held_out = labels.toDF("doc_id", "grade"), F.hash("doc_id") % 4 == 0
     fitted = toxicity.graded_sample(documents, grades.where(~held_out)).graded_by_density().fit()
-    scored = toxicity.score_toxicity(documents.where(held_out), fitted).join(grades.toDF("doc_id", "truth"), "doc_id").toPandas()
+    truth = labels.toDF("doc_id", "truth")
+    scored = toxicity.score_toxicity(documents.where(held_out), fitted).join(truth, "doc_id").toPandas()
     assert fitted.grades == [0, 1, 2]
     assert scored.toxic[scored.truth == 1].mean() > 0.85 and scored.toxic[scored.truth == 0].mean() < 0.01
 
@@ -65,7 +67,8 @@ def test_near_copies_count_once_and_the_sample_is_bounded(spark):
 def test_a_single_grade_is_given_to_every_text(spark, grade):
     documents = frame(spark, as_documents(["some words", None]))
     fitted = toxicity.graded_sample(documents, documents.select("doc_id", F.lit(grade).alias("grade"))).fit()
-    assert {row[1:] for row in toxicity.score_toxicity(documents, fitted).collect()} == {(grade, grade, grade > 0, grade > 0)}
+    scored = toxicity.score_toxicity(documents, fitted).collect()
+    assert {row[1:] for row in scored} == {(grade, grade, grade > 0, grade > 0)}
 
 
 def test_regression_recovers_the_model_that_made_the_data():

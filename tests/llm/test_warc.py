@@ -54,7 +54,8 @@ def test_archives_are_ordinary_gzip_and_never_overwritten(spark, tmp_path):
     write_warc(pages, str(tmp_path))
     (archive,) = tmp_path.iterdir()
     head, _, rest = gzip.decompress(archive.read_bytes()).partition(b"\r\n\r\n")
-    assert head.startswith(b"WARC/1.1\r\nWARC-Type: response") and head.endswith(b"Content-Length: %d" % (len(rest) - 4))
+    assert head.startswith(b"WARC/1.1\r\nWARC-Type: response")
+    assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
     assert rest.startswith(b"HTTP/1.1 200 OK") and rest.endswith("\r\n\r\n<p>é\r\n\r\n".encode())
     with pytest.raises(FileExistsError):
         write_warc(pages, str(tmp_path))
@@ -73,7 +74,8 @@ def test_records_inside_payloads_are_not_records(spark, tmp_path, split_bytes):
         offsets = itertools.accumulate(map(len, records), initial=0)
         expected |= {(f"{name}{n}", offset, block) for n, (offset, block) in enumerate(zip(offsets, blocks))}
     (tmp_path / "empty.warc").touch()
-    assert tuples(read_warc(spark, str(tmp_path), split_bytes).select("record_id", "offset", "payload")) == Counter(expected)
+    found = read_warc(spark, str(tmp_path), split_bytes)
+    assert tuples(found.select("record_id", "offset", "payload")) == Counter(expected)
 
 
 def test_a_damaged_archive_fails_or_gives_what_precedes_the_damage(spark, tmp_path):
