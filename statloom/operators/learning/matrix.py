@@ -24,7 +24,7 @@ from statloom.operators.joins import join_one_to_one
 from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, IterativeModel
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
 from statloom.operators.ordering import shuffled_positions
-from statloom.operators.partials import add, aggregate_partials, map_batches, map_rows, pack, runs_of, unpack
+from statloom.operators.partials import add, aggregate_partials, map_batches, pack, runs_of, unpack
 from statloom.runtime import materialize, parallelism, union_all
 
 logger = logging.getLogger(__name__)
