@@ -11,7 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from functools import reduce
+from functools import lru_cache, reduce
 from importlib import resources
 from typing import TypeVar
 
@@ -116,6 +116,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return table
 
 
+@lru_cache(maxsize=256)
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -133,7 +134,9 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def retain_freed_memory() -> None:
     """glibc returns freed memory to the system once it exceeds twice the largest block freed so far. Freeing one large
-    block up front saves NumPy from faulting its temporaries in again on every operation, which can halve a task."""
+    block up front saves NumPy from faulting its temporaries in again on every operation, which can halve a task. Arrow
+    is pointed at the same allocator, so that a worker keeps one reserve of freed memory and not two."""
+    pa.set_memory_pool(pa.system_memory_pool())
     np.empty(30 << 20, np.uint8)
 
 
