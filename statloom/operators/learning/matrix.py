@@ -11,7 +11,6 @@ import itertools
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from typing import Any, TypeVar
 
 import numpy as np
@@ -25,7 +24,7 @@ from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, IterativeMo
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
 from statloom.operators.ordering import shuffled_positions
 from statloom.operators.partials import add, aggregate_partials, map_batches, pack, runs_of, unpack
-from statloom.runtime import materialize, parallelism, union_all
+from statloom.runtime import materialize, parallelism, task_count, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +55,6 @@ class SampleMatrix:
         self.width = width
         self.blocks = blocks
         self.spark = frame.sparkSession
-        self._tasks = max(min(blocks, parallelism(self.spark)), math.ceil(blocks / BLOCKS_PER_TASK))
         self.statistics: dict[tuple, Any] = {}
         self._lane_frames: dict[int, DataFrame] = {}
 
@@ -148,21 +146,23 @@ class SampleMatrix:
 
         def send(frame: DataFrame, copies: int, tile: str, place: str) -> DataFrame:
             sent = frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            return sent.selectExpr(f"({tile}) * {2 * side} + {place} as slot", *BLOCK_COLUMNS)
+            return sent.selectExpr(f"{tile} as tile", f"{place} as place", *BLOCK_COLUMNS)
 
         asking = send(queries.frame, columns, f"block % {rows} * {columns}L + copy", f"block div {rows}")
         answering = send(self.frame, rows, f"copy * {columns}L + block % {columns}", f"{side} + block div {columns}")
-        tasks = min(rows * columns, MAX_TILE_TASKS)
-        tiles = asking.union(answering).repartitionById(tasks, F.expr(f"int(slot div {2 * side} % {tasks})"))
-        tiles = tiles.sortWithinPartitions("slot", "sample_id")
 
-        def run(lane: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            share = unpack(lane)
-            for home, other in _meet(batches, side):
-                yield from (compute(item, home, other) for _, item in share)
+        def one_pass(lanes: list[bytes]) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+                for tile, home, other in _meet(batches, side):
+                    yield from (compute(item, home, other) for _, item in unpack(lanes[tile % len(lanes)]))
+
+            tasks = min(rows * columns * len(lanes), MAX_TILE_TASKS)
+            copies = asking.union(answering).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(len(lanes) - 1))))
+            slots = copies.selectExpr(f"(tile * {len(lanes)} + lane) * {2 * side} + place as slot", *BLOCK_COLUMNS)
+            tiles = slots.repartitionById(tasks, F.expr(f"int(slot div {2 * side} % {tasks})"))
+            return map_batches(tiles.sortWithinPartitions("slot", "sample_id"), run, schema, columnar=True)
 
-        lanes = itertools.chain(*self._passes(items, tasks))
-        return union_all(map_batches(tiles, partial(run, lane), schema, columnar=True) for lane in lanes)
+        return union_all(map(one_pass, self._passes(items, rows * columns)))
 
     def summarize(
         self,
@@ -210,7 +210,7 @@ class SampleMatrix:
             items = dict(pair for lane in lanes for pair in unpack(lane))
             return ((key, finish(items[key[0]], total)) for key, total in totals)
 
-        return aggregate_partials(self._in_lanes(len(lanes)), emit, "item int", add, self._tasks, conclude)
+        return aggregate_partials(self._in_lanes(len(lanes)), emit, "item int", add, self.blocks, conclude)
 
     def _passes(self, items: Sequence, tasks: int, first: int = 0) -> list[list[bytes]]:
         """Deal numbered items to lanes, keeping neighbours together, in as many passes as their size requires."""
@@ -228,7 +228,7 @@ class SampleMatrix:
 
     def _in_lanes(self, count: int) -> DataFrame:
         if count not in self._lane_frames:
-            merged = self.frame.coalesce(self._tasks)
+            merged = self.frame.coalesce(task_count(self.spark, self.blocks, BLOCKS_PER_TASK))
             self._lane_frames[count] = union_all(
                 merged.selectExpr(f"block * {count}L + {lane} as slot", *BLOCK_COLUMNS) for lane in range(count)
             )
@@ -252,16 +252,16 @@ def _visit(batches: Iterator[pa.RecordBatch], lanes: list[bytes]) -> Iterator[tu
             yield index, item, block
 
 
-def _meet(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[Block, Block]]:
+def _meet(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[int, Block, Block]]:
     """Hold a tile's query blocks, which come first, while its other blocks stream past."""
-    for _, tile in itertools.groupby(runs_of(batches, "slot"), lambda run: run[0] // (2 * side)):
+    for number, tile in itertools.groupby(runs_of(batches, "slot"), lambda run: run[0] // (2 * side)):
         homes = []
         for slot, table in tile:
             block = Block.from_arrow(table)
             if slot % (2 * side) < side:
                 homes.append(block)
             else:
-                yield from ((home, block) for home in homes)
+                yield from ((number, home, block) for home in homes)
 
 
 def _measured(model: IterativeModel, block: Block) -> Any:

@@ -138,42 +138,45 @@ def aggregate_partials(
     emit: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[tuple, Any]]],
     keys: str,
     merge: Callable[[Any, Any], Any] = add,
-    sources: int = 1,
+    sources: int = FAN_IN,
     finish: Callable[[Iterator[tuple[list, Any]]], Iterator[tuple[list, Any]]] = iter,
 ) -> DataFrame:
     """Merge the `(key, partial result)` pairs that `emit` yields into one packed `total` per key.
 
-    `keys` declares the key columns, and `sources` is about how many tasks emit. Partial results are merged within
-    each task before the shuffle, and then in as many salted levels as keep a key's fan-in below `FAN_IN`. The tasks
-    of the last level pass their `(key, total)` pairs through `finish`.
+    `keys` declares the key columns. Partial results are merged within each task, and then in a tree of shuffles with
+    fan-in `FAN_IN` and `sources` leaves: about as many as tasks emit, and 1 only if no key is emitted twice. The tasks
+    at the root of the tree pass their `(key, total)` pairs through `finish`.
     """
-    names = arrow_schema(keys).names
+    names = [*arrow_schema(keys).names, "salt"]
     salted = f"{keys}, salt int, total binary"
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Any]]:
         salt, totals, size = TaskContext.get().partitionId(), {}, 0
         for key, partial in emit(batches):
             size -= _size(totals.get(key, ()))
             totals[key] = merge(totals[key], partial) if key in totals else partial
             size += _size(totals[key])
             if size >= COMBINE_BYTES:
-                yield from ((*key, salt, pack(total)) for key, total in totals.items())
+                yield from (([*key, salt], total) for key, total in totals.items())
                 totals, size = {}, 0
-        yield from ((*key, salt, pack(total)) for key, total in totals.items())
+        yield from (([*key, salt], total) for key, total in totals.items())
 
-    def merge_runs(rows: Iterator[dict]) -> Iterator[tuple[list, Any]]:
-        for key, run in itertools.groupby(rows, lambda row: [row[name] for name in [*names, "salt"]]):
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Any]]:
+        for key, run in itertools.groupby(rows_of(batches), lambda row: [row[name] for name in names]):
             yield key, reduce(merge, (unpack(row["total"]) for row in run))
 
-    def level(conclude: Callable) -> Callable:
-        return lambda rows: ((*key, pack(total)) for key, total in conclude(merge_runs(rows)))
+    def level(source: DataFrame, gather: Callable, salts: int) -> DataFrame:
+        conclude = finish if salts == 1 else iter
 
-    totals = map_batches(frame, combine, salted, columnar=False)
-    salts = max(sources, 1)
-    while True:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            return ((*key, pack(total)) for key, total in conclude(gather(batches)))
+
+        return map_batches(source, run, salted, columnar=False)
+
+    totals, salts = level(frame, combine, sources), sources
+    while salts > 1:
         tasks = max(parallelism(frame.sparkSession), math.ceil(salts / 4))
         salts = math.ceil(salts / FAN_IN)
-        grouped = totals.withColumn("salt", totals["salt"] % salts).repartition(tasks, *names, "salt")
-        totals = map_rows(grouped.sortWithinPartitions(*names, "salt"), level(finish if salts == 1 else iter), salted)
-        if salts == 1:
-            return totals.drop("salt")
+        grouped = totals.withColumn("salt", totals["salt"] % salts).repartition(tasks, *names)
+        totals = level(grouped.sortWithinPartitions(*names), merge_runs, salts)
+    return totals.drop("salt")
