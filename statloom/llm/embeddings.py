@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.components import Forest, label_groups
-from statloom.llm.texts import bounds_of, flatten, lists_of, map_columns
+from statloom.llm.texts import bounds_of, flatten, lists_of, map_columns, prepare_workers
 from statloom.llm.tiles import cut_tiles, pair_tiles, sort_into_buckets
 from statloom.runtime import materialize
 
@@ -55,6 +55,11 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _rotated(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors on the axes. Vectors of another length than the axes keep their own coordinates."""
+    return _units(vectors) @ axes if vectors.shape[1] == len(axes) else _units(vectors)
+
+
 @dataclass(frozen=True)
 class Panel:
     """Vectors, their unit vectors on the principal axes, and the norms of what follows each of those dimensions."""
@@ -65,7 +70,7 @@ class Panel:
 
     @classmethod
     def of(cls, vectors: np.ndarray, axes: np.ndarray) -> Panel:
-        rotated = _units(vectors) @ axes if vectors.shape[1] == len(axes) else _units(vectors)
+        rotated = _rotated(vectors, axes)
         squares = np.pad(rotated**2, ((0, 0), (0, 1)))
         return cls(vectors, rotated, np.sqrt(squares[:, ::-1].cumsum(axis=1)[:, ::-1]))
 
@@ -112,17 +117,13 @@ def _compare_tiles(tiles: list[pa.StructScalar], axes: np.ndarray, threshold: fl
     return nodes[links > 0], nodes[forest.roots[links > 0]], links[links > 0]
 
 
-def _position_on(axis: np.ndarray, vectors: DataFrame) -> DataFrame:
-    """Add `position`, the projection of the unit vector on an axis. It differs by no more than two unit vectors do."""
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(value, F.lit(0.0)))
-
-    scaled = vectors.withColumn("scale", F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double")))))
-    scaled = scaled.withColumn("scaled", F.transform("embedding", lambda x: x / F.col("scale")))
-    along = total(F.zip_with("scaled", F.lit(np.ascontiguousarray(axis)), lambda x, weight: x * weight))
-    norm = F.sqrt(total(F.transform("scaled", lambda x: x * x)))
-    return scaled.select(*vectors.columns, (along / norm).alias("position"))
+def _positions(vectors: pa.Array, axes: np.ndarray) -> pa.Array:
+    """Each unit vector's first rotated coordinate. Those of two vectors differ by no more than the unit vectors do."""
+    (values, widths), positions = flatten(vectors), np.empty(len(vectors))
+    for width in np.unique(widths):
+        alike = values[np.repeat(widths == width, widths)].reshape(-1, width)
+        positions[widths == width] = _rotated(alike, axes[:, :1])[:, 0]
+    return pa.array(positions)
 
 
 def vector_links(vectors: DataFrame, threshold: float, sample_rows: int) -> DataFrame:
@@ -134,7 +135,9 @@ def vector_links(vectors: DataFrame, threshold: float, sample_rows: int) -> Data
     axes = principal_axes(vectors, sample_rows)
     tile_rows = max(1, TILE_VALUES // len(axes))
     bucket = F.struct("label", F.size("embedding").alias("width")).alias("bucket")
-    entries = _position_on(axes[:, 0], vectors.select(bucket, "node", "copies", "embedding"))
+    prepare_workers(vectors.sparkSession)
+    position = F.arrow_udf(lambda column: _positions(column, axes), "double")("embedding").alias("position")
+    entries = vectors.select(bucket, "node", "copies", "embedding", position)
 
     def make_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch, bounds in cut_tiles(batches, tile_rows):
