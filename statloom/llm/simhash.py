@@ -20,9 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.components import Forest, label_groups
-from statloom.llm.texts import Texts, bounds_of, flatten, lists_of, map_columns, owners_of, ranges, slices
+from statloom.llm.texts import (
+    Texts,
+    bounds_of,
+    flatten,
+    lists_of,
+    map_columns,
+    owners_of,
+    prepare_workers,
+    ranges,
+    slices,
+)
 from statloom.llm.tiles import cut_tiles, pair_tiles, sort_into_buckets
-from statloom.runtime import materialize, ship_package
+from statloom.runtime import materialize
 
 HASH_SEED = 42
 FAN_OUT = 4
@@ -185,7 +195,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("shingle_words must be positive, and max_distance from 0 to 31")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     rows = materialize(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("node")))
     nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     groups = label_groups(nodes, fingerprint_links(nodes, max_distance))
@@ -197,7 +207,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     A null id counts as the largest, and rows that share an id are ranked by a hash of their text.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("hash")).alias("identity")
     rows = documents.select(identity, fingerprint(F.col("text"), shingle_words).alias("node"))
     nodes = materialize(rows.groupBy("node").agg(F.min("identity").alias("first_id")))

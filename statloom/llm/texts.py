@@ -8,13 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from statloom.runtime import arrow_schema, retain_freed_memory, ship_package
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Tasks take about this much text at a time. A longer document is still taken whole.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -119,11 +120,19 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers and, unless the session sets a size, have text reach them in small
+    batches. The executor and its worker each hold a few batches at a time, outside Spark's memory accounting."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_columns(
     frame: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """Run `transform` on each partition's batches. Each item that it yields is the columns of one output batch."""
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from statloom.llm.fragments import Fragments
 from statloom.llm.ordinal import SparseRows, fit_ordinal
-from statloom.llm.texts import Texts, bounds_of, flatten, lists_of, map_texts, owners_of, slices
+from statloom.llm.texts import Texts, bounds_of, flatten, lists_of, map_texts, owners_of, prepare_workers, slices
 from statloom.operators.joins import broadcast_if_small
-from statloom.runtime import materialize, ship_package
+from statloom.runtime import materialize
 
 STEM_LETTERS = 5
 # Rates are taken as if every text had this many more words, which steadies those of very short texts.
@@ -159,7 +159,7 @@ def _without_near_copies(sample: DataFrame, rows: int) -> DataFrame:
     passages = materialize(sketches).withColumn("anchor", F.explode("anchor"))
     firsts = passages.groupBy("grade", "anchor").agg(F.min("hash").alias("first"))
     copies = (
-        passages.join(broadcast_if_small(firsts, SKETCH_SIZE * rows), ["grade", "anchor"])
+        passages.join(materialize(firsts).hint("merge"), ["grade", "anchor"])
         .groupBy("hash")
         .agg(F.avg((F.col("first") < F.col("hash")).cast("int")).alias("shared"))
         .where("shared > 0.5")
@@ -197,7 +197,7 @@ def score_toxicity(documents: DataFrame, model: SeverityModel, threshold: float
     `grade` is the median of the predicted grades, and a text is `toxic` if its probability of a grade above 0 reaches
     `threshold`. A null text is an empty one, with score 0. Each row is scored alone, whatever its id.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     score = F.col("score")
     exceeded = sum(((score >= cut).cast("int") for cut in model.thresholds), F.lit(0))
     return documents.select("doc_id", model.score(F.col("text")).alias("score")).select(
@@ -211,5 +211,5 @@ def score_toxicity(documents: DataFrame, model: SeverityModel, threshold: float
 
 def drop_toxic(documents: DataFrame, model: SeverityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` does not call toxic."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.where(model.toxic_probability(model.score(F.col("text"))) < threshold)
