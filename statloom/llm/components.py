@@ -27,12 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links `(node, other)`, `(node, root)` for every linked node but the smallest of each group, its root.
 
     Each round hooks every node to its smallest neighbour, hands its other links to that neighbour, and halves all
-    chains (Liu and Tarjan 2019). No step gathers a node's neighbours: minima are combined before the shuffle, and
-    adaptive execution splits the joins on a large group's root.
+    chains (Liu and Tarjan 2019). No step gathers a node's neighbours.
     """
     edges = _downward_edges(links, F.col("node"), F.col("other"), F.lit(True))
     while edges.where("moved").count():
-        parents = edges.groupBy("node").agg(F.min("other").alias("parent")).hint("merge")
+        parents = _least(edges, "node", "other", "parent")
         hooked = edges.join(parents, "node").join(parents.toDF("other", "beyond"), "other", "left")
         is_hook = F.col("other") == F.col("parent")
         source = F.when(is_hook, F.col("node")).otherwise(F.col("parent"))
@@ -40,6 +39,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select("node", F.col("other").alias("root"))
 
 
+def _least(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """The minimum per key, to be joined back. Adaptive execution splits a hot key of a join only if both sides come
+    straight from a shuffle, which an aggregate does not, so the result is checkpointed."""
+    return materialize(frame.groupBy(key).agg(F.min(column).alias(name))).hint("merge")
+
+
 def _downward_edges(frame: DataFrame, one: Column, another: Column, moved: Column) -> DataFrame:
     ends = F.greatest(one, another).alias("node"), F.least(one, another).alias("other")
     edges = frame.select(*ends, moved.alias("moved")).where("node != other")
@@ -50,5 +55,4 @@ def label_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `(node, first_id)` its `component_id`: the smallest `first_id` that `links` reach, its own included."""
     rooted = nodes.join(connected_components(links).hint("merge"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(labels.hint("merge"), "root").drop("root")
+    return rooted.join(_least(rooted, "root", "first_id", "component_id"), "root").drop("root")
