@@ -25,14 +25,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.llm.fragments import MIN_WIDTH, Fragments, later_copies
 from statloom.llm.suffix_arrays import IndexFamily
-from statloom.llm.texts import Texts, bounds_of, flatten, lists_of, run_bounds
-from statloom.runtime import retain_freed_memory, ship_package
+from statloom.llm.texts import Texts, bounds_of, flatten, lists_of, prepare_workers, run_bounds
+from statloom.runtime import retain_freed_memory
 
 # There is a block, and a shard, for about this many bytes of text.
 BLOCK_BYTES = 4 << 20
@@ -62,7 +63,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, batches: int = 8,
     """
     if min_bytes < MIN_WIDTH or batches < 1:
         raise ValueError(f"min_bytes must be at least {MIN_WIDTH}, and batches positive")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("owner")
     rows = documents.select(owner, "text", F.struct("doc_id", *carry).alias("carried"))
     block, total_bytes = _plan_blocks(rows, batches)
@@ -128,31 +129,34 @@ class _Steps:
             yield from _bundle(route, key=keys[codes[settled]], hot=hot[settled]).to_batches()
 
     def send_fragments(self, documents: pa.Table, repeated: pa.Table) -> pa.Table:
-        """A row without content lists fragments that are already known to be repeats, and goes to any shard."""
+        """The one row without content lists what the block has already found twice, and goes to any shard."""
         documents, repeated = _in_order(documents), _unbundle(repeated)
+        texts, owners = Texts.of(documents["text"]), documents["owner"].to_numpy()
         addresses = repeated["shard"].to_numpy() << 32 | repeated["key"].to_numpy().view(np.uint32)
-        fragments = Fragments.of(Texts.of(documents["text"]), self.width)
+        fragments = Fragments.of(texts, self.width)
         answers = pc.index_in(self._addresses(fragments), pa.array(addresses))
         fragments = fragments[answers.is_valid().to_numpy(zero_copy_only=False)]
-        hot, owners = repeated["hot"].take(answers.drop_null()).to_numpy(), documents["owner"].to_numpy()
+        hot, copies = repeated["hot"].take(answers.drop_null()).to_numpy(), []
+
+        def without_copies(part: Fragments) -> Fragments:
+            copied = later_copies(part.content(), owners[part.rows])
+            copies.append((part.starts[copied], part.lengths[copied]))
+            return part[~copied]
 
-        def message(part: Fragments, known: bool) -> pa.Table:
-            shards = owners[part.rows] % self.shards if known else self._addresses(part) >> 32
+        def message(shards: np.ndarray, starts: np.ndarray, lengths: np.ndarray, **items) -> pa.Table:
             route = {"shard": shards, "block": _block_of(documents, len(shards))}
-            columns = {"start": part.starts.astype(np.int32), "length": part.lengths.astype(np.int32)}
-            if known:
-                table = _bundle(route, **columns, owner=owners[part.rows])
-                return table.append_column("content", pa.nulls(len(table), pa.binary()))
-            return _bundle(route, **columns, owner=owners[part.rows], content=part.content())
-
-        copied = later_copies(fragments.content(), owners[fragments.rows])
-        messages = [message(fragments[copied], True), message(fragments[~copied & ~hot], False)]
-        crowded = np.flatnonzero(~copied & hot)
-        for chosen in np.array_split(crowded, 1 + fragments.windows[crowded].sum() // self.shard_items):
-            windows = fragments[chosen].scattered()
-            copied = later_copies(windows.content(), owners[windows.rows])
-            messages += [message(windows[copied], True), message(windows[~copied], False)]
-        return pa.concat_tables(messages)
+            return _bundle(route, start=starts.astype(np.int32), length=lengths.astype(np.int32), **items)
+
+        crowded = without_copies(fragments[hot])
+        lots = np.array_split(np.arange(len(crowded.starts)), 1 + crowded.windows.sum() // self.shard_items)
+        parts = map(without_copies, itertools.chain([fragments[~hot]], (crowded[lot].scattered() for lot in lots)))
+        messages = []
+        for part in parts:
+            items = {"owner": owners[part.rows], "content": part.content()}
+            messages.append(message(self._addresses(part) >> 32, part.starts, part.lengths, **items))
+        starts, stops = texts.runs(_covered(texts, *np.hstack(copies)))
+        known = message(_block_of(documents, len(starts)) % self.shards, starts, stops - starts, owner=0 * starts)
+        return pa.concat_tables([*messages, known], promote_options="default")
 
     def match_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         retain_freed_memory()
@@ -181,13 +185,17 @@ class _Steps:
         return shards.astype(np.int64) << 32 | keys.astype(np.uint32)
 
 
-def _cut_spans(documents: pa.Table, matches: pa.Table) -> pa.Table:
-    documents, matches = _in_order(documents), _unbundle(matches)
-    texts, starts = Texts.of(documents["text"]), matches["start"].to_numpy()
+def _covered(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes that lie in any of some spans."""
     reach = np.zeros(len(texts.data), np.int32)
-    np.maximum.at(reach, starts, starts + matches["length"].to_numpy())
-    removed = np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
+    np.maximum.at(reach, starts, np.int32(starts + lengths))
+    return np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
 
+
+def _cut_spans(documents: pa.Table, matches: pa.Table) -> pa.Table:
+    documents, matches = _in_order(documents), _unbundle(matches)
+    texts = Texts.of(documents["text"])
+    removed = _covered(texts, matches["start"].to_numpy(), matches["length"].to_numpy())
     starts, stops = texts.runs(removed)
     bounds = starts.searchsorted(texts.bounds)
     spans = [starts - np.repeat(texts.bounds[:-1], np.diff(bounds)), stops - starts]
@@ -222,7 +230,8 @@ def _spans(blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[
 
 
 def _bundle(route: dict[str, np.ndarray], **items: np.ndarray | pa.Array) -> pa.Table:
-    """One row for each value of the first `route` column, with its items' numbers in lists and their bytes joined."""
+    """One row for each value of the first `route` column. Its items' numbers become lists, and their bytes are joined
+    and compressed, since the shuffle's own quick codec gains little on scraps of text."""
     destinations = next(iter(route.values()))
     order = np.argsort(destinations, kind="stable")
     bounds = run_bounds(destinations[order])
@@ -232,7 +241,8 @@ def _bundle(route: dict[str, np.ndarray], **items: np.ndarray | pa.Array) -> pa.
             columns[name] = lists_of(values[order], bounds)
         else:
             texts = Texts.of(values.take(order))
-            columns[name] = Texts(texts.data, texts.bounds[bounds]).to_arrow().cast(pa.binary())
+            joined = Texts(texts.data, texts.bounds[bounds]).to_arrow().to_pylist()
+            columns[name] = pa.array(map(zstandard.ZstdCompressor(level=1).compress, joined), pa.binary())
     return pa.table(columns)
 
 
@@ -245,7 +255,8 @@ def _unbundle(rows: pa.Table | pa.RecordBatch) -> pa.Table:
 
 def _unbundle_fragments(rows: pa.RecordBatch) -> pa.Table:
     items = _unbundle(rows.drop_columns("content").append_column("sent", rows["content"].is_valid()))
-    content = Texts(Texts.of(rows["content"]).data, bounds_of(items["length"].to_numpy() * items["sent"].to_numpy()))
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, rows["content"].drop_null().to_pylist()))
+    content = Texts(np.frombuffer(data, np.uint8), bounds_of(items["length"].to_numpy() * items["sent"].to_numpy()))
     return items.append_column("content", pc.if_else(items["sent"], content.to_arrow(), None))
 
 

@@ -34,7 +34,7 @@ class Level:
         order = _merge_order(both)
         behind = np.flatnonzero((order[1:] >= len(self.suffixes)) & (order[:-1] < len(self.suffixes)))
         found = np.zeros(len(both), bool)
-        found[order[behind + 1]] = both[order[behind]] == both[order[behind + 1]]
+        found[order[behind + 1]] = both.take(order[behind]) == both.take(order[behind + 1])
         return found[len(self.suffixes) :]
 
     def merge(self, newer: Level) -> Level:
@@ -49,8 +49,14 @@ def _merge_order(two_sorted_runs: np.ndarray) -> np.ndarray:
     return np.argsort(two_sorted_runs, kind="stable")
 
 
+def _sort_order(strings: np.ndarray) -> np.ndarray:
+    """Sorting by the first eight bytes, as numbers, leaves the slower sort of whole strings little to do."""
+    rough = strings.astype("S8").view(">u8").astype(np.uint64).argsort()
+    return rough[strings.take(rough).argsort(kind="stable")]
+
+
 class IndexFamily:
-    """Levels of 1, 2, 4, ... batches, at most one of each size, so that a batch meets few levels and is seldom moved."""
+    """Levels of 1, 2, 4, ... batches, at most one of each size, so a batch meets few levels and is seldom moved."""
 
     def __init__(self, depth: int):
         self.depth = depth
@@ -65,8 +71,8 @@ class IndexFamily:
         counts = np.maximum(np.diff(texts.bounds) - self.depth + 1, 0)
         suffixes = ranges(texts.bounds[:-1], counts)
         prefixes = _prefixes(texts.data, suffixes, self.depth)
-        order = np.argsort(prefixes, kind="stable")
-        suffixes, prefixes, owners = suffixes[order], prefixes[order], np.repeat(owners, counts)[order]
+        order = _sort_order(prefixes)
+        suffixes, prefixes, owners = suffixes[order], prefixes.take(order), np.repeat(owners, counts)[order]
 
         equal = run_bounds(prefixes)
         firsts, sizes = equal[:-1], np.diff(equal)
