@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.texts import ranges, run_bounds
-from statloom.runtime import materialize
+from statloom.runtime import materialize, shuffle_tasks
 
 
 def sort_into_buckets(items: DataFrame, *order: str) -> DataFrame:
@@ -48,4 +48,6 @@ def pair_tiles(tiles: DataFrame, may_match: Callable[[Column, Column], Column])
     for side in ("left", "right"):
         pairs = pairs.join(tiles.select("tile", "content").toDF(f"{side}_tile", side).hint("merge"), f"{side}_tile")
     alone = tiles.select(F.col("content").alias("left"))
-    return pairs.select("left", "right").unionByName(alone, allowMissingColumns=True)
+    work = pairs.select("left", "right").unionByName(alone, allowMissingColumns=True)
+    # Splitting both sides of a skewed join leaves many nearly empty partitions, which are not worth a task each.
+    return work.coalesce(2 * shuffle_tasks(tiles.sparkSession))
