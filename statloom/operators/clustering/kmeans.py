@@ -103,7 +103,7 @@ class KMeans(IterativeModel):
         self.centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], self.centres)
 
 
-def _cluster_cells(means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def cluster_points(means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """Centres of weighted points, by k-means++ (Arthur and Vassilvitskii 2007) and Lloyd's iterations."""
     model, gaps = KMeans(np.zeros((k, means.shape[1]))), np.full(len(means), np.inf)
     for centre in model.centres if len(means) else ():
@@ -135,6 +135,6 @@ def best_kmeans(
     """
     ks, (sizes, sums) = list(ks), cell_totals(matrix, cells)
     generators = ((k, np.random.default_rng([seed, k, i])) for i in range(starts) for k in ks)
-    fitted = matrix.fit([KMeans(_cluster_cells(sums / sizes[:, None], sizes, k, rng)) for k, rng in generators])
+    fitted = matrix.fit([KMeans(cluster_points(sums / sizes[:, None], sizes, k, rng)) for k, rng in generators])
     # Starts that end in the same clustering differ by rounding only, which must not decide between them.
     return {k: min(fitted[i :: len(ks)], key=lambda run: np.float32(run.wss)) for i, k in enumerate(ks)}

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import shuffle_digest
-from statloom.operators.joins import join_one_to_one
+from statloom.operators.joins import broadcast_if_small, join_one_to_one
 from statloom.operators.learning.blocks import BLOCK_COLUMNS, Block, IterativeModel
 from statloom.operators.learning.resampling import Split, add_growth_order, assign_folds
 from statloom.operators.ordering import shuffled_positions
 from statloom.operators.partials import add, aggregate_partials, map_batches, pack, runs_of, unpack
-from statloom.runtime import materialize, parallelism, task_count, union_all
+from statloom.runtime import local_frame, materialize, parallelism, task_count, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -90,13 +90,6 @@ class SampleMatrix:
     def block_of(self, sample_id: Column) -> Column:
         return _block_of(sample_id, self.blocks)
 
-    def subset(self, condition: Column | str) -> SampleMatrix:
-        """The samples that meet a condition, in blocks of the same size."""
-        frame = self.frame.where(condition)
-        rows = frame.count()
-        blocks = max(1, round(self.blocks * rows / max(self.rows, 1)))
-        return SampleMatrix(_in_blocks(frame, blocks), rows, self.width, blocks)
-
     def draw(self, rows: int) -> Block:
         """A repeatable random sample of a fixed size, in random order."""
 
@@ -132,37 +125,37 @@ class SampleMatrix:
 
         return union_all(one_pass(lanes) for lanes in self._passes(items, self.blocks))
 
-    def map_pairs(
-        self, queries: SampleMatrix, items: Sequence[Item], compute: Callable[[Item, Block, Block], tuple], schema: str
+    def map_visits(
+        self,
+        route: Callable[[Block], np.ndarray],
+        items: Sequence[Item],
+        compute: Callable[[Item, Block, Block], tuple],
+        schema: str,
     ) -> DataFrame:
-        """`map` over each block of `queries`, this matrix or a `subset` of it, with each block of this matrix.
+        """`map` over the pairs of a block of a cell's visitors and a block of its residents.
 
-        Exact neighbour searches need that. The grid of block pairs is cut into square tiles of bounded size, and a
+        `route` marks, by (sample, cell, role), the cells that a sample resides in (role 0) and visits (role 1). Each
+        cell's grid of block pairs is cut into square tiles of bounded size, so a crowded cell takes many tasks, and a
         sample is sent once to each tile of its row or column.
         """
-        side = min(BLOCKS_PER_TASK, max(1, math.isqrt(queries.blocks * self.blocks // parallelism(self.spark))))
-        rows = math.ceil(queries.blocks / side)
-        columns = math.ceil(self.blocks / side)
-
-        def send(frame: DataFrame, copies: int, tile: str, place: str) -> DataFrame:
-            sent = frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            return sent.selectExpr(f"{tile} as tile", f"{place} as place", *BLOCK_COLUMNS)
-
-        asking = send(queries.frame, columns, f"block % {rows} * {columns}L + copy", f"block div {rows}")
-        answering = send(self.frame, rows, f"copy * {columns}L + block % {columns}", f"{side} + block div {columns}")
+        (members,) = self.summarize([route], lambda route, block: route(block).sum(axis=0))
+        blocks = np.maximum(-(-members * self.blocks // max(self.rows, 1)), 1)
+        side = min(BLOCKS_PER_TASK, max(1, math.isqrt(blocks.prod(axis=1).sum() // parallelism(self.spark))))
+        grids = -(-blocks // side)
+        sent, count = self._in_tiles(route, blocks, grids, side), int(grids.prod(axis=1).sum())
 
         def one_pass(lanes: list[bytes]) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-                for tile, home, other in _meet(batches, side):
-                    yield from (compute(item, home, other) for _, item in unpack(lanes[tile % len(lanes)]))
+                for tile, visitors, residents in _meet(batches, side):
+                    yield from (compute(item, visitors, residents) for _, item in unpack(lanes[tile % len(lanes)]))
 
-            tasks = min(rows * columns * len(lanes), MAX_TILE_TASKS)
-            copies = asking.union(answering).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(len(lanes) - 1))))
+            tasks = min(count * len(lanes), MAX_TILE_TASKS)
+            copies = sent.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(len(lanes) - 1))))
             slots = copies.selectExpr(f"(tile * {len(lanes)} + lane) * {2 * side} + place as slot", *BLOCK_COLUMNS)
             tiles = slots.repartitionById(tasks, F.expr(f"int(slot div {2 * side} % {tasks})"))
             return map_batches(tiles.sortWithinPartitions("slot", "sample_id"), run, schema, columnar=True)
 
-        return union_all(map(one_pass, self._passes(items, rows * columns)))
+        return union_all(map(one_pass, self._passes(items, count)))
 
     def summarize(
         self,
@@ -202,6 +195,36 @@ class SampleMatrix:
             self.statistics |= {(name, split): value for split, value in zip(missing, compute(missing), strict=True)}
         return {split: self.statistics[name, split] for split in splits}
 
+    def _in_tiles(self, route: Callable, blocks: np.ndarray, grids: np.ndarray, side: int) -> DataFrame:
+        """Samples with the `tile` and the `place` there that each is sent to. `blocks` counts the blocks by (cell,
+        role), and `grids` the tiles along that side."""
+
+        def with_stays(route: Callable, block: Block) -> tuple:
+            rows, cells, roles = np.nonzero(route(block))
+            stays = pa.StructArray.from_arrays([cells, roles == 1], ["cell", "visiting"])
+            bounds = np.int32(rows.searchsorted(np.arange(len(block.ids) + 1)))
+            return block.ids, block.y, block.x, block.folds, block.entry, pa.ListArray.from_arrays(bounds, stays)
+
+        columns = ", ".join(map(" ".join, self.frame.select(*BLOCK_COLUMNS).dtypes))
+        routed = self.map([route], with_stays, f"{columns}, stays array<struct<cell int, visiting boolean>>")
+        tiles = grids.prod(axis=1)
+        layout = local_frame(
+            self.spark,
+            np.column_stack([np.arange(len(tiles)), tiles.cumsum() - tiles, blocks, grids]).tolist(),
+            "cell int, first_tile bigint, resident_blocks int, visitor_blocks int, columns bigint, rows bigint",
+        )
+        return (
+            routed.select(F.inline("stays"), *BLOCK_COLUMNS)
+            .join(broadcast_if_small(layout, len(tiles)), "cell")
+            .withColumn("block", F.expr("pmod(hash(sample_id), if(visiting, visitor_blocks, resident_blocks))"))
+            .withColumn("copy", F.expr("explode(sequence(0, if(visiting, columns, rows) - 1))"))
+            .selectExpr(
+                "first_tile + if(visiting, block % rows * columns + copy, copy * columns + block % columns) as tile",
+                f"if(visiting, block div rows, {side} + block div columns) as place",
+                *BLOCK_COLUMNS,
+            )
+        )
+
     def _totals(self, lanes: list[bytes], measure: Callable, finish: Callable) -> DataFrame:
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             return (((index,), measure(item, block)) for index, item, block in _visit(batches, lanes))
@@ -253,15 +276,15 @@ def _visit(batches: Iterator[pa.RecordBatch], lanes: list[bytes]) -> Iterator[tu
 
 
 def _meet(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[int, Block, Block]]:
-    """Hold a tile's query blocks, which come first, while its other blocks stream past."""
+    """Hold a tile's blocks of visitors, which come first, while its blocks of residents stream past."""
     for number, tile in itertools.groupby(runs_of(batches, "slot"), lambda run: run[0] // (2 * side)):
-        homes = []
+        held = []
         for slot, table in tile:
             block = Block.from_arrow(table)
             if slot % (2 * side) < side:
-                homes.append(block)
+                held.append(block)
             else:
-                yield from ((number, home, block) for home in homes)
+                yield from ((number, visitors, block) for visitors in held)
 
 
 def _measured(model: IterativeModel, block: Block) -> Any:

@@ -1,21 +1,24 @@
 """Exact nearest-neighbour joins in many dimensions.
 
-No index helps there, so every block of queries meets every block of candidates. Distances never leave a task: it
-emits only its k best per query, and a window keeps the k best overall.
+Samples reside in cells, and a query visits only the cells that can hold one of its neighbours (Lu et al. 2012). That
+spares most pairs if the samples form clusters or have few dimensions, and none if they fill many dimensions evenly.
+Distances never leave a task: it emits only its k best per query, and a window keeps the k best overall.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.special import ratio
+from statloom.operators.clustering.kmeans import cluster_points, nearest_centres
 from statloom.operators.learning.blocks import Block
-from statloom.operators.learning.matrix import SampleMatrix
+from statloom.operators.learning.matrix import BLOCKS_PER_TASK, SampleMatrix
 from statloom.operators.learning.resampling import Split
 from statloom.operators.ordering import TIE_DECIMALS, best_per_group
 from statloom.operators.scaling import Scaler
@@ -23,6 +26,11 @@ from statloom.runtime import parallelism
 
 # Distances that are held at a time.
 SLAB = 1 << 20
+# Every task gets the cells and their witnesses. Their numbers bear on how much is pruned, never on the result.
+MAX_CELLS = 256
+WITNESSES_PER_CELL = 64
+# Bounds are widened by this much, which exceeds both their rounding error and the gap between tied distances.
+SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -39,6 +47,13 @@ class Search:
     among_themselves: bool = False
     label: bool | None = None
 
+    def queries(self, block: Block) -> np.ndarray:
+        return (block.train if self.among_themselves else block.test)(self.split)
+
+    def candidates(self, block: Block) -> np.ndarray:
+        rows = block.train(self.split)
+        return rows if self.label is None else rows[block.y[rows] == self.label]
+
 
 def _first_copies(rows: np.ndarray, k: int) -> np.ndarray:
     """The indices of all rows but those with k identical rows before them, which can never be among the k nearest."""
@@ -94,12 +109,71 @@ def nearest_rows(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[n
     return found, distances
 
 
+@dataclass(frozen=True)
+class _Radii:
+    """By (search, cell), how far the cell's candidates lie from its centre at most; minus infinity if it has none."""
+
+    values: np.ndarray
+
+    def __add__(self, other: _Radii) -> _Radii:
+        return _Radii(np.maximum(self.values, other.values))
+
+
+class Cells:
+    """k-means cells that serve several searches, each of which sees a cell as a ball in its own space.
+
+    The *witnesses* are a random draw of samples. They place the centres, and a query's k-th nearest among them bounds
+    the distance of its k-th nearest overall. A ball that lies beyond that bound need not be visited.
+    """
+
+    def __init__(self, matrix: SampleMatrix, searches: Sequence[Search], count: int):
+        self.searches, self.witnesses = searches, matrix.draw(WITNESSES_PER_CELL * count)
+        self.weights = np.zeros((len(searches), matrix.width))
+        for weights, search in zip(self.weights, searches):
+            weights[search.scaler.features] = ratio(1.0, search.scaler.scale, default=0) ** 2
+        x, scale = self.witnesses.x, ratio(1.0, np.sqrt(self.weights.mean(axis=0)), default=0)
+        self.space = Scaler(np.arange(matrix.width), x.sum(axis=0) / max(len(x), 1), scale)
+        centres = cluster_points(self.space.apply(x), np.ones(len(x), int), count, np.random.default_rng(0))
+        self.centres = self.space.centre + centres * scale
+        (self.radii,) = matrix.summarize([self], Cells._measure)
+
+    def route(self, block: Block) -> np.ndarray:
+        """Where each sample resides and visits, as `SampleMatrix.map_visits` takes it."""
+        homes, stays = self._homes(block), np.zeros((len(block.ids), len(self.centres), 2), bool)
+        resides, visits = stays[..., 0], stays[..., 1]
+        for search, radii in zip(self.searches, self.radii.values):
+            candidates, queries = search.candidates(block), search.queries(block)
+            resides[candidates, homes[candidates]] = visits[queries, homes[queries]] = True
+            queries = queries[~visits[queries].all(axis=1)]
+            visits[queries] |= self._within_reach(search, search.scaler.apply(block.x, queries), radii)
+        return stays
+
+    def _homes(self, block: Block) -> np.ndarray:
+        return nearest_centres(self.space.apply(block.x), self.space.apply(self.centres))
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _measure(self, block: Block) -> _Radii:
+        homes, radii = self._homes(block), np.full((len(self.searches), len(self.centres)), -np.inf)
+        distances = np.sqrt(self.weights @ np.square(block.x - self.centres[homes]).T)
+        for search, own, distance in zip(self.searches, radii, distances):
+            rows = search.candidates(block)
+            np.maximum.at(own, homes[rows], distance[rows])
+        return _Radii(radii)
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _within_reach(self, search: Search, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        k, centres = search.k + search.among_themselves, search.scaler.apply(self.centres)
+        witnesses = search.scaler.apply(self.witnesses.x, search.candidates(self.witnesses))
+        bound = nearest_rows(queries, witnesses, k)[1][:, -1:] if len(witnesses) >= k else np.inf
+        norms = np.vecdot(queries, queries)[:, None] + np.vecdot(centres, centres)
+        apart = np.sqrt(np.maximum((1 - SLACK) * norms - 2 * queries @ centres.T, 0))
+        # Written as a negation, so that a bound that overflowed to NaN rules nothing out.
+        return ~(apart > (1 + SLACK) * (bound + radii) + SLACK)
+
+
 def _search_blocks(item: tuple[int, Search, int, int], home: Block, other: Block) -> tuple:
     number, search, part, parts = item
-    queries = (home.train if search.among_themselves else home.test)(search.split)[part::parts]
-    candidates = other.train(search.split)
-    if search.label is not None:
-        candidates = candidates[other.y[candidates] == search.label]
+    queries, candidates = search.queries(home)[part::parts], search.candidates(other)
     points = search.scaler.apply(home.x, queries), search.scaler.apply(other.x, candidates)
     found, distance = nearest_rows(*points, search.k + search.among_themselves)
     wanted = home.ids[queries, None] != other.ids[candidates[found]]
@@ -110,20 +184,20 @@ def _search_blocks(item: tuple[int, Search, int, int], home: Block, other: Block
     return number, search.k, *ids, distance[query, place]
 
 
-def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search], queries: SampleMatrix | None = None) -> DataFrame:
+def knn_join(matrix: SampleMatrix, searches: Mapping[int, Search], cells: int | None = None) -> DataFrame:
     """`(search, sample_id, positive, neighbour_id, neighbour_positive, distance, rank)` for numbered searches.
 
-    Tied distances go to the lower `neighbour_id`. If only a few samples are ever queries, passing that subset of the
-    matrix as `queries` saves most of the shuffle.
+    Tied distances go to the lower `neighbour_id`. The result does not depend on the number of `cells`. More of them
+    prune more, but lengthen the shuffle where nothing can be pruned, so by default a cell is about as large as a tile.
     """
-    queries, cores = queries or matrix, parallelism(matrix.spark)
-    meetings = len(searches) * queries.blocks * matrix.blocks
+    index = Cells(matrix, list(searches.values()), min(cells or math.ceil(matrix.blocks / BLOCKS_PER_TASK), MAX_CELLS))
+    meetings, cores = len(searches) * matrix.blocks, parallelism(matrix.spark)
     parts = cores // math.gcd(cores, meetings) if meetings < 2 * cores else 1
     items = [(number, search, part, parts) for number, search in searches.items() for part in range(parts)]
     schema = (
         "search int, k int, sample_id bigint, positive boolean, "
         "neighbour_id bigint, neighbour_positive boolean, distance double"
     )
-    nearest = matrix.map_pairs(queries, items, _search_blocks, schema)
+    nearest = matrix.map_visits(index.route, items, _search_blocks, schema)
     order, most = [F.round("distance", TIE_DECIMALS), "neighbour_id"], max(search.k for search in searches.values())
     return best_per_group(nearest, ["search", "sample_id"], order, most).where("rank <= k").drop("k")
