@@ -103,8 +103,8 @@ class KMeans(IterativeModel):
         self.centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], self.centres)
 
 
-def cluster_points(means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Centres of weighted points, by k-means++ (Arthur and Vassilvitskii 2007) and Lloyd's iterations."""
+def cluster_points(means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator) -> KMeans:
+    """Clusters of weighted points, by k-means++ (Arthur and Vassilvitskii 2007) and Lloyd's iterations."""
     model, gaps = KMeans(np.zeros((k, means.shape[1]))), np.full(len(means), np.inf)
     for centre in model.centres if len(means) else ():
         odds = gaps * sizes if 0 < gaps.sum() < np.inf else sizes
@@ -112,7 +112,7 @@ def cluster_points(means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.
         gaps = np.minimum(gaps, np.square(means - centre).sum(axis=1))
     while not model.done:
         model.update(model.measure_points(means, sizes))
-    return model.centres
+    return model
 
 
 def cell_totals(matrix: SampleMatrix, cells: int, expand: Callable[[np.ndarray], np.ndarray] = np.asarray) -> tuple:
@@ -126,6 +126,25 @@ def cell_totals(matrix: SampleMatrix, cells: int, expand: Callable[[np.ndarray],
     return sizes[sizes > 0], sums[sizes > 0]
 
 
+def _cell_clusterings(matrix: SampleMatrix, ks: list[int], starts: int, seed: int, cells: int) -> list[KMeans]:
+    sizes, sums = cell_totals(matrix, cells)
+    generators = ((k, np.random.default_rng([seed, k, i])) for i in range(starts) for k in ks)
+    return [cluster_points(sums / sizes[:, None], sizes, k, rng) for k, rng in generators]
+
+
+def _best_runs(runs: list[KMeans], ks: list[int]) -> dict[int, KMeans]:
+    # Starts that end in the same clustering differ by rounding only, which must not decide between them.
+    return {k: min(runs[i :: len(ks)], key=lambda run: np.float32(run.wss)) for i, k in enumerate(ks)}
+
+
+def rough_kmeans(
+    matrix: SampleMatrix, ks: Iterable[int], starts: int = 10, seed: int = 0, cells: int = 2048
+) -> dict[int, KMeans]:
+    """`best_kmeans` with every cell kept whole, which takes no pass per iteration and will do to start other fits."""
+    ks = list(ks)
+    return _best_runs(_cell_clusterings(matrix, ks, starts, seed, cells), ks)
+
+
 def best_kmeans(
     matrix: SampleMatrix, ks: Iterable[int], starts: int = 10, seed: int = 0, cells: int = 2048
 ) -> dict[int, KMeans]:
@@ -133,8 +152,6 @@ def best_kmeans(
 
     The starts are made from `cells` cells that hold all samples, and are then iterated on the samples themselves.
     """
-    ks, (sizes, sums) = list(ks), cell_totals(matrix, cells)
-    generators = ((k, np.random.default_rng([seed, k, i])) for i in range(starts) for k in ks)
-    fitted = matrix.fit([KMeans(cluster_points(sums / sizes[:, None], sizes, k, rng)) for k, rng in generators])
-    # Starts that end in the same clustering differ by rounding only, which must not decide between them.
-    return {k: min(fitted[i :: len(ks)], key=lambda run: np.float32(run.wss)) for i, k in enumerate(ks)}
+    ks = list(ks)
+    rough = _cell_clusterings(matrix, ks, starts, seed, cells)
+    return _best_runs(matrix.fit([KMeans(run.centres) for run in rough]), ks)

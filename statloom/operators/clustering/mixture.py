@@ -20,6 +20,7 @@ import numpy as np
 from statloom.operators.clustering.kmeans import KMeans, cell_totals, nearest_centres
 from statloom.operators.learning.blocks import Block, IterativeModel
 from statloom.operators.learning.matrix import SampleMatrix
+from statloom.operators.partials import map_models
 from statloom.runtime import ConvergenceError
 
 FAMILIES = ("EII", "VII", "EEI", "VEI", "EVI", "VVI", "EEE", "VEE", "EVE", "VVE", "EEV", "VEV", "EVV", "VVV")
@@ -208,7 +209,8 @@ def fit_mixtures(
     in order of falling weight.
     """
     _, cell_sums = cell_totals(matrix, cells, lambda x: _monomials(x).T)
-    fits = matrix.fit([_start(family, start.centres, cell_sums) for family in families for start in starts.values()])
+    wanted = [(family, start.centres) for family in families for start in starts.values()]
+    fits = matrix.fit(map_models(matrix.spark, lambda item: _start(*item, cell_sums), wanted))
     ranked, level = [], math.inf
     for fit in sorted((fit for fit in fits if not fit.singular), key=lambda fit: -fit.bic):
         fit.sort_components()

@@ -133,8 +133,8 @@ class Cells:
             weights[search.scaler.features] = ratio(1.0, search.scaler.scale, default=0) ** 2
         x, scale = self.witnesses.x, ratio(1.0, np.sqrt(self.weights.mean(axis=0)), default=0)
         self.space = Scaler(np.arange(matrix.width), x.sum(axis=0) / max(len(x), 1), scale)
-        centres = cluster_points(self.space.apply(x), np.ones(len(x), int), count, np.random.default_rng(0))
-        self.centres = self.space.centre + centres * scale
+        clusters = cluster_points(self.space.apply(x), np.ones(len(x), int), count, np.random.default_rng(0))
+        self.centres = self.space.centre + clusters.centres * scale
         (self.radii,) = matrix.summarize([self], Cells._measure)
 
     def route(self, block: Block) -> np.ndarray:

@@ -16,7 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from statloom.functions.arrays import as_array_column
 from statloom.runtime import SizeLimitError, arrow_batch, arrow_schema, parallelism, retain_freed_memory, ship_package
@@ -114,6 +114,17 @@ def map_rows(
     return map_batches(frame, lambda batches: transform(rows_of(batches)), schema, columnar)
 
 
+def map_models(spark: SparkSession, compute: Callable[[Any], Any], items: Sequence) -> list:
+    """`compute` of each of a few model-sized items, in order, with the work shared among the executors."""
+
+    def run(rows: Iterator[dict]) -> Iterator[tuple]:
+        return ((row["id"], pack(compute(items[row["id"]]))) for row in rows)
+
+    numbers = spark.range(len(items)).repartition(parallelism(spark))
+    results = map_rows(numbers, run, "item int, result binary").toArrow().sort_by("item")
+    return list(map(unpack, results["result"].to_pylist()))
+
+
 def runs_of(batches: Iterable[pa.RecordBatch], key: str, limit: float = math.inf) -> Iterator[tuple[int, pa.Table]]:
     """Regroup batches that are sorted by the integer column `key` into one table, of at most `limit` rows, per key."""
 

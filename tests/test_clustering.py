@@ -8,7 +8,7 @@ import pytest
 
 from statloom.operators.clustering.descriptions import convex_hulls
 from statloom.operators.clustering.hierarchy import agglomerate, approximate_ward, group_linkage
-from statloom.operators.clustering.kmeans import KMeans, best_kmeans
+from statloom.operators.clustering.kmeans import KMeans, best_kmeans, rough_kmeans
 from statloom.operators.clustering.microclusters import silhouettes
 from statloom.operators.clustering.mixture import TOLERANCE, fit_mixtures
 from statloom.operators.learning.matrix import SampleMatrix
@@ -218,7 +218,7 @@ def test_a_fit_that_runs_out_of_steps_fails(blobs, monkeypatch):
 def test_more_steps_hardly_improve_any_mixture(spark, cohort):
     matrix = matrix_of(spark, brute.load(cohort).panel)
     everything = matrix.draw(matrix.rows)
-    for fit in fit_mixtures(matrix, best_kmeans(matrix, clusters.MIXTURE_COMPONENTS)):
+    for fit in fit_mixtures(matrix, rough_kmeans(matrix, clusters.MIXTURE_COMPONENTS)):
         reported = fit.loglik
         for _ in range(50):
             sums, loglik = fit.measure(everything)
