@@ -7,7 +7,7 @@ from statloom.llm import jobs
 from statloom.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
 from statloom.runtime import local_frame
 from statloom.sources.store import ResultStore
-from tests.llm.corpus import as_documents, awkward_documents, frame, prose, words_of
+from tests.llm.corpus import as_documents, awkward_documents, frame, prose, tuples, words_of
 from tests.llm.test_packing import plain_pieces
 
 COLUMNS = {
@@ -52,6 +52,14 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_tables, jo
     assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[job] and result.collect() == []
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
+def test_a_stage_ignores_extra_columns_and_the_order_of_rows(spark, empty_tables, stage):
+    rows = awkward_documents()
+    plain = stage(spark, local_frame(spark, rows[::-1], SCHEMAS["documents"]), empty_tables)
+    cluttered = stage(spark, frame(spark, rows), empty_tables)
+    assert cluttered.columns == plain.columns and tuples(cluttered) == tuples(plain) != Counter()
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     # "zork" stands in for an insult, made up for the test.
     rows = awkward_documents() + as_documents((prose(n, 60) + " zork" * (n % 2 * 3) for n in range(2000, 2100)), 2000)

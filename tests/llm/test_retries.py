@@ -5,8 +5,10 @@ import pytest
 from statloom.llm import jobs
 from tests.llm.corpus import tuples
 
+RETRIED = [jobs.page_main_text, jobs.embedding_duplicates, jobs.warc_round_trip, jobs.sequence_packing]
 
-@pytest.mark.parametrize("job", [jobs.warc_round_trip, jobs.sequence_packing], ids=lambda job: job.__name__)
+
+@pytest.mark.parametrize("job", RETRIED, ids=lambda job: job.__name__)
 def test_results_survive_failing_tasks(request, spark, sample, job):
     expected = tuples(job(spark, sample))
     failures = request.getfixturevalue("failing_tasks")
