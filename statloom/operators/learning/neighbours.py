@@ -31,6 +31,8 @@ MAX_CELLS = 256
 WITNESSES_PER_CELL = 64
 # Bounds are widened by this much, which exceeds both their rounding error and the gap between tied distances.
 SLACK = 1e-6
+# When samples are dealt to cells, scaled values count as no larger than this, so that their squares stay finite.
+FARTHEST = 1e100
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,7 @@ class Cells:
             weights[search.scaler.features] = ratio(1.0, search.scaler.scale, default=0) ** 2
         x, scale = self.witnesses.x, ratio(1.0, np.sqrt(self.weights.mean(axis=0)), default=0)
         self.space = Scaler(np.arange(matrix.width), x.sum(axis=0) / max(len(x), 1), scale)
-        clusters = cluster_points(self.space.apply(x), np.ones(len(x), int), count, np.random.default_rng(0))
+        clusters = cluster_points(self._placed(x), np.ones(len(x), int), count, np.random.default_rng(0))
         self.centres = self.space.centre + clusters.centres * scale
         (self.radii,) = matrix.summarize([self], Cells._measure)
 
@@ -148,8 +150,12 @@ class Cells:
             visits[queries] |= self._within_reach(search, search.scaler.apply(block.x, queries), radii)
         return stays
 
+    @np.errstate(over="ignore")
+    def _placed(self, x: np.ndarray) -> np.ndarray:
+        return self.space.apply(x).clip(-FARTHEST, FARTHEST)
+
     def _homes(self, block: Block) -> np.ndarray:
-        return nearest_centres(self.space.apply(block.x), self.space.apply(self.centres))
+        return nearest_centres(self._placed(block.x), self._placed(self.centres))
 
     @np.errstate(over="ignore", invalid="ignore")
     def _measure(self, block: Block) -> _Radii:

@@ -57,6 +57,16 @@ def test_pruning_loses_no_neighbour(spark, make):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_a_query_whose_distances_overflow_disturbs_no_other(spark):
+    x = clustered()
+    search = Search(Split(held_out=(1,)), Moments.of(x).scaler(), 3)
+    expected = [row for row in brute_force(x, search) if row[0] >= 30]
+    x[:30:3, 0] = 1e200
+    found = knn_join(lay_out(spark, x), {0: search}, cells=CLUSTERS).select("sample_id", "rank", "neighbour_id")
+    rows = sorted(map(tuple, found.collect()))
+    assert len(rows) == ROWS and rows[30:] == expected
+
+
 def test_clustered_samples_meet_little_more_than_their_own_cluster(spark):
     x = clustered()
     matrix = lay_out(spark, x)
