@@ -4,6 +4,9 @@ A text's passages are its lines, its paragraphs and the whole of it, so that one
 licence files are all found. Two bounds spare nearly all comparisons without losing a match. A passage of `a` bigrams
 can reach coefficient `t` with a template of `b` only if `t / (2 - t) <= a / b <= (2 - t) / t`. And it must then share
 at least `b * t / (2 - t)` of them, so it cannot lack all of a set of cues that is larger than the rest.
+
+Wording that is embedded in other text fills no such passage. It is found in windows: runs of as many words as a
+template has, across any breaks. The second bound spares the windows with too few of the template's bigrams.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.licence_templates import TEMPLATES
@@ -29,10 +32,13 @@ def normal_words(text: Column) -> Column:
     return F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
 
 
 def _with_bigrams(frame: DataFrame, text: str) -> DataFrame:
@@ -68,28 +74,36 @@ def _size_class(size: Column) -> Column:
     return F.floor(4 * F.log2(F.greatest(size, F.lit(1))))
 
 
-def licence_matches(
-    documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
-) -> DataFrame:
-    """`(doc_id, passage, licence, dice)` for each passage of `(doc_id, text)` that reaches `threshold` with one of the
-    `(licence, wording)` templates. A passage gets its best licence, and of equally good ones the first by name."""
+def _known_templates(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
+) -> tuple[DataFrame, list[str], int]:
+    """The templates with the `least` and `most` bigrams of a match, their cues, and the longest one's word count."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise SizeLimitError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
     listed = F.lit(json.dumps([{"licence": licence, "wording": wording} for licence, wording in templates]))
     listed = F.inline(F.from_json(listed, "array<struct<licence string, wording string>>"))
-    one_row = documents.sparkSession.range(0, 1, numPartitions=1)
-    known = _with_bigrams(one_row.select(listed), "wording").where("size > 0")
-    cues = cue_bigrams((row.bigrams for row in known.select("bigrams").collect()), threshold)
+    known = _with_bigrams(spark.range(0, 1, numPartitions=1).select(listed), "wording").where("size > 0")
+    rows = known.select("bigrams", F.size("words").alias("length")).collect()
+    cues = cue_bigrams((row.bigrams for row in rows), threshold)
     ratio = threshold / (2 - threshold)
-    least, most = F.ceil(F.col("size") * ratio - _SLACK), F.floor(F.col("size") / ratio + _SLACK)
+    bounds = {"least": F.ceil(F.col("size") * ratio - _SLACK), "most": F.floor(F.col("size") / ratio + _SLACK)}
+    return known.withColumns(bounds), cues, max((row.length for row in rows), default=1)
+
+
+def licence_matches(
+    documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
+    """`(doc_id, passage, licence, dice)` for each passage of `(doc_id, text)` that reaches `threshold` with one of the
+    `(licence, wording)` templates. A passage gets its best licence, and of equally good ones the first by name."""
+    known, cues, _ = _known_templates(documents.sparkSession, templates, threshold)
     candidates = known.select(
         "licence",
         F.col("bigrams").alias("template"),
-        least.alias("least"),
-        most.alias("most"),
-        F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size_class"),
+        "least",
+        "most",
+        F.explode(F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))).alias("size_class"),
     )
 
     has_cue = _has_cue(F.col("passage"), cues)
@@ -107,16 +121,114 @@ def licence_matches(
     )
 
 
+def _stretches(documents: DataFrame, cues: Sequence[str], stride: int) -> DataFrame:
+    """The `pairs` of words from every `stride`-th `offset` of a text that has `total` of them, so that no later row
+    carries a whole text. They reach twice that far, and so hold every window that starts before the next offset."""
+    texts = documents.where(_has_cue(F.col("text"), cues)).select(
+        "doc_id",
+        F.sha2("text", 256).alias("digest"),
+        F.explode(F.transform(F.array(normal_words(F.col("text"))), _pairs)).alias("all_pairs"),
+    )
+
+    def stretch(offset: Column) -> Column:
+        pairs = F.slice("all_pairs", offset + 1, 2 * stride)
+        return F.struct(offset.alias("offset"), F.size("all_pairs").alias("total"), pairs.alias("pairs"))
+
+    offsets = F.sequence(F.lit(0), F.size("all_pairs"), F.lit(stride))
+    return texts.select("doc_id", "digest", F.inline(F.transform(offsets, stretch)))
+
+
+def _scored_windows(candidates: DataFrame, stride: int) -> DataFrame:
+    """The windows of `width` pairs that start in a stretch and have at `least` so many pairs of its `template`."""
+    hits, width = F.col("hits"), F.least("width", "total")
+    last_start = F.least(F.lit(stride - 1), F.col("total") - width - F.col("offset"))
+
+    def starts_with_first_hit(hit: Column, rank: Column) -> Column:
+        needed = F.get(hits, rank + F.col("least").cast("int") - 1)
+        low, high = F.greatest(F.get(hits, rank - 1) + 1, needed - width + 1, F.lit(0)), F.least(hit, last_start)
+        return F.when(needed.isNotNull() & (low <= high), F.sequence(low, high))
+
+    def scored(start: Column) -> Column:
+        pairs = F.slice("pairs", start + 1, width)
+        dice = 2 * F.size(F.array_intersect(pairs, "template")) / (F.size(F.array_distinct(pairs)) + F.size("template"))
+        return F.struct((F.col("offset") + start).alias("start"), (width + 1).alias("length"), dice.alias("dice"))
+
+    places = F.transform("pairs", lambda pair, place: F.when(F.array_contains("template", pair), place))
+    starts = F.flatten(F.array_compact(F.transform(hits, starts_with_first_hit)))
+    located = candidates.withColumn("hits", F.explode(F.array(F.array_compact(places))))
+    return located.select("doc_id", "digest", "licence", F.inline(F.transform(starts, scored)))
+
+
+def _best_windows(windows: DataFrame) -> DataFrame:
+    """Take the windows of each run of overlapping ones best first, and skip those that read a taken one again."""
+
+    def take(taken: Column, window: Column) -> Column:
+        def is_read_again(other: Column) -> Column:
+            shared = F.least(window["end"], other["end"]) - F.greatest(window["start"], other["start"])
+            return 2 * shared > F.greatest(window["length"], other["length"])
+
+        return F.when(F.exists(taken, is_read_again), taken).otherwise(F.concat(F.array(window), taken))
+
+    in_order = Window.partitionBy("doc_id", "digest").orderBy("start")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    rank = F.struct(-F.col("dice"), -F.col("length"), "licence", "start", "end", "length", "dice")
+    return (
+        windows.withColumn("end", F.col("start") + F.col("length"))
+        .withColumn("opens_run", F.col("start") >= reached)
+        .withColumn("run", F.count_if("opens_run").over(in_order))
+        .groupBy("doc_id", "digest", "run")
+        .agg(F.sort_array(F.collect_set(rank)).alias("ranked"))
+        .select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 1), take)))
+        .select("doc_id", "start", "length", "licence", "dice")
+    )
+
+
+def embedded_matches(
+    documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
+    """`(doc_id, start, length, licence, dice)` for the windows of `(doc_id, text)` that reach `threshold` with a
+    template of their length. Places count `normal_words` from 0, and a text shorter than a template is one window.
+
+    Related licences differ in a few words, so one wording matches several, at several shifts. Of windows that share
+    more than half of the words of each, the best is given: by coefficient, then length, then name, then place.
+    """
+    known, cues, stride = _known_templates(documents.sparkSession, templates, threshold)
+
+    def cues_among(bigrams: str) -> Column:
+        return F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(cues)))
+
+    by_cue = known.select(
+        "licence",
+        F.col("bigrams").alias("template"),
+        "least",
+        (F.size("words") - 1).alias("width"),
+        F.explode(cues_among("bigrams")).alias("cue"),
+    )
+    is_first_cue = F.col("cue") == F.array_min(F.array_intersect("cues", "template"))
+    candidates = (
+        _stretches(documents, cues, stride)
+        .withColumn("cues", F.explode(F.array(cues_among("pairs"))))
+        .withColumn("cue", F.explode("cues"))
+        .join(F.broadcast(by_cue), "cue")
+        .where(is_first_cue & (F.size(F.array_intersect("pairs", "template")) >= F.col("least")))
+    )
+    return _best_windows(_scored_windows(candidates, stride).where(F.col("dice") >= threshold))
+
+
 def scan_licences(
     documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """One row per `doc_id`: its best `licence` and `dice` from `licence_matches`, and all its `licences`, sorted.
+    """One row per `doc_id`: its best `licence` and `dice` from `licence_matches` and `embedded_matches`, and all its
+    `licences`, sorted. Of equally good matches a passage goes before a window, and a long window before a short one.
 
     A document without a match, as a null or empty one, has nulls and an empty list. Rows that share an id, or that
     all lack one, are scanned as one document.
     """
-    matches = licence_matches(documents, templates, threshold).drop("passage")
-    best = F.min(F.when(F.isnotnull("licence"), F.struct(-F.col("dice"), "licence")))
+    passages = licence_matches(documents, templates, threshold).drop("passage")
+    windows = embedded_matches(documents, templates, threshold).drop("start")
+    matches = passages.unionByName(windows, allowMissingColumns=True)
+    rank = F.struct(-F.col("dice"), F.isnotnull("length"), -F.col("length"), "licence")
+    best = F.min(F.when(F.isnotnull("licence"), rank))
     return (
         matches.unionByName(documents.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
