@@ -4,13 +4,14 @@ A token is a tag or a text block on its path in the page. Tokens that occur equa
 on many of its pages, form a class: they come from one part of the host's template. A class is valid if its tags keep
 one order and always lie in the same gap of another class, and the valid classes nest into the template. The gaps
 between their tags are the slots that each page fills. Text that belongs to a class is boilerplate, slots that hold
-mostly links are menus, and the main text is what fills the part of the template whose slots hold the most text.
+mostly links are menus, and the main text is what fills the part of the template whose slots hold the most text,
+with the parts beside it that continue it.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -84,13 +85,25 @@ class Template:
             chars, link_chars = self.slots.get(slots[place], (len(block.text), block.link_chars))
             if link_chars <= MAX_LINK_SHARE * chars or block.element.name in PROSE and block.element.in_article:
                 filled.append((block, chars - link_chars + 1))
-        inside = {_main_element(page, filled)}
-        inside.update(element for element in page.elements if element.parent in inside)
+        inside = _main_elements(page, filled)
         return "\n".join(block.text for block, _ in filled if block.element in inside)
 
 
-def _main_element(page: Page, filled: Sequence[tuple[TextBlock, float]]) -> Element:
-    """Descend towards the text. An `article` ends that, and so does any other container with prose of its own."""
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _main_elements(page: Page, filled: Sequence[tuple[TextBlock, float]]) -> set[Element]:
+    """Descend towards the text. An `article` ends that, and so does any other container with prose of its own.
+
+    What lies beside the way down is kept if it continues the text: anything in a `main`, a `section`, the holder of an
+    `h1`, prose in a container marked up like the chosen one, and the body's own prose with its lists and tables.
+    """
     articles = [(block, weight) for block, weight in filled if block.element.in_article]
     if sum(weight for _, weight in articles) >= ARTICLE_SHARE * sum(weight for _, weight in filled):
         filled = articles
@@ -103,12 +116,34 @@ def _main_element(page: Page, filled: Sequence[tuple[TextBlock, float]]) -> Elem
             if weight >= weights.get(heaviest.get(element.parent), 0):
                 heaviest[element.parent] = element
     has_prose = {block.element.parent for block, _ in filled if block.element.name in PROSE}
+    holds_prose = _with_ancestors(block.element for block, _ in filled if block.element.name in PROSE)
+    holds_title = _with_ancestors(block.element for block, _ in filled if block.element.name == "h1")
+    chosen, in_main = {}, set()
     main = root = page.elements[0]
     while main.name != "article" and (child := heaviest.get(main)) and child.name in CONTAINERS:
         if weights[child] < MAIN_SHARE * weights[root] or main in has_prose and main.name != "body":
             break
+        if main.name == "main" or in_main:
+            in_main.add(main)
+        chosen[main] = child
         main = child
-    return main
+
+    def continues(element: Element) -> bool:
+        parent = element.parent
+        if parent not in chosen or element is chosen[parent] or element not in weights:
+            return False
+        return (
+            parent in in_main
+            or element.name == "section"
+            or element in holds_title
+            or (element in holds_prose and element.token == chosen[parent].token)
+            or (parent in has_prose and element.name != "div")
+        )
+
+    inside = {main}
+    inside.update(element for element in page.elements if element.parent in inside or continues(element))
+    own_text = in_main | (has_prose & chosen.keys())
+    return inside | {block.element for block, _ in filled if block.element in own_text}
 
 
 def host_of(url: Column) -> Column:

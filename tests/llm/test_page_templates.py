@@ -91,6 +91,25 @@ def test_markup(page, text):
     assert Template().main_text(parse_page(page)) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h2>{0}</h2><p>{1}</section><section><p>{2}</section></main>",
+        "<section id=intro><h2>{0}</h2><p>{1}</section><section id=usage><p>{2}</section>",
+        "<div class=part1><h2>{0}</h2><p>{1}</div><div class=part2><p>{2}</div>",
+        "<main>{0}<div><div class=a>{1}</div><div class=b><p>{2}</div></div></main>",
+        "<h1>{0}</h1><p>{1}<div><p>{2}</div>",
+        "<h1>{0}</h1><ul><li>{1}</ul><div><p>{2}</div>",
+        "<div class=top><h1>{0}</h1><p>{1}</div><div><p>{2}</div>",
+    ],
+    ids=range(7),
+)
+def test_text_beside_the_largest_container_is_kept_without_the_side_column(layout):
+    parts = prose(0, 4), prose(1, 60), prose(2, 200)
+    page = f"<html><body>{layout.format(*parts)}<div class=side><p>{prose(3, 10)}</div></body></html>"
+    assert Template().main_text(parse_page(page)) == "\n".join(parts)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <nav> <script> <!-- --> < > \" = & x / \n".split(" "))))
 def test_any_soup_gives_trimmed_lines(parts):
