@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from statloom.operators.learning.approximate_neighbours import approximate_knn
 from statloom.operators.learning.matrix import SampleMatrix
+from statloom.operators.learning.moments import Moments
+from statloom.operators.learning.neighbours import Search, knn_join
+from statloom.operators.learning.resampling import Split
 from statloom.operators.partials import pack_tightly, unpack
 from statloom.runtime import local_frame
 
@@ -50,3 +53,18 @@ def test_a_sample_travels_once_to_all_cells_of_a_district(spark, steps):
     x = noise(600, 40)
     assert approximate_knn(matrix_of(spark, x), 3, cells=30).count() == 1800
     assert bytes_of(steps("parcel"), "parcel") < 2.2 * x.nbytes
+
+
+@pytest.fixture
+def large_tiles(monkeypatch):
+    """Tiles as on a large table, where they are not cut smaller to occupy idle cores."""
+    monkeypatch.setattr("statloom.operators.learning.matrix.parallelism", lambda _: 1)
+
+
+def test_only_the_searched_features_travel(spark, steps, large_tiles):
+    x = noise(600, 60)
+    search = Search(Split(), Moments.of(x).scaler([7, 30]), 1, among_themselves=True)
+    found = knn_join(matrix_of(spark, x), {0: search}).orderBy("sample_id").collect()
+    z = search.scaler.apply(x)
+    assert [row.neighbour_id for row in found] == np.linalg.norm(z[:, None] - z, axis=2).argsort()[:, 1].tolist()
+    assert bytes_of(steps("parcel"), "parcel") < x.nbytes / 5
