@@ -5,11 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators.learning.approximate_neighbours import approximate_knn
+from statloom.operators.learning.blocks import Block
+from statloom.operators.learning.forest import Grove
 from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.moments import Moments
 from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split
-from statloom.operators.partials import pack_tightly, unpack
+from statloom.operators.learning.trees import Binning
+from statloom.operators.partials import pack, pack_tightly, unpack
 from statloom.runtime import local_frame
 
 
@@ -68,3 +71,20 @@ def test_only_the_searched_features_travel(spark, steps, large_tiles):
     z = search.scaler.apply(x)
     assert [row.neighbour_id for row in found] == np.linalg.norm(z[:, None] - z, axis=2).argsort()[:, 1].tolist()
     assert bytes_of(steps("parcel"), "parcel") < x.nbytes / 5
+
+
+def block_of(x: np.ndarray) -> Block:
+    return Block(np.arange(len(x)), np.arange(len(x)) % 3 == 0, x, *np.zeros((2, len(x), 1), int))
+
+
+def binning_of(x: np.ndarray, features) -> Binning:
+    return Binning(Split(), features, np.quantile(x, np.arange(1, 16) / 16, axis=0).T)
+
+
+def test_a_block_sends_a_deep_forest_no_more_than_its_samples_take():
+    x = noise(3000, 16)
+    grove = Grove(binning_of(x, range(16)), range(5), 1, None)
+    while not grove.done:
+        assert len(pack(grove.measure(block_of(x[:100])))) < 4000
+        grove.update(grove.measure(block_of(x)))
+    assert grove.trees.depth > 12
