@@ -231,3 +231,12 @@ def test_a_replicate_tile_is_stored_without_its_points():
     sites = Cell((1, 2, 3), 5000, (0, 1, 0, 1)).draw()
     assert len(pack(sites)) < 300
     np.testing.assert_array_equal(unpack(pack(sites)).y, sites.y)
+
+
+def test_spacing_does_not_depend_on_the_groups_and_buckets_of_tiles(spark, monkeypatch):
+    monkeypatch.setattr("statloom.operators.spatial.tiles.PAIRS_PER_GROUP", 11)
+    monkeypatch.setattr("statloom.operators.spatial.tiles.POINTS_PER_REGION", 90)
+    monkeypatch.setattr("statloom.operators.spatial.spacing.POINTS_PER_BUCKET", 50)
+    pattern = one_pattern(spark, np.random.default_rng(6).uniform(0, 10, (300, 2)).round(1), 10)
+    whole, tiled = (fetch(curve_table(pack_patterns(pattern, limit), slides.TESTED_SPACING)) for limit in (300, 100))
+    assert_same(tiled, whole, ["mark", "step"])
