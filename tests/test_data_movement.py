@@ -11,7 +11,7 @@ from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.moments import Moments
 from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split
-from statloom.operators.learning.trees import Binning
+from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
 from statloom.runtime import local_frame
 
@@ -88,3 +88,12 @@ def test_a_block_sends_a_deep_forest_no_more_than_its_samples_take():
         assert len(pack(grove.measure(block_of(x[:100])))) < 4000
         grove.update(grove.measure(block_of(x)))
     assert grove.trees.depth > 12
+
+
+def test_short_codes_give_every_binning_the_bins_of_the_values():
+    x = noise(500, 6).round(1)
+    binnings = [binning_of(x[:300], range(6)), binning_of(x[200:], [1, 4])]
+    codes = CutCodes(binnings, 6)
+    assert codes.encode(x).nbytes == x.nbytes / 4
+    for binning in binnings:
+        assert (codes.translate(binning).bins(block_of(codes.encode(x))) == binning.bins(block_of(x))).all()
