@@ -1,5 +1,8 @@
 """How much the operators send between tasks and hold in them."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +100,18 @@ def test_short_codes_give_every_binning_the_bins_of_the_values():
     assert codes.encode(x).nbytes == x.nbytes / 4
     for binning in binnings:
         assert (codes.translate(binning).bins(block_of(codes.encode(x))) == binning.bins(block_of(x))).all()
+
+
+def test_a_pass_leaves_no_shuffle_files(spark):
+    matrix = matrix_of(spark, noise(200, 2), block_rows=50)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    assert matrix.summarize([None], lambda _, block: len(block.ids)) == [200]
+    deadline = time.monotonic() + 3
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
