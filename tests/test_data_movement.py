@@ -16,6 +16,9 @@ from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split
 from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
+from statloom.operators.spatial.geometry import Pack, Pattern
+from statloom.operators.spatial.local_intensity import with_intensity
+from statloom.operators.spatial.voids import gather_for_points
 from statloom.runtime import local_frame
 
 
@@ -115,3 +118,12 @@ def test_a_pass_leaves_no_shuffle_files(spark):
     while files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not files() - before
+
+
+def test_a_tile_that_has_met_all_its_neighbours_sends_only_its_sums():
+    pattern = Pattern(0, "all", 0.0, 1.0, 0.0, 1.0, 1000)
+    sites = with_intensity(pattern, Pack.uniform(1000, pattern.window, np.random.default_rng(0)))
+    row = {"tile": "0", "pack": pack(sites), "lowest": sites.intensity.min(), "others": [{"other_pack": pack(sites)}]}
+    (_, sums), (_, gathered) = (next(gather_for_points(pattern, row | {"complete": flag})) for flag in (True, False))
+    np.testing.assert_array_equal(sums, gathered.sums())
+    assert len(pack(sums)) < len(pack(gathered)) / 5
