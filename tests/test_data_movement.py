@@ -127,3 +127,9 @@ def test_a_tile_that_has_met_all_its_neighbours_sends_only_its_sums():
     (_, sums), (_, gathered) = (next(gather_for_points(pattern, row | {"complete": flag})) for flag in (True, False))
     np.testing.assert_array_equal(sums, gathered.sums())
     assert len(pack(sums)) < len(pack(gathered)) / 5
+
+
+def test_partial_counts_are_compressed_for_the_shuffle(spark, steps):
+    matrix = matrix_of(spark, noise(200, 2), block_rows=50)
+    (counts,) = matrix.summarize([None], lambda _, block: np.bincount(block.ids, minlength=50_000))
+    assert counts.sum() == 200 and bytes_of(steps("total", 0), "total") < counts.nbytes / 20
