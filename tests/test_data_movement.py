@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from statloom.operators.learning.approximate_neighbours import approximate_knn
@@ -16,10 +17,12 @@ from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split
 from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
+from statloom.operators.selection.relief import relief_scores
 from statloom.operators.spatial.geometry import Pack, Pattern
 from statloom.operators.spatial.local_intensity import with_intensity
 from statloom.operators.spatial.voids import gather_for_points
 from statloom.runtime import local_frame
+from tests.brute_force import genes as brute
 
 
 def matrix_of(spark, x: np.ndarray, **layout) -> SampleMatrix:
@@ -133,3 +136,16 @@ def test_partial_counts_are_compressed_for_the_shuffle(spark, steps):
     matrix = matrix_of(spark, noise(200, 2), block_rows=50)
     (counts,) = matrix.summarize([None], lambda _, block: np.bincount(block.ids, minlength=50_000))
     assert counts.sum() == 200 and bytes_of(steps("total", 0), "total") < counts.nbytes / 20
+
+
+def test_relief_sends_neighbours_in_compressed_parcels(spark, monkeypatch):
+    x, tables, apply_in_arrow = np.sign(noise(300, 64)), [], PandasCogroupedOps.applyInArrow
+
+    def recording(*arguments):
+        tables.append(apply_in_arrow(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", recording)
+    scores = relief_scores(matrix_of(spark, x, block_rows=100)).orderBy("feature").collect()
+    np.testing.assert_allclose([row.score for row in scores], brute.relief(x, block_of(x).y), atol=1e-12)
+    assert bytes_of(tables[0], "parcel") < x.nbytes / 4
