@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from statloom.operators.learning.approximate_neighbours import approximate_knn
 from statloom.operators.learning.blocks import Block
 from statloom.operators.learning.forest import Grove
+from statloom.operators.learning.learner import Fit
 from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.moments import Moments
 from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split
+from statloom.operators.learning.svm import KernelMachine, RbfSvm
 from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
 from statloom.operators.selection.relief import relief_scores
@@ -149,3 +151,11 @@ def test_relief_sends_neighbours_in_compressed_parcels(spark, monkeypatch):
     scores = relief_scores(matrix_of(spark, x, block_rows=100)).orderBy("feature").collect()
     np.testing.assert_allclose([row.score for row in scores], brute.relief(x, block_of(x).y), atol=1e-12)
     assert bytes_of(tables[0], "parcel") < x.nbytes / 4
+
+
+def test_narrow_machines_take_a_column_from_a_block_once():
+    block = block_of(noise(200, 50))
+    machine = KernelMachine(Fit("svm", RbfSvm(), Split(), [3, 9]), Moments.of(block.x), block, np.arange(200))
+    gradient = machine.measure(block)[1]
+    block.x[:] = np.nan
+    np.testing.assert_array_equal(machine.measure(block)[1], gradient)
