@@ -159,3 +159,10 @@ def test_narrow_machines_take_a_column_from_a_block_once():
     gradient = machine.measure(block)[1]
     block.x[:] = np.nan
     np.testing.assert_array_equal(machine.measure(block)[1], gradient)
+
+
+def test_a_tile_gives_one_list_of_neighbours_for_all_its_blocks(spark, steps, large_tiles):
+    x = noise(600, 4)
+    search = Search(Split(), Moments.of(x).scaler(), 3, among_themselves=True)
+    assert knn_join(matrix_of(spark, x, block_rows=50), {0: search}, cells=1).count() == 1800
+    assert steps("neighbour_id").count() == 1800
