@@ -20,6 +20,7 @@ from statloom.operators.learning.svm import KernelMachine, RbfSvm
 from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
 from statloom.operators.selection.relief import relief_scores
+from statloom.operators.spatial.dependence import RipleyK
 from statloom.operators.spatial.geometry import Pack, Pattern
 from statloom.operators.spatial.local_intensity import with_intensity
 from statloom.operators.spatial.voids import gather_for_points
@@ -166,3 +167,11 @@ def test_a_tile_gives_one_list_of_neighbours_for_all_its_blocks(spark, steps, la
     search = Search(Split(), Moments.of(x).scaler(), 3, among_themselves=True)
     assert knn_join(matrix_of(spark, x, block_rows=50), {0: search}, cells=1).count() == 1800
     assert steps("neighbour_id").count() == 1800
+
+
+def test_pairs_far_from_the_edge_are_counted_without_being_listed(monkeypatch):
+    pattern, rng = Pattern(0, "all", 0.0, 100.0, 0.0, 100.0, 100_000), np.random.default_rng(0)
+    tiles = [Pack.uniform(300, (x, x + 10, 40, 50), rng) for x in (20, 30, 70)]
+    weighed = [RipleyK().partial(pattern, tiles[0], other)[2:] for other in tiles]
+    monkeypatch.delattr("statloom.operators.spatial.dependence.close_pairs")
+    np.testing.assert_array_equal([RipleyK(("k_iso",)).partial(pattern, tiles[0], to)[2:] for to in tiles], weighed)
