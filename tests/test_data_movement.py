@@ -1,9 +1,11 @@
 """How much the operators send between tasks and hold in them."""
 
 import time
+import weakref
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from statloom.operators.learning.approximate_neighbours import approximate_knn
 from statloom.operators.learning.blocks import Block
 from statloom.operators.learning.forest import Grove
 from statloom.operators.learning.learner import Fit
-from statloom.operators.learning.matrix import SampleMatrix
+from statloom.operators.learning.matrix import SampleMatrix, _visit
 from statloom.operators.learning.moments import Moments
 from statloom.operators.learning.neighbours import Search, knn_join
 from statloom.operators.learning.resampling import Split
@@ -175,3 +177,16 @@ def test_pairs_far_from_the_edge_are_counted_without_being_listed(monkeypatch):
     weighed = [RipleyK().partial(pattern, tiles[0], other)[2:] for other in tiles]
     monkeypatch.delattr("statloom.operators.spatial.dependence.close_pairs")
     np.testing.assert_array_equal([RipleyK(("k_iso",)).partial(pattern, tiles[0], to)[2:] for to in tiles], weighed)
+
+
+def test_a_task_lets_a_block_go_before_it_builds_the_next(monkeypatch):
+    seen, alive = [], []
+
+    def build(_):
+        alive.append(sum(block() is not None for block in seen))
+        return block_of(noise(2, 2))
+
+    monkeypatch.setattr(Block, "from_arrow", build)
+    batches = iter([pa.record_batch({"slot": [0, 1, 2]})])
+    list(_visit(batches, [pack([(0, None)])], lambda _, block: seen.append(weakref.ref(block))))
+    assert alive == [0, 0, 0]
