@@ -190,3 +190,11 @@ def test_a_task_lets_a_block_go_before_it_builds_the_next(monkeypatch):
     batches = iter([pa.record_batch({"slot": [0, 1, 2]})])
     list(_visit(batches, [pack([(0, None)])], lambda _, block: seen.append(weakref.ref(block))))
     assert alive == [0, 0, 0]
+
+
+def test_a_tile_holds_far_fewer_visitors_than_it_streams_residents(spark, steps, large_tiles):
+    x = noise(800, 40)
+    search = Search(Split(), Moments.of(x).scaler(), 1, among_themselves=True)
+    knn_join(matrix_of(spark, x, block_rows=100), {0: search})
+    held = steps("parcel").where("visiting").groupBy("tile").agg(F.sum(F.length("parcel"))).collect()
+    assert max(size for _, size in held) < 0.7 * x.nbytes
