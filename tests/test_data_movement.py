@@ -17,10 +17,11 @@ from statloom.operators.learning.learner import Fit
 from statloom.operators.learning.matrix import SampleMatrix, _visit
 from statloom.operators.learning.moments import Moments
 from statloom.operators.learning.neighbours import Search, knn_join
-from statloom.operators.learning.resampling import Split
+from statloom.operators.learning.resampling import Split, cv_splits
 from statloom.operators.learning.svm import KernelMachine, RbfSvm
 from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
+from statloom.operators.selection.kruskal import kruskal_wallis
 from statloom.operators.selection.relief import relief_scores
 from statloom.operators.spatial.dependence import RipleyK
 from statloom.operators.spatial.geometry import Pack, Pattern
@@ -198,3 +199,9 @@ def test_a_tile_holds_far_fewer_visitors_than_it_streams_residents(spark, steps,
     knn_join(matrix_of(spark, x, block_rows=100), {0: search})
     held = steps("parcel").where("visiting").groupBy("tile").agg(F.sum(F.length("parcel"))).collect()
     assert max(size for _, size in held) < 0.7 * x.nbytes
+
+
+def test_values_travel_to_their_ranks_in_a_few_bytes_each(spark, steps):
+    x = noise(2000, 2).round(1)
+    assert kruskal_wallis(matrix_of(spark, x, folds=10, reps=10), cv_splits(10, 10)).count() == 200
+    assert bytes_of(steps("payload"), "payload") < 10 * x.size
