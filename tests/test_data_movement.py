@@ -205,3 +205,29 @@ def test_values_travel_to_their_ranks_in_a_few_bytes_each(spark, steps):
     x = noise(2000, 2).round(1)
     assert kruskal_wallis(matrix_of(spark, x, folds=10, reps=10), cv_splits(10, 10)).count() == 200
     assert bytes_of(steps("payload"), "payload") < 10 * x.size
+
+
+@pytest.fixture
+def new_files(spark):
+    """Finds the files that have come into Spark's scratch folders since the test began, and that stay there."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = [Path(folder) for folder in (*folders, spark.sparkContext._temp_dir)]
+
+    def files(pattern: str) -> set:
+        return {file for folder in folders for file in folder.rglob(pattern)}
+
+    def staying(pattern: str) -> set:
+        deadline = time.monotonic() + 3
+        while files(pattern) - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return files(pattern) - before
+
+    before = files("*")
+    return staying
+
+
+@pytest.mark.parametrize("block_rows", [50, 200])
+def test_a_pass_leaves_no_copy_of_its_models_on_disk(spark, new_files, block_rows):
+    matrix, model = matrix_of(spark, noise(200, 2), block_rows=block_rows), noise(300_000)
+    assert matrix.summarize([model], lambda model, block: len(model) * len(block.ids)) == [200 * len(model)]
+    assert not new_files("tmp*")
