@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.learning.approximate_neighbours import approximate_knn
 from statloom.operators.learning.blocks import Block
-from statloom.operators.learning.forest import Grove
+from statloom.operators.learning.forest import Grove, RandomForest
 from statloom.operators.learning.learner import Fit
 from statloom.operators.learning.matrix import SampleMatrix, _visit
 from statloom.operators.learning.moments import Moments
@@ -231,3 +231,19 @@ def test_a_pass_leaves_no_copy_of_its_models_on_disk(spark, new_files, block_row
     matrix, model = matrix_of(spark, noise(200, 2), block_rows=block_rows), noise(300_000)
     assert matrix.summarize([model], lambda model, block: len(model) * len(block.ids)) == [200 * len(model)]
     assert not new_files("tmp*")
+
+
+def test_only_the_open_branches_of_a_forest_travel(spark, monkeypatch):
+    x, sent, summarize = noise(1000, 9), [], SampleMatrix.summarize
+
+    def recording(matrix, items, *steps):
+        sent.extend(len(item.trees.cut) for item in items if isinstance(item, Grove))
+        return summarize(matrix, items, *steps)
+
+    monkeypatch.setattr(SampleMatrix, "summarize", recording)
+    (model,) = RandomForest.train(matrix_of(spark, x), [Fit("forest", RandomForest(5), Split(), range(9))])
+    trees, whole = model.groves[0].trees, Grove(model.groves[0].binning, range(5), 1, None)
+    while not whole.done:
+        whole.update(whole.measure(block_of(x)))
+    np.testing.assert_equal(vars(trees), vars(whole.trees))
+    assert max(sent) < len(trees.cut) / 2 and sent[-1] < len(trees.cut) / 10
