@@ -247,3 +247,10 @@ def test_only_the_open_branches_of_a_forest_travel(spark, monkeypatch):
         whole.update(whole.measure(block_of(x)))
     np.testing.assert_equal(vars(trees), vars(whole.trees))
     assert max(sent) < len(trees.cut) / 2 and sent[-1] < len(trees.cut) / 10
+
+
+def test_newton_steps_leave_no_copies_of_the_machines_on_disk(spark, new_files):
+    fits = [Fit("svm", RbfSvm(cost), Split(), range(320)) for cost in (0.1, 0.2, 0.3, 0.4)]
+    machines = RbfSvm.train(matrix_of(spark, noise(300, 320)), fits)
+    assert len(pack(machines)) > 1 << 20 and min(machine.steps for machine in machines) > 1
+    assert not new_files("tmp*")
