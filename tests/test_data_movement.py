@@ -254,3 +254,19 @@ def test_newton_steps_leave_no_copies_of_the_machines_on_disk(spark, new_files):
     machines = RbfSvm.train(matrix_of(spark, noise(300, 320)), fits)
     assert len(pack(machines)) > 1 << 20 and min(machine.steps for machine in machines) > 1
     assert not new_files("tmp*")
+
+
+def test_relief_keeps_the_shuffle_of_one_wave_of_queries_at_a_time(spark, large_tiles, new_files, monkeypatch):
+    x, left_over, map_visits = noise(300, 6).round(), [], SampleMatrix.map_visits
+
+    def recording(*arguments):
+        left_over.append(new_files("shuffle_*.data"))
+        return map_visits(*arguments)
+
+    monkeypatch.setattr(SampleMatrix, "map_visits", recording)
+    monkeypatch.setattr("statloom.operators.learning.neighbours.BLOCKS_PER_TASK", 2)
+    scores = relief_scores(matrix_of(spark, x, block_rows=23))
+    at_first, between_waves = left_over
+    assert between_waves | new_files("shuffle_*.data") <= at_first
+    found = [score for _, score in sorted(scores.collect())]
+    np.testing.assert_allclose(found, brute.relief(x, block_of(x).y), atol=1e-12)
