@@ -1,11 +1,15 @@
 """The pruned neighbour search against brute force, and how much it prunes."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from statloom.operators.learning import neighbours
+from statloom.operators.learning.blocks import Block
 from statloom.operators.learning.matrix import SampleMatrix
 from statloom.operators.learning.moments import Moments
-from statloom.operators.learning.neighbours import Cells, Search, knn_join
+from statloom.operators.learning.neighbours import Cells, NearestSoFar, Search, knn_join, nearest_rows
 from statloom.operators.learning.resampling import Split
 from statloom.operators.ordering import TIE_DECIMALS
 from statloom.runtime import local_frame
@@ -74,3 +78,26 @@ def test_clustered_samples_meet_little_more_than_their_own_cluster(spark):
     (members,) = matrix.summarize([cells], lambda cells, block: cells.route(block).sum(axis=0))
     assert members[:, 0].sum() == ROWS
     assert members.prod(axis=1).sum() <= 2 * ROWS**2 / CLUSTERS
+
+
+@pytest.mark.parametrize("offset", [0, 1e6])
+@pytest.mark.parametrize("make", [clustered, lattice])
+def test_neighbours_do_not_depend_on_the_panels(monkeypatch, make, offset):
+    for name, size in {"PANEL_QUERIES": 130, "PANEL_CANDIDATES": 101, "MAX_WAITING": 900}.items():
+        monkeypatch.setattr(neighbours, name, size)
+    x = make() + offset
+    distances = np.linalg.norm(x[::4, None] - x, axis=2).round(TIE_DECIMALS)
+    np.testing.assert_array_equal(nearest_rows(x[::4], x, 8)[0], distances.argsort(kind="stable")[:, :8])
+
+
+def test_a_search_makes_no_scaled_copy_of_a_block():
+    x = np.random.default_rng(0).normal(size=(6000, 200))
+    block = Block(np.arange(len(x)), x[:, 0] > 0, x, *np.zeros((2, len(x), 1), int))
+    search, best = Search(Split(), Moments.of(x).scaler(), 1, among_themselves=True), NearestSoFar(5, 1)
+    tracemalloc.start()
+    neighbours._search_block(search, [(block, np.arange(5), best)], block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    z = search.scaler.apply(x)
+    assert best.ids.ravel().tolist() == [np.linalg.norm(z - query, axis=1).argsort()[1] for query in z[:5]]
+    assert peak < x.nbytes
