@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from statloom.operators.learning.approximate_neighbours import approximate_knn
 from statloom.operators.learning.blocks import Block
 from statloom.operators.learning.forest import Grove, RandomForest
+from statloom.operators.learning.knn import WeightedKnn
 from statloom.operators.learning.learner import Fit
 from statloom.operators.learning.matrix import SampleMatrix, _visit
 from statloom.operators.learning.moments import Moments
@@ -21,6 +22,7 @@ from statloom.operators.learning.resampling import Split, cv_splits
 from statloom.operators.learning.svm import KernelMachine, RbfSvm
 from statloom.operators.learning.trees import Binning, CutCodes
 from statloom.operators.partials import pack, pack_tightly, unpack
+from statloom.operators.selection.filters import best_features
 from statloom.operators.selection.kruskal import kruskal_wallis
 from statloom.operators.selection.relief import relief_scores
 from statloom.operators.spatial.dependence import RipleyK
@@ -270,3 +272,49 @@ def test_relief_keeps_the_shuffle_of_one_wave_of_queries_at_a_time(spark, large_
     assert between_waves | new_files("shuffle_*.data") <= at_first
     found = [score for _, score in sorted(scores.collect())]
     np.testing.assert_allclose(found, brute.relief(x, block_of(x).y), atol=1e-12)
+
+
+@pytest.mark.parametrize("learner", [RbfSvm(), RandomForest(25, max_depth=3)], ids=["svm", "forest"])
+def test_models_with_large_statistics_take_turns(spark, monkeypatch, learner):
+    matrix, totals, sharing = matrix_of(spark, noise(300, 9), folds=4, block_rows=100), SampleMatrix._totals, []
+    fits = {split.fold: Fit("model", learner, split, range(9)) for split in cv_splits(4)[:2]}
+    together = sorted(learner.held_out(matrix, fits).collect())
+
+    def recording(matrix, slots, lanes, *steps):
+        sharing.append(sum(len(unpack(lane)) for lane in lanes()))
+        return totals(matrix, slots, lanes, *steps)
+
+    monkeypatch.setattr(SampleMatrix, "_totals", recording)
+    monkeypatch.setattr("statloom.operators.learning.matrix.MIN_SHUFFLE_BYTES", 0)
+    monkeypatch.setattr("statloom.operators.learning.matrix.SHUFFLE_BYTES_PER_VALUE", 1)
+    np.testing.assert_allclose(sorted(learner.held_out(matrix, fits).collect()), together, atol=1e-9)
+    assert set(sharing) == {1}
+
+
+def test_many_neighbour_votes_keep_the_neighbours_of_one_batch_at_a_time(spark, steps, new_files, monkeypatch):
+    matrix = matrix_of(spark, noise(200, 6).round(), folds=2, block_rows=100)
+    subsets = [(split, [first, second]) for split in cv_splits(2) for first in range(5) for second in range(first)]
+    fits = {number: Fit("knn", WeightedKnn(), *subset) for number, subset in enumerate(subsets)}
+    together = sorted(WeightedKnn.held_out(matrix, fits).collect())
+    at_first = new_files("shuffle_*.data")
+    monkeypatch.setattr("statloom.operators.learning.neighbours.MIN_LISTED", 0)
+    assert sorted(WeightedKnn.held_out(matrix, fits).collect()) == together and len(together) == 2000
+    assert new_files("shuffle_*.data") <= at_first
+    assert steps("neighbour_id").select("search").distinct().count() == len(fits) / 2
+
+
+def test_the_lanes_of_many_searches_read_one_copy_of_a_tile(spark, steps, new_files, monkeypatch):
+    x = noise(600, 200)
+    matrix, moments = matrix_of(spark, x, folds=10, block_rows=150), Moments.of(x)
+    monkeypatch.setattr("statloom.operators.learning.matrix.parallelism", lambda _: 4)
+    knn_join(matrix, {split.fold: Search(split, moments.scaler(), 1) for split in cv_splits(10)})
+    listed, earlier = steps("neighbour_id").select(F.spark_partition_id()), new_files("shuffle_*.data")
+    assert len(set(listed.collect())) == 4
+    assert sum(file.stat().st_size for file in new_files("shuffle_*.data") - earlier) < 2.2 * x.nbytes
+
+
+@pytest.mark.parametrize("method", ["kruskal_scores", "symmetrical_uncertainty"])
+def test_a_matrix_and_its_ranking_leave_no_shuffled_samples(spark, new_files, method):
+    x = noise(4000, 4)
+    assert len(best_features(matrix_of(spark, x, block_rows=2000), [Split()], method, 2)[Split()]) == 2
+    assert sum(file.stat().st_size for file in new_files("shuffle_*.data")) < x.nbytes / 10
