@@ -80,6 +80,28 @@ def test_clustered_samples_meet_little_more_than_their_own_cluster(spark):
     assert members.prod(axis=1).sum() <= 2 * ROWS**2 / CLUSTERS
 
 
+def test_a_query_is_routed_only_in_its_own_wave(spark, monkeypatch):
+    x, routed = clustered(), []
+    block = Block(np.arange(ROWS), POSITIVE, x, FOLDS[:, None], np.zeros((ROWS, 1), int))
+    search = Search(Split(held_out=(1,)), Moments.of(x).scaler(), 8)
+    map_visits, within_reach = SampleMatrix.map_visits, Cells._within_reach
+
+    def also_routing_here(matrix, route, *arguments):
+        route(block)
+        return map_visits(matrix, route, *arguments)
+
+    def counting(cells, search, queries, radii):
+        routed.append(len(queries))
+        return within_reach(cells, search, queries, radii)
+
+    monkeypatch.setattr(SampleMatrix, "map_visits", also_routing_here)
+    monkeypatch.setattr(Cells, "_within_reach", counting)
+    monkeypatch.setattr(neighbours, "COPIES_PER_WAVE", 1 / 8)
+    found = knn_join(lay_out(spark, x), {0: search}, cells=CLUSTERS).select("sample_id", "rank", "neighbour_id")
+    assert sorted(map(tuple, found.collect())) == brute_force(x, search)
+    assert len(routed) == 3 and sum(routed) == len(search.queries(block))
+
+
 @pytest.mark.parametrize("offset", [0, 1e6])
 @pytest.mark.parametrize("make", [clustered, lattice])
 def test_neighbours_do_not_depend_on_the_panels(monkeypatch, make, offset):
